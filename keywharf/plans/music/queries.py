@@ -113,5 +113,5 @@ def artist_discovery_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest three genres for each found artist that has none, from the artists it records with."""
-    responses, stored, credits = read_tables(spark, data_dir, "search_responses", "stored_artists", "stored_albums")
-    return suggestions.suggest_genres(suggestions.artists_without_genres(responses, stored), stored, credits)
+    tables = read_tables(spark, data_dir, "search_responses", "stored_artists", "stored_albums")
+    return suggestions.suggest_for_found_artists(*tables)

@@ -1,78 +1,97 @@
 """Suggesting genres for the artists that have none and that the load therefore rejects.
 
-Every stored artist has one vote, divided among its genres. An album's mix of genres is the mean vote of its
-stored artists, and an artist's score is the mean mix of its albums: the chance that a random partner on a random
-album stands for the genre. Votes pass through the albums, so artists are never paired with each other.
+Picture a walk that goes from an artist to one of their shared albums and on to one of its artists, twice over.
+A genre's score is the chance that the walk ends at an artist of that genre, given that it ends at one whose
+genres are known. The second leg sees past partners whose own genres are unknown or untypical of their circle.
+Weights pass through the albums, so artists are never paired with each other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywharf.functions.arrays import length_or_zero
 from keywharf.operators.counting import group_count
 from keywharf.operators.dedupe import top_n_per_group
 from keywharf.operators.joins import drop_listed, keep_listed, lookup_join
 from keywharf.plans.music.search import current_artists
-from keywharf.workspace import materialize
+from keywharf.workspace import Scratch, materialize
 
-# Scores are rounded, so that the order in which votes were added cannot break a tie.
+# Scores are rounded, so that the order in which weights were added cannot break a tie.
 _SCORE_DECIMALS = 9
 
 
-def artists_without_genres(responses: DataFrame, artists: DataFrame) -> DataFrame:
-    """``artist_id`` and ``name`` of the found artists that have no genre now and none stored from before."""
-    bare = current_artists(responses).where(length_or_zero(F.array_compact("genre_list")) == 0)
-    return drop_listed(bare, artists, ["id"]).select(F.col("id").alias("artist_id"), "name")
+def _shared_credits(albums: DataFrame) -> DataFrame:
+    """The credits of albums with several artists, with the number of choices that the walk has at each end."""
+    line_ups = group_count(albums, ["id"], "artists_of_album").where(F.col("artists_of_album") > 1)
+    shared = lookup_join(albums.select("id", "artist_id"), line_ups, ["id"])
+    return lookup_join(shared, group_count(shared, ["artist_id"], "albums_of_artist"), ["artist_id"])
 
 
-def _votes(artists: DataFrame) -> DataFrame:
-    counted = lookup_join(artists, group_count(artists, ["id"], "genre_count"), ["id"])
-    return counted.select(F.col("id").alias("artist_id"), "genres", (1 / F.col("genre_count")).alias("vote"))
+def _credits_around(credits: DataFrame, artists: DataFrame) -> DataFrame:
+    """All credits of the albums on which any of the artists appears."""
+    return keep_listed(credits, keep_listed(credits, artists, ["artist_id"]), ["id"])
 
 
-def _partner_scores(wanted: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
-    """``artist_id``, ``genres`` and ``score`` for the wanted artists that have a stored partner."""
-    credits = albums.select("id", "artist_id")
-    own_credits = keep_listed(credits, wanted, ["artist_id"])
-    voters = keep_listed(keep_listed(credits, own_credits, ["id"]), artists, {"id": F.col("artist_id")})
-    tallies = lookup_join(voters, _votes(artists), ["artist_id"]).groupBy("id", "genres").agg(F.sum("vote").alias("votes"))
-    evidence = lookup_join(own_credits, group_count(voters, ["id"], "voters"), ["id"])
-    support = (
-        lookup_join(evidence, tallies, ["id"])
-        .groupBy("artist_id", "genres")
-        .agg(F.sum(F.col("votes") / F.col("voters")).alias("support"))
+def _one_leg(weights: DataFrame, credits: DataFrame, receivers: DataFrame) -> DataFrame:
+    """For each receiver and genre, the mean ``weight`` of the artists on the receiver's albums."""
+    mixes = (
+        lookup_join(credits, weights, ["artist_id"])
+        .groupBy("id", "genres")
+        .agg(F.sum(F.col("weight") / F.col("artists_of_album")).alias("weight"))
     )
-    scored = lookup_join(support, group_count(evidence, ["artist_id"], "albums"), ["artist_id"])
-    return scored.select("artist_id", "genres", F.round(F.col("support") / F.col("albums"), _SCORE_DECIMALS).alias("score"))
-
-
-def _common_genres(artists: DataFrame, n: int) -> DataFrame:
-    """One row that lists the ``n`` genres with the greatest share of all votes, best first."""
-    voters = artists.agg(F.count_distinct("id")).scalar()
-    tallies = _votes(artists).groupBy("genres").agg(F.sum("vote").alias("votes"))
-    best = (
-        tallies.withColumn("score", F.round(F.col("votes") / voters, _SCORE_DECIMALS))
-        .orderBy(F.desc("score"), "genres")
-        .limit(n)
+    return (
+        lookup_join(keep_listed(credits, receivers, ["artist_id"]), mixes, ["id"])
+        .groupBy("artist_id", "genres")
+        .agg(F.sum(F.col("weight") / F.col("albums_of_artist")).alias("weight"))
     )
-    return best.agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "genres", "score"))))
 
 
-def suggest_genres(wanted: DataFrame, artists: DataFrame, albums: DataFrame, n: int = 3) -> DataFrame:
-    """Each row of ``wanted`` with the ``n`` best genres for its ``artist_id``.
+def _walk_scores(wanted: DataFrame, styles: DataFrame, albums: DataFrame) -> DataFrame:
+    """``artist_id``, ``genres`` and ``score`` for the wanted artists whose walk can reach a known one."""
+    # The weight of the null genre, which every known artist has, is the chance of reaching any of them.
+    known = styles.unionByName(styles.select("artist_id").distinct(), allowMissingColumns=True)
+    with Scratch(wanted.sparkSession, "genre-walk") as scratch:
+        credits = scratch.keep(_shared_credits(albums)).rows
+        partners = scratch.keep(_credits_around(credits, wanted)).rows
+        circles = _one_leg(known.withColumn("weight", F.lit(1.0)), _credits_around(credits, partners), partners)
+        reached = materialize(_one_leg(circles, partners, wanted), "genre-weights")
+    any_genre = reached.where(F.col("genres").isNull()).select("artist_id", F.col("weight").alias("known"))
+    score = F.round(F.col("weight") / F.col("known"), _SCORE_DECIMALS).alias("score")
+    scored = lookup_join(reached.where(F.col("genres").isNotNull()), any_genre, ["artist_id"])
+    return scored.select("artist_id", "genres", score)
+
+
+def _most_common(styles: DataFrame, n: int) -> Column:
+    """A list of the ``n`` genres that most artists have, best first, with that share of artists as ``score``."""
+    share = F.col("artists") / styles.agg(F.count_distinct("artist_id")).scalar()
+    best = group_count(styles, ["genres"], "artists").orderBy(F.desc("artists"), "genres").limit(n)
+    listed = best.select(F.struct(-F.col("artists"), "genres", F.round(share, _SCORE_DECIMALS).alias("score")).alias("genre"))
+    return listed.agg(F.sort_array(F.collect_list("genre"))).scalar()
 
-    ``basis`` is ``partners``, or ``catalogue`` for an artist without a stored partner, who is offered the most
-    common genres instead.
+
+def suggest_genres(wanted: DataFrame, known: DataFrame, albums: DataFrame, n: int = 3) -> DataFrame:
+    """Each row of ``wanted`` with the ``n`` best genres for its ``artist_id``; ties go to the commoner genre.
+
+    ``known`` has distinct ``id`` and ``genres``. ``basis`` is ``partners``, or ``catalogue`` for an artist whose
+    albums lead to no known one and who is offered the most common genres instead.
     """
-    wanted = materialize(wanted, "artists-without-genres")
-    scores = _partner_scores(wanted, artists, albums)
-    ranked = materialize(top_n_per_group(scores, ["artist_id"], [F.desc("score"), "genres"], n, "genre_rank"), "genres")
-    learned = ranked.join(wanted, "artist_id").withColumn("basis", F.lit("partners"))
+    styles = known.select(F.col("id").alias("artist_id"), "genres")
+    scores = lookup_join(_walk_scores(wanted, styles, albums), group_count(styles, ["genres"], "artists"), ["genres"])
+    ranked = top_n_per_group(scores, ["artist_id"], [F.desc("score"), F.desc("artists"), "genres"], n, "genre_rank")
+    learned = ranked.join(wanted, "artist_id").drop("artists").withColumn("basis", F.lit("partners"))
     guessed = (
-        drop_listed(wanted, ranked, ["artist_id"])
-        .withColumn("common", _common_genres(artists, n).scalar())
+        drop_listed(wanted, scores, ["artist_id"])
+        .withColumn("common", _most_common(styles, n))
         .select(*wanted.columns, F.posexplode("common").alias("position", "guess"))
         .select(*wanted.columns, (F.col("position") + 1).alias("genre_rank"), "guess.genres", "guess.score")
         .withColumn("basis", F.lit("catalogue"))
     )
     return guessed.unionByName(learned)
+
+
+def suggest_for_found_artists(responses: DataFrame, stored: DataFrame, albums: DataFrame, n: int = 3) -> DataFrame:
+    """Suggestions for the found artists that have no genre now and none stored from before."""
+    found = materialize(current_artists(responses).select("id", "name", "genre_list"), "found-artists")
+    fresh = found.select("id", F.explode(F.array_compact("genre_list")).alias("genres"))
+    known = materialize(stored.select("id", "genres").unionByName(fresh).distinct(), "known-genres")
+    wanted = drop_listed(found, known, ["id"]).select(F.col("id").alias("artist_id"), "name")
+    return suggest_genres(materialize(wanted, "artists-without-genres"), known, albums, n)

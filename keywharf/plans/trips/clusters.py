@@ -24,13 +24,14 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 
 
 def _best_fit(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
-    """k-means from several starts, since one can settle on a few rarely used stations as a cluster."""
+    """The tightest of several k-means fits that leaves no cluster empty. A single fit can settle on outliers."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, initMode="random" if seed else "k-means||").fit(points)
+        seeding = "random" if seed else "k-means||"
+        return KMeans(k=clusters, seed=seed, initMode=seeding, maxIter=100, solver="row").fit(points)
 
-    models = in_parallel(points.sparkSession, fit, range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    models = sorted(in_parallel(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return next((model for model in models if all(model.summary.clusterSizes)), models[0])
 
 
 def cluster_by_usage(trips: DataFrame, clusters: int = 3, starts: int = 4) -> DataFrame:

@@ -1,14 +1,14 @@
 """Telling casual customers from subscribers, for the trips that lack a user type."""
 
 import datetime as dt
+import json
 import logging
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,8 @@ from keywharf.workspace import Scratch, Written, materialize
 
 log = logging.getLogger(__name__)
 
-HASHED_FEATURES = 2**15
+# Stations are hashed into this many categories, which bounds the model's size.
+STATION_SLOTS = 2**13
 
 # The prior variance of each weight, in log-odds. It keeps stations with few trips near the average.
 WEIGHT_VARIANCE = 0.5
@@ -38,29 +39,37 @@ def _is_labelled() -> Column:
 
 
 def _traits() -> dict[str, Column]:
-    """What the model knows of a trip, as categories in which a missing value is one more category."""
+    """What the model knows of a trip, as category numbers in which 0 stands for a missing value."""
+    weekend = is_weekend("starttime").cast("int")
     traits = {
-        "trait_station": F.col("start_station_id"),
-        "trait_weekend": is_weekend("starttime"),
-        "trait_hour": F.hour("starttime") + 24 * is_weekend("starttime").cast("int"),
+        "trait_station": F.pmod(F.xxhash64("start_station_id"), F.lit(STATION_SLOTS)),
+        "trait_weekend": weekend,
+        "trait_hour": F.hour("starttime") + 24 * weekend,
         "trait_no_birth_year": F.col("birth_year").isNull(),
         "trait_returns_to_start": F.col("start_station_id") == F.col("end_station_id"),
         "trait_duration": F.floor(F.log2("tripduration")),
     }
-    return {name: F.coalesce(value.cast("string"), F.lit("unknown")) for name, value in traits.items()}
+    return {name: F.zeroifnull(value.cast("int") + 1) for name, value in traits.items()}
 
 
-def _with_probability(trips: DataFrame, tallies: Written) -> DataFrame:
-    """Fit on the tallies and score the trips. Without both user types to learn from, all get the base rate."""
+def _learn_probability(tallies: Written, traits: list[str]) -> Column:
+    """The fitted model as an expression. Without both user types to learn from, it is the base rate."""
     total, customers = tallies.figures["trips"] or 0, tallies.figures["customers"] or 0
     if customers in (0, total):
-        return trips.withColumn("customer_probability", F.lit((customers + 1) / (total + 2)))
-    regression = LogisticRegression(
-        weightCol="trips", regParam=1 / (WEIGHT_VARIANCE * total), standardization=False, maxIter=50, tol=1e-4
-    )
-    hasher = FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=HASHED_FEATURES)
-    scored = Pipeline(stages=[hasher, regression]).fit(tallies.rows).transform(trips)
-    return scored.withColumn("customer_probability", vector_to_array("probability")[1])
+        return F.lit((customers + 1) / (total + 2))
+    flags = [f"{name}_flags" for name in traits]
+    stages = [
+        OneHotEncoder(inputCols=traits, outputCols=flags, dropLast=False),
+        VectorAssembler(inputCols=flags, outputCol="features"),
+        LogisticRegression(weightCol="trips", regParam=1 / (WEIGHT_VARIANCE * total), standardization=False, tol=1e-4),
+    ]
+    encoder, _, regression = Pipeline(stages=stages).fit(tallies.rows).stages
+    weights = np.split(regression.coefficients.toArray(), np.cumsum(encoder.categorySizes)[:-1])
+    log_odds = F.lit(regression.intercept)
+    for name, by_category in zip(traits, weights, strict=True):
+        table = F.from_json(F.lit(json.dumps(by_category.tolist())), "array<double>")
+        log_odds += F.zeroifnull(F.get(table, F.col(name)))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -82,18 +91,19 @@ def impute_user_types(trips: DataFrame, learn_before: dt.date) -> Imputation:
     Training trips with the same traits are tallied first, so the regression's many passes read a table whose
     size depends on the number of stations and not on the number of trips.
     """
-    described = distinct_trips(trips, "starttime").withColumns(_traits())
+    traits = _traits()
+    described = distinct_trips(trips, "starttime").withColumns(traits)
     is_training = _is_labelled() & starts_before(learn_before)
     label = (F.col("usertype") == CUSTOMER).cast("int").alias("label")
     with Scratch(trips.sparkSession, "rider-tallies") as scratch:
         tallies = scratch.keep(
-            described.where(is_training).groupBy(*_traits(), label).agg(F.count("*").alias("trips")),
+            described.where(is_training).groupBy(*traits, label).agg(F.count("*").alias("trips")),
             trips=F.sum("trips"),
             customers=F.sum(F.col("trips") * F.col("label")),
         )
-        scored = _with_probability(described.where(~is_training), tallies)
-    shown = ("starttime", "bikeid", "start_station_id", "tripduration", "usertype", "customer_probability")
-    rows = materialize(scored.select(*shown), "user-types")
+        probability = _learn_probability(tallies, list(traits)).alias("customer_probability")
+    shown = ("starttime", "bikeid", "start_station_id", "tripduration", "usertype", probability)
+    rows = materialize(described.where(~is_training).select(*shown), "user-types")
     imputation = Imputation(rows, area_under_roc(rows))
     log.info("area under the ROC curve on the labelled later trips: %s", imputation.area_under_roc)
     return imputation

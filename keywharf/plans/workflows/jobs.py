@@ -16,8 +16,10 @@ from keywharf.plans.music.artists import load_artists
 from keywharf.plans.weather.load import load_weather
 from keywharf.plans.workflows.progress import RETRIES, WAIT_LIMIT_SECONDS, Progress, with_retries
 from keywharf.schemas import ALBUMS, ARTISTS, WEATHER, TableSpec
+from keywharf.sinks.database import upsert_jdbc
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sinks.topics import Delivery, Destination
+from keywharf.sources.database import Database, DatabaseTable
 
 
 class Load(NamedTuple):
@@ -78,6 +80,14 @@ class LoadJob:
         publish = partial(publish_snapshot, self.target("artists").read(loaded["version"]), topic, destination)
         return with_retries(publish, self.retries)
 
+    def copy_changes_to(self, database: Database, schema: str, names: Sequence[str] = tuple(LOADS)) -> None:
+        """Upsert the rows that the finished loads added or changed into database tables of the same names."""
+        for name in names:
+            spec = LOADS[name].spec
+            changed = self._comparison(name).where(F.col("old").isNull() | (F.size("changed") > 0))
+            merge = partial(upsert_jdbc, changed.select(*spec.keys, "new.*"), database, DatabaseTable(schema, name), spec)
+            self.progress.once(f"{name}.copied", partial(with_retries, merge, self.retries))
+
     def _starting_version(self, name: str) -> int:
         target = self.target(name)
         target.create_if_absent()
@@ -88,18 +98,22 @@ class LoadJob:
         report = load.run(*[self.tables[table] for table in load.inputs], target, self.on_invalid)
         return {**report._asdict(), "version": target.version}
 
+    def _comparison(self, name: str) -> DataFrame:
+        """The periods that a finished load rewrote, key by key, before and after."""
+        target = self.target(name)
+        versions = self.progress.result(f"{name}.started"), self.progress.result(name)["version"]
+        return compare_by_key(*target.differing_periods(*versions), target.spec.keys, target.spec.values)
+
     def _account_for(self, name: str) -> DataFrame:
-        target, loaded = self.target(name), self.progress.result(name)
-        started = self.progress.result(f"{name}.started")
-        before, after = target.differing_periods(started, loaded["version"])
-        changes = compare_by_key(before, after, target.spec.keys, target.spec.values).agg(
+        before = self.target(name).read(self.progress.result(f"{name}.started"))
+        changes = self._comparison(name).agg(
             F.count_if(F.col("old").isNull()).alias("rows_added"),
             F.count_if(F.size("changed") > 0).alias("rows_changed"),
         )
         return changes.select(
             F.lit(name).alias("table_name"),
-            target.read(started).agg(F.count("*")).scalar().alias("rows_before"),
-            F.lit(loaded["rows_rejected"]).cast("bigint").alias("rows_rejected"),
+            before.agg(F.count("*")).scalar().alias("rows_before"),
+            F.lit(self.progress.result(name)["rows_rejected"]).cast("bigint").alias("rows_rejected"),
             "rows_added",
             "rows_changed",
         ).withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))

@@ -1,9 +1,16 @@
 import os
+import uuid
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from keywharf.session import build_session
+from tests.awkward_tables import awkward_rows, write_tables
+
+# Each example runs Spark jobs, so there are few of them and each holds many rows.
+hypothesis.settings.register_profile("spark", max_examples=5, deadline=None, database=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +34,22 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    """A folder of small tables full of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def database_url(spark) -> str:
+    """A new in-memory database inside the Spark process. It needs no server and writes no log file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"

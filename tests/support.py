@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -29,7 +30,7 @@ def _ordered(table: pa.Table) -> list[tuple]:
 
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return left == right
 
 
@@ -68,3 +69,18 @@ def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def fail_on_call(owner: object, name: str, *failing: int) -> Iterator[list[int]]:
+    """Make the numbered calls of a function fail as if the job had stopped there. Yields the calls made."""
+    original, calls = getattr(owner, name), []
+
+    def unreliable(*arguments, **options):
+        calls.append(len(calls) + 1)
+        if calls[-1] in failing:
+            raise OSError("stopped for the test")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, name, unreliable):
+        yield calls
