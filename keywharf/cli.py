@@ -1,128 +1,19 @@
-"""The command line: one command per job, for a person or a scheduler to run."""
+"""Spark jobs that turn raw tables and landed JSON into keyed tables, reports and message feeds."""
 
 import argparse
 import datetime as dt
-import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
+from keywharf import commands
 from keywharf.config import Config, ConfigError
 from keywharf.operators.counting import InvalidRows
-from keywharf.plans.messages.publish import ARTISTS_TOPIC, publish_snapshot
-from keywharf.plans.responses.crawl import Crawl
-from keywharf.plans.trips import report
-from keywharf.plans.workflows.jobs import LOADS, LoadJob
-from keywharf.plans.workflows.progress import WAIT_LIMIT_SECONDS, with_retries
+from keywharf.plans.messages.publish import ARTISTS_TOPIC
+from keywharf.plans.workflows.jobs import LOADS
+from keywharf.plans.workflows.progress import WAIT_LIMIT_SECONDS
 from keywharf.registry import all_queries
-from keywharf.session import build_session
-from keywharf.sinks.topics import Delivery, ReceiptDestination
-from keywharf.sources.database import DatabaseTable, scan_jdbc
-from keywharf.streaming import jobs as streams
-from keywharf.streaming.arrivals import Arrivals
-
-STREAMS = ("publish", "trips-report", "delivery-counts", "weather-history", "artists-copy")
-
-
-def _session(config: Config) -> SparkSession:
-    return build_session(config.get("spark", {}))
-
-
-def _show_delivery(delivery: Delivery) -> None:
-    print(f"sent {delivery.sent}, delivered {delivery.delivered}, failed {delivery.failed}")
-
-
-def _list(_config: Config, _options: argparse.Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
-
-
-def _query(config: Config, options: argparse.Namespace) -> None:
-    """Run a ready-made query, and write its result or show the first rows."""
-    rows = all_queries()[options.name](_session(config), options.data_dir or config.get("data_dir"))
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show()
-
-
-def _report(config: Config, options: argparse.Namespace) -> None:
-    """Publish the daily trips report as CSV, for one month or for every month that lacks one."""
-    tables = config.table_ref("bike_trips"), config.table_ref("bike_stations")
-    folder, spark = config.get("report_folder"), _session(config)
-    if options.month:
-        print(with_retries(lambda: report.publish_month(spark, *tables, options.month, folder)).path)
-    else:
-        for month in with_retries(lambda: report.backfill(spark, *tables, folder)):
-            print(f"{folder}/{report.report_name(month)}")
-
-
-def _fetch(config: Config, options: argparse.Namespace) -> None:
-    """Call a service for every listed request and add the answers to the response logs."""
-    started = dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
-    crawl = Crawl(config.get("data_dir"), started, **config.get("fetch", {}))
-    if options.service == "music":
-        service = config.music_service()
-        crawl.music(config.table(_session(config), "search_requests"), service)
-    else:
-        service = config.weather_service()
-        crawl.weather(config.table(_session(config), "city_requests"), service)
-
-
-def _load(config: Config, options: argparse.Namespace) -> None:
-    """Load artists, albums and weather from the response logs. Repeat a job id to resume that job."""
-    names = [name for name in LOADS if name in options.only]
-    warehouse, spark = config.get("warehouse"), _session(config)
-    needed = {table for name in names for table in LOADS[name].inputs}
-    adopted = {f"stored_{name}" for name in names if config.has_table(spark, f"stored_{name}")}
-    tables = {table: config.table(spark, table) for table in needed | adopted}
-    job = LoadJob(spark, tables, warehouse, options.job_id, "fail" if options.strict else "reject")
-    job.run(names)
-    if options.to_database:
-        job.copy_changes_to(config.database(), config.get("database.schema"), names)
-    job.account(names).show()
-
-
-def _publish_loaded(config: Config, options: argparse.Namespace) -> None:
-    """Wait for a load job's artists, then publish them as messages."""
-    destination, job = config.destination(), LoadJob(_session(config), {}, config.get("warehouse"), options.job_id)
-    _show_delivery(job.publish_artists(destination, options.topic, options.wait))
-
-
-def _publish(config: Config, options: argparse.Namespace) -> None:
-    """Publish every row of a table as a message."""
-    destination, spark = config.destination(), _session(config)
-    if options.from_database:
-        name = DatabaseTable(config.get("database.schema"), options.table)
-        table = scan_jdbc(spark, config.database(), name, options.split_column)
-    else:
-        table = config.table(spark, options.table)
-    _show_delivery(with_retries(lambda: publish_snapshot(table, options.topic, destination, options.key)))
-
-
-def _stream(config: Config, options: argparse.Namespace) -> None:
-    """Process the files that have landed in a folder since this stream last ran."""
-    folder, spark = f"{config.get('warehouse')}/streams/{options.job}", _session(config)
-    arrivals, path = Arrivals(options.arrivals, f"{folder}/checkpoint", every=options.every), f"{folder}/table"
-    match options.job:
-        case "publish":
-            destination = config.destination()
-            if isinstance(destination, ReceiptDestination):
-                raise ConfigError("a stream cannot record receipts; remove messages.receipts")
-            query = streams.publish_arrivals(spark, arrivals, destination, options.topic)
-        case "trips-report":
-            query = streams.keep_trips_report(spark, arrivals, config.table(spark, "bike_stations"), path)
-        case "delivery-counts":
-            query = streams.keep_delivery_counts(spark, arrivals, path)
-        case "weather-history":
-            stored = config.table(spark, "stored_weather") if config.has_table(spark, "stored_weather") else None
-            query = streams.keep_weather_history(spark, arrivals, path, stored)
-        case _:
-            query = streams.keep_artists_copy(spark, arrivals, path, options.topic)
-    query.awaitTermination()
 
 
 def year_and_month(text: str) -> dt.date:
@@ -130,59 +21,94 @@ def year_and_month(text: str) -> dt.date:
     return dt.datetime.strptime(text, "%Y-%m").date()
 
 
+def utc_time(text: str) -> dt.datetime:
+    """An ISO date or time as a zoneless UTC time. One without a zone is taken to be in UTC already."""
+    moment = dt.datetime.fromisoformat(text)
+    return moment.astimezone(dt.UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def name_and_value(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is a TOML number, date, list or quoted string, or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, tomllib.loads(f"value = {value}")["value"]
+    except tomllib.TOMLDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keywharf", description=__doc__)
     parser.add_argument("--config", type=Path, help="a TOML file of settings")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable[[Config, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable[..., None]) -> argparse.ArgumentParser:
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         return command
 
-    add("list", _list)
-
-    query = add("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `list` shows")
-    query.add_argument("--data-dir", help="the folder of tables, if not the configured one")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    report = add("report", commands.report)
+    report.add_argument("--month", type=year_and_month, metavar="YYYY-MM")
+    report.add_argument("--require-station-id", action="store_true", help="leave out trips without one")
 
-    add("report", _report).add_argument("--month", type=year_and_month, metavar="YYYY-MM")
-    add("fetch", _fetch).add_argument("service", choices=("music", "weather"))
+    add("restate", commands.restate).add_argument("cutoff", type=dt.date.fromisoformat, help="the last day covered")
+    add("fetch", commands.fetch).add_argument("service", choices=("music", "weather"))
 
-    load = add("load", _load)
+    load = add("load", commands.load)
     load.add_argument("job_id", help="a name for this execution, such as its date")
     load.add_argument("--only", nargs="+", choices=LOADS, default=list(LOADS))
+    load.add_argument("--runs-from", type=utc_time, metavar="TIME", help="skip the runs before this time")
     load.add_argument("--strict", action="store_true", help="fail instead of setting invalid rows aside")
     load.add_argument("--to-database", action="store_true", help="also merge the changed rows into the database")
 
-    loaded = add("publish-loaded", _publish_loaded)
+    add("load-weather-runs", commands.load_weather_runs)
+
+    loaded = add("publish-loaded", commands.publish_loaded)
     loaded.add_argument("job_id")
     loaded.add_argument("--wait", type=float, default=WAIT_LIMIT_SECONDS, metavar="SECONDS")
+    loaded.add_argument("--changes-only", action="store_true", help="send only the rows that the load added or changed")
 
-    publish = add("publish", _publish)
+    publish = add("publish", commands.publish)
     publish.add_argument("table")
     publish.add_argument("--key", default="id", help="the column that becomes the message key")
     publish.add_argument("--from-database", action="store_true")
     publish.add_argument("--split-column", help="an integer column by which to divide the database read")
 
-    stream = add("stream", _stream)
-    stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("arrivals", help="the folder in which Parquet files land")
+    stream = add("stream", commands.stream)
+    stream.add_argument("job", choices=("publish", *commands.STREAM_TABLES))
+    stream.add_argument("folder", help="the folder in which Parquet files land")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
 
+    add("list", commands.list_queries)
+
+    query = add("query", commands.query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `list` shows")
+    query.add_argument("--data-dir", help="a folder of tables to read instead of the configured ones")
+    query.add_argument("--output", help="a new folder for the result, as Parquet")
+
+    extract = add("extract", commands.extract)
+    extract.add_argument("table")
+    extract.add_argument("sql")
+    extract.add_argument("output", help="a new folder for the result, as Parquet")
+
+    add("superseded", commands.superseded)
+
     for command in (loaded, publish, stream):
         command.add_argument("--topic", default=ARTISTS_TOPIC)
+    for command in (query, extract):
+        command.add_argument(
+            "--set", dest="parameters", type=name_and_value, action="append", default=[], metavar="NAME=VALUE"
+        )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Problems that the user can put right end it with a message and status 1."""
     parser = _parser()
-    options = parser.parse_args(arguments)
+    options = vars(parser.parse_args(arguments))
+    run, config_file = options.pop("run"), options.pop("config")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("keywharf").setLevel(logging.INFO)
     try:
-        options.run(Config.read(options.config), options)
+        run(Config.read(config_file), **options)
     except (ConfigError, InvalidRows, TimeoutError, FileExistsError) as problem:
         parser.exit(1, f"keywharf: {problem}\n")

@@ -13,10 +13,12 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from keywharf import files
+from keywharf.schemas import SOURCE_TABLES, STORED_TABLES
+from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sinks.topics import Destination, FolderDestination, KafkaDestination, ReceiptDestination
 from keywharf.sources.database import Database
 from keywharf.sources.services import MusicService, WeatherService
-from keywharf.sources.tables import TableRef, scan_table, table_path
+from keywharf.sources.tables import TableRef, read_table, scan_table, table_path
 
 _REQUIRED = object()
 
@@ -61,14 +63,23 @@ class Config:
         """Where a source table is: under ``[tables]`` if it is listed there, and in ``data_dir`` otherwise."""
         return self.get(f"tables.{name}", None) or table_path(self.get("data_dir"), name)
 
+    def current_ref(self, spark: SparkSession, name: str) -> TableRef:
+        """Like :meth:`table_ref`, except that a ``stored_*`` table is the warehouse's once it has been loaded."""
+        spec, warehouse = STORED_TABLES.get(name), self.get("warehouse", None)
+        if spec and warehouse and (loaded := KeyedTable(spark, f"{warehouse}/{spec.name}", spec)).version:
+            return {"format": "parquet", "path": list(loaded.folders().values()), "schema": spec.schema}
+        return self.table_ref(name)
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        """A source table."""
-        return scan_table(spark, self.table_ref(name))
+        """The current rows of a table."""
+        return scan_table(spark, self.current_ref(spark, name), SOURCE_TABLES.get(name))
 
-    def has_table(self, spark: SparkSession, name: str) -> bool:
-        """Whether an optional table is listed or lies in ``data_dir``."""
+    def initial_rows(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """The ``stored_*`` table that a new target starts from, if one is listed or lies in ``data_dir``."""
         data_dir = self.get("data_dir", None)
-        return name in self.get("tables", {}) or bool(data_dir and files.exists(spark, table_path(data_dir, name)))
+        if name in self.get("tables", {}) or (data_dir and files.exists(spark, table_path(data_dir, name))):
+            return read_table(spark, self.table_ref, name)
+        return None
 
     def database(self) -> Database:
         """The SQL database."""

@@ -27,6 +27,11 @@ def interval(span: dt.timedelta) -> Column:
     return F.expr(f"INTERVAL {micros(span)} MICROSECONDS")
 
 
+def zoneless(moment: dt.date) -> Column:
+    """A time, or the first instant of a date, as a literal. ``F.lit`` would read it in the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def to_day(moment: Column) -> Column:
     """The calendar date of a timestamp."""
     return moment.cast("date")

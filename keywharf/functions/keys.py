@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(*path: str) -> str:
+    """A column, field or table name in back quotes, so that none of its parts is read as SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in path)
+
+
 def key_to_string(number: Column) -> Column:
     """A numeric id as plain decimal text, so that it can join a text id. ``72.0`` gives ``72``."""
     whole = number.try_cast("bigint")

@@ -63,17 +63,19 @@ def conform_types(rows: DataFrame, types: Mapping[str, DataType], fault: str = "
     its width (it stays whole), else null.
     """
     conformed: dict[str, Column] = {}
+    was_absent: dict[str, Column] = {}
     numbers_fit, texts_fit = [], []
-    schema = rows.schema
     for name, kind in types.items():
-        value, given = F.col(name), schema[name].dataType
+        value, given = F.col(name), rows.schema[name].dataType
         if isinstance(kind, CharType):
             fits = value.isNull() | (F.length(value) <= kind.length)
             conformed[name] = F.when(fits, F.rpad(value, kind.length, " ")).otherwise(value)
             texts_fit.append(fits)
         elif given != kind:
-            absent = value.isNull() | F.is_variant_null(value) if given == VariantType() else value.isNull()
+            flag = f"_absent_{name}"
+            was_absent[flag] = value.isNull() | F.is_variant_null(value) if given == VariantType() else value.isNull()
             conformed[name] = value.try_cast(kind)
-            numbers_fit.append(absent | conformed[name].isNotNull())
+            numbers_fit.append(F.col(flag) | value.isNotNull())
+    # The verdict is a step of its own that reads the cast columns, so that no value is cast twice.
     verdict = F.when(~all_of(numbers_fit), OVERFLOW).when(~all_of(texts_fit), TOO_LONG)
-    return rows.withColumns({**conformed, fault: verdict})
+    return rows.withColumns(conformed | was_absent).withColumn(fault, verdict).drop(*was_absent)

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keywharf.functions.keys import all_present
+from keywharf.operators.dedupe import count_distinct_rows
 from keywharf.operators.filters import drop_null_keys
+from keywharf.operators.joins import lookup_join
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -35,6 +38,22 @@ def key_violations(rows: DataFrame, keys: Sequence[str], within: Sequence[str] =
     )
 
 
+def conflicting_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The non-null keys whose rows disagree, with the number of ``versions`` and the ``differing_columns``.
+
+    The keys are found from fingerprints, so only their own rows are compared column by column.
+    """
+    contested = rows.groupBy(*keys).agg(count_distinct_rows(rows).alias("versions")).where(F.col("versions") > 1)
+    # Inside a struct, a null is compared like any other value.
+    values = {name: F.struct(name) for name in rows.columns if name not in keys}
+    differing = F.array(*[F.when(F.min(value) != F.max(value), name) for name, value in values.items()])
+    return (
+        lookup_join(rows, contested, keys)
+        .groupBy(*keys, "versions")
+        .agg(F.array_compact(differing).alias("differing_columns"))
+    )
+
+
 class RowCount:
     """Counts the rows that an action moves, without a second scan.
 
@@ -49,6 +68,7 @@ class RowCount:
     @property
     def value(self) -> int:
         """The count. Spark discards it with a branch of the plan that came out empty; then it is recounted."""
-        if self._observation._jo.getRow().size() == 0:
+        try:
+            return self._observation.get["rows"]
+        except (KeyError, Py4JJavaError):
             return self._source.count()
-        return self._observation.get["rows"]

@@ -9,14 +9,39 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from keywharf.functions.keys import quoted
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
+
+def row_fingerprint(rows: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that stand for a whole row, so that finding copies need not shuffle unused columns.
+
+    Among a trillion rows, the chance that any two different ones share both hashes is about 1e-15.
+    """
+    parts = []
+    for field in rows.schema:
+        # The hash skips nulls, which would make (null, 1) a copy of (1, null), also inside lists and structs.
+        name = quoted(field.name)
+        parts += [f"{name} IS NULL", name if isinstance(field.dataType, AtomicType) else f"to_json({name})"]
+    orders = {"fingerprint_high": parts, "fingerprint_low": reversed(parts)}
+    return [F.expr(f"xxhash64({', '.join(order)})").alias(half) for half, order in orders.items()]
+
+
+def distinct_rows(rows: DataFrame, keep: Sequence[str | Column] | None = None) -> DataFrame:
     """One of each set of rows equal in every column, nulls included.
 
-    Apply it before dropping any column: afterwards, different rows would look like copies.
+    Do not drop columns beforehand, or different rows will look like copies. Name those needed in ``keep``
+    instead: only they are shuffled and returned.
     """
-    return rows.distinct()
+    if keep is None:
+        return rows.distinct()
+    return rows.select(*keep, *row_fingerprint(rows)).distinct().drop("fingerprint_high", "fingerprint_low")
+
+
+def count_distinct_rows(rows: DataFrame) -> Column:
+    """An aggregate over ``rows`` that counts each set of copies once."""
+    return F.count_distinct(*row_fingerprint(rows))
 
 
 def dedupe_by_key(

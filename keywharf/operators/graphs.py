@@ -4,14 +4,13 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 Groups are given as ``(group, member)`` rows and are never expanded into the pairs of their members.
 """
 
-import itertools
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.operators.joins import enrich_left_join, lookup_join
-from keywharf.workspace import Scratch, materialize, new_folder, write_and_read
+from keywharf.workspace import Scratch, materialize
 
 _STEPS_PER_PASS = 8
 
@@ -25,17 +24,8 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each linked node, the neighbour with the lowest hash, if that is lower than its own."""
-    ends = links.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-
-    def ticket(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("id"))
-
-    return (
-        ends.groupBy("node")
-        .agg(F.min(ticket("other")).alias("best"))
-        .where(F.col("best") < ticket("node"))
-        .select("node", F.col("best.id").alias("leader"))
-    )
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("a", "b")]
+    return links.groupBy(F.greatest(*ends)["id"].alias("node")).agg(F.min(F.least(*ends))["id"].alias("leader"))
 
 
 def connected_members(memberships: DataFrame) -> DataFrame:
@@ -69,27 +59,21 @@ def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
     Returns each reached ``member`` with its ``hops`` and its ``origin``, the lowest start at that distance.
     A group is used once and then leaves the search, so every pass reads less than the one before.
     """
-    spark = memberships.sparkSession
-    folder = new_folder(spark, "hops")
-    first = starts.select("member").distinct().select("member", F.col("member").alias("origin"))
-    frontier = write_and_read(first, f"{folder}/hops=0")
-    unused = memberships.select("group", "member")
-
-    with Scratch(spark, "unused-groups") as scratch:
-        for hops in itertools.count(1):
-            seen = enrich_left_join(unused, frontier.rows, ["member"])
-            entered = lookup_join(unused, frontier.rows, ["member"]).groupBy("group")
-            waiting = seen.where(F.col("origin").isNull()).drop("origin")
-            offers = scratch.keep(
-                enrich_left_join(waiting, entered.agg(F.min("origin").alias("origin")), ["group"]),
-                reached=F.count("origin"),
-            )
+    lowest_origin = F.min("origin").alias("origin")
+    with Scratch(memberships.sparkSession, "hops") as scratch:
+        first = scratch.keep(starts.selectExpr("member", "0 AS hops", "member AS origin").distinct())
+        frontier, unused, levels = first.rows.drop("hops"), memberships.select("group", "member"), [first.path]
+        while True:
+            entered = lookup_join(unused, frontier, ["member"]).groupBy("group").agg(lowest_origin)
+            waiting = lookup_join(unused, frontier, ["member"], "left_anti").withColumn("hops", F.lit(len(levels)))
+            offers = scratch.keep(enrich_left_join(waiting, entered, ["group"]), reached=F.count("origin"))
             if not offers.figures["reached"]:
                 break
-            reached = offers.rows.where(F.col("origin").isNotNull()).groupBy("member")
-            frontier = write_and_read(reached.agg(F.min("origin").alias("origin")), f"{folder}/hops={hops}")
-            unused = offers.rows.where(F.col("origin").isNull()).drop("origin")
-    return spark.read.schema(first.withColumn("hops", F.lit(0)).schema).parquet(folder)
+            levels.append(offers.path)
+            frontier = offers.rows.where("origin IS NOT NULL").groupBy("member").agg(lowest_origin)
+            unused = offers.rows.where("origin IS NULL").select("group", "member")
+        offered = memberships.sparkSession.read.schema(first.rows.schema).parquet(*levels).where("origin IS NOT NULL")
+        return materialize(offered.groupBy("member", "hops").agg(lowest_origin), "hops")
 
 
 def _moves(edges: DataFrame) -> DataFrame:

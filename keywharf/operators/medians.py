@@ -6,14 +6,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from keywharf.functions.dates import epoch_micros, floor_divide, micros
-from keywharf.operators.counting import group_count
-from keywharf.operators.joins import lookup_join
-from keywharf.operators.ordered import SLICE_ROWS, total_before, with_preceding
+from keywharf.operators.filters import drop_null_keys
+from keywharf.operators.ordered import MIN_SLICE_ROWS, key_total, sliced_window, total_before
 from keywharf.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,41 +21,49 @@ ship_with_tasks(__name__)
 _RADII_PER_BLOCK = 8
 
 
-def exact_median(
-    rows: DataFrame, keys: Sequence[str], column: str, name: str, slice_rows: int = SLICE_ROWS
+def count_and_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    count: Column | None = None,
+    min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
-    """The median of ``column`` per key, as a double: the mean of the middle two for an even number.
+    """Each non-null key's ``row_count`` and the exact ``median`` of its non-null values, as a double.
 
-    Null values are ignored, and a key without any value gives no row. ``median`` would gather every distinct
-    value of a key in one task; this counts them, ranks them slice by slice and keeps the one or two that cover
-    the middle.
+    ``count`` is the aggregate that counts rows, if not all of them count. Spark's ``median`` would gather every
+    distinct value of a key in one task; this tallies them, ranks them slice by slice and takes the mean of the
+    one or two that cover the middle.
     """
-    tallies = group_count(rows, [*keys, column], "_copies")
-    ranked = with_preceding(tallies, keys, [column], {"_below": total_before(F.col("_copies"))}, slice_rows)
-    sizes = tallies.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
-    covers_middle = F.col("_size").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("_copies")))
-    return lookup_join(ranked, sizes, keys).where(covers_middle).groupBy(*keys).agg(F.avg(column).alias(name))
+    keyed = drop_null_keys(rows, keys)
+    tallies = keyed.groupBy(*keys, column).agg((F.count("*") if count is None else count).alias("_rows"))
+    valued = F.when(F.col(column).isNull(), 0).otherwise(F.col("_rows"))
+    sums = {"_below": total_before(valued), "_values": key_total(valued), "row_count": key_total(F.col("_rows"))}
+    return (
+        sliced_window(tallies, keys, [column], sums, min_slice_rows, sample_from=keyed)
+        .where(F.col("_values").between(2 * F.col("_below"), 2 * (F.col("_below") + valued)))
+        .groupBy(*keys, "row_count")
+        .agg(F.avg(column).alias("median"))
+    )
 
 
 def kth_smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray, k: np.ndarray) -> np.ndarray:
     """For many ranges at once, the ``k``-th smallest (from 0) of ``values[start:end]``.
 
-    This descends a wavelet matrix one bit of the value's rank at a time, so its cost does not depend on how
-    long the ranges are.
+    This descends a wavelet matrix: bit by bit of their rank, the low values move ahead of the high ones, and each
+    range follows the side that holds its answer. The cost does not depend on how long the ranges are.
     """
     distinct, ranks = np.unique(values, return_inverse=True)
-    found = np.zeros_like(k)
+    k = k.astype(np.int32)
     for bit in reversed(range(int(len(distinct) - 1).bit_length())):
         low = (ranks >> bit) & 1 == 0
-        lows_before = np.concatenate(([0], np.cumsum(low)))
-        lows_in_range = lows_before[end] - lows_before[start]
-        high = k >= lows_in_range
-        start = np.where(high, lows_before[-1] + start - lows_before[start], lows_before[start])
-        end = np.where(high, lows_before[-1] + end - lows_before[end], lows_before[end])
-        k = k - lows_in_range * high
-        found = found | (high.astype(np.int64) << bit)
+        lows_before = np.concatenate(([0], np.cumsum(low)), dtype=np.int32)
+        low_start, low_end = lows_before.take(start), lows_before.take(end)
+        is_high = k >= low_end - low_start
+        k = k - is_high * (low_end - low_start)
+        start = low_start + is_high * (lows_before[-1] + start - 2 * low_start)
+        end = low_end + is_high * (lows_before[-1] + end - 2 * low_end)
         ranks = np.concatenate((ranks[low], ranks[~low]))
-    return distinct[found]
+    return distinct[ranks[np.broadcast_to(start, k.shape)]]
 
 
 def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:

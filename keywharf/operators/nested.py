@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keywharf.functions.documents import parse_complete
+from keywharf.functions.keys import quoted
 from keywharf.operators.columns import refuse_collisions
 
 
@@ -60,5 +61,4 @@ def flatten_structs(rows: DataFrame, separator: str = "_") -> DataFrame:
     paths = list(_leaf_paths(rows.schema))
     names = [separator.join(path) for path in paths]
     refuse_collisions(names)
-    quoted = [".".join("`" + step.replace("`", "``") + "`" for step in path) for path in paths]
-    return rows.select(*quoted).toDF(*names)
+    return rows.select(*[quoted(*path) for path in paths]).toDF(*names)

@@ -1,8 +1,9 @@
-"""Looking back along each key's rows without giving a whole key to one task.
+"""Window functions that never give a hot key to one task.
 
-A window partitioned by a key sorts all of that key's rows in one task. Here long keys are cut into slices at
-rows picked by hash, which balances the slices however the rows are spread over time. Each slice has its own
-window, and a one-row summary of each slice carries the result across the cuts, so the answer is exact.
+A window partitioned by a key sorts all of that key's rows in one task. Here a sample finds the keys that hold
+more than a fraction of one shuffle partition's share and cuts them into even slices, however their rows are
+spread over time. Each slice has its own window, and a one-row summary of each slice carries the result across
+the cuts, so the answer is exact. If no key is hot, Spark drops the summaries from the plan as it runs.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,18 +12,26 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 2_000
 
 # There are never more cuts than this, so the cuts and the carried summaries are safe to broadcast.
-_CUT_BITS = 14
-MAX_CUTS = 2**_CUT_BITS - 1
+MAX_CUTS = 2**14 - 1
 
+_SLICES_PER_PARTITION = 4
 
-class Preceding(NamedTuple):
-    """Something to know about the rows before a row, in a form that can be carried from slice to slice."""
+# Cutting at only one in this many sampled rows evens out the slices and leaves the small keys whole.
+_DRAWS_PER_CUT = 16
+
+
+class WindowColumn(NamedTuple):
+    """A window function in a form that can be carried from slice to slice.
+
+    ``over`` applies it to the rows of a slice and to the summaries of a key's slices, ``summarise`` makes such a
+    summary, and ``combine`` joins the two results.
+    """
 
     value: Column
-    look_back: Callable[[Column, WindowSpec], Column]
+    over: Callable[[Column, WindowSpec], Column]
     summarise: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -31,105 +40,124 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def previous_row(*columns: str | Column) -> Preceding:
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def previous_row(*columns: str | Column) -> WindowColumn:
     """A struct of the row just before; null for a key's first row."""
-    return Preceding(
+    return WindowColumn(
         F.struct(*columns),
-        look_back=lambda value, window: F.lag(value).over(window),
+        over=lambda value, window: F.lag(value).over(window),
         summarise=lambda value: F.max_by(value, "_order"),
         combine=F.coalesce,
     )
 
 
-def total_before(value: Column) -> Preceding:
+def total_before(value: Column) -> WindowColumn:
     """The sum over all earlier rows; 0 for a key's first row."""
-    return Preceding(
+    return WindowColumn(
         value,
-        look_back=lambda value, window: F.sum(value).over(_earlier(window)),
+        over=lambda value, window: F.sum(value).over(_earlier(window)),
         summarise=F.sum,
-        combine=lambda own, carried: F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0)),
+        combine=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
     )
 
 
-def greatest_before(value: Column) -> Preceding:
+def greatest_before(value: Column) -> WindowColumn:
     """The greatest value of all earlier rows; null for a key's first row."""
-    return Preceding(
+    return WindowColumn(
         value,
-        look_back=lambda value, window: F.max(value).over(_earlier(window)),
+        over=lambda value, window: F.max(value).over(_earlier(window)),
         summarise=F.max,
         combine=F.greatest,
     )
 
 
-def _cuts(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    """For each key that is cut, the ascending positions at which a new slice begins."""
-    draw = F.xxhash64(*keys, "_order")
+def key_total(value: Column) -> WindowColumn:
+    """The sum over all rows of the key."""
+    return WindowColumn(
+        value,
+        over=lambda value, window: F.sum(value).over(_whole(window)),
+        summarise=F.sum,
+        combine=lambda own, carried: F.coalesce(carried, own),
+    )
+
+
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], min_slice_rows: int = MIN_SLICE_ROWS
+) -> DataFrame:
+    """Each hot key with ``_cuts``, the ascending values of ``order_by`` at which a new slice begins.
+
+    Rows are drawn by hash, so a stage that is run again finds the same cuts.
+    """
+    slices = _most_cuts(rows) // 2
+    slice_rows = F.greatest(rows.agg(F.count("*")).scalar() / slices, F.lit(min_slice_rows))
+    draw = F.xxhash64(*keys, "_order") / 2.0**64 + 0.5
+    evenly_spaced = f"filter(sort_array(collect_list(_order)), (drawn, i) -> (i + 1) % {_DRAWS_PER_CUT} = 0)"
     return (
-        rows.select(*keys, "_order")
-        .where(draw <= F.lit(-(2**63) + (2**64 - 1) // slice_rows))
+        rows.select(*keys, F.struct(*order_by).alias("_order"))
+        .where(draw <= _DRAWS_PER_CUT / slice_rows)
+        .distinct()
         .orderBy(draw, *keys, "_order")
-        .limit(MAX_CUTS)
+        .limit(_most_cuts(rows) * _DRAWS_PER_CUT)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
+        .agg(F.expr(evenly_spaced).alias("_cuts"))
+        .where(F.size("_cuts") > 0)
     )
 
 
+def _most_cuts(rows: DataFrame) -> int:
+    """Twice the cuts that a sample is expected to give if all rows have one key."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(2 * _SLICES_PER_PARTITION * partitions, MAX_CUTS)
+
+
 def _with_slice(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Add ``_slice``, the number of the key's cuts at or before each row, found by binary search."""
-    strides = ", ".join(str(2**bit) for bit in reversed(range(_CUT_BITS)))
-    search = f"""aggregate(array({strides}), 0,
-        (passed, stride) -> IF(get(_cuts, passed + stride - 1) <= _order, passed + stride, passed))"""
-    joined = rows.join(F.broadcast(cuts), list(keys), how)
-    return joined.withColumn("_slice", F.expr(f"IF(_cuts IS NULL, 0, {search})")).drop("_cuts")
+    """Add ``_slice``, the number of the key's cuts at or before each row.
+
+    The binary search is unrolled into one column per step, which keeps it in generated code.
+    """
+    steps, passed = [], "0"
+    for bit in reversed(range(_most_cuts(rows).bit_length())):
+        further = f"{passed} + {2**bit}"
+        steps.append(f"IF(get(_cuts, {further} - 1) <= _order, {further}, {passed}) AS _step_{bit}")
+        passed = f"_step_{bit}"
+    searched = rows.join(F.broadcast(cuts), list(keys), how).selectExpr("*", *steps)
+    return searched.select(*rows.columns, F.col(passed).alias("_slice"))
 
 
-def with_preceding(
+def sliced_window(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str | Column],
-    columns: Mapping[str, Preceding],
-    slice_rows: int = SLICE_ROWS,
+    columns: Mapping[str, WindowColumn],
+    min_slice_rows: int = MIN_SLICE_ROWS,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``columns`` that describe the earlier rows of each row's key.
+    """Add ``columns``, computed over each key's rows in ascending ``order_by`` with nulls first.
 
-    Keys must not be null. ``order_by`` is ascending with nulls first and must not tie within a key. Slices
-    hold about ``slice_rows`` rows until ``MAX_CUTS`` is reached and grow evenly beyond that. The input is
-    scanned up to three times, so give it as a table or as the result of a shuffle.
+    Keys must not be null, and the order must not tie within a key. The rows are counted and sampled before they
+    are shuffled. If they are costly to compute, give the rows that they are made from as ``sample_from``; that
+    affects only how even the slices are.
     """
-    values = {name: f"_value_{name}" for name in columns}
-    prepared = rows.select(
-        "*",
-        F.struct(*order_by).alias("_order"),
-        *[wanted.value.alias(values[name]) for name, wanted in columns.items()],
-    )
-    cuts = _cuts(prepared, keys, slice_rows)
+    cuts = find_cuts(rows if sample_from is None else sample_from, keys, order_by, min_slice_rows)
+    ordered = rows.withColumn("_order", F.struct(*order_by))
 
     summaries = (
-        _with_slice(prepared, cuts, keys, "inner")
+        _with_slice(ordered, cuts, keys, "inner")
         .groupBy(*keys, "_slice")
-        .agg(*[wanted.summarise(F.col(values[name])).alias(values[name]) for name, wanted in columns.items()])
+        .agg(*[column.summarise(column.value).alias(name) for name, column in columns.items()])
     )
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried = summaries.select(
-        *keys,
-        "_slice",
-        *[
-            wanted.look_back(F.col(values[name]), across_slices).alias(f"_carried_{name}")
-            for name, wanted in columns.items()
-        ],
-    )
+    from_other_slices = [column.over(F.col(name), across_slices).alias(name) for name, column in columns.items()]
+    carried = summaries.select(*keys, "_slice", F.struct(*from_other_slices).alias("_carried"))
 
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-    own = {name: wanted.look_back(wanted.value, within_slice) for name, wanted in columns.items()}
+    combined = [column.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, column in columns.items()]
     return (
-        _with_slice(prepared, cuts, keys, "left")
-        .withColumns(own)
+        _with_slice(ordered, cuts, keys, "left")
+        .withColumns({name: column.over(column.value, within_slice) for name, column in columns.items()})
         .join(F.broadcast(carried), [*keys, "_slice"], "left")
-        .select(
-            *rows.columns,
-            *[
-                wanted.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-                for name, wanted in columns.items()
-            ],
-        )
+        .select(*rows.columns, *combined)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keywharf.functions.dates import epoch_micros, floor_divide, micros
 from keywharf.functions.geo import cartesian_km, great_circle_km
 from keywharf.operators.joins import lookup_join
-from keywharf.operators.ordered import previous_row, with_preceding
+from keywharf.operators.ordered import previous_row, sliced_window
 
 _CELL = ("_x", "_y", "_z")
 
@@ -64,7 +64,7 @@ def as_of_join(
     width = micros(cell)
     timed = readings.withColumn("_from", epoch_micros(F.col(reading_time)))
     valid = (
-        with_preceding(timed, keys, [-F.col("_from")], {"_next": previous_row("_from")})
+        sliced_window(timed, keys, [-F.col("_from")], {"_next": previous_row("_from")})
         .withColumn("_until", F.least(F.col("_from") + micros(max_age), F.col("_next._from") - 1))
         .withColumn(
             "_cell",

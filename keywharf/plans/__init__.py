@@ -1,5 +1,5 @@
 """The jobs and analyses, one package per subject.
 
 Modules hold functions of DataFrames. Each package's ``queries`` module binds them to a folder of tables as
-functions of ``(spark, data_dir)``, and its ``sql`` folder states the same results in DuckDB SQL.
+functions of ``(spark, source)``, and its ``sql`` folder states the same results in DuckDB SQL.
 """

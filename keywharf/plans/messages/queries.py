@@ -6,7 +6,7 @@ from keywharf.operators.messages import decode_messages
 from keywharf.plans.messages import delivery
 from keywharf.plans.messages.publish import ARTISTS_TOPIC, WEATHER_TOPIC, publish_snapshot
 from keywharf.sinks.topics import FolderDestination
-from keywharf.sources.tables import read_table, read_tables
+from keywharf.sources.tables import Source, read_table, read_tables
 from keywharf.workspace import new_folder
 
 
@@ -16,28 +16,28 @@ def _publish_to_folder(table: DataFrame, topic: str, key_column: str) -> DataFra
     return decode_messages(destination.read(table.sparkSession), table.schema)
 
 
-def publish_table(spark: SparkSession, data_dir: str, topic: str = ARTISTS_TOPIC) -> DataFrame:
+def publish_table(spark: SparkSession, source: Source, topic: str = ARTISTS_TOPIC) -> DataFrame:
     """Publish the artists table to a folder and return the delivered messages, decoded."""
-    return _publish_to_folder(read_table(spark, data_dir, "stored_artists"), topic, "id")
+    return _publish_to_folder(read_table(spark, source, "stored_artists"), topic, "id")
 
 
 def publish_weather_table(
-    spark: SparkSession, data_dir: str, topic: str = WEATHER_TOPIC, key_column: str = "country_code"
+    spark: SparkSession, source: Source, topic: str = WEATHER_TOPIC, key_column: str = "country_code"
 ) -> DataFrame:
     """Publish the weather history, with its decimals and times intact, and return the messages, decoded."""
-    return _publish_to_folder(read_table(spark, data_dir, "stored_weather"), topic, key_column)
+    return _publish_to_folder(read_table(spark, source, "stored_weather"), topic, key_column)
 
 
-def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count each topic's sent, delivered and failed messages per day."""
-    return delivery.daily_report(read_table(spark, data_dir, "sent_messages"))
+    return delivery.daily_report(read_table(spark, source, "sent_messages"))
 
 
-def messages_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_to_resend(spark: SparkSession, source: Source) -> DataFrame:
     """List the failed messages that are still the newest word on their record."""
-    return delivery.pending_resends(read_table(spark, data_dir, "sent_messages"))
+    return delivery.pending_resends(read_table(spark, source, "sent_messages"))
 
 
-def reconcile_table_with_topic(spark: SparkSession, data_dir: str, topic: str = ARTISTS_TOPIC) -> DataFrame:
+def reconcile_table_with_topic(spark: SparkSession, source: Source, topic: str = ARTISTS_TOPIC) -> DataFrame:
     """List every difference between the artists table and what its topic last received."""
-    return delivery.reconcile(*read_tables(spark, data_dir, "stored_artists", "sent_messages"), topic)
+    return delivery.reconcile(*read_tables(spark, source, "stored_artists", "sent_messages"), topic)

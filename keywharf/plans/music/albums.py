@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from keywharf.functions.arrays import length_or_zero, pluck_array_field
 from keywharf.functions.dates import complete_partial_date, parse_date_or_null, partial_date
-from keywharf.operators.counting import group_count
+from keywharf.operators.counting import conflicting_keys, group_count
 from keywharf.operators.joins import keep_listed, lookup_join
 from keywharf.operators.nested import concat_batches, explode_keep_empty
-from keywharf.operators.ordered import greatest_before, with_preceding
+from keywharf.operators.ordered import greatest_before, sliced_window
 from keywharf.plans.loading import LoadReport, OnInvalid, count_copies_once, load_increment, null_key_reason
 from keywharf.plans.music.search import found_artists, requested_artist_searches
 from keywharf.schemas import ALBUM_PAGE_BODY, ALBUMS
@@ -146,7 +146,7 @@ def page_gaps(responses: DataFrame) -> DataFrame:
         "album-pages",
     )
     announced = spans.groupBy(*LISTING).agg(F.max("total").alias("announced"))
-    swept = with_preceding(spans, LISTING, ["start"], {"reached": greatest_before(F.col("end"))})
+    swept = sliced_window(spans, LISTING, ["start"], {"reached": greatest_before(F.col("end"))})
 
     reached = F.greatest("reached", F.lit(0))
     newly_covered = F.greatest(F.least("end", "announced") - F.greatest("start", reached), F.lit(0))
@@ -160,3 +160,8 @@ def page_gaps(responses: DataFrame) -> DataFrame:
         )
         .where(F.col("landed") < F.col("announced"))
     )
+
+
+def row_conflicts(stored: DataFrame) -> DataFrame:
+    """The albums whose rows disagree. Each credit is upserted on its own, so an outdated one keeps old values."""
+    return conflicting_keys(stored.drop("artist_id"), ["id"])

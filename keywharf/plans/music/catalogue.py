@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keywharf.operators.counting import group_count
 from keywharf.operators.dedupe import top_n_per_group
 from keywharf.operators.joins import lookup_join
-from keywharf.operators.medians import exact_median
+from keywharf.operators.medians import count_and_median
 
 
 def summarise_genres(artists: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def summarise_genres(artists: DataFrame) -> DataFrame:
             F.avg("popularity").alias("mean_popularity"),
         )
     )
-    medians = exact_median(artists, ["genres"], "followers_total", "median_followers")
+    medians = count_and_median(artists, ["genres"], "followers_total").withColumnRenamed("median", "median_followers")
     return totals.join(medians, "genres", "left").select(
         "genres", "artist_count", "sole_genre_artists", "followers_sum", "median_followers", "mean_popularity"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keywharf.operators.dedupe import latest_by_key
 from keywharf.operators.joins import lookup_join
 from keywharf.operators.merge import compare_by_key
-from keywharf.operators.ordered import previous_row, with_preceding
+from keywharf.operators.ordered import previous_row, sliced_window
 from keywharf.plans.music.artists import current_artist_rows
 from keywharf.plans.music.search import current_artists, found_artists
 from keywharf.schemas import ARTISTS
@@ -61,7 +61,7 @@ def term_drift(responses: DataFrame) -> DataFrame:
     hits = found_artists(responses.where(F.col("search_term").isNotNull()))
     narrow = materialize(hits.select("response_id", "search_term", "run_at", "id", "name"), "first-hits")
     return (
-        with_preceding(narrow, ["search_term"], ["response_id"], {"before": previous_row("id", "name")})
+        sliced_window(narrow, ["search_term"], ["response_id"], {"before": previous_row("id", "name")})
         .where(F.col("before.id") != F.col("id"))
         .select(
             "response_id",

@@ -6,112 +6,117 @@ from keywharf.plans.music import albums, artists, catalogue, changes, collaborat
 from keywharf.schemas import ALBUMS, ARTISTS
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sources.responses import land_as_json, read_landed_json
-from keywharf.sources.tables import read_table, read_tables
+from keywharf.sources.tables import Source, read_table, read_tables
 from keywharf.workspace import materialize, new_folder
 
 
-def load_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_artists(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the artists found for the listed search terms and return the written table."""
-    stored, *inputs = read_tables(spark, data_dir, "stored_artists", "search_requests", "search_responses")
+    stored, *inputs = read_tables(spark, source, "stored_artists", "search_requests", "search_responses")
     target = KeyedTable(spark, new_folder(spark, "artists"), ARTISTS, initial=stored)
     artists.load_artists(*inputs, target)
     return target.read()
 
 
-def load_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_albums(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the albums of the artists found, with repaired dates, and return the written table."""
     stored, *inputs = read_tables(
-        spark, data_dir, "stored_albums", "search_requests", "search_responses", "album_responses"
+        spark, source, "stored_albums", "search_requests", "search_responses", "album_responses"
     )
     target = KeyedTable(spark, new_folder(spark, "albums"), ALBUMS, initial=stored)
     albums.load_albums(*inputs, target)
     return target.read()
 
 
-def search_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Give every search request its first hit, or the reason it has none."""
-    return search.resolve_requests(*read_tables(spark, data_dir, "search_requests", "search_responses"))
+    return search.resolve_requests(*read_tables(spark, source, "search_requests", "search_responses"))
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Find the null and repeated keys in each run's artist rows."""
-    return artists.artist_key_violations(read_table(spark, data_dir, "search_responses"))
+    return artists.artist_key_violations(read_table(spark, source, "search_responses"))
 
 
-def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_json_records(spark: SparkSession, source: Source) -> DataFrame:
     """Land the album responses as JSON files and read their items back as rows, flagging corrupt bodies."""
-    responses, folder = read_table(spark, data_dir, "album_responses"), new_folder(spark, "album-items")
+    responses, folder = read_table(spark, source, "album_responses"), new_folder(spark, "album-items")
     land_as_json(responses, f"{folder}/landed")
     landed = read_landed_json(spark, f"{folder}/landed", responses.schema)
     return albums.write_item_records(landed, f"{folder}/records")
 
 
-def release_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_date_repair(spark: SparkSession, source: Source) -> DataFrame:
     """Show what becomes of each spelling of a release date."""
-    return albums.release_date_spellings(read_table(spark, data_dir, "album_responses"))
+    return albums.release_date_spellings(read_table(spark, source, "album_responses"))
 
 
-def album_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def album_page_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the album lists with missing pages, and the offset to resume from."""
-    return albums.page_gaps(read_table(spark, data_dir, "album_responses"))
+    return albums.page_gaps(read_table(spark, source, "album_responses"))
 
 
-def artist_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def album_row_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the stored albums whose rows disagree on the name, the tracks or the release date."""
+    return albums.row_conflicts(read_table(spark, source, "stored_albums"))
+
+
+def artist_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """List only the rows that the newest responses would add to or change in the artists table."""
-    return changes.change_feed(*read_tables(spark, data_dir, "search_responses", "stored_artists"))
+    return changes.change_feed(*read_tables(spark, source, "search_responses", "stored_artists"))
 
 
-def artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_history(spark: SparkSession, source: Source) -> DataFrame:
     """Write each artist's successive versions with their periods of validity, and return them."""
-    return materialize(changes.version_history(read_table(spark, data_dir, "search_responses")), "artist-history")
+    return materialize(changes.version_history(read_table(spark, source, "search_responses")), "artist-history")
 
 
-def stale_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_artist_genres(spark: SparkSession, source: Source) -> DataFrame:
     """Find the stored rows for genres that their artist no longer has."""
-    return changes.stale_genres(*read_tables(spark, data_dir, "search_responses", "stored_artists"))
+    return changes.stale_genres(*read_tables(spark, source, "search_responses", "stored_artists"))
 
 
-def search_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_term_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Find the moments at which a search term began to resolve to another artist."""
-    return changes.term_drift(read_table(spark, data_dir, "search_responses"))
+    return changes.term_drift(read_table(spark, source, "search_responses"))
 
 
-def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count each genre's artists and summarise their followers and popularity."""
-    return catalogue.summarise_genres(read_table(spark, data_dir, "stored_artists"))
+    return catalogue.summarise_genres(read_table(spark, source, "stored_artists"))
 
 
-def top_artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_artists_per_genre(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each genre's ten most popular artists."""
-    return catalogue.top_artists(read_table(spark, data_dir, "stored_artists"))
+    return catalogue.top_artists(read_table(spark, source, "stored_artists"))
 
 
-def artist_discography(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_discography(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every stored or credited artist."""
-    return catalogue.discographies(*read_tables(spark, data_dir, "stored_artists", "stored_albums"))
+    return catalogue.discographies(*read_tables(spark, source, "stored_artists", "stored_albums"))
 
 
-def genre_releases_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_releases_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Count albums, artists and debuts per genre and year."""
-    return catalogue.releases_by_year(*read_tables(spark, data_dir, "stored_artists", "stored_albums"))
+    return catalogue.releases_by_year(*read_tables(spark, source, "stored_artists", "stored_albums"))
 
 
-def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_collaborations(spark: SparkSession, source: Source) -> DataFrame:
     """List who has recorded with whom, with their shared albums and genres."""
-    return collaborations.collaborating_pairs(*read_tables(spark, data_dir, "stored_albums", "stored_artists"))
+    return collaborations.collaborating_pairs(*read_tables(spark, source, "stored_albums", "stored_artists"))
 
 
-def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_collaboration_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Find the groups of artists that chains of shared albums connect."""
-    return collaborations.collaboration_groups(read_table(spark, data_dir, "stored_albums"))
+    return collaborations.collaboration_groups(read_table(spark, source, "stored_albums"))
 
 
-def artist_discovery_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_discovery_hops(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each artist's distance, in shared albums, from the artists already searched for."""
-    return collaborations.discovery_hops(*read_tables(spark, data_dir, "search_responses", "stored_albums"))
+    return collaborations.discovery_hops(*read_tables(spark, source, "search_responses", "stored_albums"))
 
 
-def suggest_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_missing_genres(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest three genres for each found artist that has none, from the artists it records with."""
-    tables = read_tables(spark, data_dir, "search_responses", "stored_artists", "stored_albums")
+    tables = read_tables(spark, source, "search_responses", "stored_artists", "stored_albums")
     return suggestions.suggest_for_found_artists(*tables)

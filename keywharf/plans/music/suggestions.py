@@ -64,8 +64,8 @@ def _most_common(styles: DataFrame, n: int) -> Column:
     """A list of the ``n`` genres that most artists have, best first, with that share of artists as ``score``."""
     share = F.col("artists") / styles.agg(F.count_distinct("artist_id")).scalar()
     best = group_count(styles, ["genres"], "artists").orderBy(F.desc("artists"), "genres").limit(n)
-    listed = best.select(F.struct(-F.col("artists"), "genres", F.round(share, _SCORE_DECIMALS).alias("score")).alias("genre"))
-    return listed.agg(F.sort_array(F.collect_list("genre"))).scalar()
+    ranked = F.struct(-F.col("artists"), "genres", F.round(share, _SCORE_DECIMALS).alias("score"))
+    return best.select(ranked.alias("genre")).agg(F.sort_array(F.collect_list("genre"))).scalar()
 
 
 def suggest_genres(wanted: DataFrame, known: DataFrame, albums: DataFrame, n: int = 3) -> DataFrame:

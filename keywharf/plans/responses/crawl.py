@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keywharf import files
+from keywharf.functions.dates import zoneless
 from keywharf.plans.music.search import ITEM_TYPES, REQUEST, found_artists
 from keywharf.plans.weather.geocoding import REQUESTED_POINT, city_points, with_lookup_key
 from keywharf.schemas import SOURCE_TABLES
@@ -55,12 +56,8 @@ class Crawl:
             last_id = read_table(spark, self.data_dir, log).agg(F.max("response_id")).first()[0] or 0
         with Scratch(spark, log) as scratch:
             answers = fetch_by_key(requests, keys, call, scratch.new_path(), self.tasks, self.calls_per_task)
-            numbered = answers.withColumns(
-                {
-                    "response_id": F.monotonically_increasing_id() + (last_id + 1),
-                    "run_at": F.lit(self.run_at.isoformat()).cast("timestamp_ntz"),
-                }
-            )
+            new_id = F.monotonically_increasing_id() + (last_id + 1)
+            numbered = answers.withColumns({"response_id": new_id, "run_at": zoneless(self.run_at)})
             numbered.to(StructType.fromDDL(SOURCE_TABLES[log])).write.mode("append").parquet(path)
         return read_table(spark, self.data_dir, log).where(F.col("response_id") > last_id)
 

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keywharf.plans.responses import health
-from keywharf.sources.tables import read_tables
+from keywharf.sources.tables import Source, read_tables
 
 
-def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_health(spark: SparkSession, source: Source) -> DataFrame:
     """Grade every service's responses, run by run."""
     logs = ("search_responses", "album_responses", "geocode_responses", "weather_responses")
-    return health.health_by_run(*read_tables(spark, data_dir, *logs))
+    return health.health_by_run(*read_tables(spark, source, *logs))
 
 
-def requests_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_to_refetch(spark: SparkSession, source: Source) -> DataFrame:
     """List the calls that are missing or whose last attempt went wrong."""
     tables = ("search_requests", "search_responses", "album_responses", "city_requests", "geocode_responses")
-    return health.refetch_list(*read_tables(spark, data_dir, *tables))
+    return health.refetch_list(*read_tables(spark, source, *tables))
 
 
-def top_n_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_n_per_request(spark: SparkSession, source: Source, per_search: int = 2, per_geocode: int = 5) -> DataFrame:
     """Keep the two best hits of each search and the five best candidates of each geocoding call."""
-    return health.best_candidates(*read_tables(spark, data_dir, "search_responses", "geocode_responses"))
+    searches, geocodes = read_tables(spark, source, "search_responses", "geocode_responses")
+    return health.best_candidates(searches, geocodes, per_search, per_geocode)

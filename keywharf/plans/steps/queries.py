@@ -18,227 +18,227 @@ from keywharf.sinks import catalog, datasets
 from keywharf.sinks.topics import FolderDestination
 from keywharf.sources import tables
 from keywharf.sources.responses import usable_answers
-from keywharf.sources.tables import read_table, read_tables
+from keywharf.sources.tables import Source, read_table, read_tables
 from keywharf.workspace import new_folder
 
 
-def _album_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return albums.album_items(read_table(spark, data_dir, "album_responses"))
+def _album_items(spark: SparkSession, source: Source) -> DataFrame:
+    return albums.album_items(read_table(spark, source, "album_responses"))
 
 
-def _first_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _first_hits(spark: SparkSession, source: Source) -> DataFrame:
     """``response_id`` and the still nested ``hit`` of every artist search that has one."""
-    searches = read_table(spark, data_dir, "search_responses").where(search.is_artist_search())
+    searches = read_table(spark, source, "search_responses").where(search.is_artist_search())
     hit = arrays.first_or_null(F.col("answer.artists.items")).alias("hit")
     return usable_answers(searches, ARTIST_SEARCH_BODY).select("response_id", hit).where(F.col("hit").isNotNull())
 
 
-def _flat_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return observations.flatten_responses(read_table(spark, data_dir, "weather_responses"))
+def _flat_weather(spark: SparkSession, source: Source) -> DataFrame:
+    return observations.flatten_responses(read_table(spark, source, "weather_responses"))
 
 
-def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_table(spark: SparkSession, source: Source) -> DataFrame:
     """Read every row and column of the trips, named as configuration names a table."""
-    return tables.scan_table(spark, {"format": "parquet", "path": tables.table_path(data_dir, "bike_trips")})
+    return tables.scan_table(spark, {"format": "parquet", "path": tables.table_ref(source, "bike_trips")})
 
 
-def filter_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_month(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the trips that start in the report's month."""
-    return filters.filter_month(read_table(spark, data_dir, "bike_trips"), "starttime", REPORT_MONTH)
+    return filters.filter_month(read_table(spark, source, "bike_trips"), "starttime", REPORT_MONTH)
 
 
-def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Keep one of each set of identical trips."""
-    return dedupe.distinct_rows(read_table(spark, data_dir, "bike_trips"))
+    return dedupe.distinct_rows(read_table(spark, source, "bike_trips"))
 
 
-def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first scanned row of each station."""
-    return dedupe.dedupe_by_key(read_table(spark, data_dir, "bike_stations"), ["station_id"], ["seq"])
+def dedupe_by_key(spark: SparkSession, source: Source) -> DataFrame:
+    """Keep one stored row per album: that of the credited artist with the lowest id."""
+    return dedupe.dedupe_by_key(read_table(spark, source, "stored_albums"), ["id"], ["artist_id"])
 
 
-def to_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def to_day(spark: SparkSession, source: Source) -> DataFrame:
     """Give each trip the date on which it starts."""
-    trips = read_table(spark, data_dir, "bike_trips")
+    trips = read_table(spark, source, "bike_trips")
     return trips.select("bikeid", "starttime", dates.to_day(F.col("starttime")).alias("trip_date"))
 
 
-def key_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_to_string(spark: SparkSession, source: Source) -> DataFrame:
     """Write each trip's start station id as the text under which the station list knows it."""
     station_id = keys.key_to_string(F.col("start_station_id")).alias("station_id")
-    return read_table(spark, data_dir, "bike_trips").select("bikeid", "starttime", "start_station_id", station_id)
+    return read_table(spark, source, "bike_trips").select("bikeid", "starttime", "start_station_id", station_id)
 
 
-def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_left_join(spark: SparkSession, source: Source) -> DataFrame:
     """Add the start station's rental methods and capacity to each trip, keeping the trips without a station."""
-    trips, listed = read_tables(spark, data_dir, "bike_trips", "bike_stations")
+    trips, listed = read_tables(spark, source, "bike_trips", "bike_stations")
     starts = trips.select("bikeid", "starttime", "start_station_id")
     return stations.with_station(starts, stations.first_listings(listed, "rental_methods", "capacity"))
 
 
-def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the stations without rental methods as ``not_defined``."""
-    listed = read_table(spark, data_dir, "bike_stations")
-    return columns.fill_default(listed, {"rental_methods": stations.UNDEFINED_RENTAL_METHODS})
+def fill_default(spark: SparkSession, source: Source) -> DataFrame:
+    """Mark the trips whose station is unknown or has no rental methods as ``not_defined``."""
+    return columns.fill_default(enrich_left_join(spark, source), {"rental_methods": stations.UNDEFINED_RENTAL_METHODS})
 
 
-def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_count(spark: SparkSession, source: Source) -> DataFrame:
     """Count raw trip rows per start station name and user type, leaving out those that lack either."""
-    trips = read_table(spark, data_dir, "bike_trips")
+    trips = read_table(spark, source, "bike_trips")
     return counting.group_count(trips, ["start_station_name", "usertype"], "trip_count")
 
 
-def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Put the daily report over all months into the order in which it is exported."""
-    rows = report.daily_trips(*read_tables(spark, data_dir, "bike_trips", "bike_stations"))
+    rows = report.daily_trips(*read_tables(spark, source, "bike_trips", "bike_stations"))
     return datasets.sort_by_keys(rows, report.REPORT.keys)
 
 
-def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Export the albums table as ordered CSV and read it back."""
-    stored = read_table(spark, data_dir, "stored_albums")
+    stored = read_table(spark, source, "stored_albums")
     path = datasets.export_csv(stored, new_folder(spark, "exports"), "albums", order_by=ALBUMS.keys)
     return datasets.read_csv(spark, [path], ALBUMS.schema)
 
 
-def publish_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_replace(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the stored artists, replace them with the newest artist rows and read what is published."""
-    stored, responses = read_tables(spark, data_dir, "stored_artists", "search_responses")
+    stored, responses = read_tables(spark, source, "stored_artists", "search_responses")
     folder = new_folder(spark, "published")
     datasets.publish_replace(stored, folder, "artists")
     path = datasets.publish_replace(artists.current_artist_rows(responses), folder, "artists")
     return spark.read.schema(ARTISTS.schema).parquet(path)
 
 
-def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_count(spark: SparkSession, source: Source) -> DataFrame:
     """Write out the report month's trips and say how many rows were moved, without reading them twice."""
-    moved = counting.RowCount(filter_month(spark, data_dir))
+    moved = counting.RowCount(filter_month(spark, source))
     datasets.publish_replace(moved.rows, new_folder(spark, "extract"), "trips")
     return spark.sql("SELECT 'bike_trips' AS table_name, CAST(:moved AS BIGINT) AS rows_moved", {"moved": moved.value})
 
 
-def extract_nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_nested_field(spark: SparkSession, source: Source) -> DataFrame:
     """Lift the follower total out of each first hit."""
     followers = F.col("hit.followers.total").alias("followers_total")
-    return _first_hits(spark, data_dir).select("response_id", "hit.id", followers)
+    return _first_hits(spark, source).select("response_id", "hit.id", followers)
 
 
-def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_structs(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten each first hit into ``hit_*`` columns, leaving its genres a list."""
-    return nested.flatten_structs(_first_hits(spark, data_dir))
+    return nested.flatten_structs(_first_hits(spark, source))
 
 
-def explode_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_keep_empty(spark: SparkSession, source: Source) -> DataFrame:
     """Give each first hit one row per genre, or one with a null genre if it has none."""
-    rows = nested.explode_keep_empty(_first_hits(spark, data_dir), "genres", F.col("hit.genres"))
+    rows = nested.explode_keep_empty(_first_hits(spark, source), "genres", F.col("hit.genres"))
     return rows.select("response_id", "hit.id", "genres")
 
 
-def stage_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_increment(spark: SparkSession, source: Source) -> DataFrame:
     """Write the newest artist rows to a staging table and read it."""
-    increment = artists.current_artist_rows(read_table(spark, data_dir, "search_responses"))
+    increment = artists.current_artist_rows(read_table(spark, source, "search_responses"))
     return datasets.stage_increment(increment, new_folder(spark, "staging"), "artists").rows
 
 
-def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the newest artist rows into the stored ones."""
-    stored, responses = read_tables(spark, data_dir, "stored_artists", "search_responses")
+    stored, responses = read_tables(spark, source, "stored_artists", "search_responses")
     return merge.upsert(stored, artists.current_artist_rows(responses), ARTISTS.keys)
 
 
-def children_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+def children_by_parent(spark: SparkSession, source: Source) -> DataFrame:
     """List the album items of the artists that each run found."""
-    inputs = read_tables(spark, data_dir, "search_requests", "search_responses", "album_responses")
-    return albums.album_items(albums.pages_of_found_artists(*inputs)).select("response_id", *albums.LISTING, "id", "name")
+    inputs = read_tables(spark, source, "search_requests", "search_responses", "album_responses")
+    items = albums.album_items(albums.pages_of_found_artists(*inputs))
+    return items.select("response_id", *albums.LISTING, "id", "name")
 
 
-def concat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def concat_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Put the items of all album pages into one table, repeats included."""
-    return _album_items(spark, data_dir).select("response_id", "id", "name", "total_tracks", "album_group")
+    return _album_items(spark, source).select("response_id", "id", "name", "total_tracks", "album_group")
 
 
-def filter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the items that are full albums and on sale in the loaded market."""
     wanted = albums.in_catalog(F.struct("album_group", "markets"))
-    return _album_items(spark, data_dir).where(wanted).select("response_id", "id", "name")
+    return _album_items(spark, source).where(wanted).select("response_id", "id", "name")
 
 
-def select_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_lenient(spark: SparkSession, source: Source) -> DataFrame:
     """Take the albums table's columns from the raw items, with null for the one that they lack."""
-    return columns.select_lenient(_album_items(spark, data_dir), ALBUMS.schema)
+    return columns.select_lenient(_album_items(spark, source), ALBUMS.schema)
 
 
-def pluck_array_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def pluck_array_field(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce each item's credits to the list of their artist ids."""
     artist_ids = arrays.pluck_array_field(F.col("artists"), "id").alias("artist_ids")
-    return _album_items(spark, data_dir).select("response_id", "id", artist_ids)
+    return _album_items(spark, source).select("response_id", "id", artist_ids)
 
 
-def complete_partial_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_partial_date(spark: SparkSession, source: Source) -> DataFrame:
     """Complete each item's release date from a year or a month to a day."""
     completed = dates.complete_partial_date(F.col("release_date")).alias("completed_date")
-    return _album_items(spark, data_dir).select("response_id", "id", F.col("release_date").alias("raw_date"), completed)
+    return _album_items(spark, source).select("response_id", "id", F.col("release_date").alias("raw_date"), completed)
 
 
-def parse_date_or_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_date_or_null(spark: SparkSession, source: Source) -> DataFrame:
     """Parse each item's completed release date, giving null for a day that does not exist."""
     parsed = dates.parse_date_or_null(F.col("completed_date"))
-    return complete_partial_date(spark, data_dir).withColumn("release_date", parsed).drop("raw_date")
+    return complete_partial_date(spark, source).withColumn("release_date", parsed).drop("raw_date")
 
 
-def compose_lookup_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def compose_lookup_key(spark: SparkSession, source: Source) -> DataFrame:
     """Give each listed city its geocoding key."""
-    return geocoding.with_lookup_key(read_table(spark, data_dir, "city_requests"))
+    return geocoding.with_lookup_key(read_table(spark, source, "city_requests"))
 
 
-def observations_by_point(spark: SparkSession, data_dir: str) -> DataFrame:
+def observations_by_point(spark: SparkSession, source: Source) -> DataFrame:
     """Find the weather calls that were made for the listed cities' points."""
-    return geocoding.responses_for_cities(*read_tables(spark, data_dir, *LOAD_INPUTS)).drop("body")
+    return geocoding.responses_for_cities(*read_tables(spark, source, *LOAD_INPUTS)).drop("body")
 
 
-def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Join each weather response's condition labels into one description."""
     labels = arrays.pluck_array_field(F.col("weather"), "main")
-    return _flat_weather(spark, data_dir).select("response_id", arrays.join_labels(labels).alias("weather_desc"))
+    return _flat_weather(spark, source).select("response_id", arrays.join_labels(labels).alias("weather_desc"))
 
 
-def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def epoch_to_timestamp(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each weather response's epoch seconds into a zoneless UTC time."""
     observed_at = dates.epoch_to_timestamp(F.col("dt")).alias("observed_at")
-    return _flat_weather(spark, data_dir).select("response_id", "dt", observed_at)
+    return _flat_weather(spark, source).select("response_id", "dt", observed_at)
 
 
-def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Keep only the place, time and temperature of the flattened weather responses."""
     wanted = ["response_id", "sys_country", "coord_lon", "coord_lat", "dt", "main_temp"]
-    return columns.select_columns(_flat_weather(spark, data_dir), wanted)
+    return columns.select_columns(_flat_weather(spark, source), wanted)
 
 
-def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Give the flattened weather responses the history's column names."""
-    return columns.rename_columns(_flat_weather(spark, data_dir).drop("weather"), observations.COLUMN_NAMES)
+    return columns.rename_columns(_flat_weather(spark, source).drop("weather"), observations.COLUMN_NAMES)
 
 
-def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_types(spark: SparkSession, source: Source) -> DataFrame:
     """Cast the place and wind speed of each weather response to the history's types, and flag the misfits."""
     types = {name: WEATHER.types[name] for name in ("country_code", "lon", "lat", "wind_speed")}
-    return columns.conform_types(rename_columns(spark, data_dir).select("response_id", *types), types)
+    return columns.conform_types(rename_columns(spark, source).select("response_id", *types), types)
 
 
-def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_table(spark: SparkSession, source: Source) -> DataFrame:
     """Create a namespace with a typed weather table, insert the stored history and read the table."""
     name = catalog.create_table(spark, [f"keywharf_{uuid.uuid4().hex}"], WEATHER, new_folder(spark, "catalog"))
-    read_table(spark, data_dir, "stored_weather").write.insertInto(name)
+    read_table(spark, source, "stored_weather").write.insertInto(name)
     return spark.table(name)
 
 
-def encode_json_message(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_json_message(spark: SparkSession, source: Source) -> DataFrame:
     """Encode each stored artist row as a keyed message."""
-    return messages.encode_json_message(read_table(spark, data_dir, "stored_artists"), ARTISTS_TOPIC, "id")
+    return messages.encode_json_message(read_table(spark, source, "stored_artists"), ARTISTS_TOPIC, "id")
 
 
-def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Send each stored album row to a folder as a keyed message, and return what arrived, decoded."""
     destination = FolderDestination(new_folder(spark, "topic"))
-    destination.send(messages.encode_json_message(read_table(spark, data_dir, "stored_albums"), "album_data", "id"))
+    destination.send(messages.encode_json_message(read_table(spark, source, "stored_albums"), "album_data", "id"))
     return messages.decode_messages(destination.read(spark), ALBUMS.schema)

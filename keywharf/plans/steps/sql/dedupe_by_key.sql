@@ -1 +1 @@
-SELECT * FROM bike_stations QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY seq) = 1
+SELECT * FROM stored_albums QUALIFY row_number() OVER (PARTITION BY id ORDER BY artist_id) = 1

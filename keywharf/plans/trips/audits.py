@@ -1,64 +1,63 @@
-"""Why the daily report shows what it shows: lost rows, missing rental methods and changing names."""
+"""Why the daily report shows what it shows: lost, late and doubled rows, missing methods and changing names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keywharf.functions.dates import epoch_micros
 from keywharf.functions.keys import all_present
+from keywharf.operators.counting import conflicting_keys
 from keywharf.operators.filters import drop_null_keys
-from keywharf.operators.joins import lookup_join
-from keywharf.plans.trips.cleaning import distinct_trips, trip_month
+from keywharf.operators.joins import drop_listed, lookup_join
+from keywharf.plans.trips.cleaning import count_trips, trip_date, trip_month
 from keywharf.plans.trips.report import REPORTED_BY
-from keywharf.plans.trips.stations import first_listings, with_station
+from keywharf.plans.trips.stations import by_station, first_listings, with_station
+
+
+def _with_is_listed(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    listed = stations.select("station_id").distinct().withColumn("is_listed", F.lit(True))
+    return with_station(rows, listed).fillna({"is_listed": False})
+
+
+def _trips_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("trip_count")).otherwise(0))
 
 
 def monthly_row_counts(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Per month, how the source's rows divide into copies, unreportable trips and reported trips."""
-    per_station = (
-        trips.groupBy(*trips.columns)
-        .agg(F.count("*").alias("rows"))
-        .groupBy(trip_month(), "start_station_id")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("trips"),
-            F.count_if(all_present(REPORTED_BY)).alias("reported"),
-        )
-    )
-    listed = first_listings(stations).withColumn("is_listed", F.lit(True))
+    is_reported = all_present(REPORTED_BY).alias("is_reported")
+    per_station = count_trips(trips, trip_month(), "start_station_id", is_reported, rows=F.count("*"))
     return (
-        with_station(per_station, listed)
+        _with_is_listed(per_station, stations)
         .groupBy("trip_month")
         .agg(
             F.sum("rows").alias("rows_read"),
-            F.sum(F.col("rows") - F.col("trips")).alias("copies_removed"),
-            F.sum(F.col("trips") - F.col("reported")).alias("null_group_dropped"),
-            F.sum("reported").alias("trips_reported"),
-            F.sum(F.when(F.col("is_listed"), 0).otherwise(F.col("reported"))).alias("trips_unmatched"),
+            F.sum(F.col("rows") - F.col("trip_count")).alias("copies_removed"),
+            _trips_where(~F.col("is_reported")).alias("null_group_dropped"),
+            _trips_where(F.col("is_reported")).alias("trips_reported"),
+            _trips_where(F.col("is_reported") & ~F.col("is_listed")).alias("trips_unmatched"),
         )
     )
 
 
 def undefined_rental_methods(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """The start stations whose trips get no rental methods, with the reason and the trips affected."""
-    per_station = (
-        distinct_trips(trips)
-        .groupBy("start_station_id")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.min("starttime").alias("first_trip"),
-            F.max("starttime").alias("last_trip"),
-        )
+    """The start stations whose trips get no rental methods, with the reason and the trips affected.
+
+    The other stations' trips, which are most of them, are dropped before copies are looked for.
+    """
+    defined = first_listings(stations, "rental_methods").where(F.col("rental_methods").isNotNull())
+    per_station = count_trips(
+        drop_listed(trips, defined, by_station()),
+        "start_station_id",
+        first_trip=F.min("starttime"),
+        last_trip=F.max("starttime"),
     )
-    listed = first_listings(stations, "rental_methods").withColumn("is_listed", F.lit(True))
     reason = (
         F.when(F.col("start_station_id").isNull(), "no_id")
-        .when(F.col("is_listed").isNull(), "unknown_station")
-        .otherwise("null_value")
+        .when(F.col("is_listed"), "null_value")
+        .otherwise("unknown_station")
     )
-    return (
-        with_station(per_station, listed)
-        .where(F.col("rental_methods").isNull())
-        .select("start_station_id", reason.alias("reason"), "trip_count", "first_trip", "last_trip")
+    return _with_is_listed(per_station, stations).select(
+        "start_station_id", reason.alias("reason"), "trip_count", "first_trip", "last_trip"
     )
 
 
@@ -66,20 +65,26 @@ def name_history(trips: DataFrame) -> DataFrame:
     """Every name that each start station has had, with its use and whether it is the station's main name."""
     pair = ("start_station_id", "start_station_name")
     named = drop_null_keys(trips, ["starttime", *pair])
-    uses = (
-        distinct_trips(named)
-        .groupBy(*pair)
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.min("starttime").alias("first_seen"),
-            F.max("starttime").alias("last_seen"),
-        )
-    )
+    uses = count_trips(named, *pair, first_seen=F.min("starttime"), last_seen=F.max("starttime"))
     prominence = F.struct(-F.col("trip_count"), -epoch_micros(F.col("last_seen")), "start_station_name")
     per_id = uses.groupBy("start_station_id").agg(
-        F.min_by("start_station_name", prominence).alias("main_name"), F.count("*").alias("names_of_id")
+        F.min_by(F.struct("*"), prominence).alias("main"), F.count("*").alias("names_of_id")
     )
     per_name = named.groupBy("start_station_name").agg(F.count_distinct("start_station_id").alias("ids_of_name"))
     described = lookup_join(lookup_join(uses, per_id, ["start_station_id"]), per_name, ["start_station_name"])
-    is_main = F.col("start_station_name") == F.col("main_name")
+    is_main = F.col("start_station_name") == F.col("main.start_station_name")
     return described.select(*uses.columns, is_main.alias("is_main"), "names_of_id", "ids_of_name")
+
+
+def arrival_lag(trips: DataFrame) -> DataFrame:
+    """Per month, the trips that reached the warehouse ``lag_days`` after their day, and the share in by then."""
+    lag_days = F.datediff("load_date", trip_date()).alias("lag_days")
+    counts = count_trips(drop_null_keys(trips, ["starttime", "load_date"]), trip_month(), lag_days)
+    month = Window.partitionBy("trip_month")
+    so_far, in_all = (F.sum("trip_count").over(window) for window in (month.orderBy("lag_days"), month))
+    return counts.withColumn("share_loaded", so_far / in_all)
+
+
+def near_copies(trips: DataFrame) -> DataFrame:
+    """The starts of a bike that are recorded in several versions, each of which the report counts as a trip."""
+    return conflicting_keys(trips, ["bikeid", "starttime"])

@@ -8,22 +8,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from keywharf.functions.dates import first_day, to_day
+from keywharf.functions.dates import first_day, to_day, zoneless
 from keywharf.functions.keys import all_present
-from keywharf.operators.dedupe import distinct_rows
-from keywharf.operators.filters import drop_null_keys
+from keywharf.operators.dedupe import count_distinct_rows
 from keywharf.sinks.datasets import publish_replace
 
 log = logging.getLogger(__name__)
 
+DEPARTURE = ("starttime", "start_station_id")
 ROUTE = ("start_station_id", "end_station_id")
 SUBSCRIBER = "Subscriber"
 CUSTOMER = "Customer"
 
 
-def distinct_trips(trips: DataFrame, *required: str) -> DataFrame:
-    """Each trip once, if it has a value in all ``required`` columns."""
-    return distinct_rows(drop_null_keys(trips, required))
+def count_trips(trips: DataFrame, *by: str | Column, **figures: Column) -> DataFrame:
+    """``trip_count`` per group, with copies counted once. ``figures`` are aggregates that copies do not affect."""
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return trips.groupBy(*by).agg(count_distinct_rows(trips).alias("trip_count"), *named)
 
 
 def trip_date() -> Column:
@@ -38,7 +39,7 @@ def trip_month() -> Column:
 
 def starts_before(day: dt.date) -> Column:
     """Whether a trip starts before the first instant of ``day``."""
-    return F.col("starttime") < F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.col("starttime") < zoneless(day)
 
 
 def is_weekend(column: str) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.concurrency import in_parallel
-from keywharf.plans.trips.cleaning import distinct_trips
+from keywharf.operators.filters import drop_null_keys
+from keywharf.plans.trips.cleaning import DEPARTURE, count_trips
 from keywharf.workspace import new_folder, write_and_read
 
 HOURS = range(24)
@@ -14,12 +15,11 @@ HOURS = range(24)
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:
     """Each station's ``trip_count`` and ``profile``, the share of its trips that start in each hour."""
-    shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in HOURS)
+    shares = ", ".join(f"sum(if(hour = {hour}, trip_count, 0)) / sum(trip_count)" for hour in HOURS)
     return (
-        distinct_trips(trips, "starttime", "start_station_id")
-        .withColumn("hour", F.hour("starttime"))
+        count_trips(drop_null_keys(trips, DEPARTURE), "start_station_id", F.hour("starttime").alias("hour"))
         .groupBy("start_station_id")
-        .agg(F.count("*").alias("trip_count"), F.expr(f"array({shares})").alias("profile"))
+        .agg(F.sum("trip_count").alias("trip_count"), F.expr(f"array({shares})").alias("profile"))
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.functions.geo import point
+from keywharf.operators.dedupe import distinct_rows
 from keywharf.operators.joins import keep_listed
 from keywharf.operators.proximity import as_of_join, nearest_within
-from keywharf.plans.trips.cleaning import distinct_trips
 from keywharf.plans.trips.stations import station_points, with_station
 from keywharf.schemas import PLACE
 from keywharf.workspace import materialize
@@ -32,6 +32,6 @@ def with_weather(
         nearest_within(station_points(stations), ["station_id"], places, PLACE, radius_km), "station-places"
     )
     observations = keep_listed(weather, nearest, PLACE).select(*PLACE, F.col("dt").alias("observed_at"), *readings)
-    starts = distinct_trips(trips).select("starttime", "bikeid", "start_station_id", "usertype")
+    starts = distinct_rows(trips, keep=["starttime", "bikeid", "start_station_id", "usertype"])
     placed = with_station(starts, nearest)
     return as_of_join(placed, "starttime", observations, "observed_at", PLACE, max_age).drop(*PLACE)

@@ -9,25 +9,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keywharf.functions.dates import to_day, window_start
-from keywharf.operators.counting import group_count
-from keywharf.operators.dedupe import top_n_per_group
+from keywharf.operators.dedupe import distinct_rows, top_n_per_group
 from keywharf.operators.filters import drop_null_keys
-from keywharf.plans.trips.cleaning import distinct_trips, trip_date, trip_month
+from keywharf.plans.trips.cleaning import DEPARTURE, ROUTE, count_trips, trip_date, trip_month
 from keywharf.plans.trips.report import REPORTED_BY
 from keywharf.plans.trips.stations import with_rental_methods
 
 
 def daily_departures(trips: DataFrame) -> DataFrame:
     """``trip_count`` per ``start_station_id`` and ``trip_date``, for the days that have trips."""
-    dated = distinct_trips(trips, "starttime", "start_station_id").withColumn("trip_date", trip_date())
-    return group_count(dated, ["start_station_id", "trip_date"], "trip_count")
+    return count_trips(drop_null_keys(trips, DEPARTURE), "start_station_id", trip_date())
 
 
 def top_stations(trips: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most used station names of each day and user type, with their share of all its trips."""
     group = ["trip_date", "usertype"]
-    dated = distinct_trips(trips, *REPORTED_BY).withColumn("trip_date", trip_date())
-    counts = group_count(dated, [*group, "start_station_name"], "trip_count")
+    counts = count_trips(drop_null_keys(trips, REPORTED_BY), trip_date(), "usertype", "start_station_name")
     totals = counts.groupBy(*group).agg(F.sum("trip_count").alias("all_trips"))
     top = top_n_per_group(counts, group, [F.desc("trip_count"), "start_station_name"], n, "station_rank")
     share = (F.col("trip_count") / F.col("all_trips")).alias("share")
@@ -39,13 +36,10 @@ def subtotals(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
     Trips are reduced to one row per bike and combination before the cube multiplies them by eight.
     """
-    per_bike = (
-        with_rental_methods(distinct_trips(trips, *REPORTED_BY), stations)
-        .groupBy(trip_month(), "usertype", "rental_methods", "bikeid")
-        .agg(F.count("*").alias("trips"))
-    )
+    reported = with_rental_methods(drop_null_keys(trips, REPORTED_BY), stations)
+    per_bike = count_trips(reported, trip_month(), "usertype", "rental_methods", "bikeid")
     return per_bike.cube("trip_month", "usertype", "rental_methods").agg(
-        F.sum("trips").alias("trip_count"), F.count_distinct("bikeid").alias("bike_count")
+        F.sum("trip_count").alias("trip_count"), F.count_distinct("bikeid").alias("bike_count")
     )
 
 
@@ -70,7 +64,7 @@ def rolling_demand(trips: DataFrame) -> DataFrame:
 
 def hourly_net_flow(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and the day's running balance for every station and hour that has either."""
-    ends = distinct_trips(trips).selectExpr(
+    ends = distinct_rows(trips, keep=[*ROUTE, "starttime", "stoptime"]).selectExpr(
         "stack(2, start_station_id, starttime, true, end_station_id, stoptime, false) AS (station_id, at, leaves)"
     )
     hourly = (

@@ -14,8 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from keywharf.operators.dedupe import distinct_rows
+from keywharf.operators.filters import drop_null_keys
 from keywharf.operators.joins import enrich_left_join
-from keywharf.plans.trips.cleaning import CUSTOMER, ROUTE, distinct_trips, starts_before
+from keywharf.plans.trips.cleaning import CUSTOMER, ROUTE, starts_before
 from keywharf.plans.trips.network import with_distance
 from keywharf.workspace import Scratch, new_folder, write_and_read
 
@@ -83,12 +85,15 @@ def _median_error(predicted: Column) -> Column:
 def predict_durations(trips: DataFrame, stations: DataFrame, learn_before: dt.date) -> Predictions:
     """Learn from the trips before ``learn_before`` and give each later trip its ``predicted_seconds``."""
     spark = trips.sparkSession
-    routed = distinct_trips(trips, "starttime", *ROUTE)
+    routed = drop_null_keys(trips, ["starttime", *ROUTE])
+    earlier = routed.where(starts_before(learn_before) & (F.col("tripduration") > 0))
+    shown = ("starttime", "bikeid", *ROUTE, "tripduration")
+    later = distinct_rows(routed.where(~starts_before(learn_before)), keep=[*shown, _is_customer()])
     training = Observation()
     per_route = (
-        routed.where(starts_before(learn_before) & (F.col("tripduration") > 0))
+        distinct_rows(earlier, keep=[*ROUTE, _is_customer(), "tripduration"])
         .observe(training, F.percentile_approx(F.col("tripduration").cast("double"), 0.5).alias("median"))
-        .groupBy(*ROUTE, _is_customer())
+        .groupBy(*ROUTE, "is_customer")
         .agg(F.count("*").alias("trips"), F.avg(F.log("tripduration")).alias("log_seconds"))
     )
     with Scratch(spark, "route-durations") as scratch:
@@ -96,13 +101,11 @@ def predict_durations(trips: DataFrame, stations: DataFrame, learn_before: dt.da
         linear = _linear_part(routes.figures["equations"])
         baseline = training.get["median"] if routes.row_count else DEFAULT_SECONDS
 
-        later = with_distance(routed.where(~starts_before(learn_before)).select("*", _is_customer()), stations)
+        corrected = enrich_left_join(with_distance(later, stations), _route_corrections(routes.rows, linear), ROUTE)
         shortest, longest = (F.lit(seconds) for seconds in SECONDS_RANGE)
         predicted = F.greatest(shortest, F.least(longest, F.exp(linear + F.zeroifnull("correction"))))
         written = write_and_read(
-            enrich_left_join(later, _route_corrections(routes.rows, linear), ROUTE).select(
-                "starttime", "bikeid", *ROUTE, "tripduration", predicted.alias("predicted_seconds")
-            ),
+            corrected.select(*shown, predicted.alias("predicted_seconds")),
             new_folder(spark, "durations"),
             model_error=_median_error(F.col("predicted_seconds")),
             baseline_error=_median_error(F.lit(baseline)),

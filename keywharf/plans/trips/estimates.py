@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.operators.counting import group_count
+from keywharf.operators.dedupe import distinct_rows
 from keywharf.operators.filters import drop_null_keys
-from keywharf.plans.trips.cleaning import ROUTE, distinct_trips, trip_month
+from keywharf.plans.trips.cleaning import ROUTE, trip_month
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_BITS = 14
@@ -35,8 +36,9 @@ def duration_quantiles(trips: DataFrame) -> DataFrame:
     Each estimate is a duration that occurs: the sketch keeps 64-bit integers as they are.
     """
     group = ("start_station_id", "usertype")
+    timed = drop_null_keys(trips, group).where(F.col("tripduration") > 0)
     sketches = (
-        distinct_trips(trips.where(F.col("tripduration") > 0), *group)
+        distinct_rows(timed, keep=[*group, "tripduration"])
         .groupBy(*group)
         .agg(F.count("*").alias("trip_count"), F.kll_sketch_agg_bigint("tripduration", _KLL_SIZE).alias("sketch"))
     )

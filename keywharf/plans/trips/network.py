@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from keywharf.functions.geo import great_circle_km
 from keywharf.functions.keys import nulls_last
-from keywharf.operators.counting import group_count
+from keywharf.operators.dedupe import count_distinct_rows
 from keywharf.operators.filters import drop_null_keys
 from keywharf.operators.graphs import page_rank
-from keywharf.operators.medians import exact_median
-from keywharf.operators.ordered import previous_row, total_before, with_preceding
-from keywharf.plans.trips.cleaning import ROUTE, distinct_trips
+from keywharf.operators.medians import count_and_median
+from keywharf.operators.ordered import WindowColumn, greatest_before, previous_row, sliced_window, total_before
+from keywharf.plans.trips.cleaning import ROUTE, count_trips
 from keywharf.plans.trips.stations import station_points, with_station
 
 
@@ -25,25 +25,31 @@ def with_distance(routes: DataFrame, stations: DataFrame) -> DataFrame:
 
 def route_matrix(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips, the median of their positive durations and the distance for each ordered pair of stations."""
-    routed = distinct_trips(trips, *ROUTE).select(
-        *ROUTE, F.when(F.col("tripduration") > 0, F.col("tripduration")).alias("seconds")
-    )
-    medians = exact_median(routed, ROUTE, "seconds", "median_seconds")
-    return with_distance(group_count(routed, ROUTE, "trip_count").join(medians, list(ROUTE), "left"), stations)
+    seconds = F.when(F.col("tripduration") > 0, F.col("tripduration"))
+    routed = drop_null_keys(trips, ROUTE).withColumn("seconds", seconds)
+    routes = count_and_median(routed, ROUTE, "seconds", count=count_distinct_rows(trips))
+    return with_distance(routes.toDF(*ROUTE, "trip_count", "median_seconds"), stations)
 
 
-def relocations(trips: DataFrame) -> DataFrame:
-    """The rides that start at another station than the one where the same bike's ride before ended."""
+def _rides_in_order(trips: DataFrame, **columns: WindowColumn) -> DataFrame:
+    """Each bike's distinct rides with their ``ride_number`` and the given window columns."""
     rides = drop_null_keys(trips, ["bikeid", "starttime"]).select("bikeid", "starttime", "stoptime", *ROUTE)
-    in_order = with_preceding(
+    in_order = sliced_window(
         rides.distinct(),
         ["bikeid"],
         ["starttime", *nulls_last("stoptime", *ROUTE)],
-        {"last_ride": previous_row("end_station_id", "stoptime"), "earlier_rides": total_before(F.lit(1))},
+        {"earlier_rides": total_before(F.lit(1)), **columns},
+        sample_from=rides,
     )
-    return in_order.where(F.col("last_ride.end_station_id") != F.col("start_station_id")).select(
+    return in_order.withColumn("ride_number", F.col("earlier_rides") + 1)
+
+
+def relocations(trips: DataFrame) -> DataFrame:
+    """The rides that start at another station than the one where the same bike's ride before ended."""
+    rides = _rides_in_order(trips, last_ride=previous_row("end_station_id", "stoptime"))
+    return rides.where(F.col("last_ride.end_station_id") != F.col("start_station_id")).select(
         "bikeid",
-        (F.col("earlier_rides") + 1).alias("ride_number"),
+        "ride_number",
         F.col("last_ride.end_station_id").alias("from_station_id"),
         F.col("start_station_id").alias("to_station_id"),
         F.col("last_ride.stoptime").alias("left_at"),
@@ -51,7 +57,15 @@ def relocations(trips: DataFrame) -> DataFrame:
     )
 
 
+def overlaps(trips: DataFrame) -> DataFrame:
+    """The rides that start while their bike is still out on any earlier ride, which ends at ``busy_until``."""
+    rides = _rides_in_order(trips, busy_until=greatest_before(F.col("stoptime")))
+    return rides.where(F.col("starttime") < F.col("busy_until")).select(
+        "bikeid", "ride_number", "starttime", "stoptime", "busy_until"
+    )
+
+
 def flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each station's PageRank in the network of routes, weighted by their trips."""
-    edges = group_count(distinct_trips(trips, *ROUTE), ROUTE, "trips").toDF("source", "target", "weight")
+    edges = count_trips(drop_null_keys(trips, ROUTE), *ROUTE).toDF("source", "target", "weight")
     return page_rank(edges, damping).withColumnRenamed("node", "station_id")

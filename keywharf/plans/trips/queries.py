@@ -1,7 +1,7 @@
 """The bike hire jobs and analyses, run on a folder of tables."""
 
 import datetime as dt
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from keywharf.plans.trips import (
     riders,
 )
 from keywharf.sinks.keyed_table import KeyedTable
-from keywharf.sources.tables import extract, read_table, read_tables, table_path
+from keywharf.sources.tables import Source, TableRef, as_view, extract, read_table, read_tables, table_ref
 from keywharf.workspace import new_folder
 
 REPORT_MONTH = dt.date(2016, 8, 1)
@@ -37,143 +37,154 @@ MONTH_OF_TRIPS = """
 """
 
 
-def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bike_trips")
+def _trips(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "bike_trips")
 
 
-def _trips_and_stations(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "bike_trips", "bike_stations")
+def _trips_and_stations(spark: SparkSession, source: Source) -> list[DataFrame]:
+    return read_tables(spark, source, "bike_trips", "bike_stations")
 
 
-def _report_inputs(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "bike_trips"), table_path(data_dir, "bike_stations")
+def _report_inputs(source: Source) -> tuple[TableRef, TableRef]:
+    return table_ref(source, "bike_trips"), table_ref(source, "bike_stations")
 
 
-def station_daily_trips(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
+def station_daily_trips(spark: SparkSession, source: Source, month: dt.date = REPORT_MONTH) -> DataFrame:
     """Publish a month's daily trips report as CSV and return what was published."""
     folder = new_folder(spark, "reports")
-    report.publish_month(spark, *_report_inputs(data_dir), month, folder)
+    report.publish_month(spark, *_report_inputs(source), month, folder)
     return report.read_reports(spark, folder, [month])
 
 
-def station_daily_trips_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_daily_trips_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Publish one CSV report for every month of the history and return all their rows."""
     folder = new_folder(spark, "reports")
-    rows = report.read_reports(spark, folder, report.backfill(spark, *_report_inputs(data_dir), folder))
+    rows = report.read_reports(spark, folder, report.backfill(spark, *_report_inputs(source), folder))
     return rows.select(first_day(F.col("trip_date"), "month").alias("report_month"), "*")
 
 
 def late_trip_restatement(
-    spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH, cutoff: dt.date = FIRST_PUBLISHED
+    spark: SparkSession, source: Source, month: dt.date = REPORT_MONTH, cutoff: dt.date = FIRST_PUBLISHED
 ) -> DataFrame:
     """Write a month's report as it stood at a cutoff, fold in the later trips and list what changed."""
-    trips, stations = _trips_and_stations(spark, data_dir)
+    trips, stations = _trips_and_stations(spark, source)
     of_month = filter_month(trips, "starttime", month)
     table = KeyedTable(spark, new_folder(spark, "report"), report.REPORT)
     restatement.write_first_report(table, of_month, stations, cutoff)
     return restatement.fold_in_late_trips(table, of_month, stations, cutoff)
 
 
-def scan_query(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
+def scan_query(spark: SparkSession, source: Source, month: dt.date = REPORT_MONTH) -> DataFrame:
     """Extract a month of raw trips with SQL whose table and month are bound parameters."""
-    view = f"bike_trips_{uuid.uuid4().hex}"
-    _trips(spark, data_dir).createTempView(view)
-    try:
-        return extract(spark, MONTH_OF_TRIPS, [view], new_folder(spark, "extract"), month=month).rows
-    finally:
-        spark.catalog.dropTempView(view)
+    with as_view(_trips(spark, source)) as table:
+        return extract(spark, MONTH_OF_TRIPS, table, new_folder(spark, "extract"), month=month).rows
 
 
-def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_null_keys(spark: SparkSession, source: Source, required: Sequence[str] = ("start_station_id",)) -> DataFrame:
     """Write the trips without copies and without those that have no start station, and return them."""
-    return cleaning.write_clean_trips(_trips(spark, data_dir), new_folder(spark, "clean")).rows
+    return cleaning.write_clean_trips(_trips(spark, source), new_folder(spark, "clean"), required=required).rows
 
 
-def trip_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each month's source rows to copies, unreportable trips and reported trips."""
-    return audits.monthly_row_counts(*_trips_and_stations(spark, data_dir))
+    return audits.monthly_row_counts(*_trips_and_stations(spark, source))
 
 
-def undefined_rental_methods_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def undefined_rental_methods_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the start stations whose trips get no rental methods, and why."""
-    return audits.undefined_rental_methods(*_trips_and_stations(spark, data_dir))
+    return audits.undefined_rental_methods(*_trips_and_stations(spark, source))
 
 
-def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """List each station's names, since the report splits at a rename and merges at a shared name."""
-    return audits.name_history(_trips(spark, data_dir))
+    return audits.name_history(_trips(spark, source))
 
 
-def top_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how many days late trips reach the warehouse, to decide when a month's report can be published."""
+    return audits.arrival_lag(_trips(spark, source))
+
+
+def near_copy_trips(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the rides that the report counts more than once because their copies differ in some column."""
+    return audits.near_copies(_trips(spark, source))
+
+
+def top_stations_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the ten busiest start stations of each day and user type."""
-    return demand.top_stations(_trips(spark, data_dir))
+    return demand.top_stations(_trips(spark, source))
 
 
-def trip_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Count trips and bikes for every combination of month, user type and rental methods."""
-    return demand.subtotals(*_trips_and_stations(spark, data_dir))
+    return demand.subtotals(*_trips_and_stations(spark, source))
 
 
-def station_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_rolling_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Give each station an unbroken daily series with a seven-day total and a week-on-week change."""
-    return demand.rolling_demand(_trips(spark, data_dir))
+    return demand.rolling_demand(_trips(spark, source))
 
 
-def station_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_hourly_net_flow(spark: SparkSession, source: Source) -> DataFrame:
     """Show hour by hour where bikes pile up or run out."""
-    return demand.hourly_net_flow(_trips(spark, data_dir))
+    return demand.hourly_net_flow(_trips(spark, source))
 
 
-def station_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_route_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Give every route its trips, median duration and distance."""
-    return network.route_matrix(*_trips_and_stations(spark, data_dir))
+    return network.route_matrix(*_trips_and_stations(spark, source))
 
 
-def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def bike_relocations(spark: SparkSession, source: Source) -> DataFrame:
     """Find the bikes that were moved between two rides."""
-    return network.relocations(_trips(spark, data_dir))
+    return network.relocations(_trips(spark, source))
+
+
+def overlapping_rides(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the rides that start before the same bike's earlier rides have ended."""
+    return network.overlaps(_trips(spark, source))
 
 
-def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_flow_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Score stations by PageRank over the rides between them."""
-    return network.flow_rank(_trips(spark, data_dir))
+    return network.flow_rank(_trips(spark, source))
 
 
-def trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_with_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Give every trip the weather last observed near its start."""
-    return conditions.with_weather(*read_tables(spark, data_dir, "bike_trips", "bike_stations", "stored_weather"))
+    return conditions.with_weather(*read_tables(spark, source, "bike_trips", "bike_stations", "stored_weather"))
 
 
-def approx_bikes_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_bikes_per_station(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the different bikes that leave each station, per month and overall."""
-    return estimates.bikes_per_station(_trips(spark, data_dir))
+    return estimates.bikes_per_station(_trips(spark, source))
 
 
-def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trip_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the 50th, 90th and 99th percentile of durations per start station and user type."""
-    return estimates.duration_quantiles(_trips(spark, data_dir))
+    return estimates.duration_quantiles(_trips(spark, source))
 
 
-def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Find the routes that hold at least a thousandth of all raw trip rows."""
-    return estimates.heavy_routes(_trips(spark, data_dir))
+    return estimates.heavy_routes(_trips(spark, source))
 
 
-def forecast_station_demand(spark: SparkSession, data_dir: str, start: dt.date = FORECAST_FROM) -> DataFrame:
+def forecast_station_demand(spark: SparkSession, source: Source, start: dt.date = FORECAST_FROM) -> DataFrame:
     """Forecast two weeks of each station's departures, beside what really happened."""
-    return forecast.forecast_demand(_trips(spark, data_dir), start).rows
+    return forecast.forecast_demand(_trips(spark, source), start).rows
 
 
-def impute_usertype(spark: SparkSession, data_dir: str, learn_before: dt.date = LEARN_BEFORE) -> DataFrame:
+def impute_usertype(spark: SparkSession, source: Source, learn_before: dt.date = LEARN_BEFORE) -> DataFrame:
     """Estimate for later and unlabelled trips how likely the rider is a casual customer."""
-    return riders.impute_user_types(_trips(spark, data_dir), learn_before).rows
+    return riders.impute_user_types(_trips(spark, source), learn_before).rows
 
 
-def predict_trip_duration(spark: SparkSession, data_dir: str, learn_before: dt.date = LEARN_BEFORE) -> DataFrame:
+def predict_trip_duration(spark: SparkSession, source: Source, learn_before: dt.date = LEARN_BEFORE) -> DataFrame:
     """Predict the duration of later trips from their route and kind of rider."""
-    return durations.predict_durations(*_trips_and_stations(spark, data_dir), learn_before).rows
+    return durations.predict_durations(*_trips_and_stations(spark, source), learn_before).rows
 
 
-def cluster_stations_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_stations_by_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Sort stations into three groups by the hours at which they are used."""
-    return clusters.cluster_by_usage(_trips(spark, data_dir))
+    return clusters.cluster_by_usage(_trips(spark, source))

@@ -12,9 +12,9 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from keywharf import files
 from keywharf.functions.dates import first_day
-from keywharf.operators.counting import RowCount, group_count
+from keywharf.operators.counting import RowCount
 from keywharf.operators.filters import drop_null_keys, filter_month
-from keywharf.plans.trips.cleaning import distinct_trips, trip_date, trip_month
+from keywharf.plans.trips.cleaning import count_trips, trip_date, trip_month
 from keywharf.plans.trips.stations import with_rental_methods
 from keywharf.schemas import Period, TableSpec
 from keywharf.sinks.datasets import export_csv, is_published, read_csv
@@ -36,24 +36,24 @@ REPORT = TableSpec(
     period=Period("trip_date", "day"),
 )
 
-# A trip that lacks one of these has no report row. A missing station id is no obstacle.
+# A trip that lacks one of these has no report row.
 REPORTED_BY = ("starttime", "start_station_name", "usertype")
 
+COUNTED_BY = ("start_station_id", "start_station_name", "usertype")
 
-def count_distinct_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Report rows for trips that are already free of copies.
 
-    Trips are counted before they meet the stations, so the busiest station joins as a few rows per day.
-    """
-    keys = ["trip_date", "start_station_id", "start_station_name", "usertype"]
-    dated = drop_null_keys(trips, REPORTED_BY).withColumn("trip_date", trip_date())
-    counts = with_rental_methods(group_count(dated, keys, "trip_count", keep_null_keys=True), stations)
-    return counts.groupBy(*REPORT.keys).agg(F.sum("trip_count").alias("trip_count"))
+def report_rows(counts: DataFrame, stations: DataFrame) -> DataFrame:
+    """The report, from ``trip_count`` per ``trip_date`` and the ``COUNTED_BY`` columns."""
+    return with_rental_methods(counts, stations).groupBy(*REPORT.keys).agg(F.sum("trip_count").alias("trip_count"))
+
 
+def daily_trips(trips: DataFrame, stations: DataFrame, require_station_id: bool = False) -> DataFrame:
+    """The report over all given trips. Those without a station id count unless one is required.
 
-def daily_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """The report over all given trips."""
-    return count_distinct_trips(distinct_trips(trips, *REPORTED_BY), stations)
+    Trips are counted before they meet the stations, so the busiest station joins as a few rows per day.
+    """
+    required = (*REPORTED_BY, "start_station_id") if require_station_id else REPORTED_BY
+    return report_rows(count_trips(drop_null_keys(trips, required), trip_date(), *COUNTED_BY), stations)
 
 
 def report_name(month: dt.date) -> str:
@@ -75,12 +75,17 @@ class PublishedReport(NamedTuple):
 
 
 def publish_month(
-    spark: SparkSession, trips: TableRef, stations: TableRef, month: dt.date, folder: str
+    spark: SparkSession,
+    trips: TableRef,
+    stations: TableRef,
+    month: dt.date,
+    folder: str,
+    require_station_id: bool = False,
 ) -> PublishedReport:
     """Publish one month's report as ordered CSV in place of any earlier one. A rerun gives the same report."""
     trips_read = RowCount(filter_month(scan_table(spark, trips), "starttime", month))
     stations_read = RowCount(scan_table(spark, stations))
-    report = daily_trips(trips_read.rows, stations_read.rows)
+    report = daily_trips(trips_read.rows, stations_read.rows, require_station_id)
     path = export_csv(report, folder, report_name(month), order_by=REPORT.keys)
     published = PublishedReport(path, trips_read.value, stations_read.value)
     log.info("published %s from %d trip rows and %d station rows", *published)
@@ -97,7 +102,9 @@ def published_months(spark: SparkSession, folder: str) -> list[dt.date]:
     ]
 
 
-def backfill(spark: SparkSession, trips: TableRef, stations: TableRef, folder: str) -> list[dt.date]:
+def backfill(
+    spark: SparkSession, trips: TableRef, stations: TableRef, folder: str, require_station_id: bool = False
+) -> list[dt.date]:
     """Publish the report of every month that lacks a complete one, and return those months.
 
     The trips are scanned once for all missing months; only the small counts are read once per month.
@@ -105,7 +112,7 @@ def backfill(spark: SparkSession, trips: TableRef, stations: TableRef, folder: s
     pending = scan_table(spark, trips).where(~trip_month().isin(published_months(spark, folder)))
     with Scratch(spark, "backfill") as scratch:
         counts = scratch.keep(
-            daily_trips(pending, scan_table(spark, stations)),
+            daily_trips(pending, scan_table(spark, stations), require_station_id),
             months=F.collect_set(first_day(F.col("trip_date"), "month").cast("string")),
         )
         months = sorted(dt.date.fromisoformat(month) for month in counts.figures["months"])

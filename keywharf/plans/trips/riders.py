@@ -1,4 +1,8 @@
-"""Telling casual customers from subscribers, for the trips that lack a user type."""
+"""Telling casual customers from subscribers, for the trips that lack a user type.
+
+The model is naive Bayes: each trait of a trip shifts the odds by as much as it did among the training trips. It
+is learned from one count per trait and category, so it needs a single pass however many trips there are.
+"""
 
 import datetime as dt
 import json
@@ -6,22 +10,21 @@ import logging
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywharf.plans.trips.cleaning import CUSTOMER, SUBSCRIBER, distinct_trips, is_weekend, starts_before
-from keywharf.workspace import Scratch, Written, materialize
+from keywharf.operators.dedupe import distinct_rows
+from keywharf.operators.filters import drop_null_keys
+from keywharf.plans.trips.cleaning import CUSTOMER, SUBSCRIBER, is_weekend, starts_before
+from keywharf.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Stations are hashed into this many categories, which bounds the model's size.
+# Stations are hashed into this many categories. No trait has more, which bounds the model's size.
 STATION_SLOTS = 2**13
 
-# The prior variance of each weight, in log-odds. It keeps stations with few trips near the average.
-WEIGHT_VARIANCE = 0.5
+# Every category starts with this many average trips, so that a rare one shifts the odds only a little.
+PRIOR_TRIPS = 30
 
 # Scores are grouped into this many steps to measure their quality.
 SCORE_STEPS = 10_000
@@ -38,72 +41,56 @@ def _is_labelled() -> Column:
     return F.col("usertype").isNotNull() & F.col("usertype").isin(SUBSCRIBER, CUSTOMER)
 
 
+def _riders_by_type() -> list[Column]:
+    return [F.count_if(F.col("usertype") == usertype) for usertype in (CUSTOMER, SUBSCRIBER)]
+
+
 def _traits() -> dict[str, Column]:
     """What the model knows of a trip, as category numbers in which 0 stands for a missing value."""
-    weekend = is_weekend("starttime").cast("int")
     traits = {
-        "trait_station": F.pmod(F.xxhash64("start_station_id"), F.lit(STATION_SLOTS)),
-        "trait_weekend": weekend,
-        "trait_hour": F.hour("starttime") + 24 * weekend,
-        "trait_no_birth_year": F.col("birth_year").isNull(),
-        "trait_returns_to_start": F.col("start_station_id") == F.col("end_station_id"),
-        "trait_duration": F.floor(F.log2("tripduration")),
+        "station": F.pmod(F.xxhash64("start_station_id"), F.lit(STATION_SLOTS)),
+        "hour": F.hour("starttime") + 24 * is_weekend("starttime").cast("int"),
+        "no_birth_year": F.col("birth_year").isNull(),
+        "returns_to_start": F.col("start_station_id") == F.col("end_station_id"),
+        "duration": F.floor(F.log2("tripduration")),
     }
-    return {name: F.zeroifnull(value.cast("int") + 1) for name, value in traits.items()}
-
-
-def _learn_probability(tallies: Written, traits: list[str]) -> Column:
-    """The fitted model as an expression. Without both user types to learn from, it is the base rate."""
-    total, customers = tallies.figures["trips"] or 0, tallies.figures["customers"] or 0
-    if customers in (0, total):
-        return F.lit((customers + 1) / (total + 2))
-    flags = [f"{name}_flags" for name in traits]
-    stages = [
-        OneHotEncoder(inputCols=traits, outputCols=flags, dropLast=False),
-        VectorAssembler(inputCols=flags, outputCol="features"),
-        LogisticRegression(weightCol="trips", regParam=1 / (WEIGHT_VARIANCE * total), standardization=False, tol=1e-4),
-    ]
-    encoder, _, regression = Pipeline(stages=stages).fit(tallies.rows).stages
-    weights = np.split(regression.coefficients.toArray(), np.cumsum(encoder.categorySizes)[:-1])
-    log_odds = F.lit(regression.intercept)
-    for name, by_category in zip(traits, weights, strict=True):
-        table = F.from_json(F.lit(json.dumps(by_category.tolist())), "array<double>")
-        log_odds += F.zeroifnull(F.get(table, F.col(name)))
-    return 1 / (1 + F.exp(-log_odds))
+    return {name: F.zeroifnull(value.cast("int") + 1).alias(name) for name, value in traits.items()}
+
+
+def _learn_log_odds(training: DataFrame, traits: list[str]) -> Column:
+    """The fitted model, as an expression over the trait columns."""
+    tallies = np.zeros((len(traits), STATION_SLOTS + 1, 2))
+    categories = training.select("usertype", F.posexplode(F.array(*traits)))
+    for trait, category, *riders in categories.groupBy("pos", "col").agg(*_riders_by_type()).collect():
+        tallies[trait, category] = riders
+
+    overall = tallies[0].sum(axis=0) + 1
+    smoothed = tallies + PRIOR_TRIPS * overall / overall.sum()
+    base = float(np.log(overall[0] / overall[1]))
+    shifts = np.log(smoothed[..., 0] / smoothed[..., 1]) - base
+    # A list passed as JSON text becomes one literal; passed as a list it would become thousands of them.
+    tables = [F.from_json(F.lit(json.dumps(shift.round(9).tolist())), "array<double>") for shift in shifts]
+    return sum((F.get(table, F.col(name)) for name, table in zip(traits, tables, strict=True)), F.lit(base))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a customer's trip outscores a subscriber's; ``None`` unless both occur."""
-    histogram = (
-        scored.where(_is_labelled())
-        .groupBy(F.floor(F.col("customer_probability") * SCORE_STEPS))
-        .agg(F.count_if(F.col("usertype") == CUSTOMER), F.count_if(F.col("usertype") == SUBSCRIBER))
-        .collect()
-    )
-    _, customers, subscribers = np.array(sorted(histogram), dtype=float).reshape(-1, 3).T
+    histogram = scored.groupBy(F.floor(F.col("customer_probability") * SCORE_STEPS)).agg(*_riders_by_type())
+    _, customers, subscribers = np.array(sorted(histogram.collect()), dtype=float).reshape(-1, 3).T
     pairs = customers.sum() * subscribers.sum()
     return float(customers @ (np.cumsum(subscribers) - subscribers / 2) / pairs) if pairs else None
 
 
 def impute_user_types(trips: DataFrame, learn_before: dt.date) -> Imputation:
-    """Learn from the labelled trips before ``learn_before`` and give every other trip a ``customer_probability``.
-
-    Training trips with the same traits are tallied first, so the regression's many passes read a table whose
-    size depends on the number of stations and not on the number of trips.
-    """
-    traits = _traits()
-    described = distinct_trips(trips, "starttime").withColumns(traits)
+    """Learn from the labelled trips before ``learn_before`` and give every other trip a ``customer_probability``."""
+    traits, timed = _traits(), drop_null_keys(trips, ["starttime"])
     is_training = _is_labelled() & starts_before(learn_before)
-    label = (F.col("usertype") == CUSTOMER).cast("int").alias("label")
-    with Scratch(trips.sparkSession, "rider-tallies") as scratch:
-        tallies = scratch.keep(
-            described.where(is_training).groupBy(*traits, label).agg(F.count("*").alias("trips")),
-            trips=F.sum("trips"),
-            customers=F.sum(F.col("trips") * F.col("label")),
-        )
-        probability = _learn_probability(tallies, list(traits)).alias("customer_probability")
-    shown = ("starttime", "bikeid", "start_station_id", "tripduration", "usertype", probability)
-    rows = materialize(described.where(~is_training).select(*shown), "user-types")
+    training = distinct_rows(timed.where(is_training), keep=["usertype", *traits.values()])
+    probability = 1 / (1 + F.exp(-_learn_log_odds(training, list(traits))))
+
+    shown = ("starttime", "bikeid", "start_station_id", "tripduration", "usertype")
+    others = distinct_rows(timed.where(~is_training), keep=[*shown, *traits.values()])
+    rows = materialize(others.select(*shown, probability.alias("customer_probability")), "user-types")
     imputation = Imputation(rows, area_under_roc(rows))
     log.info("area under the ROC curve on the labelled later trips: %s", imputation.area_under_roc)
     return imputation

@@ -7,7 +7,7 @@ from keywharf.functions.geo import point
 from keywharf.functions.keys import key_to_string
 from keywharf.operators.columns import fill_default
 from keywharf.operators.dedupe import dedupe_by_key
-from keywharf.operators.joins import enrich_left_join
+from keywharf.operators.joins import JoinKeys, enrich_left_join
 
 UNDEFINED_RENTAL_METHODS = "not_defined"
 
@@ -25,9 +25,14 @@ def station_points(stations: DataFrame) -> DataFrame:
     return located.where(F.col("point").isNotNull())
 
 
+def by_station(id_column: str = "start_station_id") -> JoinKeys:
+    """Matches a row to the listing whose text id is the row's numeric id, so ``0172`` is not station 172."""
+    return {"station_id": key_to_string(F.col(id_column))}
+
+
 def with_station(rows: DataFrame, listings: DataFrame, id_column: str = "start_station_id") -> DataFrame:
-    """Add the columns of the listing whose text id is the row's numeric id, so ``0172`` is not station 172."""
-    return enrich_left_join(rows, listings, {"station_id": key_to_string(F.col(id_column))})
+    """Add the columns of the station's listing, or nulls if it has none."""
+    return enrich_left_join(rows, listings, by_station(id_column))
 
 
 def with_rental_methods(rows: DataFrame, stations: DataFrame) -> DataFrame:

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.functions.arrays import first_or_null
+from keywharf.functions.geo import great_circle_km, point
 from keywharf.functions.keys import compose_lookup_key
 from keywharf.operators.dedupe import latest_by_key
+from keywharf.operators.filters import drop_null_keys
 from keywharf.operators.joins import enrich_left_join, keep_listed
+from keywharf.operators.nested import flatten_structs
+from keywharf.operators.ordered import previous_row, sliced_window
 from keywharf.schemas import GEOCODE_BODY
 from keywharf.sources.responses import usable_answers
+from keywharf.workspace import materialize
 
 REQUESTED_POINT = ("requested_lat", "requested_lon")
 
@@ -52,3 +57,16 @@ def city_points(cities: DataFrame, responses: DataFrame) -> DataFrame:
 def responses_for_cities(cities: DataFrame, geocodes: DataFrame, responses: DataFrame) -> DataFrame:
     """The weather responses requested at a listed city's point. The bodies' own coordinates differ slightly."""
     return keep_listed(responses, city_points(cities, geocodes), REQUESTED_POINT)
+
+
+def point_drift(responses: DataFrame) -> DataFrame:
+    """The responses in which a key's first candidate moved. Answers without a valid point are skipped."""
+    best = first_or_null(F.col("answer"))
+    located = usable_answers(responses, GEOCODE_BODY).select(
+        "response_id", "lookup_key", "run_at", point(best["lat"], best["lon"]).alias("new")
+    )
+    points = materialize(drop_null_keys(located, ["lookup_key", "new"]), "geocoded-points")
+    old, new = F.col("before.new"), F.col("new")
+    moves = sliced_window(points, ["lookup_key"], ["response_id"], {"before": previous_row("new")}).where(old != new)
+    moved_km = great_circle_km(old, new).alias("moved_km")
+    return flatten_structs(moves.select("response_id", "lookup_key", "run_at", old.alias("old"), new, moved_km))

@@ -9,7 +9,7 @@ from keywharf.functions.arrays import split_labels
 from keywharf.functions.dates import floor_divide, interval, to_day
 from keywharf.operators.dedupe import latest_by_key
 from keywharf.operators.medians import with_neighbour_middles
-from keywharf.operators.ordered import greatest_before, previous_row, with_preceding
+from keywharf.operators.ordered import greatest_before, previous_row, sliced_window
 from keywharf.schemas import PLACE
 from keywharf.workspace import materialize
 
@@ -47,7 +47,7 @@ def gaps(weather: DataFrame, longer_than: dt.timedelta = dt.timedelta(hours=6))
     """The pauses of more than ``longer_than`` between two consecutive observations of a place."""
     pause = F.col("dt") - F.col("before.dt")
     return (
-        with_preceding(weather.select(*PLACE, "dt"), PLACE, ["dt"], {"before": previous_row("dt")})
+        sliced_window(weather.select(*PLACE, "dt"), PLACE, ["dt"], {"before": previous_row("dt")})
         .where(pause > interval(longer_than))
         .select(
             *PLACE,
@@ -65,13 +65,13 @@ def condition_spells(weather: DataFrame, max_pause: dt.timedelta = dt.timedelta(
         split_labels(F.col("before.weather_desc")), F.col("label")
     )
     labelled = materialize(
-        with_preceding(described, PLACE, ["dt"], {"before": previous_row("dt", "weather_desc")})
+        sliced_window(described, PLACE, ["dt"], {"before": previous_row("dt", "weather_desc")})
         .withColumn("label", F.explode(split_labels(F.col("weather_desc"))))
         .select(*PLACE, "label", "dt", F.when(continues, None).otherwise(F.col("dt")).alias("begins")),
         "weather-labels",
     )
     return (
-        with_preceding(labelled, [*PLACE, "label"], ["dt"], {"began": greatest_before(F.col("begins"))})
+        sliced_window(labelled, [*PLACE, "label"], ["dt"], {"began": greatest_before(F.col("begins"))})
         .groupBy(*PLACE, "label", F.coalesce("begins", "began").alias("spell_start"))
         .agg(F.max("dt").alias("spell_end"), F.count("*").alias("observations"))
     )

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from keywharf.functions.arrays import join_labels, pluck_array_field
 from keywharf.functions.dates import epoch_to_timestamp
 from keywharf.operators.columns import OVERFLOW, TOO_LONG, conform_types, rename_columns
+from keywharf.operators.counting import conflicting_keys
 from keywharf.operators.nested import flatten_structs
 from keywharf.plans.loading import find_rejects, is_unusable_response, null_key_reason
 from keywharf.schemas import EXACT_WEATHER_BODY, WEATHER, WEATHER_BODY
 from keywharf.sources.responses import unusable_reason, usable_answers, with_answer
-from keywharf.workspace import Scratch, write_and_read
+from keywharf.workspace import Scratch, materialize, write_and_read
 
 LONG_COUNTRY = "long_country"
 
@@ -68,3 +69,9 @@ def write_rejected_responses(responses: DataFrame, output: str) -> DataFrame:
         reasons = find_rejects(keys, WEATHER).where(~is_unusable_response()).select("response_id", "reason")
         rejected = responses.join(scratch.keep(reasons).rows, "response_id")
         return write_and_read(rejected.select("response_id", "run_at", "reason", "body"), output).rows
+
+
+def revisions(responses: DataFrame) -> DataFrame:
+    """The observations that the service has sent again with other values, of which a load keeps only one."""
+    storable = weather_increment(responses).where(F.col("reason").isNull()).select(*WEATHER.columns)
+    return conflicting_keys(materialize(storable, "observations"), WEATHER.keys)

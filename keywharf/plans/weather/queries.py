@@ -1,73 +1,85 @@
 """The weather load and analyses, run on a folder of tables."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keywharf.plans.weather import geocoding, history, load, observations
 from keywharf.schemas import WEATHER
 from keywharf.sinks.keyed_table import KeyedTable
-from keywharf.sources.tables import read_table, read_tables
+from keywharf.sources.tables import Source, read_table, read_tables
 from keywharf.workspace import new_folder
 
 LOAD_INPUTS = ("city_requests", "geocode_responses", "weather_responses")
 
 
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_weather")
+def _stored(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "stored_weather")
 
 
-def _target(spark: SparkSession, data_dir: str) -> KeyedTable:
-    return KeyedTable(spark, new_folder(spark, "weather"), WEATHER, initial=_stored(spark, data_dir))
+def _target(spark: SparkSession, source: Source) -> KeyedTable:
+    return KeyedTable(spark, new_folder(spark, "weather"), WEATHER, initial=_stored(spark, source))
 
 
-def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the listed cities' observations into the history and return the written table."""
-    target = _target(spark, data_dir)
-    load.load_weather(*read_tables(spark, data_dir, *LOAD_INPUTS), target)
+    target = _target(spark, source)
+    load.load_weather(*read_tables(spark, source, *LOAD_INPUTS), target)
     return target.read()
 
 
-def load_weather_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_weather_all_or_nothing(spark: SparkSession, source: Source) -> DataFrame:
     """Load only the weather runs that are valid throughout, and return what each run did."""
-    run_log = load.load_whole_runs(*read_tables(spark, data_dir, *LOAD_INPUTS), _target(spark, data_dir))
+    run_log = load.load_whole_runs(*read_tables(spark, source, *LOAD_INPUTS), _target(spark, source))
     return run_log.drop("refused_for")
 
 
-def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Give every listed city its best geocoding candidate, and keep the cities that have none."""
-    return geocoding.resolve_cities(*read_tables(spark, data_dir, "city_requests", "geocode_responses"))
+    return geocoding.resolve_cities(*read_tables(spark, source, "city_requests", "geocode_responses"))
+
+
+def geocode_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the cities that the geocoder moved to another point, which splits their weather history in two."""
+    return geocoding.point_drift(read_table(spark, source, "geocode_responses"))
 
 
-def flatten_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_weather_responses(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each usable weather response into one flat row."""
-    return observations.flatten_responses(read_table(spark, data_dir, "weather_responses"))
+    return observations.flatten_responses(read_table(spark, source, "weather_responses"))
 
 
-def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """Write the weather responses that the history cannot take, and return their reasons."""
-    responses = read_table(spark, data_dir, "weather_responses")
+    responses = read_table(spark, source, "weather_responses")
     return observations.write_rejected_responses(responses, new_folder(spark, "weather-rejects")).drop("body")
 
 
-def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_revisions(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the observations that were served again with other values, and the columns that changed."""
+    return observations.revisions(read_table(spark, source, "weather_responses"))
+
+
+def weather_daily_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise each place's weather day by day."""
-    return history.daily_summary(_stored(spark, data_dir))
+    return history.daily_summary(_stored(spark, source))
 
 
-def latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_weather(spark: SparkSession, source: Source, stale_hours: float = 24) -> DataFrame:
     """Show each place's newest observation and whether the place has gone quiet."""
-    return history.latest_conditions(_stored(spark, data_dir))
+    return history.latest_conditions(_stored(spark, source), dt.timedelta(hours=stale_hours))
 
 
-def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_gaps(spark: SparkSession, source: Source, hours: float = 6) -> DataFrame:
     """Find the pauses of more than six hours in each place's history."""
-    return history.gaps(_stored(spark, data_dir))
+    return history.gaps(_stored(spark, source), dt.timedelta(hours=hours))
 
 
-def weather_condition_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_condition_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Join observations into unbroken spells of rain, mist and every other condition."""
-    return history.condition_spells(_stored(spark, data_dir))
+    return history.condition_spells(_stored(spark, source))
 
 
-def weather_temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_temperature_spikes(spark: SparkSession, source: Source, degrees: float = 15) -> DataFrame:
     """Find the temperatures that lie far from those around them in time."""
-    return history.temperature_spikes(_stored(spark, data_dir))
+    return history.temperature_spikes(_stored(spark, source), degrees)

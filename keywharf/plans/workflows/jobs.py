@@ -1,5 +1,6 @@
 """The artist, album and weather loads as one job, and the publication that waits for it."""
 
+import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -8,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keywharf.functions.dates import zoneless
 from keywharf.operators.merge import compare_by_key
 from keywharf.plans.loading import LoadReport, OnInvalid
 from keywharf.plans.messages.publish import ARTISTS_TOPIC, publish_snapshot
@@ -37,6 +39,9 @@ LOADS = {
     "weather": Load(WEATHER, load_weather, ("city_requests", "geocode_responses", "weather_responses")),
 }
 
+# Each run of these logs stands alone. The geocoding log does not: a city's point may come from any earlier run.
+_RUN_BY_RUN = ("search_responses", "album_responses", "weather_responses")
+
 
 @dataclass(frozen=True)
 class LoadJob:
@@ -44,14 +49,16 @@ class LoadJob:
 
     ``tables`` holds the request lists and response logs by name, and optionally ``stored_artists``,
     ``stored_albums`` and ``stored_weather`` for new targets to start from. Targets lie under ``warehouse``.
+    With ``runs_from``, earlier runs are not read, so that a regular load does not grow with the logs.
     """
 
     spark: SparkSession
-    tables: Mapping[str, DataFrame]
+    tables: Mapping[str, DataFrame | None]
     warehouse: str
     job_id: str
     on_invalid: OnInvalid = "reject"
     retries: int = RETRIES
+    runs_from: dt.datetime | None = None
 
     @property
     def progress(self) -> Progress:
@@ -72,20 +79,28 @@ class LoadJob:
         """One row per finished load that compares its table before and after."""
         return reduce(DataFrame.unionByName, [self._account_for(name) for name in names])
 
+    def changes(self, name: str) -> DataFrame:
+        """The rows that a finished load added or really changed."""
+        spec = LOADS[name].spec
+        changed = self._comparison(name).where(F.col("old").isNull() | (F.size("changed") > 0))
+        return changed.select(*spec.keys, "new.*").select(*spec.columns)
+
     def publish_artists(
-        self, destination: Destination, topic: str = ARTISTS_TOPIC, wait_seconds: float = WAIT_LIMIT_SECONDS
+        self,
+        destination: Destination,
+        topic: str = ARTISTS_TOPIC,
+        wait_seconds: float = WAIT_LIMIT_SECONDS,
+        changes_only: bool = False,
     ) -> Delivery:
-        """Wait for this job's artists load, wherever it runs, and publish the table exactly as it left it."""
+        """Wait for this job's artists load, wherever it runs, and publish the table as it left it or its changes."""
         loaded = self.progress.wait_for("artists", wait_seconds)
-        publish = partial(publish_snapshot, self.target("artists").read(loaded["version"]), topic, destination)
-        return with_retries(publish, self.retries)
+        rows = self.changes("artists") if changes_only else self.target("artists").read(loaded["version"])
+        return with_retries(partial(publish_snapshot, rows, topic, destination), self.retries)
 
     def copy_changes_to(self, database: Database, schema: str, names: Sequence[str] = tuple(LOADS)) -> None:
         """Upsert the rows that the finished loads added or changed into database tables of the same names."""
         for name in names:
-            spec = LOADS[name].spec
-            changed = self._comparison(name).where(F.col("old").isNull() | (F.size("changed") > 0))
-            merge = partial(upsert_jdbc, changed.select(*spec.keys, "new.*"), database, DatabaseTable(schema, name), spec)
+            merge = partial(upsert_jdbc, self.changes(name), database, DatabaseTable(schema, name), LOADS[name].spec)
             self.progress.once(f"{name}.copied", partial(with_retries, merge, self.retries))
 
     def _starting_version(self, name: str) -> int:
@@ -93,9 +108,14 @@ class LoadJob:
         target.create_if_absent()
         return target.version
 
+    def _input(self, name: str) -> DataFrame:
+        if self.runs_from and name in _RUN_BY_RUN:
+            return self.tables[name].where(F.col("run_at") >= zoneless(self.runs_from))
+        return self.tables[name]
+
     def _load(self, name: str) -> dict:
         load, target = LOADS[name], self.target(name)
-        report = load.run(*[self.tables[table] for table in load.inputs], target, self.on_invalid)
+        report = load.run(*map(self._input, load.inputs), target, self.on_invalid)
         return {**report._asdict(), "version": target.version}
 
     def _comparison(self, name: str) -> DataFrame:

@@ -8,27 +8,32 @@ from keywharf.operators.messages import decode_messages
 from keywharf.plans.workflows.jobs import LOADS, LoadJob
 from keywharf.schemas import ARTISTS
 from keywharf.sinks.topics import FolderDestination
-from keywharf.sources.tables import read_table
+from keywharf.sources.tables import Source, read_table
 from keywharf.workspace import new_folder
 
 
-def _new_job(spark: SparkSession, data_dir: str, loads: Iterable[str]) -> LoadJob:
+def _new_job(spark: SparkSession, source: Source, loads: Iterable[str]) -> LoadJob:
     names = {table for load in loads for table in (*LOADS[load].inputs, f"stored_{load}")}
-    tables = {name: read_table(spark, data_dir, name) for name in names}
+    tables = {name: read_table(spark, source, name) for name in names}
     return LoadJob(spark, tables, new_folder(spark, "warehouse"), job_id="first")
 
 
-def load_music_then_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_music_then_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Load the music tables, stop, resume with the weather, and return what changed in each table."""
-    job = _new_job(spark, data_dir, LOADS)
+    job = _new_job(spark, source, LOADS)
     job.run(["artists", "albums"])
     job.run()
     return job.account()
 
 
-def load_then_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_then_publish(spark: SparkSession, source: Source, changes_only: bool = False) -> DataFrame:
     """Load the artists, then publish the finished table to a folder and return the messages, decoded."""
-    job, destination = _new_job(spark, data_dir, ["artists"]), FolderDestination(new_folder(spark, "topic"))
+    job, destination = _new_job(spark, source, ["artists"]), FolderDestination(new_folder(spark, "topic"))
     job.run(["artists"])
-    job.publish_artists(destination)
+    job.publish_artists(destination, changes_only=changes_only)
     return decode_messages(destination.read(spark), ARTISTS.schema)
+
+
+def load_then_publish_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Load the artists, then publish only the rows that the load added or changed."""
+    return load_then_publish(spark, source, changes_only=True)

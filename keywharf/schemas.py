@@ -111,6 +111,9 @@ WEATHER = TableSpec(
     period=Period("dt", "month"),
 )
 
+# The names under which the jobs read the target tables.
+STORED_TABLES = {f"stored_{spec.name}": spec for spec in (ARTISTS, ALBUMS, WEATHER)}
+
 ARTIST_SEARCH_BODY = """struct<artists: struct<items: array<struct<
     id: string, name: string, genres: array<string>, followers: struct<total: bigint>, popularity: int>>>>"""
 
@@ -161,9 +164,7 @@ SOURCE_TABLES: Mapping[str, StructType | str] = {
     "album_responses": _response_log("requested_artist_id string"),
     "geocode_responses": _response_log("lookup_key string"),
     "weather_responses": _response_log("requested_lat double, requested_lon double"),
-    "stored_artists": ARTISTS.schema,
-    "stored_albums": ALBUMS.schema,
-    "stored_weather": WEATHER.schema,
+    **{name: spec.schema for name, spec in STORED_TABLES.items()},
     "sent_messages": """
         message_id bigint, topic string, message_key string, payload string,
         sent_at timestamp_ntz, acked_at timestamp_ntz, error string""",

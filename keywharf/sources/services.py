@@ -108,8 +108,8 @@ class MusicService:
 
     def _new_token(self) -> str:
         login = base64.b64encode(f"{self.client_id}:{self.client_secret}".encode()).decode()
-        grant = self.http.text(self.token_url, {"Authorization": f"Basic {login}"}, {"grant_type": "client_credentials"})
-        return json.loads(grant)["access_token"]
+        headers, form = {"Authorization": f"Basic {login}"}, {"grant_type": "client_credentials"}
+        return json.loads(self.http.text(self.token_url, headers, form))["access_token"]
 
 
 @dataclass(frozen=True)

@@ -1,17 +1,24 @@
 """Tables in folders and catalogs, and extracts made with a caller's SQL."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from keywharf.functions.keys import quoted
 from keywharf.schemas import SOURCE_TABLES
 from keywharf.workspace import Written, write_and_read
 
 log = logging.getLogger(__name__)
 
 # A path to Parquet files, the parts of a catalog name, or the arguments of ``spark.read.load``.
-TableRef = str | Sequence[str] | Mapping[str, str]
+TableRef = str | Sequence[str] | Mapping[str, object]
+
+# A folder that holds each table as ``<name>.parquet``, or a function that says where a named table is.
+Source = str | Callable[[str], TableRef]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,32 +26,48 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the known source tables, read with its declared schema."""
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(data_dir, name))
+def table_ref(source: Source, name: str) -> TableRef:
+    """Where a source keeps the table ``name``."""
+    return source(name) if callable(source) else table_path(source, name)
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One of the known source tables. Files are read with its declared schema."""
+    return scan_table(spark, table_ref(source, name), SOURCE_TABLES[name])
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Several of the known source tables, in the order asked for."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, source, name) for name in names]
 
 
 def qualified_name(parts: Sequence[str]) -> str:
     """A catalog name such as catalog, schema and table, quoted so that no part is read as SQL."""
     if isinstance(parts, str) or not parts or not all(parts):
         raise ValueError(f"a table name is a list of non-empty parts, not {parts!r}")
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+    return quoted(*parts)
 
 
-def scan_table(spark: SparkSession, table: TableRef) -> DataFrame:
-    """A whole table with every column it has, named as configuration would name it."""
+def scan_table(spark: SparkSession, table: TableRef, schema: StructType | str | None = None) -> DataFrame:
+    """A whole table, named as configuration would name it. Without a ``schema``, files give all their columns."""
     if isinstance(table, str):
-        return spark.read.parquet(table)
+        return spark.read.load(table, "parquet", schema)
     if isinstance(table, Mapping):
-        return spark.read.load(**table)
+        return spark.read.load(**{"schema": schema, **table})
     return spark.table(qualified_name(table))
 
 
+@contextmanager
+def as_view(rows: DataFrame) -> Iterator[list[str]]:
+    """A name by which SQL can read the rows until the block ends."""
+    name = f"keywharf_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield [name]
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
+
+
 def scan_query(spark: SparkSession, text: str, table: Sequence[str], **parameters: object) -> DataFrame:
     """Run SQL that names its table as ``IDENTIFIER(:table)`` and its values as ``:name``.
 

@@ -11,12 +11,15 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from keywharf.functions.dates import window_start
 from keywharf.operators.columns import select_lenient
+from keywharf.operators.counting import group_count
+from keywharf.operators.dedupe import row_fingerprint
 from keywharf.operators.filters import drop_null_keys
 from keywharf.operators.messages import encode_json_message, with_record
 from keywharf.plans.loading import null_key_reason
 from keywharf.plans.messages.delivery import count_outcomes, delivered_to, outcome_columns
 from keywharf.plans.messages.publish import ARTISTS_TOPIC
-from keywharf.plans.trips.report import REPORT, REPORTED_BY, count_distinct_trips
+from keywharf.plans.trips.cleaning import trip_date
+from keywharf.plans.trips.report import COUNTED_BY, REPORT, REPORTED_BY, report_rows
 from keywharf.plans.weather.observations import weather_increment
 from keywharf.schemas import ARTISTS, SOURCE_TABLES, WEATHER, Period, TableSpec
 from keywharf.sinks.keyed_table import KeyedTable
@@ -72,9 +75,14 @@ def publish_arrivals(
 def keep_trips_report(spark: SparkSession, arrivals: Arrivals, stations: DataFrame, path: str) -> StreamingQuery:
     """Keep the daily trips report at ``path`` current as trips land."""
     report = _created(spark, path, LIVE_REPORT)
-    count = partial(count_distinct_trips, stations=stations)
-    trips = drop_null_keys(arrivals.read(spark, SOURCE_TABLES["bike_trips"]), REPORTED_BY)
-    return arrivals.for_each_batch(trips, lambda batch, _: count_new_rows(batch, "starttime", count, report))
+    landed = drop_null_keys(arrivals.read(spark, SOURCE_TABLES["bike_trips"]), REPORTED_BY)
+    trips = landed.select(trip_date(), *COUNTED_BY, *row_fingerprint(landed))
+
+    def count(new_trips: DataFrame) -> DataFrame:
+        counts = group_count(new_trips, ["trip_date", *COUNTED_BY], "trip_count", keep_null_keys=True)
+        return report_rows(counts, stations)
+
+    return arrivals.for_each_batch(trips, lambda batch, _: count_new_rows(batch, "trip_date", count, report))
 
 
 def read_trips_report(spark: SparkSession, path: str) -> DataFrame:
@@ -117,11 +125,9 @@ def keep_artists_copy(spark: SparkSession, arrivals: Arrivals, path: str, topic:
     copy = _created(spark, path, ARTISTS_COPY)
     messages = delivered_to(arrivals.read(spark, SOURCE_TABLES["sent_messages"]), topic)
     reason = F.when(F.col("record").isNull(), MALFORMED_PAYLOAD).otherwise(null_key_reason(ARTISTS))
-    increment = (
-        with_record(messages, ARTISTS.schema)
-        .select("*", "record.*")
-        .select(*ARTISTS_COPY.columns, reason.alias("reason"), F.when(reason.isNotNull(), F.col("payload")).alias("payload"))
-    )
+    unreadable = F.when(reason.isNotNull(), F.col("payload")).alias("payload")
+    decoded = with_record(messages, ARTISTS.schema).select("*", "record.*")
+    increment = decoded.select(*ARTISTS_COPY.columns, reason.alias("reason"), unreadable)
     return arrivals.for_each_batch(increment, partial(upsert_batch, target=copy, sequence="message_id"))
 
 

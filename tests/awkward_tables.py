@@ -28,13 +28,51 @@ from tests.builders import (
     weather_call,
 )
 
-AWKWARD_TEXTS = ["", " ", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "#hash", "É", "😀", "～"]
+AWKWARD_TEXTS = [
+    "",
+    " ",
+    " padded ",
+    'say "hi", twice',
+    "two\nlines",
+    "cr\r\nlf\r",
+    "back\\slash\\",
+    "#hash",
+    "É",
+    "😀",
+    "～",
+]
 
-BROKEN_BODIES = [None, "", "  ", "<html>Back soon</html>", "null", "7", '{"items": [{"id": "b9"}', "{} {}", "{}, {}", "{'a': 1}"]
+BROKEN_BODIES = [
+    None,
+    "",
+    "  ",
+    "<html>Back soon</html>",
+    "null",
+    "7",
+    '{"items": [{"id": "b9"}',
+    "{} {}",
+    "{}, {}",
+    "{'a': 1}",
+]
 
 RELEASE_DATES = [
-    "1987", "1987-06", "2020-02-29", "\t 1987\n", " 1987-06 ", "2021-02-30", "1987-13", "0000", "0001", "1582-10-10",
-    "9999-12-31", "1987-6-3", "1987-06-03T10", "١٩٨٧", "19 87", "", None,
+    "1987",
+    "1987-06",
+    "2020-02-29",
+    "\t 1987\n",
+    " 1987-06 ",
+    "2021-02-30",
+    "1987-13",
+    "0000",
+    "0001",
+    "1582-10-10",
+    "9999-12-31",
+    "1987-6-3",
+    "1987-06-03T10",
+    "١٩٨٧",
+    "19 87",
+    "",
+    None,
 ]
 
 DATE_LINE = ("FJ", "-179.99", "-16.5")
@@ -88,7 +126,9 @@ def _stations() -> list[dict]:
 def _searches() -> list[dict]:
     track = {"took": 3, "tracks": {"items": [{"id": "t1"}, {"id": "t2", "name": "B"}, {"id": "t3"}]}}
     return [
-        artist_search(1, "echo", hit("a1", ["rock", "folk", "rock"], 80, followers={"total": 3_000_000_000}), hit("a9", ["pop"])),
+        artist_search(
+            1, "echo", hit("a1", ["rock", "folk", "rock"], 80, followers={"total": 3_000_000_000}), hit("a9", ["pop"])
+        ),
         artist_search(2, "quiet", hit("a2", [])),
         artist_search(3, "nobody"),
         artist_search(4, "Echo", hit("a1", ["rock", None], 81)),
@@ -113,10 +153,16 @@ def _searches() -> list[dict]:
 def _album_pages() -> list[dict]:
     filler = [album_item("b0", "2000", "a1", album_group="single")]
     return [
-        album_page(1, "a1", [album_item("b1", "1994", "a1", "a7"), album_item("b2", "2021-02-30", "a1", total_tracks=None)]),
+        album_page(
+            1, "a1", [album_item("b1", "1994", "a1", "a7"), album_item("b2", "2021-02-30", "a1", total_tracks=None)]
+        ),
         album_page(2, "a2", [album_item("b1", "1994-01-01", "a1", "a7", "a7"), album_item("b3", "2001-07")]),
         album_page(3, "a1", [album_item("b4", "2001", "a1"), album_item("b4", "2001", "a1", name="Other")]),
-        album_page(4, "a1", [album_item("b5", "2001", "a1", markets=["us", None]), album_item("b6", "2001", "a1", markets=None)]),
+        album_page(
+            4,
+            "a1",
+            [album_item("b5", "2001", "a1", markets=["us", None]), album_item("b6", "2001", "a1", markets=None)],
+        ),
         album_page(5, "a1", [album_item(None, "2001", "a1"), album_item("b7", None, None, "a1"), {}], run=2),
         album_page(6, "a1", [album_item("b8", "2001", "a1")], run=3),
         album_page(7, "a5", [album_item(f"d{n}", date, "a5") for n, date in enumerate(RELEASE_DATES)]),
@@ -154,7 +200,9 @@ def _weather_calls() -> list[dict]:
     return [
         weather_call(1),
         weather_call(2, dt=0, weather=None, wind=None, sys={"country": "J"}),
-        weather_call(3, dt=stored_at, weather=[{"main": None}, None, {"main": ""}, {"main": "Fog"}], wind={"speed": 99.994}),
+        weather_call(
+            3, dt=stored_at, weather=[{"main": None}, None, {"main": ""}, {"main": "Fog"}], wind={"speed": 99.994}
+        ),
         weather_call(4, run=2, dt=1, wind={"speed": 99.995}, sys={"country": "DEU"}),
         weather_call(5, run=2, dt=2, sys={"country": "DE "}),
         weather_call(6, run=2, dt=None),
@@ -224,7 +272,11 @@ def awkward_rows() -> dict[str, list[dict]]:
             *[{"search_term": term, "item_type": "artist"} for term in artist_terms],
             *[{"search_term": "echo", "item_type": kind} for kind in other_types],
         ],
-        "city_requests": [*[{"city": city, "country": "DE"} for city in cities], {"city": "North", "country": "town, DE"}, {}],
+        "city_requests": [
+            *[{"city": city, "country": "DE"} for city in cities],
+            {"city": "North", "country": "town, DE"},
+            {},
+        ],
         "search_responses": _searches(),
         "album_responses": _album_pages(),
         "geocode_responses": _geocodes(),

@@ -69,7 +69,14 @@ def response(response_id: int, body: object, run: int = 1, **columns) -> dict:
 
 def hit(artist_id: str | None, genres: list | None, popularity: int | None = 50, **changes) -> dict:
     """An artist as a search finds it."""
-    return {"id": artist_id, "name": "Echo", "genres": genres, "followers": {"total": 7}, "popularity": popularity, **changes}
+    return {
+        "id": artist_id,
+        "name": "Echo",
+        "genres": genres,
+        "followers": {"total": 7},
+        "popularity": popularity,
+        **changes,
+    }
 
 
 def artist_search(response_id: int, term: str | None, *hits: dict | None, run: int = 1, **columns) -> dict:
@@ -123,7 +130,9 @@ def credit(album_id: str, artist_id: str, released: str | None = None, **changes
     return {"id": album_id, "artist_id": artist_id, "release_date": release_date, **changes}
 
 
-def observation(time: str | dt.datetime, temp: str | None = "10", place: tuple = ("DE", "13.4101", "52.52"), **changes) -> dict:
+def observation(
+    time: str | dt.datetime, temp: str | None = "10", place: tuple = ("DE", "13.4101", "52.52"), **changes
+) -> dict:
     """A stored weather row."""
     return {
         "country_code": place[0],

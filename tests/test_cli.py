@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from keywharf import cli
+from keywharf import cli, commands
 from keywharf.config import Config, ConfigError
 from keywharf.sinks.topics import KafkaDestination
 from tests.support import rows_of
@@ -12,7 +12,7 @@ from tests.support import rows_of
 
 @pytest.fixture
 def run(spark, awkward_dir, database_url, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _settings: spark)
+    monkeypatch.setattr(commands, "build_session", lambda _settings: spark)
     config = tmp_path / "jobs.toml"
     config.write_text(
         f"""
@@ -48,12 +48,49 @@ def test_a_load_reaches_the_database_and_the_topic(spark, run, tmp_path):
     assert run("publish", "artists", "--from-database", "--topic", "changed") == "sent 3, delivered 3, failed 0\n"
     topics = spark.read.parquet(f"{tmp_path}/topic").groupBy("topic").count()
     assert rows_of(topics) == [("changed", 3), ("music_data", 29)]
+    assert run("publish-loaded", "today", "--changes-only") == "sent 3, delivered 3, failed 0\n"
+
+
+def test_queries_see_a_loaded_table_and_earlier_runs_can_be_skipped(spark, run, tmp_path):
+    run("load", "today", "--only", "artists", "--runs-from", "2016-10-04T02:00+02:00")
+    run("query", "artist_discography", "--output", f"{tmp_path}/profiles")
+    profile = spark.read.parquet(f"{tmp_path}/profiles").where("artist_id = 'a1'").first()
+    assert profile.genre_list == ["punk", "rock", "rock "]
+
+    assert run("superseded") == ""
+    run("load", "tomorrow", "--only", "artists")
+    assert [Path(folder).parent for folder in run("superseded").split()] == [tmp_path / "warehouse/artists/data"]
+
+
+def test_parameters_reach_queries_and_extracts(spark, run, tmp_path):
+    run("query", "weather_gaps", "--set", "hours=1000", "--output", f"{tmp_path}/gaps")
+    assert spark.read.parquet(f"{tmp_path}/gaps").count() == 1
+
+    sql = "SELECT * FROM IDENTIFIER(:table) WHERE load_date = :day AND start_station_name = :name"
+    parameters = ("--set", "day=2016-09-01", "--set", "name=Dock C")
+    assert run("extract", "bike_trips", sql, f"{tmp_path}/late", *parameters) == "1 rows\n"
+
+
+def test_late_trips_are_restated_once(run):
+    assert "Dock C" in run("restate", "2016-08-31")
+    assert "Dock C" not in run("restate", "2016-08-31")
+
+
+def test_refused_weather_runs_are_explained(run):
+    assert "[long_country, null_key, overflow, repeated_key]" in run("load-weather-runs")
+
+
+def test_a_stream_resumes_from_its_checkpoint(spark, run, awkward_dir, tmp_path):
+    for _ in range(2):
+        run("stream", "publish", f"{awkward_dir}/stored_artists*")
+    assert spark.read.parquet(f"{tmp_path}/topic").count() == 27
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["fetch", "music"], "needs the setting music.base_url"),
+        (["query", "weather_gaps", "--set", "days=2"], "no parameter days"),
         (["load", "today", "--strict"], "do not fit artists"),
         (["publish-loaded", "never", "--wait", "0"], "did not finish"),
     ],

@@ -19,8 +19,10 @@ EXACT_BIKES = """
 
 def test_bike_counts_are_within_five_percent(spark, data_root):
     folder = data_root / "sf0.1"
-    exact = {(row["start_station_id"], row["trip_month"]): row["bikes"] for row in run_sql(EXACT_BIKES, folder).to_pylist()}
-    found = {row[:2]: row[2] for row in estimates.bikes_per_station(read_table(spark, str(folder), "bike_trips")).collect()}
+    counted = run_sql(EXACT_BIKES, folder).to_pylist()
+    exact = {(row["start_station_id"], row["trip_month"]): row["bikes"] for row in counted}
+    estimated = estimates.bikes_per_station(read_table(spark, str(folder), "bike_trips"))
+    found = {row[:2]: row[2] for row in estimated.collect()}
     assert found.keys() == exact.keys()
     assert all(found[key] >= 1 and abs(found[key] - bikes) <= max(2, 0.05 * bikes) for key, bikes in exact.items())
 
@@ -34,13 +36,16 @@ def test_a_bike_seen_in_two_months_counts_once_overall(spark):
 def test_quantiles_are_durations_of_nearly_the_right_rank(spark):
     draw, durations = random.Random(8), defaultdict(list)
     for station, size in enumerate([1, 2, 10, 101, 60_000]):
-        durations[station] = sorted(draw.choice([draw.randrange(1, 10**6), 2**60 + draw.randrange(99)]) for _ in range(size))
+        durations[station] = sorted(
+            draw.choice([draw.randrange(1, 10**6), 2**60 + draw.randrange(99)]) for _ in range(size)
+        )
     trips = [
         trip("2016-08-01", start_station_id=station, bikeid=bike, tripduration=seconds)
         for station, listed in durations.items()
         for bike, seconds in enumerate([*listed, 0, -1, None])
     ]
-    found = estimates.duration_quantiles(table(spark, "bike_trips", [*trips, *trips[:50], trip(None, usertype=None)])).collect()
+    noise = [*trips[:50], trip(None, usertype=None)]
+    found = estimates.duration_quantiles(table(spark, "bike_trips", trips + noise)).collect()
 
     assert len(found) == len(durations)
     for station, _, count, *quantiles in found:

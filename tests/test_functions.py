@@ -83,7 +83,9 @@ def test_only_complete_json_is_parsed(spark):
 
 
 def test_an_object_is_not_taken_for_a_list(spark):
-    parsed = applied(spark, "string", ['{"a": 1}', "[]"], lambda text: documents.parse_complete(text, "array<struct<a: int>>"))
+    parsed = applied(
+        spark, "string", ['{"a": 1}', "[]"], lambda text: documents.parse_complete(text, "array<struct<a: int>>")
+    )
     assert parsed == [None, []]
 
 
@@ -95,5 +97,7 @@ def test_any_text_survives_encoding(spark, texts):
 
 def test_great_circle_distances(spark):
     pairs = [[52.5, 13.4, 52.5, 13.4], [0, 0, 0, 180], [0, 179.5, 0, -179.5], [91, 0, 0, 0], [None, 0, 0, 0]]
-    found = applied(spark, "array<double>", pairs, lambda p: geo.great_circle_km(geo.point(p[0], p[1]), geo.point(p[2], p[3])))
+    found = applied(
+        spark, "array<double>", pairs, lambda p: geo.great_circle_km(geo.point(p[0], p[1]), geo.point(p[2], p[3]))
+    )
     assert found == [0.0, pytest.approx(20015.087), pytest.approx(111.19493), None, None]

@@ -65,7 +65,8 @@ def test_flow_rank_solves_its_equations(spark):
     weights = np.zeros((size, size))
     np.add.at(weights, tuple(np.array(routes).T), 1)
     weights[weights.sum(axis=1) == 0] = 1
-    exact = np.linalg.solve(np.eye(size) - 0.85 * (weights / weights.sum(axis=1, keepdims=True)).T, np.full(size, 0.15 / size))
+    shares = weights / weights.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * shares.T, np.full(size, 0.15 / size))
 
     noise = [trips[0]] * 50 + [trip(None, end_station_id=None)]
     stations, scores = zip(*rows_of(flow_rank(table(spark, "bike_trips", trips + noise))), strict=True)
@@ -80,7 +81,9 @@ def test_genres_come_from_partners_or_else_from_the_catalogue(spark):
     styles = [("known", "rock"), ("known", "pop"), ("other", "jazz"), ("another", "pop")]
     stored = table(spark, "stored_artists", [artist(*style) for style in styles])
     line_ups = {"b1": ["near", "known", "styled"], "b2": ["far", "guest"], "b3": ["guest", "other"], "b4": ["lonely"]}
-    albums = table(spark, "stored_albums", [credit(album, who) for album, line_up in line_ups.items() for who in line_up])
+    albums = table(
+        spark, "stored_albums", [credit(album, who) for album, line_up in line_ups.items() for who in line_up]
+    )
 
     suggested = suggestions.suggest_for_found_artists(responses, stored, albums, n=2)
     assert rows_of(suggested, "artist_id", "genre_rank", "genres", "score", "basis") == [
@@ -98,5 +101,4 @@ def test_suggestions_recover_hidden_genres_better_than_the_most_common_one(spark
     truth = stored.where(is_hidden).select(F.col("id").alias("artist_id"), "genres")
     best = suggestions.suggest_genres(truth.select("artist_id").distinct(), stored.where(~is_hidden), albums, n=1)
     most_common_is_right = truth.groupBy("genres").count().agg(F.max("count")).first()[0]
-    print(best.join(truth, ["artist_id", "genres"]).count(), most_common_is_right, best.count())
     assert best.join(truth, ["artist_id", "genres"]).count() >= 1.5 * most_common_is_right

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -27,35 +28,51 @@ def skewed_key(draw: random.Random) -> int:
 @pytest.mark.parametrize("slice_rows", [1, 7, 10**9])
 def test_looking_back_across_slices_equals_one_window(spark, slice_rows):
     draw = random.Random(1)
-    values = [(skewed_key(draw), draw.choice([None, 1, 2]), n, draw.choice([None, *range(-50, 50)])) for n in range(600)]
+    amounts = [None, *range(-50, 50)]
+    values = [(skewed_key(draw), draw.choice([None, 1, 2]), n, draw.choice(amounts)) for n in range(600)]
     rows = frame(spark, "key int, major int, minor int, value int", values)
     wanted = {
         "before": ordered.previous_row("value"),
         "total": ordered.total_before(F.col("value")),
         "greatest": ordered.greatest_before(F.col("value")),
+        "overall": ordered.key_total(F.col("value")),
     }
     whole = Window.partitionBy("key").orderBy("major", "minor")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
-        "*", F.lag(F.struct("value")).over(whole), F.zeroifnull(F.sum("value").over(earlier)), F.max("value").over(earlier)
+        "*",
+        F.lag(F.struct("value")).over(whole),
+        F.zeroifnull(F.sum("value").over(earlier)),
+        F.max("value").over(earlier),
+        F.sum("value").over(Window.partitionBy("key")),
     )
-    assert rows_of(ordered.with_preceding(rows, ["key"], ["major", "minor"], wanted, slice_rows)) == rows_of(expected)
+    assert rows_of(ordered.sliced_window(rows, ["key"], ["major", "minor"], wanted, slice_rows)) == rows_of(expected)
 
 
 def test_more_candidate_cuts_than_allowed_still_give_exact_positions(spark):
     rows = spark.range(2 * ordered.MAX_CUTS).withColumn("key", F.col("id") < 0)
-    numbered = ordered.with_preceding(rows, ["key"], ["id"], {"position": ordered.total_before(F.lit(1))}, slice_rows=1)
+    with settings(spark, {"spark.sql.shuffle.partitions": 100_000}):
+        numbered = ordered.sliced_window(rows, ["key"], ["id"], {"position": ordered.total_before(F.lit(1))}, 1)
     assert numbered.where("position = id").count() == 2 * ordered.MAX_CUTS
 
 
+def test_only_the_hot_key_is_cut_and_no_slice_exceeds_a_partitions_share(spark):
+    rows = spark.range(90_000).selectExpr("if(id < 30000, -1, id % 600) AS key", "id")
+    [(key, cuts)] = ordered.find_cuts(rows, ["key"], ["id"]).collect()
+    assert key == -1
+    assert max(np.diff([0, *[cut.id for cut in cuts], 30_000])) < 90_000 / 8
+
+
 @pytest.mark.parametrize("slice_rows", [3, 10**9])
 def test_medians_are_exact(spark, slice_rows):
     draw = random.Random(2)
     values = [(skewed_key(draw), draw.choice([None, 5, 2**40, draw.randrange(-99, 99)])) for _ in range(500)]
     rows = frame(spark, "key int, value bigint", [*values, (99, None)])
     groups = {key: [v for k, v in values if k == key and v is not None] for key, _ in values}
-    expected = sorted((key, statistics.median(group)) for key, group in groups.items() if group)
-    assert rows_of(medians.exact_median(rows, ["key"], "value", "median", slice_rows)) == expected
+    sizes = Counter(key for key, _ in values)
+    expected = sorted((key, sizes[key], statistics.median(group) if group else None) for key, group in groups.items())
+    found = medians.count_and_median(rows, ["key"], "value", min_slice_rows=slice_rows)
+    assert rows_of(found) == [*expected, (99, 1, None)]
 
 
 @examples(max_examples=100)
@@ -69,13 +86,18 @@ def test_every_order_statistic_of_every_range(values):
 @pytest.mark.parametrize("batch_rows", [13, 10_000])
 def test_moving_medians_leave_out_the_row_itself(spark, batch_rows):
     draw, radius = random.Random(3), dt.timedelta(minutes=5)
-    readings = {(skewed_key(draw), at("1970-01-01") + dt.timedelta(minutes=draw.randrange(-150, 150))): draw.randrange(-3, 9) for _ in range(800)}
+    readings = {
+        (skewed_key(draw), at("1970-01-01") + dt.timedelta(minutes=draw.randrange(-150, 150))): draw.randrange(-3, 9)
+        for _ in range(800)
+    }
     expected = []
     for (key, time), value in readings.items():
         near = sorted(v for (k, t), v in readings.items() if k == key and t != time and abs(t - time) <= radius)
         if near:
             expected.append((key, time, value, len(near), near[(len(near) - 1) // 2], near[len(near) // 2]))
-    rows = frame(spark, "key int, time timestamp_ntz, value bigint", [(*where, value) for where, value in readings.items()])
+    rows = frame(
+        spark, "key int, time timestamp_ntz, value bigint", [(*where, value) for where, value in readings.items()]
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         assert rows_of(medians.with_neighbour_middles(rows, ["key"], "time", "value", radius)) == sorted(expected)
 
@@ -116,7 +138,8 @@ def test_nearest_site_is_found_at_the_poles_and_across_the_date_line(spark):
         return EARTH_RADIUS_KM * math.acos(cosine)
 
     def located(name: str, spots: list[tuple]):
-        return frame(spark, f"{name} int, lat double, lon double", spots).select(name, point(F.col("lat"), F.col("lon")).alias("point"))
+        rows = frame(spark, f"{name} int, lat double, lon double", spots)
+        return rows.select(name, point(F.col("lat"), F.col("lon")).alias("point"))
 
     origins, sites = scatter(), scatter()
     closest = [(origin[0], *min((km(origin, site), site[0]) for site in sites)) for origin in origins]

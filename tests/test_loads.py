@@ -19,7 +19,18 @@ from keywharf.schemas import ALBUMS, ARTISTS, SOURCE_TABLES, WEATHER
 from keywharf.sinks.catalog import create_table
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sinks.topics import FolderDestination
-from tests.builders import album_item, album_page, artist, artist_search, at, hit, observation, response, table, weather_call
+from tests.builders import (
+    album_item,
+    album_page,
+    artist,
+    artist_search,
+    at,
+    hit,
+    observation,
+    response,
+    table,
+    weather_call,
+)
 from tests.support import fail_on_call, rows_of
 
 # The cut-off bodies are corrupted on purpose for the tests.
@@ -128,7 +139,9 @@ def test_bad_responses_are_set_aside_with_their_raw_bodies(spark, tables, tmp_pa
     corrupt = spark.read.parquet(f"{tmp_path}/items/corrupt=true")
     assert rows_of(corrupt, "raw_body") == [(ROWS["album_responses"][2]["body"],)]
     rejected = write_rejected_responses(tables["weather_responses"], f"{tmp_path}/weather")
-    assert rows_of(rejected, "response_id", "body") == [(row["response_id"], row["body"]) for row in ROWS["weather_responses"][1:4]]
+    assert rows_of(rejected, "response_id", "body") == [
+        (row["response_id"], row["body"]) for row in ROWS["weather_responses"][1:4]
+    ]
 
 
 def test_weather_is_rounded_half_away_from_zero(weather_inputs, weather):
@@ -147,7 +160,12 @@ def test_numbers_round_as_written_and_absurd_ones_overflow(spark):
         weather_call(4, main={"humidity": 2**31}),
     ]
     found = rows_of(weather_increment(table(spark, "weather_responses", calls)), "response_id", "reason", "temp")
-    assert found == [(1, None, Decimal("2.67")), (2, "overflow", None), (3, "overflow", Decimal("2.68")), (4, "overflow", None)]
+    assert found == [
+        (1, None, Decimal("2.67")),
+        (2, "overflow", None),
+        (3, "overflow", Decimal("2.68")),
+        (4, "overflow", None),
+    ]
 
 
 def test_a_run_with_an_invalid_row_changes_nothing(weather_inputs, weather):

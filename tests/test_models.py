@@ -35,7 +35,9 @@ def test_forecast_beats_the_recent_mean(spark, folder):
     actual = trips.groupby(["start_station_id", trips.starttime.dt.date]).size().to_dict()
 
     assert len(rows) == 14 * training.start_station_id.nunique()
-    assert list(rows.actual_trips) == [actual.get(key, 0) for key in zip(rows.start_station_id, rows.trip_date, strict=True)]
+    assert list(rows.actual_trips) == [
+        actual.get(key, 0) for key in zip(rows.start_station_id, rows.trip_date, strict=True)
+    ]
     assert np.isfinite(rows.forecast_trips).all() and (rows.forecast_trips >= 0).all()
     model_error = np.sqrt(((rows.forecast_trips - rows.actual_trips) ** 2).mean())
     baseline_error = np.sqrt(((rows.start_station_id.map(recent).fillna(0) - rows.actual_trips) ** 2).mean())

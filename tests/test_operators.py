@@ -32,7 +32,11 @@ def test_names_can_be_swapped_but_not_merged(spark):
 
 
 def test_conforming_rounds_pads_and_flags(spark):
-    rows = frame(spark, "n int, code string, speed double", [(1, "D", -2.675), (2, "DEU", 99.994), (3, "DEU", 99.995), (4, None, None)])
+    rows = frame(
+        spark,
+        "n int, code string, speed double",
+        [(1, "D", -2.675), (2, "DEU", 99.994), (3, "DEU", 99.995), (4, None, None)],
+    )
     assert rows_of(columns.conform_types(rows, {"code": CharType(2), "speed": DecimalType(4, 2)})) == [
         (1, "D ", Decimal("-2.68"), None),
         (2, "DEU", Decimal("99.99"), "too_long"),
@@ -57,12 +61,24 @@ def test_batches_with_different_fields_are_concatenated(spark):
 def test_day_filter_keeps_only_the_listed_days(spark):
     times = [at(f"2016-08-0{day} 23:59:59") for day in (1, 2, 3, 4)]
     rows = frame(spark, "time timestamp_ntz", [(time,) for time in [*times, None]])
-    assert rows_of(filters.filter_days(rows, "time", [dt.date(2016, 8, 1), dt.date(2016, 8, 3)])) == [(times[0],), (times[2],)]
+    days = [dt.date(2016, 8, 1), dt.date(2016, 8, 3)]
+    assert rows_of(filters.filter_days(rows, "time", days)) == [(times[0],), (times[2],)]
     assert filters.filter_days(rows, "time", []).isEmpty()
 
 
+def test_rows_that_differ_only_outside_the_kept_columns_all_count(spark):
+    texts = [(None, "a"), ("a", None), ("a", ""), ("ab", "c"), ("a", "bc"), ("a ", "bc"), (None, None)]
+    lists = [None, [], [None], [None, 1], [1, None]]
+    different = [(1, *pair, items) for pair in texts for items in lists]
+    rows = frame(spark, "kept int, `first.text` string, second string, items array<int>", different * 2)
+    assert rows_of(dedupe.distinct_rows(rows, keep=["kept"])) == [(1,)] * len(different)
+    assert rows_of(rows.agg(dedupe.count_distinct_rows(rows))) == [(len(different),)]
+
+
 def test_the_chosen_row_of_a_key_stays_whole(spark):
-    rows = frame(spark, "key string, seq int, value string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, "z")])
+    rows = frame(
+        spark, "key string, seq int, value string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, "z")]
+    )
     assert rows_of(dedupe.dedupe_by_key(rows, ["key"], ["seq"])) == [(None, 3, "y"), ("a", 1, None)]
     assert rows_of(dedupe.latest_by_key(rows, ["key"], "seq")) == [(None, 4, "z"), ("a", 2, "x")]
 
@@ -70,7 +86,10 @@ def test_the_chosen_row_of_a_key_stays_whole(spark):
 def test_counts_and_key_violations(spark):
     rows = frame(spark, "run int, key string", [(1, "a"), (1, "a"), (2, "a"), (2, None), (2, "")])
     assert rows_of(counting.group_count(rows, ["key"], "n")) == [("", 1), ("a", 3)]
-    assert rows_of(counting.key_violations(rows, ["key"], within=["run"])) == [(1, "a", "repeated_key", 2), (2, None, "null_key", 1)]
+    assert rows_of(counting.key_violations(rows, ["key"], within=["run"])) == [
+        (1, "a", "repeated_key", 2),
+        (2, None, "null_key", 1),
+    ]
 
 
 def test_a_row_count_survives_an_empty_join(spark):
@@ -84,7 +103,12 @@ def test_null_keys_never_join_and_repeats_in_a_list_add_nothing(spark):
     listed = frame(spark, "key string, value int", [("a", 1), ("a", 1), (None, 2)])
     assert rows_of(joins.keep_listed(rows, listed, ["key"])) == [("a",)]
     assert rows_of(joins.drop_listed(rows, listed, ["key"])) == [(None,), ("",), ("b",)]
-    assert rows_of(joins.enrich_left_join(rows, listed.distinct(), ["key"])) == [(None, None), ("", None), ("a", 1), ("b", None)]
+    assert rows_of(joins.enrich_left_join(rows, listed.distinct(), ["key"])) == [
+        (None, None),
+        ("", None),
+        ("a", 1),
+        ("b", None),
+    ]
 
 
 @given(KEYED_VALUES, KEYED_VALUES)

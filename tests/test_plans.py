@@ -51,7 +51,11 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     ("increment", "log"),
-    [(artist_increment, "search_responses"), (album_increment, "album_responses"), (weather_increment, "weather_responses")],
+    [
+        (artist_increment, "search_responses"),
+        (album_increment, "album_responses"),
+        (weather_increment, "weather_responses"),
+    ],
 )
 def test_a_load_parses_each_body_once_and_in_the_jvm(spark, data_dir, increment, log):
     plan = final_plan(increment(read_table(spark, data_dir, log)).where(F.col("reason").isNull()))
@@ -59,7 +63,9 @@ def test_a_load_parses_each_body_once_and_in_the_jvm(spark, data_dir, increment,
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["trips_with_weather", "artist_collaborations", "latest_weather", "suggest_missing_genres"])
+@pytest.mark.parametrize(
+    "name", ["trips_with_weather", "artist_collaborations", "latest_weather", "suggest_missing_genres"]
+)
 def test_every_join_has_keys(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))
 
@@ -71,7 +77,9 @@ def test_a_small_increment_leaves_the_target_unshuffled(spark, data_dir):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS value")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS value"
+    )
     joined = lookup_join(rows, rows.groupBy("key").agg(F.min("value").alias("lowest")), ["key"], how)
     with settings(spark, TINY_SKEW_LIMITS):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.struct("*"))))

@@ -30,7 +30,13 @@ TRIPS = [
     trip("2016-09-01 00:00"),
     trip(None),
 ]
-STATIONS = [station(1, "72", "KEY, CARD"), station(2, "72"), station(3, "79", None), station(4, None), station(5, "ab-12")]
+STATIONS = [
+    station(1, "72", "KEY, CARD"),
+    station(2, "72"),
+    station(3, "79", None),
+    station(4, None),
+    station(5, "ab-12"),
+]
 
 AUGUST_CSV = '''\
 trip_date,start_station_name,usertype,rental_methods,trip_count
@@ -62,6 +68,12 @@ def test_a_report_is_plain_ordered_csv_that_replaces_only_its_namesake(spark, so
     assert parts(sibling) == sibling_before
 
 
+def test_trips_without_a_station_id_can_be_left_out(spark, sources, tmp_path):
+    published = report.publish_month(spark, *sources, AUGUST, str(tmp_path), require_station_id=True)
+    [text] = parts(published.path).values()
+    assert text.splitlines() == [line for line in AUGUST_CSV.splitlines() if "Dock D" not in line]
+
+
 def test_part_files_continue_each_others_order(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         path = datasets.export_csv(spark.range(500).repartition(5), str(tmp_path), "numbers", order_by=["id"])

@@ -73,7 +73,11 @@ def test_temporary_failures_are_repeated_after_the_pause_asked_for():
 
 @pytest.mark.parametrize(
     ("outcomes", "error"),
-    [([refusal(404)], "HTTP 404"), ([refusal(503)] * 3, "HTTP 503"), ([urllib.error.URLError("secret")] * 3, "connection failed")],
+    [
+        ([refusal(404)], "HTTP 404"),
+        ([refusal(503)] * 3, "HTTP 503"),
+        ([urllib.error.URLError("secret")] * 3, "connection failed"),
+    ],
 )
 def test_errors_never_quote_the_key(outcomes, error):
     service = WeatherService(HOST, HOST, "secret", scripted(*outcomes))
@@ -115,16 +119,24 @@ def small_world(request, timeout: float) -> io.BytesIO:
 def test_a_music_crawl_follows_first_hits_to_their_last_page(spark, tmp_path):
     asked = [("Echo", "artist"), ("echo", "artist"), ("Down", "artist"), ("Song", "track"), ("Talk", "podcast")]
     service = MusicService(HOST, f"{HOST}/token", "id", "secret", Http(attempts=1, open_url=small_world))
-    Crawl(str(tmp_path), dt.datetime(2016, 10, 1)).music(frame(spark, "search_term string, item_type string", asked), service)
+    requests = frame(spark, "search_term string, item_type string", asked)
+    Crawl(str(tmp_path), dt.datetime(2016, 10, 1)).music(requests, service)
 
     searches, pages = (read_table(spark, str(tmp_path), name) for name in ("search_responses", "album_responses"))
-    assert rows_of(searches, "search_term", "error") == [("Down", "HTTP 500"), ("Echo", None), ("Song", None), ("echo", None)]
+    assert rows_of(searches, "search_term", "error") == [
+        ("Down", "HTTP 500"),
+        ("Echo", None),
+        ("Song", None),
+        ("echo", None),
+    ]
     assert rows_of(pages, "requested_artist_id") == [("id of echo",)] * 3
     assert page_gaps(pages).isEmpty()
 
 
 def test_a_later_weather_crawl_gets_greater_ids(spark, tmp_path):
-    cities = frame(spark, "city string, country string", [("North", "DE"), ("Nord", "DE"), ("Down", "DE"), (None, "DE")])
+    cities = frame(
+        spark, "city string, country string", [("North", "DE"), ("Nord", "DE"), ("Down", "DE"), (None, "DE")]
+    )
     service = WeatherService(f"{HOST}/geocode", f"{HOST}/weather", "key", Http(attempts=1, open_url=small_world))
     runs = [dt.datetime(2016, 10, 1), dt.datetime(2016, 10, 2)]
     for run_at in runs:
@@ -182,5 +194,7 @@ def test_the_kafka_sink_is_given_its_columns(spark, tmp_path):
 
 def test_parameters_and_table_names_are_never_read_as_sql(spark):
     frame(spark, "name string", [("plain",), ("x' OR '1' = '1",)]).createOrReplaceTempView("`odd`` name`")
-    found = scan_query(spark, "SELECT * FROM IDENTIFIER(:table) WHERE name = :name", ["odd` name"], name="x' OR '1' = '1")
+    found = scan_query(
+        spark, "SELECT * FROM IDENTIFIER(:table) WHERE name = :name", ["odd` name"], name="x' OR '1' = '1"
+    )
     assert rows_of(found) == [("x' OR '1' = '1",)]

@@ -97,4 +97,6 @@ def test_the_newest_delivered_message_supplies_the_whole_row(spark, arrivals, pa
         land(arrivals, "sent_messages", messages)
         jobs.keep_artists_copy(spark, arrivals, path).awaitTermination()
     assert rows_of(jobs.read_artists_copy(spark, path)) == [("a1", None, "rock", None, None)]
-    assert rows_of(spark.read.parquet(f"{path}/rejects"), "reason", "payload") == [("malformed_payload", first[1]["payload"])]
+    assert rows_of(spark.read.parquet(f"{path}/rejects"), "reason", "payload") == [
+        ("malformed_payload", first[1]["payload"])
+    ]
