@@ -7,8 +7,11 @@ import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from keywharf import commands
 from keywharf.config import Config, ConfigError
+from keywharf.files import plain_name
 from keywharf.operators.counting import InvalidRows
 from keywharf.plans.messages.publish import ARTISTS_TOPIC
 from keywharf.plans.workflows.jobs import LOADS
@@ -54,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     add("fetch", commands.fetch).add_argument("service", choices=("music", "weather"))
 
     load = add("load", commands.load)
-    load.add_argument("job_id", help="a name for this execution, such as its date")
+    load.add_argument("job_id", type=plain_name, help="a name for this execution, such as its date")
     load.add_argument("--only", nargs="+", choices=LOADS, default=list(LOADS))
     load.add_argument("--runs-from", type=utc_time, metavar="TIME", help="skip the runs before this time")
     load.add_argument("--strict", action="store_true", help="fail instead of setting invalid rows aside")
@@ -63,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load-weather-runs", commands.load_weather_runs)
 
     loaded = add("publish-loaded", commands.publish_loaded)
-    loaded.add_argument("job_id")
+    loaded.add_argument("job_id", type=plain_name)
     loaded.add_argument("--wait", type=float, default=WAIT_LIMIT_SECONDS, metavar="SECONDS")
     loaded.add_argument("--changes-only", action="store_true", help="send only the rows that the load added or changed")
 
@@ -73,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--from-database", action="store_true")
     publish.add_argument("--split-column", help="an integer column by which to divide the database read")
 
+    add("resend", commands.resend)
+
     stream = add("stream", commands.stream)
     stream.add_argument("job", choices=("publish", *commands.STREAM_TABLES))
     stream.add_argument("folder", help="the folder in which Parquet files land")
@@ -110,5 +115,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("keywharf").setLevel(logging.INFO)
     try:
         run(Config.read(config_file), **options)
-    except (ConfigError, InvalidRows, TimeoutError, FileExistsError) as problem:
-        parser.exit(1, f"keywharf: {problem}\n")
+    except (AnalysisException, ConfigError, InvalidRows, TimeoutError, FileExistsError) as problem:
+        parser.exit(1, f"keywharf: {str(problem).strip().splitlines()[0]}\n")

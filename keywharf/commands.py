@@ -4,18 +4,19 @@ import datetime as dt
 import inspect
 from collections.abc import Sequence
 from functools import partial
+from numbers import Real
 
 from pyspark.sql import SparkSession
 
 from keywharf.config import Config, ConfigError
-from keywharf.plans.messages.publish import publish_snapshot
+from keywharf.plans.messages.publish import publish_snapshot, resend_failed
 from keywharf.plans.responses.crawl import Crawl
 from keywharf.plans.trips.report import REPORT, backfill, publish_month, report_name
 from keywharf.plans.trips.restatement import fold_in_late_trips, write_first_report
 from keywharf.plans.weather.load import load_whole_runs
 from keywharf.plans.workflows.jobs import LOADS, LoadJob
 from keywharf.plans.workflows.progress import with_retries
-from keywharf.registry import all_queries
+from keywharf.registry import all_queries, parameters_of
 from keywharf.schemas import STORED_TABLES, WEATHER, TableSpec
 from keywharf.session import build_session
 from keywharf.sinks.keyed_table import KeyedTable
@@ -47,6 +48,10 @@ def _of_stream(config: Config, job: str, part: str) -> str:
     return f"{config.get('warehouse')}/streams/{job}/{part}"
 
 
+def _kind(value: object) -> type:
+    return next(kind for kind in (bool, Real, str, dt.date, Sequence, object) if isinstance(value, kind))
+
+
 def _show_delivery(delivery: Delivery) -> None:
     print(f"sent {delivery.sent}, delivered {delivery.delivered}, failed {delivery.failed}")
 
@@ -55,15 +60,19 @@ def list_queries(_config: Config) -> None:
     """List the ready-made queries and their parameters."""
     for name, function in all_queries().items():
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
-        for parameter in list(inspect.signature(function).parameters.values())[2:]:
-            print(f"{'':36}{parameter.name} = {parameter.default}")
+        for parameter, default in parameters_of(function).items():
+            print(f"{'':36}{parameter} = {default}")
 
 
 def query(config: Config, *, name: str, data_dir: str | None, output: str | None, parameters: Parameters) -> None:
     """Run a ready-made query, and write its result or show the first rows."""
     function = all_queries()[name]
-    if unknown := set(dict(parameters)) - set(list(inspect.signature(function).parameters)[2:]):
-        raise ConfigError(f"{name} has no parameter {min(unknown)}")
+    defaults = parameters_of(function)
+    for parameter, value in parameters:
+        if parameter not in defaults:
+            raise ConfigError(f"{name} has no parameter {parameter}")
+        if _kind(value) != _kind(defaults[parameter]):
+            raise ConfigError(f"{parameter} needs a value like {defaults[parameter]}, not {value}")
     spark = _session(config)
     rows = function(spark, data_dir or partial(config.current_ref, spark), **dict(parameters))
     if output:
@@ -138,7 +147,8 @@ def load_weather_runs(config: Config) -> None:
 
 def publish_loaded(config: Config, *, job_id: str, topic: str, wait: float, changes_only: bool) -> None:
     """Wait for a load job's artists, then publish them as messages."""
-    destination, job = config.destination(), LoadJob(_session(config), {}, config.get("warehouse"), job_id)
+    destination, warehouse, spark = config.destination(), config.get("warehouse"), _session(config)
+    job = LoadJob(spark, {"stored_artists": config.initial_rows(spark, "stored_artists")}, warehouse, job_id)
     _show_delivery(job.publish_artists(destination, topic, wait, changes_only))
 
 
@@ -149,9 +159,17 @@ def publish(config: Config, *, table: str, topic: str, key: str, from_database:
         rows = scan_jdbc(spark, config.database(), DatabaseTable(config.get("database.schema"), table), split_column)
     else:
         rows = config.table(spark, table)
+    if key not in rows.columns:
+        raise ConfigError(f"{table} has no column {key}; name the message key with --key")
     _show_delivery(with_retries(lambda: publish_snapshot(rows, topic, destination, key)))
 
 
+def resend(config: Config) -> None:
+    """Send again the failed artist messages that no later message has superseded."""
+    destination = config.destination()
+    _show_delivery(resend_failed(config.table(_session(config), "sent_messages"), destination))
+
+
 def stream(config: Config, *, job: str, folder: str, topic: str, every: str | None) -> None:
     """Process the files that have landed in a folder since this stream last ran."""
     arrivals = Arrivals(folder, _of_stream(config, job, "checkpoint"), every=every)

@@ -92,14 +92,14 @@ class Config:
         """Where messages go: a folder, a broker, or a broker with a folder of receipts."""
         if folder := self.get("messages.folder", None):
             return FolderDestination(folder)
-        servers = self.get("messages.bootstrap_servers")
+        servers, client = self.get("messages.bootstrap_servers"), self.get("messages.client", {})
         if not (receipts := self.get("messages.receipts", None)):
-            return KafkaDestination(servers)
+            return KafkaDestination(servers, {f"kafka.{name}": value for name, value in client.items()})
         try:
             from confluent_kafka import Producer
         except ImportError as missing:
             raise ConfigError("messages.receipts needs the confluent-kafka package") from missing
-        return ReceiptDestination(partial(Producer, {"bootstrap.servers": servers}), receipts)
+        return ReceiptDestination(partial(Producer, {"bootstrap.servers": servers, **client}), receipts)
 
     def music_service(self) -> MusicService:
         """The client for the music catalogue."""

@@ -13,6 +13,13 @@ def locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def plain_name(name: str) -> str:
+    """The name, once it is certain that joining it to a folder cannot lead anywhere else."""
+    if name in ("", ".", "..") or "/" in name:
+        raise ValueError(f"a name must be one plain path segment, not {name!r}")
+    return name
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, located = locate(spark, path)

@@ -4,15 +4,19 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 Groups are given as ``(group, member)`` rows and are never expanded into the pairs of their members.
 """
 
+import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.workspace import Scratch, materialize
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 4
+
+# Leaping ahead usually halves the passes but is not certain to help. Plain steps, which always converge, follow.
+_PASSES_WITH_LEAP = 10
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -23,21 +27,27 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, the neighbour with the lowest hash, if that is lower than its own."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("a", "b")]
-    return links.groupBy(F.greatest(*ends)["id"].alias("node")).agg(F.min(F.least(*ends))["id"].alias("leader"))
+    """Each node picks its neighbour with the lowest hash. Its leader is the lower of that pick and the pick's own.
+
+    No node may pick itself, so all the spokes of a hub get one leader at once, whatever the hub's hash is.
+    """
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)").where(F.col("node").isNotNull())
+    ticket = F.struct(F.xxhash64(F.lit(seed), "other").alias("draw"), F.col("other").alias("id"))
+    picks = ends.groupBy("node").agg(F.min(ticket).alias("pick"))
+    followed = enrich_left_join(picks, picks.toDF("node", "next_pick"), {"node": F.col("pick.id")})
+    return followed.select("node", F.least("pick", "next_pick")["id"].alias("leader"))
 
 
 def connected_members(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with a ``component`` label that it shares with all it reaches through common groups.
 
-    Every member is linked to the lowest member of each of its groups. In each pass every node merges into the
-    node of lowest hash among itself and its neighbours, which shrinks even a long chain by a constant factor,
-    so the number of passes is logarithmic (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Every member is linked to the lowest member of each of its groups. In each pass every node merges into a
+    nearby one chosen by hash, which shrinks even a long chain by a constant factor, so the number of passes is
+    logarithmic (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     hubs = memberships.groupBy("group").agg(F.min("member").alias("a"))
     spokes = lookup_join(memberships, hubs, ["group"]).select("a", F.col("member").alias("b"))
-    members = memberships.select("member").distinct().withColumn("component", F.col("member"))
+    members = memberships.select("member").distinct().selectExpr("member AS node", "member AS leader")
 
     def simplified(links: DataFrame) -> DataFrame:
         return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -49,8 +59,9 @@ def connected_members(memberships: DataFrame) -> DataFrame:
             leaders = scratch.keep(_elect_leaders(links.rows, seed=len(merges))).rows
             merges.append(leaders)
             links = scratch.keep(simplified(_relabel(_relabel(links.rows, "a", leaders), "b", leaders)))
-        labelled = reduce(lambda rows, leaders: _relabel(rows, "component", leaders), merges, members)
-        return materialize(labelled, "components")
+        # Resolving the last pass first keeps every join as small as the pass that it belongs to.
+        resolved = reduce(lambda later, earlier: _relabel(earlier, "leader", later), [*reversed(merges), members])
+        return materialize(resolved.toDF("member", "component"), "components")
 
 
 def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -84,6 +95,20 @@ def _moves(edges: DataFrame) -> DataFrame:
     return shares.unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True)
 
 
+def _advance(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """Each node's ``y`` after one more step, with its ``change`` in this step and in the step before."""
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("share").isNull(), F.col(name)))
+
+    y = 1 + damping * F.zeroifnull(F.sum(F.col("share") * F.col("y")))
+    return (
+        lookup_join(moves, scores, {"node": F.col("source")})
+        .groupBy(F.col("target").alias("node"))
+        .agg(y.alias("y"), (y - own("y")).alias("change"), own("change").alias("last_change"))
+    )
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` of ``(source, target, weight)`` edges.
 
@@ -91,22 +116,28 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     so it is enough to solve ``y = 1 + damping * inflow(y)`` and scale ``y`` to add up to 1. If one more step
     moves no ``y`` by more than ``e``, every ``y`` is within the share ``e`` of its exact value, which makes
     ``tolerance`` a guaranteed bound on the relative error of each single score.
+
+    The changes soon shrink by a steady ratio, so after a pass ``y`` leaps ahead by the rest of their geometric
+    series (Aitken extrapolation).
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     with Scratch(edges.sparkSession, "page-rank") as scratch:
         moves = scratch.keep(_moves(edges)).rows
-        stays = F.col("share").isNull()
-        scores = moves.where(stays).select(F.col("target").alias("node"), F.lit(1 / (1 - damping)).alias("y"))
-        next_y = (1 + damping * F.sum(F.coalesce(F.col("share") * F.col("y"), F.lit(0.0)))).alias("y")
-        last_y = F.max(F.when(stays, F.col("y"))).alias("last_y")
-        while True:
+        nodes = moves.where(F.col("share").isNull()).select(F.col("target").alias("node"))
+        scores = nodes.withColumns({"y": F.lit(1 / (1 - damping)), "change": F.lit(0.0)})
+        for passes in itertools.count():
             for _ in range(_STEPS_PER_PASS):
-                flows = lookup_join(moves, scores, {"node": F.col("source")})
-                scores = flows.groupBy(F.col("target").alias("node")).agg(next_y, last_y)
-            kept = scratch.keep(scores, moved=F.max(F.abs(F.col("y") - F.col("last_y"))), total=F.sum("y"))
-            scores = kept.rows
+                scores = _advance(scores, moves, damping)
+            scores, _, node_count, figures = scratch.keep(
+                scores,
+                total=F.sum("y"),
+                moved=F.max(F.abs("change")),
+                ratio=F.expr("try_divide(sum(change * last_change), sum(last_change * last_change))"),
+            )
             # Scaling by a total that is itself off by the share e gives an error of up to 2e / (1 - e).
-            if not kept.row_count or kept.figures["moved"] <= tolerance / (2 + tolerance):
-                score = F.col("y") / F.lit(kept.figures["total"])
-                return materialize(scores.select("node", score.alias("score")), "page-rank")
+            if not node_count or figures["moved"] <= tolerance / (2 + tolerance):
+                break
+            ratio = min(figures["ratio"], damping) if passes < _PASSES_WITH_LEAP else 0
+            scores = scores.withColumn("y", F.col("y") + F.col("change") * (ratio / (1 - ratio)))
+        return materialize(scores.select("node", (F.col("y") / F.lit(figures["total"])).alias("score")), "page-rank")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from keywharf.functions.dates import epoch_micros, floor_divide, micros
-from keywharf.operators.filters import drop_null_keys
 from keywharf.operators.ordered import MIN_SLICE_ROWS, key_total, sliced_window, total_before
 from keywharf.shipping import ship_with_tasks
 
@@ -34,12 +33,11 @@ def count_and_median(
     distinct value of a key in one task; this tallies them, ranks them slice by slice and takes the mean of the
     one or two that cover the middle.
     """
-    keyed = drop_null_keys(rows, keys)
-    tallies = keyed.groupBy(*keys, column).agg((F.count("*") if count is None else count).alias("_rows"))
+    tallies = rows.groupBy(*keys, column).agg((F.count("*") if count is None else count).alias("_rows"))
     valued = F.when(F.col(column).isNull(), 0).otherwise(F.col("_rows"))
     sums = {"_below": total_before(valued), "_values": key_total(valued), "row_count": key_total(F.col("_rows"))}
     return (
-        sliced_window(tallies, keys, [column], sums, min_slice_rows, sample_from=keyed)
+        sliced_window(tallies, keys, [column], sums, min_slice_rows, sample_from=rows)
         .where(F.col("_values").between(2 * F.col("_below"), 2 * (F.col("_below") + valued)))
         .groupBy(*keys, "row_count")
         .agg(F.avg(column).alias("median"))
@@ -66,13 +64,24 @@ def kth_smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray, k: np.n
     return distinct[ranks[np.broadcast_to(start, k.shape)]]
 
 
-def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    """True at each row whose keys differ from those of the row before."""
-    starts = np.zeros(len(table), dtype=bool)
+def _group_numbers(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """For rows sorted by ``keys``, how many different keys come before each row's own."""
+    starts = np.zeros(len(rows), dtype=bool)
     for name in keys:
-        column = table[name]
-        starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy()
-    return starts
+        starts[1:] |= pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False)
+    return np.cumsum(starts)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Sorted batches, cut anew so that no group is divided between two tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if last_group_start := int(np.argmax(_group_numbers(batch, keys))):
+            yield pa.Table.from_batches([*held, batch[:last_group_start]])
+            held = []
+        held.append(batch[last_group_start:])
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _summarise_neighbours(table: pa.Table, group: np.ndarray, value: str, radius: int) -> pa.Table:
@@ -107,7 +116,8 @@ def with_neighbour_middles(
 
     A sliding frame would rebuild its median for every row, which is quadratic for a key that reports often.
     Instead Spark cuts each key into blocks of time, copies the margins to the adjacent blocks and sorts them,
-    and each task answers all windows of a batch together, holding one batch and one block at a time.
+    and each task answers all windows of a batch together, holding one batch and one block at a time. With a
+    radius of a day and a reading every second, a block has 864,000 rows.
     """
     reach = micros(radius)
     if reach <= 0:
@@ -116,17 +126,8 @@ def with_neighbour_middles(
     block_keys = [*keys, "_block"]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[pa.RecordBatch] = []
-        for batch in batches:
-            table = pa.Table.from_batches([*unfinished, batch])
-            group = np.cumsum(_group_starts(table, block_keys))
-            whole = int(np.searchsorted(group, group[-1]))
-            unfinished = table[whole:].to_batches()
-            if whole:
-                yield from _summarise_neighbours(table[:whole], group[:whole], value, reach).to_batches()
-        if unfinished:
-            table = pa.Table.from_batches(unfinished)
-            yield from _summarise_neighbours(table, np.zeros(len(table), np.int64), value, reach).to_batches()
+        for table in _whole_groups(batches, block_keys):
+            yield from _summarise_neighbours(table, _group_numbers(table, block_keys), value, reach).to_batches()
 
     moment = F.col("_moment")
     blocks = F.sequence(floor_divide(moment - reach, width), floor_divide(moment + reach, width))

@@ -31,13 +31,17 @@ def explode_keep_empty(rows: DataFrame, name: str, items: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(items))
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name. A column that only some have is null in the others."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def concat_batches(batches: Sequence[DataFrame], records: str, keep: Sequence[str] = ()) -> DataFrame:
     """The records in the list column of every row of every batch, as rows, beside the ``keep`` columns.
 
     Repeats stay, and a field that only some batches have is null in the others.
     """
-    flat = [batch.select(*keep, F.inline(records)) for batch in batches]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), flat)
+    return union_all([batch.select(*keep, F.inline(records)) for batch in batches])
 
 
 def top_n_per_request(rows: DataFrame, candidates: Column, n: int, keep: Sequence[str]) -> DataFrame:

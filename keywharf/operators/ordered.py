@@ -12,7 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-MIN_SLICE_ROWS = 2_000
+from keywharf.operators.filters import drop_null_keys
+
+MIN_SLICE_ROWS = 4_000
 
 # There are never more cuts than this, so the cuts and the carried summaries are safe to broadcast.
 MAX_CUTS = 2**14 - 1
@@ -98,7 +100,6 @@ def find_cuts(
     return (
         rows.select(*keys, F.struct(*order_by).alias("_order"))
         .where(draw <= _DRAWS_PER_CUT / slice_rows)
-        .distinct()
         .orderBy(draw, *keys, "_order")
         .limit(_most_cuts(rows) * _DRAWS_PER_CUT)
         .groupBy(*keys)
@@ -116,12 +117,13 @@ def _most_cuts(rows: DataFrame) -> int:
 def _with_slice(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Add ``_slice``, the number of the key's cuts at or before each row.
 
-    The binary search is unrolled into one column per step, which keeps it in generated code.
+    The binary search is unrolled into one column per step. As a lambda it would leave generated code, and every
+    row would get a copy of its key's cuts.
     """
     steps, passed = [], "0"
     for bit in reversed(range(_most_cuts(rows).bit_length())):
-        further = f"{passed} + {2**bit}"
-        steps.append(f"IF(get(_cuts, {further} - 1) <= _order, {further}, {passed}) AS _step_{bit}")
+        stride = 2**bit
+        steps.append(f"{passed} + IF(get(_cuts, {passed} + {stride - 1}) <= _order, {stride}, 0) AS _step_{bit}")
         passed = f"_step_{bit}"
     searched = rows.join(F.broadcast(cuts), list(keys), how).selectExpr("*", *steps)
     return searched.select(*rows.columns, F.col(passed).alias("_slice"))
@@ -137,12 +139,12 @@ def sliced_window(
 ) -> DataFrame:
     """Add ``columns``, computed over each key's rows in ascending ``order_by`` with nulls first.
 
-    Keys must not be null, and the order must not tie within a key. The rows are counted and sampled before they
-    are shuffled. If they are costly to compute, give the rows that they are made from as ``sample_from``; that
-    affects only how even the slices are.
+    Rows with a null key are left out, and the order must not tie within a key. The rows are counted and sampled
+    before they are shuffled. If they are costly to compute, give the rows that they are made from as
+    ``sample_from``; that affects only how even the slices are.
     """
     cuts = find_cuts(rows if sample_from is None else sample_from, keys, order_by, min_slice_rows)
-    ordered = rows.withColumn("_order", F.struct(*order_by))
+    ordered = drop_null_keys(rows, keys).withColumn("_order", F.struct(*order_by))
 
     summaries = (
         _with_slice(ordered, cuts, keys, "inner")

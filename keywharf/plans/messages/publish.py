@@ -1,10 +1,11 @@
-"""Publishing a whole table."""
+"""Publishing a whole table, and sending again what failed."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
 from keywharf.operators.messages import encode_json_message
+from keywharf.plans.messages.delivery import pending_resends
 from keywharf.sinks.topics import Delivery, Destination
 
 log = logging.getLogger(__name__)
@@ -18,3 +19,10 @@ def publish_snapshot(table: DataFrame, topic: str, destination: Destination, key
     delivery = destination.send(encode_json_message(table, topic, key_column))
     log.info("topic %s: %d sent, %d delivered, %d failed", topic, *delivery)
     return delivery
+
+
+def resend_failed(sent: DataFrame, destination: Destination) -> Delivery:
+    """Send again, unchanged, the failed artist messages of a producer's log that nothing newer has superseded."""
+    delivery = destination.send(pending_resends(sent).select("topic", "message_key", "payload"))
+    log.info("%d sent again, %d delivered, %d failed", *delivery)
+    return delivery

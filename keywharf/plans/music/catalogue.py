@@ -1,12 +1,17 @@
 """Summaries of the stored catalogue by genre and by artist."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keywharf.operators.counting import group_count
 from keywharf.operators.dedupe import top_n_per_group
 from keywharf.operators.joins import lookup_join
 from keywharf.operators.medians import count_and_median
+from keywharf.operators.nested import union_all
+from keywharf.workspace import materialize
+
+# An album's rows may disagree on the date, and it then counts in each of those years.
+_RELEASE = ("album_id", "release_year")
 
 
 def summarise_genres(artists: DataFrame) -> DataFrame:
@@ -59,20 +64,42 @@ def discographies(artists: DataFrame, albums: DataFrame) -> DataFrame:
     )
 
 
-def releases_by_year(artists: DataFrame, albums: DataFrame) -> DataFrame:
-    """Albums, releasing artists and debuts per genre and year. A shared album counts once in each genre."""
-    credits = albums.where(F.col("release_date").isNotNull()).select(
+def _dated_credits(albums: DataFrame, styles: DataFrame) -> DataFrame:
+    """The dated credits of stored artists, each with its release's ``lead``: the artist with the most genres."""
+    dated = albums.where(F.col("release_date").isNotNull()).select(
         F.col("id").alias("album_id"), "artist_id", F.year("release_date").alias("release_year")
     )
-    debuts = credits.groupBy("artist_id").agg(F.min("release_year").alias("debut_year"))
-    styled = lookup_join(artists.select(F.col("id").alias("artist_id"), "genres"), debuts, ["artist_id"])
-    debutant = F.when(F.col("debut_year") == F.col("release_year"), F.col("artist_id"))
+    credits = lookup_join(dated, group_count(styles, ["artist_id"], "genre_count"), ["artist_id"])
+    leads = credits.groupBy(*_RELEASE).agg(F.max(F.struct("genre_count", "artist_id"))["artist_id"].alias("lead"))
+    return lookup_join(credits, leads, _RELEASE).drop("genre_count")
+
+
+def releases_by_year(artists: DataFrame, albums: DataFrame) -> DataFrame:
+    """Albums, releasing artists and debuts per genre and year. A shared album counts once in each genre.
+
+    Albums are counted per lead artist and year before they meet that artist's genres, so many albums never
+    multiply with many genres. Only the genres that the other artists add are listed album by album.
+    """
+    styles = artists.select(F.col("id").alias("artist_id"), "genres")
+    credits = materialize(_dated_credits(albums, styles), "dated-credits")
+    is_lead = F.col("artist_id") == F.col("lead")
+    artist_years = (
+        credits.groupBy("artist_id", "release_year")
+        .agg(F.count_if(is_lead).alias("albums"))
+        .withColumn("is_debut", F.col("release_year") == F.min("release_year").over(Window.partitionBy("artist_id")))
+    )
+    guest_genres = lookup_join(credits.where(~is_lead), styles, ["artist_id"])
+    added_by_guests = (
+        lookup_join(guest_genres, styles, {"artist_id": F.col("lead"), "genres": F.col("genres")}, "left_anti")
+        .select(*_RELEASE, "genres", F.lit(1).alias("albums"))
+        .distinct()
+    )
     return (
-        lookup_join(credits, styled, ["artist_id"])
+        union_all([lookup_join(styles, artist_years, ["artist_id"]), added_by_guests])
         .groupBy("genres", "release_year")
         .agg(
-            F.count_distinct("album_id").alias("album_count"),
-            F.count_distinct("artist_id").alias("artist_count"),
-            F.count_distinct(debutant).alias("debut_artists"),
+            F.sum("albums").alias("album_count"),
+            F.count("artist_id").alias("artist_count"),
+            F.count_if("is_debut").alias("debut_artists"),
         )
     )

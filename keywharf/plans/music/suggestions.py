@@ -60,6 +60,16 @@ def _walk_scores(wanted: DataFrame, styles: DataFrame, albums: DataFrame) -> Dat
     return scored.select("artist_id", "genres", score)
 
 
+def _contenders(styles: DataFrame, usage: DataFrame, n: int) -> DataFrame:
+    """The styles without those that cannot reach anyone's top ``n``.
+
+    The genres that one artist alone has always tie, and the name decides, so only its first ``n`` can win.
+    """
+    counted = lookup_join(styles, usage, ["genres"])
+    unshared = top_n_per_group(counted.where(F.col("artists") == 1), ["artist_id"], ["genres"], n, "position")
+    return counted.where(F.col("artists") > 1).select(styles.columns).union(unshared.select(styles.columns))
+
+
 def _most_common(styles: DataFrame, n: int) -> Column:
     """A list of the ``n`` genres that most artists have, best first, with that share of artists as ``score``."""
     share = F.col("artists") / styles.agg(F.count_distinct("artist_id")).scalar()
@@ -75,7 +85,8 @@ def suggest_genres(wanted: DataFrame, known: DataFrame, albums: DataFrame, n: in
     albums lead to no known one and who is offered the most common genres instead.
     """
     styles = known.select(F.col("id").alias("artist_id"), "genres")
-    scores = lookup_join(_walk_scores(wanted, styles, albums), group_count(styles, ["genres"], "artists"), ["genres"])
+    usage = group_count(styles, ["genres"], "artists")
+    scores = lookup_join(_walk_scores(wanted, _contenders(styles, usage, n), albums), usage, ["genres"])
     ranked = top_n_per_group(scores, ["artist_id"], [F.desc("score"), F.desc("artists"), "genres"], n, "genre_rank")
     learned = ranked.join(wanted, "artist_id").drop("artists").withColumn("basis", F.lit("partners"))
     guessed = (

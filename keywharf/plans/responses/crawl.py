@@ -6,13 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from keywharf import files
 from keywharf.functions.dates import zoneless
 from keywharf.plans.music.search import ITEM_TYPES, REQUEST, found_artists
 from keywharf.plans.weather.geocoding import REQUESTED_POINT, city_points, with_lookup_key
 from keywharf.schemas import SOURCE_TABLES
+from keywharf.sinks.logs import append_to_log
 from keywharf.sources.fetch import fetch_by_key
 from keywharf.sources.responses import usable_answers
 from keywharf.sources.services import MusicService, WeatherService
@@ -49,17 +48,11 @@ class Crawl:
         self._fetch("weather_responses", points, REQUESTED_POINT, service.observe)
 
     def _fetch(self, log: str, requests: DataFrame, keys: Sequence[str], call: Callable[..., str]) -> DataFrame:
-        """Make the calls, add them to a log under ids above all earlier ones, and return the added rows."""
-        spark, path = requests.sparkSession, table_path(self.data_dir, log)
-        last_id = 0
-        if files.exists(spark, path):
-            last_id = read_table(spark, self.data_dir, log).agg(F.max("response_id")).first()[0] or 0
-        with Scratch(spark, log) as scratch:
+        """Make the calls, add them to a log and return the added rows."""
+        with Scratch(requests.sparkSession, log) as scratch:
             answers = fetch_by_key(requests, keys, call, scratch.new_path(), self.tasks, self.calls_per_task)
-            new_id = F.monotonically_increasing_id() + (last_id + 1)
-            numbered = answers.withColumns({"response_id": new_id, "run_at": zoneless(self.run_at)})
-            numbered.to(StructType.fromDDL(SOURCE_TABLES[log])).write.mode("append").parquet(path)
-        return read_table(spark, self.data_dir, log).where(F.col("response_id") > last_id)
+            of_run = answers.withColumn("run_at", zoneless(self.run_at))
+            return append_to_log(of_run, table_path(self.data_dir, log), SOURCE_TABLES[log], "response_id").rows
 
 
 def _later_pages(first_pages: DataFrame) -> DataFrame:

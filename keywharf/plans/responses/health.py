@@ -1,14 +1,13 @@
 """How the calls to the services went, and which of them to make again."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.functions.arrays import length_or_zero
 from keywharf.operators.filters import drop_null_keys
-from keywharf.operators.nested import top_n_per_request
+from keywharf.operators.nested import top_n_per_request, union_all
 from keywharf.plans.music.search import (
     is_artist_search,
     read_artist_searches,
@@ -27,8 +26,7 @@ _WEATHER_OUTLINE = "struct<>"
 
 
 def _by_service(parts: Mapping[str, DataFrame]) -> DataFrame:
-    labelled = [rows.select(F.lit(service).alias("service"), "*") for service, rows in parts.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    return union_all([rows.select(F.lit(service).alias("service"), "*") for service, rows in parts.items()])
 
 
 def health_by_run(searches: DataFrame, albums: DataFrame, geocodes: DataFrame, weather: DataFrame) -> DataFrame:

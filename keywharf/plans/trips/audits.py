@@ -67,6 +67,7 @@ def name_history(trips: DataFrame) -> DataFrame:
     named = drop_null_keys(trips, ["starttime", *pair])
     uses = count_trips(named, *pair, first_seen=F.min("starttime"), last_seen=F.max("starttime"))
     prominence = F.struct(-F.col("trip_count"), -epoch_micros(F.col("last_seen")), "start_station_name")
+    # Keeping the whole main row makes this branch need the same columns as the other, so they share one shuffle.
     per_id = uses.groupBy("start_station_id").agg(
         F.min_by(F.struct("*"), prominence).alias("main"), F.count("*").alias("names_of_id")
     )

@@ -11,7 +11,6 @@ from keywharf.operators.dedupe import latest_by_key
 from keywharf.operators.medians import with_neighbour_middles
 from keywharf.operators.ordered import greatest_before, previous_row, sliced_window
 from keywharf.schemas import PLACE
-from keywharf.workspace import materialize
 
 
 def _hundredths(degrees: Column) -> Column:
@@ -61,17 +60,17 @@ def gaps(weather: DataFrame, longer_than: dt.timedelta = dt.timedelta(hours=6))
 def condition_spells(weather: DataFrame, max_pause: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
     """Each place's unbroken spells of each label. An observation without it, or a longer pause, ends one."""
     described = weather.select(*PLACE, "dt", "weather_desc")
-    continues = (F.col("dt") - F.col("before.dt") <= interval(max_pause)) & F.array_contains(
-        split_labels(F.col("before.weather_desc")), F.col("label")
-    )
-    labelled = materialize(
+    each_label = F.explode(split_labels(F.col("weather_desc")))
+    had_label = F.array_contains(split_labels(F.col("before.weather_desc")), F.col("label"))
+    continues = (F.col("dt") - F.col("before.dt") <= interval(max_pause)) & had_label
+    labelled = (
         sliced_window(described, PLACE, ["dt"], {"before": previous_row("dt", "weather_desc")})
-        .withColumn("label", F.explode(split_labels(F.col("weather_desc"))))
-        .select(*PLACE, "label", "dt", F.when(continues, None).otherwise(F.col("dt")).alias("begins")),
-        "weather-labels",
+        .withColumn("label", each_label)
+        .select(*PLACE, "label", "dt", F.when(continues, None).otherwise(F.col("dt")).alias("begins"))
     )
+    began = {"began": greatest_before(F.col("begins"))}
     return (
-        sliced_window(labelled, [*PLACE, "label"], ["dt"], {"began": greatest_before(F.col("begins"))})
+        sliced_window(labelled, [*PLACE, "label"], ["dt"], began, sample_from=described.withColumn("label", each_label))
         .groupBy(*PLACE, "label", F.coalesce("begins", "began").alias("spell_start"))
         .agg(F.max("dt").alias("spell_end"), F.count("*").alias("observations"))
     )

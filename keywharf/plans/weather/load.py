@@ -1,13 +1,12 @@
 """The weather load, row by row or in whole runs."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keywharf.operators.counting import group_count
 from keywharf.operators.joins import drop_listed
+from keywharf.operators.nested import union_all
 from keywharf.plans.loading import (
     LoadReport,
     OnInvalid,
@@ -34,18 +33,24 @@ def load_weather(
 
 def _run_log(runs: DataFrame, valid: DataFrame, invalid: DataFrame, inserts: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per run, from its valid rows, its invalid rows and the keys that it was the first to bring."""
-    summaries = [
-        group_count(valid, ["run_at"], "valid_rows"),
-        group_count(inserts, ["run_at"], "inserted"),
-        invalid.groupBy("run_at").agg(
-            F.count("*").alias("invalid_rows"), F.sort_array(F.collect_set("reason")).alias("refused_for")
-        ),
-    ]
-    per_run = reduce(lambda left, right: left.join(right, "run_at", "left"), summaries, runs.distinct())
+    marked = union_all(
+        [
+            runs.select("run_at"),
+            valid.selectExpr("run_at", "true AS is_valid"),
+            inserts.selectExpr("run_at", "true AS is_inserted"),
+            invalid.select("run_at", "reason"),
+        ]
+    )
+    per_run = marked.groupBy("run_at").agg(
+        F.count("is_valid").alias("valid_rows"),
+        F.count("is_inserted").alias("inserted"),
+        F.count("reason").alias("invalid_rows"),
+        F.sort_array(F.collect_set("reason")).alias("reasons"),
+    )
     applied = F.col("invalid_rows") == 0
     # This window sees one row per run, never the observations.
     inserted_so_far = F.sum("inserted").over(Window.orderBy("run_at"))
-    return per_run.fillna(0).select(
+    return per_run.select(
         "run_at",
         (F.col("valid_rows") + F.col("invalid_rows")).alias("increment_rows"),
         "invalid_rows",
@@ -53,7 +58,7 @@ def _run_log(runs: DataFrame, valid: DataFrame, invalid: DataFrame, inserts: Dat
         "inserted",
         F.when(applied, F.col("valid_rows") - F.col("inserted")).otherwise(0).alias("replaced"),
         (inserted_so_far + stored.agg(F.count("*")).scalar()).alias("table_rows"),
-        "refused_for",
+        F.when(~applied, F.col("reasons")).alias("refused_for"),
     )
 
 
@@ -71,7 +76,7 @@ def load_whole_runs(cities: DataFrame, geocodes: DataFrame, responses: DataFrame
     first_seen = applicable.groupBy(*WEATHER.keys).agg(F.min("run_at").alias("run_at"))
     inserts = first_seen.join(stored, list(WEATHER.keys), "left_anti")
     written = stage_increment(
-        _run_log(responses.select("run_at"), checked.accepted, invalid, inserts, stored),
+        _run_log(responses, checked.accepted, invalid, inserts, stored),
         f"{target.path}/run_log",
         f"load={target.version + 1}",
         refused=F.count_if(~F.col("applied")),

@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keywharf.files import plain_name
 from keywharf.functions.dates import zoneless
+from keywharf.operators.dedupe import count_distinct_rows
 from keywharf.operators.merge import compare_by_key
 from keywharf.plans.loading import LoadReport, OnInvalid
 from keywharf.plans.messages.publish import ARTISTS_TOPIC, publish_snapshot
@@ -63,7 +65,7 @@ class LoadJob:
     @property
     def progress(self) -> Progress:
         """The record of this job's finished steps."""
-        return Progress(self.spark, f"{self.warehouse}/jobs/{self.job_id}")
+        return Progress(self.spark, f"{self.warehouse}/jobs/{plain_name(self.job_id)}")
 
     def target(self, name: str) -> KeyedTable:
         """The table that the load ``name`` writes."""
@@ -82,7 +84,8 @@ class LoadJob:
     def changes(self, name: str) -> DataFrame:
         """The rows that a finished load added or really changed."""
         spec = LOADS[name].spec
-        changed = self._comparison(name).where(F.col("old").isNull() | (F.size("changed") > 0))
+        compared = compare_by_key(*self._rewritten(name), spec.keys, spec.values)
+        changed = compared.where(F.col("old").isNull() | (F.size("changed") > 0))
         return changed.select(*spec.keys, "new.*").select(*spec.columns)
 
     def publish_artists(
@@ -118,21 +121,23 @@ class LoadJob:
         report = load.run(*map(self._input, load.inputs), target, self.on_invalid)
         return {**report._asdict(), "version": target.version}
 
-    def _comparison(self, name: str) -> DataFrame:
-        """The periods that a finished load rewrote, key by key, before and after."""
-        target = self.target(name)
+    def _rewritten(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The periods that a finished load rewrote, before and after."""
         versions = self.progress.result(f"{name}.started"), self.progress.result(name)["version"]
-        return compare_by_key(*target.differing_periods(*versions), target.spec.keys, target.spec.values)
+        return self.target(name).differing_periods(*versions)
 
     def _account_for(self, name: str) -> DataFrame:
-        before = self.target(name).read(self.progress.result(f"{name}.started"))
-        changes = self._comparison(name).agg(
-            F.count_if(F.col("old").isNull()).alias("rows_added"),
-            F.count_if(F.size("changed") > 0).alias("rows_changed"),
+        """A load deletes no key, so every old row that the new table lacks was changed. That needs no join."""
+        stored = self.target(name).read(self.progress.result(f"{name}.started"))
+        old, new = self._rewritten(name)
+        both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        changes = both.agg(
+            (F.count_if("is_new") - F.count_if(~F.col("is_new"))).alias("rows_added"),
+            (count_distinct_rows(new) - F.count_if("is_new")).alias("rows_changed"),
         )
         return changes.select(
             F.lit(name).alias("table_name"),
-            before.agg(F.count("*")).scalar().alias("rows_before"),
+            stored.agg(F.count("*")).scalar().alias("rows_before"),
             F.lit(self.progress.result(name)["rows_rejected"]).cast("bigint").alias("rows_rejected"),
             "rows_added",
             "rows_changed",

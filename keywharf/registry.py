@@ -13,8 +13,9 @@ from keywharf.plans.steps import queries as steps
 from keywharf.plans.trips import queries as trips
 from keywharf.plans.weather import queries as weather
 from keywharf.plans.workflows import queries as workflows
+from keywharf.sources.tables import Source
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
@@ -27,6 +28,12 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def parameters_of(query: Query) -> dict[str, object]:
+    """The default of each parameter that a query takes after the session and the source."""
+    _spark, _source, *others = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in others}
+
+
 def stated_sql(query: Query) -> str | None:
     """The DuckDB SQL kept beside a query under its name, if SQL can state its result."""
     file = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"

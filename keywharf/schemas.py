@@ -108,7 +108,7 @@ WEATHER = TableSpec(
         "wind_speed": DecimalType(4, 2),
     },
     keys=(*PLACE, "dt"),
-    period=Period("dt", "month"),
+    period=Period("dt", "week"),
 )
 
 # The names under which the jobs read the target tables.

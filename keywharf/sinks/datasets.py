@@ -23,9 +23,7 @@ _WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "
 
 def _replaceable_path(spark: SparkSession, folder: str, name: str) -> str:
     """``folder/name``, once it is certain that an overwrite there can replace only an earlier dataset."""
-    if name in ("", ".", "..") or "/" in name:
-        raise ValueError(f"a dataset's name must be one plain path segment, not {name!r}")
-    path = f"{folder.rstrip('/')}/{name}"
+    path = f"{folder.rstrip('/')}/{files.plain_name(name)}"
     if foreign := [found for found in files.list_names(spark, path) if not found.startswith(_WRITTEN_BY_SPARK)]:
         raise FileExistsError(f"{path} is not an earlier dataset and will not be replaced: it holds {foreign[0]}")
     return path

@@ -13,12 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keywharf.operators.counting import RowCount
 from keywharf.operators.messages import MESSAGE_SCHEMA
+from keywharf.schemas import SOURCE_TABLES
 from keywharf.shipping import ship_with_tasks
-from keywharf.workspace import write_and_read
+from keywharf.sinks.logs import append_to_log
 
 ship_with_tasks(__name__)
 
-RECEIPT_SCHEMA = f"{MESSAGE_SCHEMA}, sent_at timestamp_ntz, acked_at timestamp_ntz, error string"
+RECEIPT_SCHEMA = SOURCE_TABLES["sent_messages"]
+_OUTCOME_SCHEMA = f"{MESSAGE_SCHEMA}, sent_at timestamp_ntz, acked_at timestamp_ntz, error string"
 NO_ANSWER = "no answer from the broker"
 
 
@@ -130,10 +132,11 @@ def _send_batch(producer: Producer, batch: pa.RecordBatch, wait_seconds: float)
 
 @dataclass(frozen=True)
 class ReceiptDestination:
-    """Sends through one producer per task and adds every message's outcome to the folder ``receipts``.
+    """Sends through one producer per task and adds every message's outcome to the log at ``receipts``.
 
-    A failed message is recorded and does not stop the others. Delivery is at least once: a task that is lost
-    sends its messages again, and only the receipts of the attempt that finished are kept.
+    That log is the ``sent_messages`` table of the delivery checks. A failed message is recorded and does not stop
+    the others. Delivery is at least once: a task that is lost sends its messages again, and only the receipts of
+    the attempt that finished are kept.
     """
 
     connect: Callable[[], Producer] = field(repr=False)
@@ -149,8 +152,8 @@ class ReceiptDestination:
             for batch in batches:
                 yield _send_batch(producer, batch, wait_seconds)
 
-        outcomes = messages.select("topic", "message_key", "payload").mapInArrow(deliver, RECEIPT_SCHEMA)
-        written = write_and_read(outcomes, self.receipts, mode="append", failed=F.count("error"))
+        outcomes = messages.select("topic", "message_key", "payload").mapInArrow(deliver, _OUTCOME_SCHEMA)
+        written = append_to_log(outcomes, self.receipts, RECEIPT_SCHEMA, "message_id", failed=F.count("error"))
         failed = written.figures["failed"]
         return Delivery(written.row_count, written.row_count - failed, failed)
 

@@ -46,18 +46,24 @@ def count_new_rows(
     days = dated.select("day", "week").distinct().collect()
     if not days:
         return
-    on_those_days = F.col("week").isin(*{row.week for row in days}) & F.col("day").isin(*[row.day for row in days])
     attempt, abandoned = _begin_attempt(counts)
     stamped = dated.withColumn("attempt", F.lit(attempt).cast("bigint"))
 
-    def seen() -> DataFrame:
-        return spark.read.schema(stamped.schema).parquet(seen_folder).where(on_those_days)
+    def seen_on_those_days() -> DataFrame:
+        weeks = {f"week={row.week}" for row in days}.intersection(files.list_names(spark, seen_folder))
+        if not weeks:
+            return stamped.where(F.lit(False))
+        paths = [f"{seen_folder}/{week}" for week in weeks]
+        seen = spark.read.load(paths, "parquet", stamped.schema, basePath=seen_folder)
+        return seen.where(F.col("day").isin([row.day for row in days]))
 
-    if files.exists(spark, seen_folder):
-        stamped = stamped.unionByName(seen().where(~F.col("attempt").isin(abandoned)))
-    first_seen = stamped.groupBy(*dated.columns).agg(F.min("attempt").alias("attempt"))
-    new_rows = first_seen.where(F.col("attempt") == attempt).sortWithinPartitions("week", "day")
-    new_rows.write.mode("append").partitionBy("week").parquet(seen_folder)
+    new_rows = (
+        stamped.unionByName(seen_on_those_days().where(~F.col("attempt").isin(abandoned)))
+        .groupBy(*dated.columns)
+        .agg(F.min("attempt").alias("attempt"))
+        .where(F.col("attempt") == attempt)
+    )
+    new_rows.sortWithinPartitions("week", "day").write.mode("append").partitionBy("week").parquet(seen_folder)
 
-    additions = count(seen().where(F.col("attempt") == attempt).select(*batch.columns))
+    additions = count(seen_on_those_days().where(F.col("attempt") == attempt).select(*batch.columns))
     counts.merge(additions, add_counts, notes={"counted": attempt, "abandoned": abandoned})

@@ -91,6 +91,9 @@ def test_a_stream_resumes_from_its_checkpoint(spark, run, awkward_dir, tmp_path)
     [
         (["fetch", "music"], "needs the setting music.base_url"),
         (["query", "weather_gaps", "--set", "days=2"], "no parameter days"),
+        (["query", "weather_gaps", "--set", "hours=six"], "needs a value like 6"),
+        (["publish", "no_such_table"], "Path does not exist"),
+        (["publish", "stored_weather"], "has no column id"),
         (["load", "today", "--strict"], "do not fit artists"),
         (["publish-loaded", "never", "--wait", "0"], "did not finish"),
     ],

@@ -1,16 +1,16 @@
-"""The graph algorithms and the genre suggestions, against plain Python."""
+"""The graph algorithms, against plain Python."""
 
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from keywharf.plans.music import collaborations, suggestions
+from keywharf.operators import graphs
+from keywharf.plans.music import collaborations
 from keywharf.plans.trips.network import flow_rank
-from keywharf.sources.tables import read_tables
-from tests.builders import artist, artist_search, credit, hit, table, trip
+from tests.builders import artist_search, credit, frame, hit, table, trip
 from tests.support import rows_of
 
 
@@ -42,6 +42,13 @@ def test_groups_are_the_connected_artists(spark):
     assert rows_of(collaborations.collaboration_groups(albums)) == expected
 
 
+def test_one_huge_album_is_contracted_in_a_single_pass(spark):
+    memberships = spark.range(50_000).selectExpr("'crowd' AS group", "id AS member")
+    with mock.patch.object(graphs, "_elect_leaders", wraps=graphs._elect_leaders) as elections:
+        assert graphs.connected_members(memberships).select("component").distinct().count() == 1
+    assert elections.call_count == 1
+
+
 def test_hops_lead_to_the_lowest_of_the_nearest_starts(spark):
     credits = made_up_credits(chain=10)
     starts = ["chain000", "chain004", "guest7", "guest70", "uncredited", *[f"a{n}" for n in range(12)]]
@@ -75,30 +82,11 @@ def test_flow_rank_solves_its_equations(spark):
     assert sum(scores) == pytest.approx(1)
 
 
-def test_genres_come_from_partners_or_else_from_the_catalogue(spark):
-    searches = [hit("near", []), hit("far", None), hit("lonely", [None]), hit("known", None), hit("styled", ["pop"])]
-    responses = table(spark, "search_responses", [artist_search(n, "term", found) for n, found in enumerate(searches)])
-    styles = [("known", "rock"), ("known", "pop"), ("other", "jazz"), ("another", "pop")]
-    stored = table(spark, "stored_artists", [artist(*style) for style in styles])
-    line_ups = {"b1": ["near", "known", "styled"], "b2": ["far", "guest"], "b3": ["guest", "other"], "b4": ["lonely"]}
-    albums = table(
-        spark, "stored_albums", [credit(album, who) for album, line_up in line_ups.items() for who in line_up]
-    )
-
-    suggested = suggestions.suggest_for_found_artists(responses, stored, albums, n=2)
-    assert rows_of(suggested, "artist_id", "genre_rank", "genres", "score", "basis") == [
-        ("far", 1, "jazz", 1.0, "partners"),
-        ("lonely", 1, "pop", 0.75, "catalogue"),
-        ("lonely", 2, "jazz", 0.25, "catalogue"),
-        ("near", 1, "pop", 1.0, "partners"),
-        ("near", 2, "rock", 0.5, "partners"),
-    ]
-
-
-def test_suggestions_recover_hidden_genres_better_than_the_most_common_one(spark, data_root):
-    stored, albums = read_tables(spark, str(data_root / "sf0.1"), "stored_artists", "stored_albums")
-    is_hidden = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
-    truth = stored.where(is_hidden).select(F.col("id").alias("artist_id"), "genres")
-    best = suggestions.suggest_genres(truth.select("artist_id").distinct(), stored.where(~is_hidden), albums, n=1)
-    most_common_is_right = truth.groupBy("genres").count().agg(F.max("count")).first()[0]
-    assert best.join(truth, ["artist_id", "genres"]).count() >= 1.5 * most_common_is_right
+def test_page_rank_converges_on_a_one_way_ring(spark):
+    size = 12
+    edges = [(n, (n + 1) % size, 1) for n in range(size)] + [(size + n, 0, 1) for n in range(5)]
+    shares = np.zeros((size + 5, size + 5))
+    shares[tuple(np.array(edges).T[:2])] = 1
+    exact = np.linalg.solve(np.eye(len(shares)) - 0.85 * shares.T, np.full(len(shares), 0.15 / len(shares)))
+    ranked = graphs.page_rank(frame(spark, "source int, target int, weight int", edges), tolerance=0.01)
+    assert [score for _, score in rows_of(ranked)] == pytest.approx(exact, rel=0.01)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keywharf.functions.geo import EARTH_RADIUS_KM, point
 from keywharf.operators import medians, ordered, proximity
+from keywharf.plans.music.catalogue import releases_by_year
 from keywharf.plans.music.collaborations import collaborating_pairs
 from tests.builders import artist, at, credit, frame, table
 from tests.support import rows_of, settings
@@ -154,3 +155,18 @@ def test_a_large_album_gives_each_pair_once(spark):
     pairs = collaborating_pairs(albums, artists, block_credits=4)
     expected = [(f"a{a:02d}", f"a{b:02d}", 1, None, int(b == 1)) for a in range(30) for b in range(a + 1, 30)]
     assert rows_of(pairs) == expected
+
+
+def test_an_artist_with_many_albums_and_many_genres_is_counted_without_their_product(spark):
+    size = 60_000
+    styles = [artist("busy", f"genre {n}") for n in range(size)] + [artist("guest", g) for g in ("genre 0", "ska")]
+    credits = [credit(f"b{n}", "busy", "2001-01-01") for n in range(size)]
+    credits += [credit("b0", "guest", "2001-06-01"), credit("b1", "guest", "1999-01-01")]
+    found = releases_by_year(table(spark, "stored_artists", styles), table(spark, "stored_albums", credits))
+    assert rows_of(found.where("genres IN ('genre 0', 'genre 1', 'ska')")) == [
+        ("genre 0", 1999, 1, 1, 1),
+        ("genre 0", 2001, size, 2, 1),
+        ("genre 1", 2001, size, 1, 1),
+        ("ska", 1999, 1, 1, 1),
+        ("ska", 2001, 1, 1, 0),
+    ]

@@ -181,7 +181,7 @@ def test_a_merge_rewrites_only_its_periods_and_keeps_old_versions(spark, weather
     first = weather.folders()
     weather.merge(table(spark, "stored_weather", [observation("2016-08-01", "11"), observation("2016-08-02")]))
 
-    assert weather.folders()["2016-07-01"] == first["2016-07-01"]
+    assert weather.folders()["2016-06-27"] == first["2016-06-27"]
     assert weather.superseded_folders() == [first["2016-08-01"]]
     assert (weather.read(version=1).count(), weather.read().count()) == (2, 3)
 
@@ -242,3 +242,9 @@ def test_publication_waits_for_the_load_and_is_retried_without_loading_again(spa
     with fail_on_call(FolderDestination, "send", 1, 2):
         assert job.publish_artists(topic) == (4, 4, 0)
     assert (topic.read(spark).count(), job.target("artists").version) == (4, 1)
+
+
+def test_a_job_id_cannot_lead_out_of_the_jobs_folder(spark, tables, tmp_path):
+    with pytest.raises(ValueError, match="path segment"):
+        LoadJob(spark, tables, str(tmp_path), "../elsewhere").run()
+    assert not list(tmp_path.iterdir())

@@ -91,3 +91,14 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert workspace.new_folder(named, "step").startswith("hdfs:///shared/keywharf-step-")
+
+
+def test_a_window_without_a_hot_key_runs_as_a_plain_one(plan_of):
+    assert "Join" not in plan_of("weather_gaps")
+
+
+def test_finding_copies_shuffles_no_unused_column(plan_of):
+    plan = re.sub(r"xxhash64\(.*?, 42\)", "fingerprint", plan_of("station_rolling_demand"))
+    first_shuffle = re.findall(r"Exchange hashpartitioning.*", plan)[-1]
+    station, _day, *others = re.findall(r"(\w+)#", first_shuffle)
+    assert (station, others) == ("start_station_id", ["fingerprint", "fingerprint"])

@@ -12,7 +12,8 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from keywharf.plans.messages.publish import publish_snapshot
+from keywharf.plans.messages.delivery import pending_resends, reconcile
+from keywharf.plans.messages.publish import publish_snapshot, resend_failed
 from keywharf.plans.music.albums import page_gaps
 from keywharf.plans.responses.crawl import Crawl
 from keywharf.shipping import ship_with_tasks
@@ -165,6 +166,16 @@ class SmallProducer:
         return 0
 
 
+class SureProducer:
+    """Delivers every message at once."""
+
+    def produce(self, topic, *, key, value, on_delivery) -> None:
+        on_delivery(None, None)
+
+    def flush(self, timeout) -> int:
+        return 0
+
+
 def test_every_message_gets_a_receipt(spark, tmp_path):
     rows = table(spark, "stored_artists", [artist(key, "rock") for key in ("fine", "failed", "refused", "unanswered")])
     destination = ReceiptDestination(SmallProducer, str(tmp_path))
@@ -177,6 +188,19 @@ def test_every_message_gets_a_receipt(spark, tmp_path):
     ]
 
 
+def test_failed_messages_are_sent_again_until_they_are_delivered(spark, tmp_path):
+    rows = table(spark, "stored_artists", [artist(key, "rock") for key in ("fine", "failed", "refused")])
+    unreliable, reliable = (ReceiptDestination(producer, str(tmp_path)) for producer in (SmallProducer, SureProducer))
+    publish_snapshot(rows, "music", unreliable)
+
+    assert resend_failed(unreliable.read(spark), unreliable) == (2, 0, 2)
+    pending = pending_resends(unreliable.read(spark))
+    assert rows_of(pending, "message_key", "failures_in_a_row") == [("failed", 2), ("refused", 2)]
+    assert resend_failed(reliable.read(spark), reliable) == (2, 2, 0)
+    assert resend_failed(reliable.read(spark), reliable) == (0, 0, 0)
+    assert reconcile(rows, reliable.read(spark), "music").isEmpty()
+
+
 def test_every_publication_sends_the_whole_table_again(spark, tmp_path):
     rows, destination = table(spark, "stored_artists", [artist("a1", "rock", None)]), FolderDestination(str(tmp_path))
     assert [publish_snapshot(rows, "music", destination) for _ in range(2)] == [(1, 1, 0)] * 2
