@@ -55,6 +55,15 @@ def fill_default(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters can use without computing it again.
+
+    The optimizer copies an ordinary column's expression into every filter that names it, but it cannot see
+    through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def conform_types(rows: DataFrame, types: Mapping[str, DataType], fault: str = "fault") -> DataFrame:
     """Cast columns the way a typed database table would, but flag misfits instead of failing.
 
@@ -62,20 +71,20 @@ def conform_types(rows: DataFrame, types: Mapping[str, DataType], fault: str = "
     is ``"overflow"`` if a value has no equal in its type (it becomes null), else ``"too_long"`` if text exceeds
     its width (it stays whole), else null.
     """
-    conformed: dict[str, Column] = {}
-    was_absent: dict[str, Column] = {}
-    numbers_fit, texts_fit = [], []
+    conformed = {name: F.col("_conformed")[name] for name in types}
+    casts, numbers_fit, texts_fit = [], [], []
     for name, kind in types.items():
         value, given = F.col(name), rows.schema[name].dataType
         if isinstance(kind, CharType):
             fits = value.isNull() | (F.length(value) <= kind.length)
-            conformed[name] = F.when(fits, F.rpad(value, kind.length, " ")).otherwise(value)
+            casts.append(F.when(fits, F.rpad(value, kind.length, " ")).otherwise(value).alias(name))
             texts_fit.append(fits)
         elif given != kind:
-            flag = f"_absent_{name}"
-            was_absent[flag] = value.isNull() | F.is_variant_null(value) if given == VariantType() else value.isNull()
-            conformed[name] = value.try_cast(kind)
-            numbers_fit.append(F.col(flag) | value.isNotNull())
-    # The verdict is a step of its own that reads the cast columns, so that no value is cast twice.
+            absent = value.isNull() | F.is_variant_null(value) if given == VariantType() else value.isNull()
+            casts.append(value.try_cast(kind).alias(name))
+            numbers_fit.append(absent | conformed[name].isNotNull())
+        else:
+            casts.append(value)
     verdict = F.when(~all_of(numbers_fit), OVERFLOW).when(~all_of(texts_fit), TOO_LONG)
-    return rows.withColumns(conformed | was_absent).withColumn(fault, verdict).drop(*was_absent)
+    cast_once = with_computed_once(rows, "_conformed", F.struct(*casts))
+    return cast_once.withColumns({**conformed, fault: verdict}).drop("_conformed")

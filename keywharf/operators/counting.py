@@ -57,7 +57,8 @@ def conflicting_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class RowCount:
     """Counts the rows that an action moves, without a second scan.
 
-    Run one action on ``rows``, or on something made from them, then read ``value``.
+    Run one action on ``rows``, or on something made from them, then read ``value``. The count is for reports:
+    if a shuffle follows and its input has to be computed again, those rows are counted again.
     """
 
     def __init__(self, rows: DataFrame):

@@ -31,6 +31,7 @@ def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
 
     No node may pick itself, so all the spokes of a hub get one leader at once, whatever the hub's hash is.
     """
+    # The join below filters one side for nulls; filtering both lets them share one shuffle.
     ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)").where(F.col("node").isNotNull())
     ticket = F.struct(F.xxhash64(F.lit(seed), "other").alias("draw"), F.col("other").alias("id"))
     picks = ends.groupBy("node").agg(F.min(ticket).alias("pick"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.functions.keys import all_of
+from keywharf.operators.columns import with_computed_once
 from keywharf.operators.filters import drop_null_keys
 
 JoinKeys = Sequence[str] | Mapping[str, Column]
@@ -33,9 +34,15 @@ def enrich_left_join(facts: DataFrame, dimension: DataFrame, on: JoinKeys) -> Da
     return lookup_join(facts, dimension, on, "left")
 
 
-def keep_listed(rows: DataFrame, listed: DataFrame, on: JoinKeys) -> DataFrame:
-    """The rows whose key is in ``listed``. Repeats in the list add nothing."""
-    return lookup_join(rows, listed.select(*on).distinct(), on, "left_semi")
+def keep_listed(rows: DataFrame, listed: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``listed``. Repeats in the list add nothing.
+
+    The optimizer would move the join below any parsing of the rows and so shuffle their raw text. It cannot move
+    it below the step that computes the key.
+    """
+    keyed = with_computed_once(rows, "_key", F.struct(*on))
+    probes = {name: F.col("_key")[name] for name in on}
+    return lookup_join(keyed, listed.select(*on).distinct(), probes, "left_semi").drop("_key")
 
 
 def drop_listed(rows: DataFrame, listed: DataFrame, on: JoinKeys) -> DataFrame:

@@ -9,16 +9,7 @@ from pyspark.sql.types import StructType
 
 from keywharf.functions.documents import parse_complete
 from keywharf.functions.keys import quoted
-from keywharf.operators.columns import refuse_collisions
-
-
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters can use without computing it again.
-
-    The optimizer copies an ordinary column's expression into every filter that names it, but it cannot see
-    through a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+from keywharf.operators.columns import refuse_collisions, with_computed_once
 
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What all loads share: stage the increment, check it, set the bad rows aside and merge the rest.
 
-An increment has the target's columns and four more: ``response_id`` and ``run_at`` say where a row comes from,
+An increment has the target's columns and some more: ``response_id`` and ``run_at`` say where a row comes from,
 ``reason`` why it cannot be loaded (null if it can), and ``body`` is the raw response behind such a row, where
 that helps to repair it. It may span many load runs. They are applied together: keys must be unique within a run,
 and the latest run wins.
@@ -36,10 +36,11 @@ class LoadReport(NamedTuple):
 
 
 class CheckedIncrement(NamedTuple):
-    """A staged increment divided into the rows that may be loaded and those set aside."""
+    """A staged increment: the rows that may be loaded, those set aside and the target's periods that it touches."""
 
     accepted: DataFrame
     rejects: DataFrame
+    periods: list[str]
     report: LoadReport
 
 
@@ -72,7 +73,7 @@ def stage_and_check(increment: DataFrame, target: KeyedTable) -> CheckedIncremen
     """Write the increment and its rejects beside the target, which is created if absent but not changed."""
     spec = target.spec
     target.create_if_absent()
-    staged = stage_increment(increment, target.path, "staging")
+    staged = stage_increment(increment, target.path, "staging", periods=target.periods_where(F.isnull("reason")))
     rejects = stage_increment(
         find_rejects(staged.rows, spec),
         f"{target.path}/rejects",
@@ -83,21 +84,21 @@ def stage_and_check(increment: DataFrame, target: KeyedTable) -> CheckedIncremen
     accepted = drop_listed(staged.rows.where(F.col("reason").isNull()), contested, ["run_at", *spec.keys])
     unusable = rejects.figures["unusable"]
     report = LoadReport(unusable, rejects.row_count - unusable, staged.row_count - rejects.row_count, rejects.path)
-    return CheckedIncrement(accepted.select("run_at", *spec.columns), rejects.rows, report)
+    return CheckedIncrement(accepted.select("run_at", *spec.columns), rejects.rows, staged.figures["periods"], report)
 
 
-def merge_runs(accepted: DataFrame, target: KeyedTable) -> None:
+def merge_runs(accepted: DataFrame, target: KeyedTable, periods: list[str] | None = None) -> None:
     """Give the target each key's row from its latest run, which is what applying the runs in order would."""
-    target.merge(latest_by_key(accepted, target.spec.keys, "run_at"))
+    target.merge(latest_by_key(accepted, target.spec.keys, "run_at"), periods=periods)
 
 
 def load_increment(increment: DataFrame, target: KeyedTable, on_invalid: OnInvalid = "reject") -> LoadReport:
     """Load an increment. With ``on_invalid="fail"``, one rejected row stops the load before the target changes."""
     if on_invalid not in ("reject", "fail"):
         raise ValueError(f"on_invalid must be 'reject' or 'fail', not {on_invalid!r}")
-    accepted, _, report = stage_and_check(increment, target)
+    accepted, _, periods, report = stage_and_check(increment, target)
     if report.rows_rejected and on_invalid == "fail":
         raise InvalidRows(f"{report.rows_rejected} rows do not fit {target.spec.name}; see {report.rejects_path}")
-    merge_runs(accepted, target)
+    merge_runs(accepted, target, periods)
     log.info("loaded %s: %s", target.spec.name, report)
     return report

@@ -12,7 +12,7 @@ from keywharf.operators.joins import keep_listed, lookup_join
 from keywharf.operators.nested import concat_batches, explode_keep_empty
 from keywharf.operators.ordered import greatest_before, sliced_window
 from keywharf.plans.loading import LoadReport, OnInvalid, count_copies_once, load_increment, null_key_reason
-from keywharf.plans.music.search import found_artists, requested_artist_searches
+from keywharf.plans.music.search import found_artists, only_requested
 from keywharf.schemas import ALBUM_PAGE_BODY, ALBUMS
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sources.responses import unusable_reason, usable_answers, with_answer
@@ -35,36 +35,37 @@ def album_items(responses: DataFrame) -> DataFrame:
     return concat_batches([usable_answers(responses, ALBUM_PAGE_BODY)], "answer.items", ["response_id", *LISTING])
 
 
-def pages_of_found_artists(requests: DataFrame, searches: DataFrame, pages: DataFrame) -> DataFrame:
-    """The album responses for the artists that the same run found, whether or not they have genres."""
-    found = found_artists(requested_artist_searches(requests, searches))
-    return keep_listed(pages, found.withColumnRenamed("id", "requested_artist_id"), LISTING)
+def wanted_listings(requests: DataFrame, searches: DataFrame) -> DataFrame:
+    """The album lists that each run should load: those of the artists it found, whether or not they have genres."""
+    return only_requested(found_artists(searches), requests).select("run_at", "id").toDF(*LISTING)
 
 
-def album_increment(pages: DataFrame, groups: Sequence[str] = ALBUM_GROUPS, market: str = MARKET) -> DataFrame:
-    """One row per wanted item and credited artist. An item without credits gives a row with a null key."""
-    wanted = with_answer(pages, ALBUM_PAGE_BODY).select(
+def album_increment(
+    pages: DataFrame, listings: DataFrame | None = None, groups: Sequence[str] = ALBUM_GROUPS, market: str = MARKET
+) -> DataFrame:
+    """One row per item in the catalogue and credited artist, of all pages or of those of the given listings.
+
+    An item without credits gives a row with a null key.
+    """
+    items = with_answer(pages, ALBUM_PAGE_BODY).select(
         "response_id",
-        "run_at",
+        *LISTING,
         unusable_reason().alias("reason"),
         F.when(F.col("answer").isNull(), F.col("body")).alias("body"),
         F.explode_outer("answer.items").alias("item"),
     )
-    dated = wanted.where(F.col("reason").isNotNull() | in_catalog(F.col("item"), groups, market)).select(
-        *wanted.columns,
+    dated = items.where(F.col("reason").isNotNull() | in_catalog(F.col("item"), groups, market)).select(
+        *items.columns,
         "item.id",
         "item.name",
         "item.total_tracks",
         parse_date_or_null(complete_partial_date(F.col("item.release_date"))).alias("release_date"),
+        pluck_array_field(F.col("item.artists"), "id").alias("artist_ids"),
     )
-    rows = explode_keep_empty(dated, "artist_id", F.col("item.artists.id")).select(
-        "response_id",
-        "run_at",
-        *ALBUMS.columns,
-        F.coalesce("reason", null_key_reason(ALBUMS)).alias("reason"),
-        "body",
-    )
-    return count_copies_once(rows)
+    wanted = dated if listings is None else keep_listed(dated, listings, LISTING)
+    reason = F.coalesce("reason", null_key_reason(ALBUMS)).alias("reason")
+    rows = explode_keep_empty(wanted, "artist_id", F.col("artist_ids"))
+    return count_copies_once(rows.select("response_id", "run_at", *ALBUMS.columns, reason, "body"))
 
 
 def load_albums(
@@ -77,7 +78,7 @@ def load_albums(
     market: str = MARKET,
 ) -> LoadReport:
     """Upsert the albums of the artists found. Every credited artist gets a row, known or not."""
-    increment = album_increment(pages_of_found_artists(requests, searches, pages), groups, market)
+    increment = album_increment(pages, wanted_listings(requests, searches), groups, market)
     return load_increment(increment, target, on_invalid)
 
 

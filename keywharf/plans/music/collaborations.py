@@ -19,14 +19,13 @@ def _memberships(albums: DataFrame) -> DataFrame:
 
 
 def _credited_together(credits: DataFrame, block_credits: int) -> DataFrame:
-    """Each two credits of an album once, as structs ``a`` and ``b`` with ``a`` the lower artist.
+    """Each two of an album's ``credits`` once, as structs ``a`` and ``b`` with ``a`` the lower artist.
 
     These pairs are the requested result, so they cannot be avoided, but no task gets all pairs of a large
     album: each pair of its blocks has a join key of its own.
     """
-    sizes = group_count(credits, ["id"], "credits").where(F.col("credits") > 1)
     blocks = F.ceil(F.col("credits") / block_credits)
-    placed = lookup_join(credits, sizes, ["id"]).select(
+    placed = credits.select(
         "id",
         F.struct("artist_id", "release_date", "genre_count").alias("credit"),
         F.pmod(F.xxhash64("artist_id"), blocks).alias("own_block"),
@@ -44,7 +43,9 @@ def collaborating_pairs(albums: DataFrame, artists: DataFrame, block_credits: in
     Common genres are found by trying those of the artist who has fewer on the other one.
     """
     styles = artists.select(F.col("id").alias("artist_id"), "genres")
-    credits = enrich_left_join(albums, group_count(styles, ["artist_id"], "genre_count"), ["artist_id"])
+    genre_counts = group_count(styles, ["artist_id"], "genre_count")
+    shared_credits = lookup_join(albums, group_count(albums, ["id"], "credits").where(F.col("credits") > 1), ["id"])
+    credits = enrich_left_join(shared_credits, genre_counts, ["artist_id"]).fillna({"genre_count": 0})
     pairs = (
         _credited_together(credits, block_credits)
         .groupBy(F.col("a.artist_id").alias("artist_a"), F.col("b.artist_id").alias("artist_b"))
@@ -54,9 +55,7 @@ def collaborating_pairs(albums: DataFrame, artists: DataFrame, block_credits: in
             F.bool_and(F.col("a.genre_count") <= F.col("b.genre_count")).alias("a_has_fewer"),
         )
     )
-    a_first, b_first = F.col("a_has_fewer"), ~F.col("a_has_fewer")
-    fewer = F.when(a_first, F.col("artist_a")).when(b_first, F.col("artist_b"))
-    other = F.when(a_first, F.col("artist_b")).when(b_first, F.col("artist_a"))
+    fewer, other = F.expr("if(a_has_fewer, artist_a, artist_b)"), F.expr("if(a_has_fewer, artist_b, artist_a)")
     tried = lookup_join(pairs, styles, {"artist_id": fewer}, "left")
     shared = styles.withColumn("is_shared", F.lit(True))
     return (

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywharf.functions.arrays import first_or_null, length_or_zero
+from keywharf.operators.columns import with_computed_once
 from keywharf.operators.dedupe import latest_by_key
 from keywharf.operators.joins import keep_listed
-from keywharf.operators.nested import with_computed_once
 from keywharf.schemas import ARTIST_SEARCH_BODY, SEARCH_RESULT
 from keywharf.sources.responses import unusable_reason, with_answer
 
@@ -61,9 +61,9 @@ def is_artist_search() -> Column:
     return F.col("item_type") == "artist"
 
 
-def requested_artist_searches(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """The responses to the artist searches that are on the request list."""
-    return keep_listed(responses.where(is_artist_search()), requests.where(is_artist_search()), ["search_term"])
+def only_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows whose ``search_term`` is on the request list as a search for an artist."""
+    return keep_listed(rows, requests.where(is_artist_search()), ["search_term"])
 
 
 def read_artist_searches(responses: DataFrame) -> DataFrame:

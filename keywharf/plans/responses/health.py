@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from keywharf.functions.arrays import length_or_zero
 from keywharf.operators.filters import drop_null_keys
 from keywharf.operators.nested import top_n_per_request, union_all
-from keywharf.plans.music.search import (
-    is_artist_search,
-    read_artist_searches,
-    requested_artist_searches,
-    with_hits,
-)
+from keywharf.plans.music.search import is_artist_search, only_requested, read_artist_searches, with_hits
 from keywharf.plans.weather.geocoding import with_lookup_key
 from keywharf.schemas import GEOCODE_BODY
 from keywharf.sources.responses import FAILED_CALL, MALFORMED_BODY, unusable_reason, usable_answers, with_answer
@@ -65,7 +60,7 @@ def refetch_list(
         )
 
     searched = materialize(
-        read_artist_searches(requested_artist_searches(search_requests, searches)).select(
+        only_requested(read_artist_searches(searches), search_requests).select(
             F.col("search_term").alias("request_key"), "response_id", "fetched_at", "error", "reason", "id"
         ),
         "artist-searches",

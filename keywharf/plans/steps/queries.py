@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywharf.functions import arrays, dates, keys
-from keywharf.operators import columns, counting, dedupe, filters, merge, messages, nested
+from keywharf.operators import columns, counting, dedupe, filters, joins, merge, messages, nested
 from keywharf.plans.messages.publish import ARTISTS_TOPIC
 from keywharf.plans.music import albums, artists, search
 from keywharf.plans.trips import report, stations
@@ -147,8 +147,8 @@ def upsert(spark: SparkSession, source: Source) -> DataFrame:
 
 def children_by_parent(spark: SparkSession, source: Source) -> DataFrame:
     """List the album items of the artists that each run found."""
-    inputs = read_tables(spark, source, "search_requests", "search_responses", "album_responses")
-    items = albums.album_items(albums.pages_of_found_artists(*inputs))
+    listings = albums.wanted_listings(*read_tables(spark, source, "search_requests", "search_responses"))
+    items = joins.keep_listed(_album_items(spark, source), listings, albums.LISTING)
     return items.select("response_id", *albums.LISTING, "id", "name")
 
 
@@ -193,7 +193,7 @@ def compose_lookup_key(spark: SparkSession, source: Source) -> DataFrame:
 
 def observations_by_point(spark: SparkSession, source: Source) -> DataFrame:
     """Find the weather calls that were made for the listed cities' points."""
-    return geocoding.responses_for_cities(*read_tables(spark, source, *LOAD_INPUTS)).drop("body")
+    return geocoding.at_listed_cities(*read_tables(spark, source, *LOAD_INPUTS)).drop("body")
 
 
 def join_labels(spark: SparkSession, source: Source) -> DataFrame:

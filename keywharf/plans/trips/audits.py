@@ -7,14 +7,14 @@ from keywharf.functions.dates import epoch_micros
 from keywharf.functions.keys import all_present
 from keywharf.operators.counting import conflicting_keys
 from keywharf.operators.filters import drop_null_keys
-from keywharf.operators.joins import drop_listed, lookup_join
+from keywharf.operators.joins import lookup_join
 from keywharf.plans.trips.cleaning import count_trips, trip_date, trip_month
 from keywharf.plans.trips.report import REPORTED_BY
-from keywharf.plans.trips.stations import by_station, first_listings, with_station
+from keywharf.plans.trips.stations import first_listings, with_station
 
 
-def _with_is_listed(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    listed = stations.select("station_id").distinct().withColumn("is_listed", F.lit(True))
+def _with_listing(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    listed = first_listings(stations, "rental_methods").withColumn("is_listed", F.lit(True))
     return with_station(rows, listed).fillna({"is_listed": False})
 
 
@@ -27,7 +27,7 @@ def monthly_row_counts(trips: DataFrame, stations: DataFrame) -> DataFrame:
     is_reported = all_present(REPORTED_BY).alias("is_reported")
     per_station = count_trips(trips, trip_month(), "start_station_id", is_reported, rows=F.count("*"))
     return (
-        _with_is_listed(per_station, stations)
+        _with_listing(per_station, stations)
         .groupBy("trip_month")
         .agg(
             F.sum("rows").alias("rows_read"),
@@ -40,24 +40,17 @@ def monthly_row_counts(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def undefined_rental_methods(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """The start stations whose trips get no rental methods, with the reason and the trips affected.
-
-    The other stations' trips, which are most of them, are dropped before copies are looked for.
-    """
-    defined = first_listings(stations, "rental_methods").where(F.col("rental_methods").isNotNull())
-    per_station = count_trips(
-        drop_listed(trips, defined, by_station()),
-        "start_station_id",
-        first_trip=F.min("starttime"),
-        last_trip=F.max("starttime"),
-    )
+    """The start stations whose trips get no rental methods, with the reason and the trips affected."""
+    per_station = count_trips(trips, "start_station_id", first_trip=F.min("starttime"), last_trip=F.max("starttime"))
     reason = (
         F.when(F.col("start_station_id").isNull(), "no_id")
         .when(F.col("is_listed"), "null_value")
         .otherwise("unknown_station")
     )
-    return _with_is_listed(per_station, stations).select(
-        "start_station_id", reason.alias("reason"), "trip_count", "first_trip", "last_trip"
+    return (
+        _with_listing(per_station, stations)
+        .where(F.col("rental_methods").isNull())
+        .select("start_station_id", reason.alias("reason"), "trip_count", "first_trip", "last_trip")
     )
 
 

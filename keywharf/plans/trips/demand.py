@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keywharf.functions.dates import to_day, window_start
+from keywharf.operators.counting import group_count
 from keywharf.operators.dedupe import distinct_rows, top_n_per_group
 from keywharf.operators.filters import drop_null_keys
 from keywharf.plans.trips.cleaning import DEPARTURE, ROUTE, count_trips, trip_date, trip_month
@@ -36,9 +37,11 @@ def subtotals(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
     Trips are reduced to one row per bike and combination before the cube multiplies them by eight.
     """
-    reported = with_rental_methods(drop_null_keys(trips, REPORTED_BY), stations)
-    per_bike = count_trips(reported, trip_month(), "usertype", "rental_methods", "bikeid")
-    return per_bike.cube("trip_month", "usertype", "rental_methods").agg(
+    dimensions = ("trip_month", "usertype", "rental_methods")
+    needed = (trip_month(), "usertype", "start_station_id", "bikeid")
+    reported = with_rental_methods(distinct_rows(drop_null_keys(trips, REPORTED_BY), keep=needed), stations)
+    per_bike = group_count(reported, [*dimensions, "bikeid"], "trip_count", keep_null_keys=True)
+    return per_bike.cube(*dimensions).agg(
         F.sum("trip_count").alias("trip_count"), F.count_distinct("bikeid").alias("bike_count")
     )
 

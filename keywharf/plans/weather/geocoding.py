@@ -54,9 +54,9 @@ def city_points(cities: DataFrame, responses: DataFrame) -> DataFrame:
     return listed.select("best.lat", "best.lon").toDF(*REQUESTED_POINT)
 
 
-def responses_for_cities(cities: DataFrame, geocodes: DataFrame, responses: DataFrame) -> DataFrame:
-    """The weather responses requested at a listed city's point. The bodies' own coordinates differ slightly."""
-    return keep_listed(responses, city_points(cities, geocodes), REQUESTED_POINT)
+def at_listed_cities(cities: DataFrame, geocodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that were requested at a listed city's point. The bodies' own coordinates differ slightly."""
+    return keep_listed(rows, city_points(cities, geocodes), REQUESTED_POINT)
 
 
 def point_drift(responses: DataFrame) -> DataFrame:

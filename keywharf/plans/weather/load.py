@@ -15,7 +15,7 @@ from keywharf.plans.loading import (
     merge_runs,
     stage_and_check,
 )
-from keywharf.plans.weather.geocoding import responses_for_cities
+from keywharf.plans.weather.geocoding import at_listed_cities
 from keywharf.plans.weather.observations import weather_increment
 from keywharf.schemas import WEATHER
 from keywharf.sinks.datasets import stage_increment
@@ -28,7 +28,7 @@ def load_weather(
     cities: DataFrame, geocodes: DataFrame, responses: DataFrame, target: KeyedTable, on_invalid: OnInvalid = "reject"
 ) -> LoadReport:
     """Upsert the observations of the listed cities. Rows that share a key in a run are rejected even if equal."""
-    return load_increment(weather_increment(responses_for_cities(cities, geocodes, responses)), target, on_invalid)
+    return load_increment(at_listed_cities(cities, geocodes, weather_increment(responses)), target, on_invalid)
 
 
 def _run_log(runs: DataFrame, valid: DataFrame, invalid: DataFrame, inserts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def load_whole_runs(cities: DataFrame, geocodes: DataFrame, responses: DataFrame
     Whether a run is valid does not depend on the target, and a key is inserted by the first valid run that has
     it, so all runs are checked and merged at once and the outcome is that of applying them one by one.
     """
-    checked = stage_and_check(weather_increment(responses_for_cities(cities, geocodes, responses)), target)
+    checked = stage_and_check(at_listed_cities(cities, geocodes, weather_increment(responses)), target)
     stored = target.read()
     invalid = checked.rejects.where(~is_unusable_response())
     applicable = drop_listed(checked.accepted, invalid, ["run_at"])

@@ -9,6 +9,7 @@ from keywharf.operators.columns import OVERFLOW, TOO_LONG, conform_types, rename
 from keywharf.operators.counting import conflicting_keys
 from keywharf.operators.nested import flatten_structs
 from keywharf.plans.loading import find_rejects, is_unusable_response, null_key_reason
+from keywharf.plans.weather.geocoding import REQUESTED_POINT
 from keywharf.schemas import EXACT_WEATHER_BODY, WEATHER, WEATHER_BODY
 from keywharf.sources.responses import unusable_reason, usable_answers, with_answer
 from keywharf.workspace import Scratch, materialize, write_and_read
@@ -39,8 +40,9 @@ def weather_increment(responses: DataFrame) -> DataFrame:
 
     Types come before keys: two different coordinates can round to the same key.
     """
+    origin = ("response_id", "run_at", *REQUESTED_POINT)
     answers = with_answer(responses, EXACT_WEATHER_BODY).select(
-        "response_id", "run_at", "body", unusable_reason().alias("unusable"), "answer.*"
+        *origin, "body", unusable_reason().alias("unusable"), "answer.*"
     )
     shaped = rename_columns(flatten_structs(answers), COLUMN_NAMES).withColumns(
         {
@@ -55,7 +57,7 @@ def weather_increment(responses: DataFrame) -> DataFrame:
         "reason", F.coalesce("unusable", misfit, null_key_reason(WEATHER))
     )
     raw_body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
-    return judged.select("response_id", "run_at", *WEATHER.columns, "reason", raw_body)
+    return judged.select(*origin, *WEATHER.columns, "reason", raw_body)
 
 
 def write_rejected_responses(responses: DataFrame, output: str) -> DataFrame:

@@ -73,18 +73,33 @@ class KeyedTable:
         """What the last merge recorded together with its rows."""
         return self._state(self.version)["notes"]
 
-    def merge(self, increment: DataFrame, combine: Combine = upsert, notes: dict | None = None) -> None:
-        """Rewrite the periods that ``increment`` has rows in as ``combine(rows, increment, keys)``."""
+    def periods_where(self, condition: Column) -> Column:
+        """An aggregate that lists the periods of the rows that meet a condition. The calendar bounds its size."""
+        return F.collect_set(F.when(condition, self._period()))
+
+    def merge(
+        self,
+        increment: DataFrame,
+        combine: Combine = upsert,
+        notes: dict | None = None,
+        periods: Sequence[str] | None = None,
+    ) -> None:
+        """Rewrite the periods that ``increment`` has rows in as ``combine(rows, increment, keys)``.
+
+        A caller who has measured those ``periods`` with :meth:`periods_where` saves a pass over the increment.
+        """
         self.create_if_absent()
         version = self.version
         folders = self._state(version)["folders"]
-        touched = None
-        if self.spec.period and folders:
-            # One value per calendar period, however many rows there are.
-            touched = {row[0] for row in increment.select(self._period()).distinct().collect()}
-        if touched is None or touched:
-            merged = combine(self._scan(self.folders(version), touched), increment, self.spec.keys)
-            folders |= self._write(self._typed(merged))
+        if periods is None:
+            periods = increment.agg(self.periods_where(F.lit(True))).first()[0] if self.spec.period else [_UNDIVIDED]
+        rows = self._scan(self.folders(version), periods)
+        if not folders and self._initial is not None:
+            is_touched = self._period().isin(list(periods))
+            merged = self._typed(combine(rows.where(is_touched), increment, self.spec.keys))
+            folders = self._write(merged.union(rows.where(~is_touched)))
+        elif periods:
+            folders |= self._write(self._typed(combine(rows, increment, self.spec.keys)))
         self._commit(version + 1, folders, notes or {})
 
     def superseded_folders(self) -> list[str]:
@@ -99,6 +114,8 @@ class KeyedTable:
         return rows.select(*self.spec.columns).to(self.spec.schema)
 
     def _period(self) -> Column:
+        if not self.spec.period:
+            return F.lit(_UNDIVIDED)
         column, unit = self.spec.period
         return first_day(F.col(column), unit).cast("string")
 

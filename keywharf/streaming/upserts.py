@@ -16,9 +16,11 @@ def upsert_batch(increment: DataFrame, batch_id: int, target: KeyedTable, sequen
     The target stores each row's ``sequence``, so a late or replayed row never overwrites a newer one.
     """
     target.create_if_absent()
-    staged = stage_increment(increment, target.path, "staging", rejected=F.count("reason"))
-    rejected = staged.figures["rejected"]
-    if rejected:
-        stage_increment(staged.rows.where(F.col("reason").isNotNull()), f"{target.path}/rejects", f"batch={batch_id}")
-    if staged.row_count > rejected:
-        target.merge(staged.rows.where(F.col("reason").isNull()), partial(upsert_newer, sequence=sequence))
+    is_sound = F.col("reason").isNull()
+    staged = stage_increment(
+        increment, target.path, "staging", rejected=F.count("reason"), periods=target.periods_where(is_sound)
+    )
+    if staged.figures["rejected"]:
+        stage_increment(staged.rows.where(~is_sound), f"{target.path}/rejects", f"batch={batch_id}")
+    if periods := staged.figures["periods"]:
+        target.merge(staged.rows.where(is_sound), partial(upsert_newer, sequence=sequence), periods=periods)

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from keywharf import files
 from keywharf.operators.counting import InvalidRows
+from keywharf.operators.merge import upsert
 from keywharf.plans.music.albums import load_albums, write_item_records
 from keywharf.plans.music.artists import load_artists
 from keywharf.plans.music.changes import change_feed
@@ -186,6 +187,18 @@ def test_a_merge_rewrites_only_its_periods_and_keeps_old_versions(spark, weather
     assert (weather.read(version=1).count(), weather.read().count()) == (2, 3)
 
 
+def test_the_first_merge_copies_untouched_periods_without_joining_them(spark, weather):
+    joined = []
+
+    def watched(rows, increment, keys):
+        joined.extend(rows_of(rows, "dt"))
+        return upsert(rows, increment, keys)
+
+    weather.merge(table(spark, "stored_weather", [observation("2016-08-01", "11")]), watched)
+    assert joined == [(at("2016-08-01"),)]
+    assert rows_of(weather.read(), "dt", "temp") == [(at("2016-07-01"), 10), (at("2016-08-01"), 11)]
+
+
 def test_a_table_refuses_another_definition_and_a_second_writer(spark, tables, artists):
     artists.create_if_absent()
     with pytest.raises(ValueError, match="holds"):

@@ -14,7 +14,7 @@ from keywharf.plans.music.artists import artist_increment
 from keywharf.plans.weather.observations import weather_increment
 from keywharf.registry import all_queries
 from keywharf.schemas import ARTISTS
-from keywharf.sources.tables import read_table
+from keywharf.sources.tables import read_table, read_tables
 from tests.support import final_plan, settings
 
 TINY_SKEW_LIMITS = {
@@ -102,3 +102,20 @@ def test_finding_copies_shuffles_no_unused_column(plan_of):
     first_shuffle = re.findall(r"Exchange hashpartitioning.*", plan)[-1]
     station, _day, *others = re.findall(r"(\w+)#", first_shuffle)
     assert (station, others) == ("start_station_id", ["fingerprint", "fingerprint"])
+
+
+def test_bodies_are_parsed_before_they_meet_a_request_list_too_large_to_broadcast(spark, data_dir):
+    increment = artist_increment(*read_tables(spark, data_dir, "search_responses", "search_requests"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        above_the_join, below_the_join = final_plan(increment).split("SortMergeJoin")
+    assert "from_json" in below_the_join and "from_json" not in above_the_join
+
+
+def test_parsed_responses_are_never_broadcast(spark, data_dir):
+    plan = final_plan(artist_increment(*read_tables(spark, data_dir, "search_responses", "search_requests")))
+    assert re.findall(r"BroadcastHashJoin .* (\w+, Build\w+)", plan) == ["LeftSemi, BuildRight"]
+
+
+def test_filtering_on_the_reason_casts_no_reading_again(spark, data_dir):
+    increment = weather_increment(read_table(spark, data_dir, "weather_responses"))
+    assert final_plan(increment.where("reason IS NULL")).count("try_cast") == final_plan(increment).count("try_cast")

@@ -36,12 +36,10 @@ def test_jobs_run_on_empty_tables(spark, empty_dir, name):
     assert_same_table(QUERIES[name](spark, str(empty_dir)), run_sql(stated_sql(QUERIES[name]), empty_dir))
 
 
-def test_only_estimates_models_and_graph_searches_lack_sql():
+def test_only_estimates_and_models_lack_sql():
     assert set(QUERIES) - set(STATED) == {
         "approx_bikes_per_station",
         "approx_trip_duration_quantiles",
-        "artist_collaboration_groups",
-        "artist_discovery_hops",
         "cluster_stations_by_usage",
         "forecast_station_demand",
         "impute_usertype",
