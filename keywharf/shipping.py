@@ -1,10 +1,25 @@
 """Lets the few functions that run in Python workers do so where this package is not installed."""
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions and classes to executors by value, so that they need not import it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class _PickledLikeTasks:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a shipped class. A plain broadcast would name the class instead of sending it."""
+    return spark.sparkContext.broadcast(_PickledLikeTasks(value))
