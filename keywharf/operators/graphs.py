@@ -19,14 +19,14 @@ _STEPS_PER_PASS = 4
 _PASSES_WITH_LEAP = 10
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` that have a leader with that leader."""
     renamed = leaders.withColumnRenamed("leader", "_leader")
     joined = enrich_left_join(rows, renamed, {"node": F.col(column)})
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
+def elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node picks its neighbour with the lowest hash. Its leader is the lower of that pick and the pick's own.
 
     No node may pick itself, so all the spokes of a hub get one leader at once, whatever the hub's hash is.
@@ -39,6 +39,15 @@ def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     return followed.select("node", F.least("pick", "next_pick")["id"].alias("leader"))
 
 
+def _simplified(links: DataFrame) -> DataFrame:
+    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that remain when every node has merged into its leader."""
+    return _simplified(relabel(relabel(links, "a", leaders), "b", leaders))
+
+
 def connected_members(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with a ``component`` label that it shares with all it reaches through common groups.
 
@@ -49,19 +58,15 @@ def connected_members(memberships: DataFrame) -> DataFrame:
     hubs = memberships.groupBy("group").agg(F.min("member").alias("a"))
     spokes = lookup_join(memberships, hubs, ["group"]).select("a", F.col("member").alias("b"))
     members = memberships.select("member").distinct().selectExpr("member AS node", "member AS leader")
-
-    def simplified(links: DataFrame) -> DataFrame:
-        return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
     with Scratch(memberships.sparkSession, "components") as scratch:
-        links = scratch.keep(simplified(spokes))
+        links = scratch.keep(_simplified(spokes))
         merges: list[DataFrame] = []
         while links.row_count:
-            leaders = scratch.keep(_elect_leaders(links.rows, seed=len(merges))).rows
+            leaders = scratch.keep(elect_leaders(links.rows, seed=len(merges))).rows
             merges.append(leaders)
-            links = scratch.keep(simplified(_relabel(_relabel(links.rows, "a", leaders), "b", leaders)))
+            links = scratch.keep(contract(links.rows, leaders))
         # Resolving the last pass first keeps every join as small as the pass that it belongs to.
-        resolved = reduce(lambda later, earlier: _relabel(earlier, "leader", later), [*reversed(merges), members])
+        resolved = reduce(lambda later, earlier: relabel(earlier, "leader", later), [*reversed(merges), members])
         return materialize(resolved.toDF("member", "component"), "components")
 
 

@@ -36,5 +36,7 @@ def parameters_of(query: Query) -> dict[str, object]:
 
 def stated_sql(query: Query) -> str | None:
     """The DuckDB SQL kept beside a query under its name, if SQL can state its result."""
-    file = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
