@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keywharf.operators.joins import drop_listed, lookup_join
 from keywharf.workspace import Scratch
 
 TEXT_ID = "struct<high: long, low: long>"
@@ -57,6 +58,28 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
+def without_texts(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``text_id`` is not listed."""
+    rows = docs.select(F.struct("*").alias("row"), text_id().alias("text_id"))
+    return drop_listed(rows, listed, ["text_id"]).select("row.*")
+
+
+def keep_documents(docs: DataFrame, listed: DataFrame, once: bool = False) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` and ``text_id`` are listed together.
+
+    With ``once``, only one of the rows that repeat both is kept; that takes no further shuffle.
+    """
+
+    def identity(text: Column) -> Column:
+        return F.struct(doc_order().alias("doc_order"), text.alias("text_id")).alias("identity")
+
+    rows = docs.select(F.struct("*").alias("row"), identity(text_id()))
+    identities = listed.select(identity(F.col("text_id"))).distinct()
+    if once:
+        return rows.dropDuplicates(["identity"]).join(identities, "identity").select("row.*")
+    return lookup_join(rows, identities, ["identity"]).select("row.*")
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """For each ``text_id``, its ranges from ``start`` up to ``end`` joined into maximal ascending ``spans``."""
     earlier = Window.partitionBy("text_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,12 +1,26 @@
 """The operators bound to a folder of tables, with their production settings and flat, comparable results."""
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keywharf.llm import decontamination, packing, quality_rules, token_counts
+from keywharf.llm import (
+    decontamination,
+    importance,
+    jaccard_join,
+    language_id,
+    language_model,
+    packing,
+    quality_rules,
+    suffix_dedup,
+    token_counts,
+)
+from keywharf.llm.frames import in_fold
+from keywharf.llm.jaccard_sets import Similarity
 from keywharf.sources.tables import Source, scan_table, table_ref
+from keywharf.workspace import new_folder
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -37,6 +51,25 @@ def rule_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     return judged.select("doc_id", *measured, base_failed, "kept", "failure_bits", "failed_rules", "policy_version")
 
 
+def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the documents that are connected by a Jaccard similarity of 0.85 or more on four-word shingles."""
+    groups = jaccard_join.similar_groups(read_table(spark, source, "documents"), Similarity(4, Fraction(85, 100)))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def resample_by_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Draw the documents that resemble those labelled good and not toxic."""
+    examples = labels.selectExpr("doc_id", "quality = 1 AS wanted", "toxic = 1 AS unwanted")
+    return importance.gumbel_top_k(importance.importance_weights(docs, importance.fit_importance(docs, examples)))
+
+
+def quality_selection(spark: SparkSession, source: Source) -> DataFrame:
+    """Weigh every document against the well-labelled ones, and say whether it is drawn."""
+    drawn = resample_by_quality(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
+    reason = F.when(F.col("n_words") == 0, "no_words").when(F.col("unwanted"), "toxic").when(~F.col("kept"), "not_drawn")
+    return drawn.select("doc_id", "kept", "log_weight", "gumbel_key", "n_words", reason.alias("reason"))
+
+
 def document_tokens(
     spark: SparkSession, source: Source, limit: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -47,6 +80,32 @@ def document_tokens(
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), fitting)
 
 
+def predicted_languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Predict every document's language, having learned from all but a held-out fifth."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(0, 5)
+    predicted = language_id.identify_languages(docs, language_id.train_language_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
+    """Remove from every document the 100-byte strings that have occurred before, and digest what is left."""
+    return suffix_dedup.remove_repeats(read_table(spark, source, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Score every document with a trigram model of all but a held-out seventh."""
+    docs, held_out, model = read_table(spark, source, "documents"), in_fold(2, 7), new_folder(spark, "trigram-model")
+    language_model.train_language_model(docs.where(~held_out), model)
+    scores = language_model.score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
     """Count in every document the words that repeat ten words of a benchmark item, and digest those items' ids."""
     docs, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
