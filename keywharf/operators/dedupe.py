@@ -13,6 +13,8 @@ from pyspark.sql.types import AtomicType
 
 from keywharf.functions.keys import quoted
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 
 def row_fingerprint(rows: DataFrame) -> list[Column]:
     """Two 64-bit hashes that stand for a whole row, so that finding copies need not shuffle unused columns.
@@ -24,8 +26,8 @@ def row_fingerprint(rows: DataFrame) -> list[Column]:
         # The hash skips nulls, which would make (null, 1) a copy of (1, null), also inside lists and structs.
         name = quoted(field.name)
         parts += [f"{name} IS NULL", name if isinstance(field.dataType, AtomicType) else f"to_json({name})"]
-    orders = {"fingerprint_high": parts, "fingerprint_low": reversed(parts)}
-    return [F.expr(f"xxhash64({', '.join(order)})").alias(half) for half, order in orders.items()]
+    orders = zip(FINGERPRINT, (parts, reversed(parts)), strict=True)
+    return [F.expr(f"xxhash64({', '.join(order)})").alias(half) for half, order in orders]
 
 
 def distinct_rows(rows: DataFrame, keep: Sequence[str | Column] | None = None) -> DataFrame:
@@ -36,7 +38,7 @@ def distinct_rows(rows: DataFrame, keep: Sequence[str | Column] | None = None) -
     """
     if keep is None:
         return rows.distinct()
-    return rows.select(*keep, *row_fingerprint(rows)).distinct().drop("fingerprint_high", "fingerprint_low")
+    return rows.select(*keep, *row_fingerprint(rows)).distinct().drop(*FINGERPRINT)
 
 
 def count_distinct_rows(rows: DataFrame) -> Column:

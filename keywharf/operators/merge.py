@@ -30,12 +30,6 @@ def upsert_newer(target: DataFrame, increment: DataFrame, keys: Sequence[str], s
     return untouched.unionByName(latest_by_key(rivals, keys, sequence))
 
 
-def add_counts(target: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the increment's counters, which are all columns outside the key, to the target's."""
-    sums = [F.sum(name).alias(name) for name in target.columns if name not in keys]
-    return target.unionByName(increment).groupBy(*keys).agg(*sums).select(*target.columns)
-
-
 def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key of either side, with what differs.
 
@@ -50,3 +44,9 @@ def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], values:
     both = F.col("old").isNotNull() & F.col("new").isNotNull()
     changed = F.when(both, changed_fields(F.col("old"), F.col("new"), values)).otherwise(F.array())
     return paired.withColumn("changed", changed)
+
+
+def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``new`` that ``old`` lacks or has with other values."""
+    compared = compare_by_key(old, new, keys, [name for name in new.columns if name not in keys])
+    return compared.where(F.col("old").isNull() | (F.size("changed") > 0)).select(*keys, "new.*").select(*new.columns)

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+# By default Spark skips files a week older than the newest, and a moved or restored file keeps its old time.
+# The price of taking them is that a stream remembers the name of every file that it has read.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -25,7 +29,7 @@ class Arrivals:
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The files as a stream with a declared schema."""
         options = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
-        return spark.readStream.load(self.folder, self.file_format, schema, **options)
+        return spark.readStream.load(self.folder, self.file_format, schema, maxFileAge=_ANY_AGE, **options)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start writing, from where the last start ended."""

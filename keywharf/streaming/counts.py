@@ -1,69 +1,34 @@
-"""Keeping counts of distinct rows current, however late or often a row arrives.
+"""Keeping a table of counts current from a streaming aggregate that has no watermark.
 
-A watermark would drop late rows, and deduplicating without one would hold every row in executor state for
-good. Instead the rows counted so far are kept as Parquet beside the counts. Copies share their event time, so a
-batch is compared only with the days it has rows in, and only what is new is added to the counts.
-
-Each attempt at a batch stamps the rows it adds with an id of its own. The id is announced before the rows are
-written and recorded together with the counts, so the rows of an attempt that stopped in between are known and
-ignored. A replayed batch therefore finds either all of its rows counted or none.
+A watermark would drop late rows, so the state is never pruned. It lives in RocksDB rather than on the heap, and only
+its changes are checkpointed, so a batch costs what its own rows cost however much has been counted before.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from keywharf import files
-from keywharf.functions.dates import first_day, to_day
-from keywharf.operators.merge import add_counts
+from keywharf.session import changed_settings
+from keywharf.sinks.datasets import stage_increment
 from keywharf.sinks.keyed_table import KeyedTable
+from keywharf.streaming.arrivals import Arrivals
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def _begin_attempt(counts: KeyedTable) -> tuple[int, list[int]]:
-    """A number that no attempt has had, and the earlier attempts whose rows never reached the counts."""
-    notes = counts.notes()
-    attempt = notes.get("counted", 0) + 1
-    abandoned = notes.get("abandoned", [])
-    while files.exists(counts.spark, f"{counts.path}/attempts/{attempt}.json"):
-        abandoned.append(attempt)
-        attempt += 1
-    files.write_marker(counts.spark, f"{counts.path}/attempts/{attempt}.json", {})
-    return attempt, abandoned
-
-
-def count_new_rows(
-    batch: DataFrame, event_time: str, count: Callable[[DataFrame], DataFrame], counts: KeyedTable
-) -> None:
-    """Add the rows of a batch that have not been seen before to ``counts``.
-
-    ``count`` turns distinct rows into rows of that table. ``event_time`` must not be null.
-    """
-    spark, seen_folder = batch.sparkSession, f"{counts.path}/seen"
-    counts.create_if_absent()
-    dated = batch.withColumns({"day": to_day(F.col(event_time)), "week": first_day(F.col(event_time), "week")})
-    # One value per calendar day, however many rows there are.
-    days = dated.select("day", "week").distinct().collect()
-    if not days:
-        return
-    attempt, abandoned = _begin_attempt(counts)
-    stamped = dated.withColumn("attempt", F.lit(attempt).cast("bigint"))
 
-    def seen_on_those_days() -> DataFrame:
-        weeks = {f"week={row.week}" for row in days}.intersection(files.list_names(spark, seen_folder))
-        if not weeks:
-            return stamped.where(F.lit(False))
-        paths = [f"{seen_folder}/{week}" for week in weeks]
-        seen = spark.read.load(paths, "parquet", stamped.schema, basePath=seen_folder)
-        return seen.where(F.col("day").isin([row.day for row in days]))
+def keep_counts(counts: DataFrame, arrivals: Arrivals, target: KeyedTable) -> StreamingQuery:
+    """Start upserting the counts that each batch changes. They are totals, so a replayed batch changes nothing."""
 
-    new_rows = (
-        stamped.unionByName(seen_on_those_days().where(~F.col("attempt").isin(abandoned)))
-        .groupBy(*dated.columns)
-        .agg(F.min("attempt").alias("attempt"))
-        .where(F.col("attempt") == attempt)
-    )
-    new_rows.sortWithinPartitions("week", "day").write.mode("append").partitionBy("week").parquet(seen_folder)
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        staged = stage_increment(changed, target.path, "staging", periods=target.periods_where(F.lit(True)))
+        if periods := staged.figures["periods"]:
+            target.merge(staged.rows, periods=periods)
 
-    additions = count(seen_on_those_days().where(F.col("attempt") == attempt).select(*batch.columns))
-    counts.merge(additions, add_counts, notes={"counted": attempt, "abandoned": abandoned})
+    target.create_if_absent()
+    with changed_settings(counts.sparkSession, _STATE_ON_DISK):
+        return arrivals.start(counts.writeStream.outputMode("update").foreachBatch(upsert))

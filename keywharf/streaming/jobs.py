@@ -1,8 +1,6 @@
 """The streaming jobs. Each starts a query that resumes from its checkpoint without losing or doubling rows."""
 
 import datetime as dt
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +9,7 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from keywharf.functions.dates import window_start
 from keywharf.operators.columns import select_lenient
-from keywharf.operators.counting import group_count
-from keywharf.operators.dedupe import row_fingerprint
+from keywharf.operators.dedupe import FINGERPRINT, row_fingerprint
 from keywharf.operators.filters import drop_null_keys
 from keywharf.operators.messages import encode_json_message, with_record
 from keywharf.plans.loading import null_key_reason
@@ -25,16 +22,13 @@ from keywharf.schemas import ARTISTS, SOURCE_TABLES, WEATHER, Period, TableSpec
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sinks.topics import FolderDestination, KafkaDestination
 from keywharf.streaming.arrivals import Arrivals
-from keywharf.streaming.counts import count_new_rows
-from keywharf.streaming.upserts import upsert_batch
+from keywharf.streaming.counts import keep_counts
+from keywharf.streaming.upserts import LiveTable
 
 MALFORMED_PAYLOAD = "malformed_payload"
 
 DELIVERY_WINDOW = dt.timedelta(minutes=5)
 
-# Late trips touch many days in every batch, and a month of report rows is small, so it is rewritten whole.
-LIVE_REPORT = replace(REPORT, period=Period("trip_date", "month"))
-
 LIVE_WEATHER = WEATHER.with_column("response_id", LongType())
 
 ARTISTS_COPY = ARTISTS.with_column("message_id", LongType())
@@ -49,16 +43,10 @@ DELIVERY_COUNTS = TableSpec(
         "failed": LongType(),
     },
     keys=("topic", "window_start"),
-    period=Period("window_start", "month"),
+    period=Period("window_start", "day"),
 )
 
 
-def _created(spark: SparkSession, path: str, spec: TableSpec) -> KeyedTable:
-    table = KeyedTable(spark, path, spec)
-    table.create_if_absent()
-    return table
-
-
 def publish_arrivals(
     spark: SparkSession,
     arrivals: Arrivals,
@@ -74,28 +62,22 @@ def publish_arrivals(
 
 def keep_trips_report(spark: SparkSession, arrivals: Arrivals, stations: DataFrame, path: str) -> StreamingQuery:
     """Keep the daily trips report at ``path`` current as trips land."""
-    report = _created(spark, path, LIVE_REPORT)
     landed = drop_null_keys(arrivals.read(spark, SOURCE_TABLES["bike_trips"]), REPORTED_BY)
-    trips = landed.select(trip_date(), *COUNTED_BY, *row_fingerprint(landed))
-
-    def count(new_trips: DataFrame) -> DataFrame:
-        counts = group_count(new_trips, ["trip_date", *COUNTED_BY], "trip_count", keep_null_keys=True)
-        return report_rows(counts, stations)
-
-    return arrivals.for_each_batch(trips, lambda batch, _: count_new_rows(batch, "trip_date", count, report))
+    trips = landed.select(trip_date(), *COUNTED_BY, *row_fingerprint(landed)).dropDuplicates(list(FINGERPRINT))
+    counts = report_rows(trips.withColumn("trip_count", F.lit(1)), stations)
+    return keep_counts(counts, arrivals, KeyedTable(spark, path, REPORT))
 
 
 def read_trips_report(spark: SparkSession, path: str) -> DataFrame:
     """The report that :func:`keep_trips_report` keeps."""
-    return KeyedTable(spark, path, LIVE_REPORT).read()
+    return KeyedTable(spark, path, REPORT).read()
 
 
 def keep_delivery_counts(spark: SparkSession, arrivals: Arrivals, path: str) -> StreamingQuery:
     """Keep each topic's outcomes per five minutes current as the producer's log lands."""
-    counts = _created(spark, path, DELIVERY_COUNTS)
-    count = partial(count_outcomes, by=["topic", window_start(F.col("sent_at"), DELIVERY_WINDOW).alias("window_start")])
-    outcomes = outcome_columns(arrivals.read(spark, SOURCE_TABLES["sent_messages"]))
-    return arrivals.for_each_batch(outcomes, lambda batch, _: count_new_rows(batch, "sent_at", count, counts))
+    outcomes = outcome_columns(arrivals.read(spark, SOURCE_TABLES["sent_messages"])).dropDuplicates(["message_id"])
+    counts = count_outcomes(outcomes, ["topic", window_start(F.col("sent_at"), DELIVERY_WINDOW).alias("window_start")])
+    return keep_counts(counts, arrivals, KeyedTable(spark, path, DELIVERY_COUNTS))
 
 
 def read_delivery_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -104,33 +86,45 @@ def read_delivery_counts(spark: SparkSession, path: str) -> DataFrame:
     return counts.withColumn("failure_rate", F.col("failed") / F.col("sent"))
 
 
+def live_weather(spark: SparkSession, path: str) -> LiveTable:
+    """The table behind :func:`keep_weather_history`."""
+    return LiveTable(KeyedTable(spark, path, LIVE_WEATHER), "response_id")
+
+
 def keep_weather_history(
     spark: SparkSession, arrivals: Arrivals, path: str, stored: DataFrame | None = None
 ) -> StreamingQuery:
     """Upsert weather responses as they land. Any response is newer than the ``stored`` rows it starts from."""
-    history = _created(spark, path, LIVE_WEATHER)
-    if stored is not None and history.version == 0:
-        history.merge(select_lenient(stored, LIVE_WEATHER.schema))
+    history = live_weather(spark, path)
+    history.table.create_if_absent()
+    if stored is not None and history.table.version == 0:
+        history.table.merge(select_lenient(stored, LIVE_WEATHER.schema))
     increment = weather_increment(arrivals.read(spark, SOURCE_TABLES["weather_responses"]))
-    return arrivals.for_each_batch(increment, partial(upsert_batch, target=history, sequence="response_id"))
+    return arrivals.for_each_batch(increment, history.add_batch)
 
 
 def read_weather_history(spark: SparkSession, path: str) -> DataFrame:
     """The history that :func:`keep_weather_history` keeps."""
-    return KeyedTable(spark, path, LIVE_WEATHER).read().select(*WEATHER.columns)
+    return live_weather(spark, path).read().select(*WEATHER.columns)
+
+
+def live_artists(spark: SparkSession, path: str) -> LiveTable:
+    """The table behind :func:`keep_artists_copy`."""
+    return LiveTable(KeyedTable(spark, path, ARTISTS_COPY), "message_id")
 
 
 def keep_artists_copy(spark: SparkSession, arrivals: Arrivals, path: str, topic: str = ARTISTS_TOPIC) -> StreamingQuery:
     """Rebuild the artists table from the messages that reached its topic, and set unreadable ones aside."""
-    copy = _created(spark, path, ARTISTS_COPY)
+    copy = live_artists(spark, path)
+    copy.table.create_if_absent()
     messages = delivered_to(arrivals.read(spark, SOURCE_TABLES["sent_messages"]), topic)
     reason = F.when(F.col("record").isNull(), MALFORMED_PAYLOAD).otherwise(null_key_reason(ARTISTS))
     unreadable = F.when(reason.isNotNull(), F.col("payload")).alias("payload")
     decoded = with_record(messages, ARTISTS.schema).select("*", "record.*")
     increment = decoded.select(*ARTISTS_COPY.columns, reason.alias("reason"), unreadable)
-    return arrivals.for_each_batch(increment, partial(upsert_batch, target=copy, sequence="message_id"))
+    return arrivals.for_each_batch(increment, copy.add_batch)
 
 
 def read_artists_copy(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`keep_artists_copy` keeps."""
-    return KeyedTable(spark, path, ARTISTS_COPY).read().select(*ARTISTS.columns)
+    return live_artists(spark, path).read().select(*ARTISTS.columns)

@@ -5,22 +5,66 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keywharf import files
+from keywharf.operators.dedupe import latest_by_key
 from keywharf.operators.merge import upsert_newer
 from keywharf.sinks.datasets import stage_increment
 from keywharf.sinks.keyed_table import KeyedTable
 
 
-def upsert_batch(increment: DataFrame, batch_id: int, target: KeyedTable, sequence: str) -> None:
-    """Merge the rows without a ``reason`` and set the others aside under ``rejects/batch=<id>``.
+class LiveTable:
+    """A keyed table with numbered folders of changes beside it.
 
-    The target stores each row's ``sequence``, so a late or replayed row never overwrites a newer one.
+    A micro-batch only adds a folder of its own rows, readers lay those over the table, and :meth:`fold` merges them
+    in when it suits. Every row carries its ``sequence``, so a late or replayed one never overwrites a newer one.
     """
-    target.create_if_absent()
-    is_sound = F.col("reason").isNull()
-    staged = stage_increment(
-        increment, target.path, "staging", rejected=F.count("reason"), periods=target.periods_where(is_sound)
-    )
-    if staged.figures["rejected"]:
-        stage_increment(staged.rows.where(~is_sound), f"{target.path}/rejects", f"batch={batch_id}")
-    if periods := staged.figures["periods"]:
-        target.merge(staged.rows.where(is_sound), partial(upsert_newer, sequence=sequence), periods=periods)
+
+    def __init__(self, table: KeyedTable, sequence: str):
+        self.table = table
+        self._sequence = sequence
+        self._combine = partial(upsert_newer, sequence=sequence)
+
+    def add_batch(self, increment: DataFrame, batch_id: int) -> None:
+        """Add each key's newest row without a ``reason``, and set those with one aside under ``rejects/batch=<id>``."""
+        spec, is_sound = self.table.spec, F.col("reason").isNull()
+        staged = stage_increment(increment, self.table.path, "staging", rejected=F.count("reason"))
+        if staged.figures["rejected"]:
+            stage_increment(staged.rows.where(~is_sound), f"{self.table.path}/rejects", f"batch={batch_id}")
+        if staged.row_count > staged.figures["rejected"]:
+            winners = latest_by_key(staged.rows.where(is_sound).select(*spec.columns), spec.keys, self._sequence)
+            winners.to(spec.schema).write.parquet(self._folder(max([self._folded(), *self._numbers()]) + 1))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        # Listing the changes first means that a fold in between can only show some of them twice, which is harmless.
+        pending = self._pending()
+        rows = self.table.read()
+        return self._combine(rows, self._changes(pending), self.table.spec.keys) if pending else rows
+
+    def fold(self) -> int:
+        """Merge the waiting changes into the table and return how many batches that were. The stream may be running."""
+        if pending := self._pending():
+            self.table.merge(self._changes(pending), self._combine, notes={"folded": pending[-1]})
+        return len(pending)
+
+    def folded_folders(self) -> list[str]:
+        """The folders of changes that are in the table by now, for a retention job to remove."""
+        folded = self._folded()
+        return [self._folder(number) for number in self._numbers() if number <= folded]
+
+    def _folder(self, number: int) -> str:
+        return f"{self.table.path}/changes/{number:010d}"
+
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in files.list_names(self.table.spark, f"{self.table.path}/changes")]
+
+    def _folded(self) -> int:
+        return self.table.notes().get("folded", 0)
+
+    def _pending(self) -> list[int]:
+        folded = self._folded()
+        later = [number for number in self._numbers() if number > folded]
+        return [number for number in later if files.exists(self.table.spark, f"{self._folder(number)}/_SUCCESS")]
+
+    def _changes(self, numbers: list[int]) -> DataFrame:
+        return self.table.spark.read.schema(self.table.spec.schema).parquet(*map(self._folder, numbers))

@@ -1,5 +1,7 @@
 """The streaming jobs across restarts, failures and replays."""
 
+import os
+import time
 import uuid
 from decimal import Decimal
 from pathlib import Path
@@ -8,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keywharf.plans.trips.report import REPORT
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sinks.topics import FolderDestination
 from keywharf.streaming import jobs
@@ -33,8 +36,83 @@ def path(tmp_path) -> str:
     return f"{tmp_path}/output"
 
 
-def land(arrivals: Arrivals, name: str, rows: list[dict]) -> None:
-    pq.write_table(arrow_table(name, rows), Path(arrivals.folder, f"{uuid.uuid4().hex}.parquet"))
+def land(arrivals: Arrivals, name: str, rows: list[dict], days_old: int = 0) -> None:
+    file, modified = Path(arrivals.folder, f"{uuid.uuid4().hex}.parquet"), time.time() - days_old * 86_400
+    pq.write_table(arrow_table(name, rows), file)
+    os.utime(file, (modified, modified))
+
+
+def keep_report(spark, arrivals: Arrivals, path: str):
+    return jobs.keep_trips_report(spark, arrivals, table(spark, "bike_stations", [station(1, "72")]), path)
+
+
+# For each stream: its source table, the row that adds result number n, how it starts and how its result is read.
+STREAMS = {
+    "publish": (
+        "stored_artists",
+        lambda n: artist(f"a{n}", "rock"),
+        lambda spark, arrivals, path: jobs.publish_arrivals(spark, arrivals, FolderDestination(path)),
+        lambda spark, path: FolderDestination(path).read(spark),
+    ),
+    "trips": ("bike_trips", lambda n: trip(f"2016-08-0{n}"), keep_report, jobs.read_trips_report),
+    "delivery": ("sent_messages", lambda n: message(9 * n, None), jobs.keep_delivery_counts, jobs.read_delivery_counts),
+    "weather": (
+        "weather_responses",
+        lambda n: weather_call(n, dt=n),
+        jobs.keep_weather_history,
+        jobs.read_weather_history,
+    ),
+    "artists": (
+        "sent_messages",
+        lambda n: message(n, artist(f"a{n}", "rock")),
+        jobs.keep_artists_copy,
+        jobs.read_artists_copy,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_file_that_lands_with_an_old_time_is_read(spark, arrivals, path, name):
+    source, row, start, read = STREAMS[name]
+    for number, days_old in ((1, 0), (2, 30)):
+        land(arrivals, source, [row(number)], days_old)
+        start(spark, arrivals, path).awaitTermination()
+    assert read(spark, path).count() == 2
+
+
+def test_ten_late_trips_touch_only_their_own_state_and_day(spark, arrivals, path):
+    land(arrivals, "bike_trips", [trip(f"2016-08-0{n % 5 + 1}", bikeid=n) for n in range(5000)])
+    keep_report(spark, arrivals, path).awaitTermination()
+    land(arrivals, "bike_trips", [trip("2016-08-03", bikeid=-n) for n in range(1, 11)])
+    (late := keep_report(spark, arrivals, path)).awaitTermination()
+
+    [progress] = [batch for batch in late.recentProgress if batch.numInputRows]
+    assert progress.numInputRows == 10
+    states = sorted((state.numRowsUpdated, state.numRowsTotal) for state in progress.stateOperators)
+    assert states == [(1, 5), (10, 5010)]
+    before, after = KeyedTable(spark, path, REPORT).differing_periods(1, 2)
+    assert (rows_of(before, "trip_count"), rows_of(after, "trip_count")) == ([(1000,)], [(1010,)])
+
+
+def test_ten_messages_are_added_beside_the_table_until_it_is_folded(spark, arrivals, path):
+    live = jobs.live_artists(spark, path)
+
+    def popularity() -> list[tuple]:
+        return rows_of(jobs.read_artists_copy(spark, path).groupBy("popularity").count())
+
+    land(arrivals, "sent_messages", [message(n, artist(f"a{n}", "rock", 1)) for n in range(1000)])
+    jobs.keep_artists_copy(spark, arrivals, path).awaitTermination()
+    assert live.fold() == 1
+    stored = live.table.folders()
+
+    land(arrivals, "sent_messages", [message(1000 + n, artist(f"a{n}", "rock", 2)) for n in range(10)])
+    jobs.keep_artists_copy(spark, arrivals, path).awaitTermination()
+    assert live.table.folders() == stored
+    assert spark.read.parquet(f"{path}/changes/0000000002").count() == 10
+    assert popularity() == [(1, 990), (2, 10)]
+
+    assert (live.fold(), live.fold(), len(live.folded_folders())) == (1, 0, 2)
+    assert popularity() == [(1, 990), (2, 10)]
 
 
 def test_each_landed_row_is_published_once(spark, arrivals, path):
