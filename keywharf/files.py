@@ -34,6 +34,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system. Nothing may be there yet."""
+    system, located = locate(spark, path)
+    _, destination = locate(spark, new_path)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(located, destination):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def read_marker(spark: SparkSession, path: str) -> Any:
     """The content of a marker written by :func:`write_marker`."""
     system, located = locate(spark, path)

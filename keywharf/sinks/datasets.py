@@ -1,12 +1,13 @@
 """Named datasets in a folder, such as reports and staging tables, where a new one replaces its namesake."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keywharf import files
-from keywharf.workspace import Written, write_and_read
+from keywharf.workspace import Scratch, Written, write_and_read
 
 # RFC 4180 as spreadsheets expect it: a header, doubled quotes, padding kept, and empty text left unquoted.
 CSV_DIALECT = {
@@ -18,6 +19,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+REPLACED = "_replaced"
+
 _WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "_PUBLISHED", "_draft-")
 
 
@@ -30,10 +33,25 @@ def _replaceable_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def publish_replace(rows: DataFrame, folder: str, name: str, file_format: str = "parquet", **options: str) -> str:
-    """Write a dataset, replacing an earlier one of that name and leaving its siblings. Returns its path."""
-    path = _replaceable_path(rows.sparkSession, folder, name)
-    rows.write.save(path, format=file_format, mode="overwrite", **options)
-    files.write_marker(rows.sparkSession, f"{path}/_PUBLISHED", {"format": file_format})
+    """Write a dataset, replacing an earlier one of that name and leaving its siblings. Returns its path.
+
+    The new dataset is written beside the old one and takes its name only once it is complete, so a failed write
+    changes nothing. The old one is kept under ``_replaced``, from where it can be restored or expired.
+    """
+    spark, edition = rows.sparkSession, f"{name}-{uuid.uuid4().hex}"
+    path, replaced = _replaceable_path(spark, folder, name), f"{folder}/{REPLACED}/{edition}"
+    with Scratch(spark, "draft", parent=folder) as scratch:
+        draft = scratch.new_path()
+        rows.write.save(draft, format=file_format, **options)
+        files.write_marker(spark, f"{draft}/_PUBLISHED", {"format": file_format})
+        if had_earlier := files.exists(spark, path):
+            files.move(spark, path, replaced)
+        try:
+            files.move(spark, draft, path)
+        except Exception:
+            if had_earlier:
+                files.move(spark, replaced, path)
+            raise
     return path
 
 

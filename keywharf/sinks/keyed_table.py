@@ -135,7 +135,9 @@ class KeyedTable:
         if not self.spec.period:
             rows.write.parquet(folder)
             return {_UNDIVIDED: name}
-        rows.withColumn("period", self._period()).write.partitionBy("period").parquet(folder)
+        # Otherwise every task would write a file for every period. Spark still divides a large period among tasks.
+        clustered = rows.withColumn("period", self._period()).hint("rebalance", "period")
+        clustered.write.partitionBy("period").parquet(folder)
         return {unquote(part.removeprefix("period=")): f"{name}/{part}" for part in self._period_folders(folder)}
 
     def _definition(self) -> dict:

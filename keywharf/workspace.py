@@ -60,11 +60,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 class Scratch:
-    """Written tables that are needed only inside a ``with`` block and are removed at its end."""
+    """Written tables that are needed only inside a ``with`` block and are removed at its end.
 
-    def __init__(self, spark: SparkSession, label: str):
+    They lie in a new folder inside the shared one, or in a new hidden folder inside ``parent``.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         self._spark = spark
-        self._folder = new_folder(spark, label)
+        self._folder = f"{parent}/_{label}-{uuid.uuid4().hex}" if parent else new_folder(spark, label)
 
     def new_path(self) -> str:
         """An unused path inside the scratch folder."""
