@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keywharf.files import plain_name
 from keywharf.functions.dates import zoneless
 from keywharf.operators.dedupe import count_distinct_rows
-from keywharf.operators.merge import compare_by_key
+from keywharf.operators.merge import changed_rows
 from keywharf.plans.loading import LoadReport, OnInvalid
 from keywharf.plans.messages.publish import ARTISTS_TOPIC, publish_snapshot
 from keywharf.plans.music.albums import load_albums
@@ -20,10 +20,10 @@ from keywharf.plans.music.artists import load_artists
 from keywharf.plans.weather.load import load_weather
 from keywharf.plans.workflows.progress import RETRIES, WAIT_LIMIT_SECONDS, Progress, with_retries
 from keywharf.schemas import ALBUMS, ARTISTS, WEATHER, TableSpec
-from keywharf.sinks.database import upsert_jdbc
+from keywharf.sinks.database_copy import copy_table
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sinks.topics import Delivery, Destination
-from keywharf.sources.database import Database, DatabaseTable
+from keywharf.sources.database import Database, DatabaseTable, scan_jdbc
 
 
 class Load(NamedTuple):
@@ -52,6 +52,7 @@ class LoadJob:
     ``tables`` holds the request lists and response logs by name, and optionally ``stored_artists``,
     ``stored_albums`` and ``stored_weather`` for new targets to start from. Targets lie under ``warehouse``.
     With ``runs_from``, earlier runs are not read, so that a regular load does not grow with the logs.
+    ``options`` holds further arguments by load, such as the album groups and market.
     """
 
     spark: SparkSession
@@ -61,6 +62,7 @@ class LoadJob:
     on_invalid: OnInvalid = "reject"
     retries: int = RETRIES
     runs_from: dt.datetime | None = None
+    options: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
 
     @property
     def progress(self) -> Progress:
@@ -83,10 +85,7 @@ class LoadJob:
 
     def changes(self, name: str) -> DataFrame:
         """The rows that a finished load added or really changed."""
-        spec = LOADS[name].spec
-        compared = compare_by_key(*self._rewritten(name), spec.keys, spec.values)
-        changed = compared.where(F.col("old").isNull() | (F.size("changed") > 0))
-        return changed.select(*spec.keys, "new.*").select(*spec.columns)
+        return changed_rows(*self._rewritten(name), LOADS[name].spec.keys)
 
     def publish_artists(
         self,
@@ -100,11 +99,26 @@ class LoadJob:
         rows = self.changes("artists") if changes_only else self.target("artists").read(loaded["version"])
         return with_retries(partial(publish_snapshot, rows, topic, destination), self.retries)
 
-    def copy_changes_to(self, database: Database, schema: str, names: Sequence[str] = tuple(LOADS)) -> None:
-        """Upsert the rows that the finished loads added or changed into database tables of the same names."""
+    def copy_to(self, database: Database, schema: str, names: Sequence[str] = tuple(LOADS)) -> None:
+        """Bring the database tables of the same names up to date with what the finished loads left."""
         for name in names:
-            merge = partial(upsert_jdbc, self.changes(name), database, DatabaseTable(schema, name), LOADS[name].spec)
-            self.progress.once(f"{name}.copied", partial(with_retries, merge, self.retries))
+            version = self.progress.result(name)["version"]
+            copy = partial(copy_table, self.target(name), version, database, DatabaseTable(schema, name))
+            with_retries(copy, self.retries)
+            self.progress.once(f"{name}.copied", lambda: None)
+
+    def publish_copied_artists(
+        self,
+        database: Database,
+        schema: str,
+        destination: Destination,
+        topic: str = ARTISTS_TOPIC,
+        wait_seconds: float = WAIT_LIMIT_SECONDS,
+    ) -> Delivery:
+        """Wait until this job's artists have reached the database, and publish the database's table."""
+        self.progress.wait_for("artists.copied", wait_seconds)
+        rows = scan_jdbc(self.spark, database, DatabaseTable(schema, "artists")).select(*ARTISTS.columns)
+        return with_retries(partial(publish_snapshot, rows, topic, destination), self.retries)
 
     def _starting_version(self, name: str) -> int:
         target = self.target(name)
@@ -118,7 +132,7 @@ class LoadJob:
 
     def _load(self, name: str) -> dict:
         load, target = LOADS[name], self.target(name)
-        report = load.run(*map(self._input, load.inputs), target, self.on_invalid)
+        report = load.run(*map(self._input, load.inputs), target, self.on_invalid, **self.options.get(name, {}))
         return {**report._asdict(), "version": target.version}
 
     def _rewritten(self, name: str) -> tuple[DataFrame, DataFrame]:
