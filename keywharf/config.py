@@ -5,7 +5,7 @@ Secrets are never written in the file: it names the environment variables that h
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from pathlib import Path
 from typing import Any, Self
@@ -13,6 +13,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from keywharf import files
+from keywharf.plans.music.albums import ALBUM_GROUPS, MARKET
 from keywharf.schemas import SOURCE_TABLES, STORED_TABLES
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sinks.topics import Destination, FolderDestination, KafkaDestination, ReceiptDestination
@@ -101,10 +102,19 @@ class Config:
             raise ConfigError("messages.receipts needs the confluent-kafka package") from missing
         return ReceiptDestination(partial(Producer, {"bootstrap.servers": servers, **client}), receipts)
 
+    def album_scope(self) -> tuple[Sequence[str], str]:
+        """The album groups and the market that are fetched and loaded."""
+        groups = self.get("music.album_groups", ALBUM_GROUPS)
+        if isinstance(groups, str) or not groups:
+            raise ConfigError("music.album_groups must be a list of at least one group")
+        return groups, self.get("music.market", MARKET)
+
     def music_service(self) -> MusicService:
         """The client for the music catalogue."""
         addresses = self.get("music.base_url"), self.get("music.token_url")
-        return MusicService(*addresses, self.secret("music.client_id"), self.secret("music.client_secret"))
+        login = self.secret("music.client_id"), self.secret("music.client_secret")
+        groups, market = self.album_scope()
+        return MusicService(*addresses, *login, album_groups=groups, market=market)
 
     def weather_service(self) -> WeatherService:
         """The client for geocoding and observations."""

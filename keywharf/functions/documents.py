@@ -1,8 +1,12 @@
 """Strict reading and lossless writing of JSON text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = f"seal_{secrets.token_hex(12)}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,14 +26,16 @@ def parse_complete(text: Column, shape: str) -> Column:
 
     On its own ``from_json`` salvages the front of a cut-off body, ignores what follows the first value and
     takes an object for a list of one. Parsing the text inside an envelope exposes all three in a single pass:
-    the envelope must hold one value and must be read to its end.
+    the envelope must hold one value, must have gained no member and must be read to its end. Its seal cannot be
+    guessed, so no text can close the envelope early or open another.
     """
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = F.from_json(enveloped, f"values array<{shape}>, closed boolean, unreadable string", _STRICT)
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":null}}}}'))
+    envelope = F.from_json(enveloped, f"{_SEAL} map<string, array<{shape}>>, unreadable string", _STRICT)
 
     def sole_value(parsed: Column) -> Column:
-        intact = parsed["unreadable"].isNull() & parsed["closed"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
+        is_sealed = F.map_keys(parsed[_SEAL]) == F.array(F.lit("values"), F.lit(_SEAL))
+        values = parsed[_SEAL]["values"]
+        return F.when(parsed["unreadable"].isNull() & is_sealed & (F.array_size(values) == 1), F.get(values, 0))
 
     # The lambda binds the parsed envelope once; naming it four times would parse four times.
     return F.get(F.transform(F.array(envelope), sole_value), 0)

@@ -56,7 +56,12 @@ class Crawl:
 
 
 def _later_pages(first_pages: DataFrame) -> DataFrame:
-    """The offsets of all pages after the first. They are known at once, so they can be fetched side by side."""
-    step, total = F.col("answer.limit"), F.col("answer.total")
-    paged = usable_answers(first_pages, "struct<limit: int, total: int>").where((step > 0) & (total > step))
+    """The offsets of all pages after the first. They are known at once, so they can be fetched side by side.
+
+    If the first page does not state its ``limit``, pages are taken to be as long as it is.
+    """
+    stated, total = F.col("answer.limit"), F.col("answer.total")
+    step = F.when(stated > 0, stated).otherwise(F.array_size("answer.items"))
+    outline = "struct<items: array<struct<id: string>>, limit: int, total: int>"
+    paged = usable_answers(first_pages, outline).where((step > 0) & (total > step))
     return paged.select("requested_artist_id", F.explode(F.sequence(step, total - 1, step)).alias("offset"))

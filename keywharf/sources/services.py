@@ -9,7 +9,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote, urlencode
 
@@ -22,8 +22,6 @@ SEARCH_HITS = 2
 PAGE_ITEMS = 50
 GEOCODE_CANDIDATES = 5
 
-_LONGEST_PAUSE_SECONDS = 120.0
-
 
 class ServiceError(Exception):
     """A call failed. The message is ``HTTP <status>``, ``timeout`` or ``connection failed``."""
@@ -60,8 +58,7 @@ class Http:
             except ServiceError as failure:
                 if not failure.is_temporary:
                     raise
-                pause = max(failure.retry_after, self.first_pause_seconds * 2**failures)
-                time.sleep(min(pause, _LONGEST_PAUSE_SECONDS))
+                time.sleep(max(failure.retry_after, self.first_pause_seconds * 2**failures))
         return self._once(request)
 
     def _once(self, request: urllib.request.Request) -> str:
@@ -78,13 +75,18 @@ class Http:
 
 @dataclass
 class MusicService:
-    """A catalogue with OAuth 2 client credentials. Each task gets a token and renews it when it expires."""
+    """A catalogue with OAuth 2 client credentials. Each task gets a token and renews it when it expires.
+
+    Albums are asked for only in ``album_groups`` and ``market``; without them, in every group and market.
+    """
 
     base_url: str
     token_url: str
     client_id: str = field(repr=False)
     client_secret: str = field(repr=False)
     http: Http = Http()
+    album_groups: Sequence[str] = ()
+    market: str | None = None
     _token: str | None = field(default=None, init=False, repr=False)
 
     def search(self, term: str, item_type: str) -> str:
@@ -92,8 +94,10 @@ class MusicService:
         return self._get("search", q=term, type=item_type, limit=SEARCH_HITS)
 
     def album_page(self, artist_id: str, offset: int = 0) -> str:
-        """One page of an artist's albums, of every group and market."""
-        return self._get(f"artists/{quote(artist_id, safe='')}/albums", offset=offset, limit=PAGE_ITEMS)
+        """One page of an artist's albums."""
+        scope = {"include_groups": ",".join(self.album_groups), "market": self.market}
+        given = {name: value for name, value in scope.items() if value}
+        return self._get(f"artists/{quote(artist_id, safe='')}/albums", offset=offset, limit=PAGE_ITEMS, **given)
 
     def _get(self, path: str, **parameters: object) -> str:
         url = f"{self.base_url}/{path}?{urlencode(parameters)}"

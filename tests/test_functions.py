@@ -76,8 +76,10 @@ def test_labels_join_and_split(spark):
 def test_only_complete_json_is_parsed(spark):
     # These bodies are broken on purpose for the test.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1},{"a": 2}', '{"a": 1,}', "{'a': 1}", '{"a": NaN}']
+    breaking_out = ['{"a":1}],"x":[2', '{"a":1}],"closed":true} junk', '{"a":1}],"x":[{}', '{"a":1}],"x":null}} junk']
+    breaking_out += ['],"values":[{"a":1}', '{"a":1}]},"x":{"values":[{}']
     not_an_object = ['[{"a": 1}]', "null", '""', "", None]
-    texts = [' {"z": [], "\\u0061": 1}\n', "{}", *broken, *not_an_object]
+    texts = [' {"z": [], "\\u0061": 1}\n', "{}", *broken, *breaking_out, *not_an_object]
     parsed = applied(spark, "string", texts, lambda text: documents.parse_complete(text, "struct<a: double>"))
     assert parsed == [(1.0,), (None,), *[None] * (len(texts) - 2)]
 

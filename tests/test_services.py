@@ -66,10 +66,11 @@ def test_no_more_calls_are_open_than_allowed(spark, tmp_path):
     assert 2 <= max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 4
 
 
-def test_temporary_failures_are_repeated_after_the_pause_asked_for():
+@pytest.mark.parametrize("seconds", [7, 300])
+def test_temporary_failures_are_repeated_after_the_pause_asked_for(seconds):
     with mock.patch("time.sleep") as sleep:
-        assert scripted(refusal(429, **{"Retry-After": "7"}), TimeoutError(), "fine").text(HOST) == "fine"
-    assert sleep.call_args_list == [mock.call(7), mock.call(0)]
+        assert scripted(refusal(429, **{"Retry-After": str(seconds)}), TimeoutError(), "fine").text(HOST) == "fine"
+    assert sleep.call_args_list == [mock.call(seconds), mock.call(0)]
 
 
 @pytest.mark.parametrize(
@@ -101,6 +102,13 @@ def test_a_token_is_reused_until_it_expires():
     ]
 
 
+def test_the_album_groups_and_market_reach_the_request():
+    http = scripted('{"access_token": "one"}', "page")
+    MusicService(HOST, f"{HOST}/token", "id", "secret", http, ["album", "single"], "DE").album_page("a1")
+    asked = dict(parse_qsl(urlsplit(http.open_url.call_args.args[0].full_url).query))
+    assert (asked["include_groups"], asked["market"]) == ("album,single", "DE")
+
+
 def small_world(request, timeout: float) -> io.BytesIO:
     address = urlsplit(request.full_url)
     asked = dict(parse_qsl(address.query))
@@ -117,9 +125,14 @@ def small_world(request, timeout: float) -> io.BytesIO:
     return io.BytesIO(json.dumps(answers[address.path.rsplit("/", 1)[-1]]).encode())
 
 
-def test_a_music_crawl_follows_first_hits_to_their_last_page(spark, tmp_path):
+def world_without_limits(request, timeout: float) -> io.BytesIO:
+    return io.BytesIO(small_world(request, timeout).read().replace(b'"limit": 2, ', b""))
+
+
+@pytest.mark.parametrize("world", [small_world, world_without_limits])
+def test_a_music_crawl_follows_first_hits_to_their_last_page(spark, tmp_path, world):
     asked = [("Echo", "artist"), ("echo", "artist"), ("Down", "artist"), ("Song", "track"), ("Talk", "podcast")]
-    service = MusicService(HOST, f"{HOST}/token", "id", "secret", Http(attempts=1, open_url=small_world))
+    service = MusicService(HOST, f"{HOST}/token", "id", "secret", Http(attempts=1, open_url=world))
     requests = frame(spark, "search_term string, item_type string", asked)
     Crawl(str(tmp_path), dt.datetime(2016, 10, 1)).music(requests, service)
 
