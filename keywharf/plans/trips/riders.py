@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from keywharf.operators.dedupe import distinct_rows
 from keywharf.operators.filters import drop_null_keys
+from keywharf.operators.joins import enrich_left_join
 from keywharf.plans.trips.cleaning import CUSTOMER, SUBSCRIBER, is_weekend, starts_before
-from keywharf.workspace import materialize
+from keywharf.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-# Stations are hashed into this many categories. No trait has more, which bounds the model's size.
-STATION_SLOTS = 2**13
+# No trait but the station has more categories than a 64-bit duration has magnitudes. Those fit into the plan.
+_CATEGORIES = 65
 
 # Every category starts with this many average trips, so that a rare one shifts the odds only a little.
 PRIOR_TRIPS = 30
@@ -46,9 +47,8 @@ def _riders_by_type() -> list[Column]:
 
 
 def _traits() -> dict[str, Column]:
-    """What the model knows of a trip, as category numbers in which 0 stands for a missing value."""
+    """What the model knows of a trip besides its station, as category numbers in which 0 stands for a missing value."""
     traits = {
-        "station": F.pmod(F.xxhash64("start_station_id"), F.lit(STATION_SLOTS)),
         "hour": F.hour("starttime") + 24 * is_weekend("starttime").cast("int"),
         "no_birth_year": F.col("birth_year").isNull(),
         "returns_to_start": F.col("start_station_id") == F.col("end_station_id"),
@@ -57,20 +57,35 @@ def _traits() -> dict[str, Column]:
     return {name: F.zeroifnull(value.cast("int") + 1).alias(name) for name, value in traits.items()}
 
 
-def _learn_log_odds(training: DataFrame, traits: list[str]) -> Column:
-    """The fitted model, as an expression over the trait columns."""
-    tallies = np.zeros((len(traits), STATION_SLOTS + 1, 2))
-    categories = training.select("usertype", F.posexplode(F.array(*traits)))
-    for trait, category, *riders in categories.groupBy("pos", "col").agg(*_riders_by_type()).collect():
-        tallies[trait, category] = riders
+def _station() -> Column:
+    """The start station as a key under which a missing one is a station too."""
+    return F.struct("start_station_id").alias("station")
 
-    overall = tallies[0].sum(axis=0) + 1
-    smoothed = tallies + PRIOR_TRIPS * overall / overall.sum()
+
+def _tally(training: DataFrame, traits: list[str]) -> DataFrame:
+    """The ``customers`` and ``subscribers`` of each ``trait`` and ``category``. The station is the last trait."""
+    categories = training.select("usertype", F.posexplode(F.array(*traits, "start_station_id")))
+    counted = categories.groupBy("pos", "col").agg(*_riders_by_type())
+    return counted.toDF("trait", "category", "customers", "subscribers")
+
+
+def _learn_log_odds(tallies: DataFrame, traits: list[str]) -> tuple[Column, DataFrame]:
+    """The fitted model: an expression over the trait columns, and the further ``shift`` of each ``station``."""
+    counts = np.zeros((len(traits), _CATEGORIES, 2))
+    for trait, category, *riders in tallies.where(F.col("trait") < len(traits)).collect():
+        counts[trait, category] = riders
+
+    overall = counts[0].sum(axis=0) + 1
+    prior_customers, prior_subscribers = (PRIOR_TRIPS * overall / overall.sum()).tolist()
     base = float(np.log(overall[0] / overall[1]))
-    shifts = np.log(smoothed[..., 0] / smoothed[..., 1]) - base
-    # A list passed as JSON text becomes one literal; passed as a list it would become thousands of them.
+    shifts = np.log((counts[..., 0] + prior_customers) / (counts[..., 1] + prior_subscribers)) - base
+    # A list passed as JSON text becomes one literal; passed as a list it would become hundreds of them.
     tables = [F.from_json(F.lit(json.dumps(shift.round(9).tolist())), "array<double>") for shift in shifts]
-    return sum((F.get(table, F.col(name)) for name, table in zip(traits, tables, strict=True)), F.lit(base))
+    log_odds = sum((F.get(table, F.col(name)) for name, table in zip(traits, tables, strict=True)), F.lit(base))
+
+    stations = tallies.where(F.col("trait") == len(traits)).withColumnRenamed("category", "start_station_id")
+    shift = F.log((F.col("customers") + prior_customers) / (F.col("subscribers") + prior_subscribers)) - base
+    return log_odds, stations.select(_station(), shift.alias("shift"))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -85,12 +100,15 @@ def impute_user_types(trips: DataFrame, learn_before: dt.date) -> Imputation:
     """Learn from the labelled trips before ``learn_before`` and give every other trip a ``customer_probability``."""
     traits, timed = _traits(), drop_null_keys(trips, ["starttime"])
     is_training = _is_labelled() & starts_before(learn_before)
-    training = distinct_rows(timed.where(is_training), keep=["usertype", *traits.values()])
-    probability = 1 / (1 + F.exp(-_learn_log_odds(training, list(traits))))
-
+    training = distinct_rows(timed.where(is_training), keep=["usertype", "start_station_id", *traits.values()])
     shown = ("starttime", "bikeid", "start_station_id", "tripduration", "usertype")
     others = distinct_rows(timed.where(~is_training), keep=[*shown, *traits.values()])
-    rows = materialize(others.select(*shown, probability.alias("customer_probability")), "user-types")
+
+    with Scratch(trips.sparkSession, "rider-tallies") as scratch:
+        log_odds, stations = _learn_log_odds(scratch.keep(_tally(training, list(traits))).rows, list(traits))
+        probability = 1 / (1 + F.exp(-log_odds - F.zeroifnull("shift")))
+        scored = enrich_left_join(others, stations, {"station": _station()})
+        rows = materialize(scored.select(*shown, probability.alias("customer_probability")), "user-types")
     imputation = Imputation(rows, area_under_roc(rows))
     log.info("area under the ROC curve on the labelled later trips: %s", imputation.area_under_roc)
     return imputation

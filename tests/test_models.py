@@ -62,6 +62,22 @@ def test_user_types_are_told_apart(spark, folder):
     assert area >= (0.85 if training.sum() >= 10_000 else 0.7)
 
 
+def test_no_two_stations_share_a_weight(spark):
+    """Each station has only one kind of rider, so any two that were merged would blur half of the time."""
+    rides = spark.range(40_000).selectExpr(
+        "if(id < 20000, TIMESTAMP_NTZ'2016-08-01', TIMESTAMP_NTZ'2016-09-05') AS starttime",
+        "id % 20000 AS start_station_id",
+        "if(id % 2 = 0, 'Customer', 'Subscriber') AS usertype",
+        "-1L AS end_station_id",
+        "600L AS tripduration",
+        "1L AS bikeid",
+        "1980 AS birth_year",
+    )
+    scored = riders.impute_user_types(rides, LEARN_BEFORE)
+    assert scored.rows.select("usertype", "customer_probability").distinct().count() == 2
+    assert scored.area_under_roc == 1
+
+
 def test_durations_beat_the_training_median(spark, folder):
     tables = [read_table(spark, str(folder), name) for name in ("bike_trips", "bike_stations")]
     result = durations.predict_durations(*tables, LEARN_BEFORE)
