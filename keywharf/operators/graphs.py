@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.workspace import Scratch, materialize
 
+SHARD_LINKS = 100_000
+
+_HOPS_PER_PASS = 3
+
 _STEPS_PER_PASS = 4
 
 # Leaping ahead usually halves the passes but is not certain to help. Plain steps, which always converge, follow.
@@ -70,27 +74,69 @@ def connected_members(memberships: DataFrame) -> DataFrame:
         return materialize(resolved.toDF("member", "component"), "components")
 
 
-def hops_from(starts: DataFrame, memberships: DataFrame) -> DataFrame:
+def _node(is_group: bool, name: str) -> Column:
+    return F.struct(F.lit(is_group).alias("is_group"), F.col(name).alias("id"))
+
+
+def _adjacency(memberships: DataFrame, shard_links: int) -> DataFrame:
+    """Each membership in both directions, from a ``shard`` of ``node`` to ``other``, which has ``other_shards``.
+
+    The links of a crowded group or a busy member are dealt to several shards, so that no task follows them all.
+    """
+    member, group = _node(False, "member"), _node(True, "group")
+    links = memberships.select(F.stack(F.lit(2), member, group, group, member).alias("node", "other"))
+    crowded = links.groupBy("node").agg(F.ceil(F.count("*") / shard_links).alias("shards")).where("shards > 1")
+    sized = enrich_left_join(links, crowded, ["node"])
+    sized = enrich_left_join(sized, crowded.toDF("other", "other_shards"), ["other"]).fillna(1)
+    return sized.withColumn("shard", F.pmod(F.xxhash64("other"), "shards"))
+
+
+def _step_outwards(reached: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """Add the neighbours of the nodes reached in the step before, unless they are among ``reached`` already."""
+    shards = F.when(F.col("steps") == step - 1, F.sequence(F.lit(0), F.col("shards") - 1))
+    followed = reached.withColumn("shard", F.explode_outer(shards)).join(links, ["node", "shard"], "left")
+    offers = followed.selectExpr(
+        "origin", f"stack(2, node, shards, steps, other, other_shards, {step}) AS (node, shards, steps)"
+    )
+    best = F.min(F.struct("steps", "origin")).alias("best")
+    return offers.where("node IS NOT NULL").groupBy("node", "shards").agg(best).select("node", "shards", "best.*")
+
+
+def hops_from(starts: DataFrame, memberships: DataFrame, shard_links: int = SHARD_LINKS) -> DataFrame:
     """Breadth-first search from every ``member`` of ``starts``, one hop being a shared group.
 
-    Returns each reached ``member`` with its ``hops`` and its ``origin``, the lowest start at that distance.
-    A group is used once and then leaves the search, so every pass reads less than the one before.
+    Returns each reached ``member`` with its ``hops`` and its ``origin``, the lowest start at that distance. Groups
+    and members must be named by the same type.
+
+    The search steps from members to groups and back. A step can lead back only to the nodes of the step before, so
+    a pass starts from the last two frontiers and writes only the frontiers that it adds. The memberships are written
+    once and stay cached in the order in which they are joined.
     """
-    lowest_origin = F.min("origin").alias("origin")
-    with Scratch(memberships.sparkSession, "hops") as scratch:
-        first = scratch.keep(starts.selectExpr("member", "0 AS hops", "member AS origin").distinct())
-        frontier, unused, levels = first.rows.drop("hops"), memberships.select("group", "member"), [first.path]
-        while True:
-            entered = lookup_join(unused, frontier, ["member"]).groupBy("group").agg(lowest_origin)
-            waiting = lookup_join(unused, frontier, ["member"], "left_anti").withColumn("hops", F.lit(len(levels)))
-            offers = scratch.keep(enrich_left_join(waiting, entered, ["group"]), reached=F.count("origin"))
-            if not offers.figures["reached"]:
-                break
-            levels.append(offers.path)
-            frontier = offers.rows.where("origin IS NOT NULL").groupBy("member").agg(lowest_origin)
-            unused = offers.rows.where("origin IS NULL").select("group", "member")
-        offered = memberships.sparkSession.read.schema(first.rows.schema).parquet(*levels).where("origin IS NOT NULL")
-        return materialize(offered.groupBy("member", "hops").agg(lowest_origin), "hops")
+    spark = memberships.sparkSession
+    with Scratch(spark, "hops") as scratch:
+        adjacency = scratch.keep(_adjacency(memberships, shard_links)).rows
+        first = starts.select(_node(False, "member").alias("node"), F.col("member").alias("origin")).distinct()
+        first = enrich_left_join(first, adjacency.where("shards > 1").select("node", "shards").distinct(), ["node"])
+        found = scratch.keep(first.fillna({"shards": 1}).withColumn("steps", F.lit(0)), furthest=F.max("steps"))
+
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        links = adjacency.drop("shards").repartition(partitions, "node", "shard").sortWithinPartitions("node", "shard")
+        paths, steps = [found.path], 0
+        try:
+            links.persist()
+            while found.figures["furthest"] == steps:
+                # Counting from the start of the pass lets every pass reuse the code that was generated for the first.
+                reached = found.rows.withColumn("steps", F.col("steps") - steps).where("steps >= -1")
+                for step in range(1, 2 * _HOPS_PER_PASS + 1):
+                    reached = _step_outwards(reached, links, step)
+                added = reached.where("steps > 0").withColumn("steps", F.col("steps") + steps)
+                found = scratch.keep(added, furthest=F.max("steps"))
+                paths.append(found.path)
+                steps += 2 * _HOPS_PER_PASS
+        finally:
+            links.unpersist()
+        members = spark.read.schema(found.rows.schema).parquet(*paths).where("NOT node.is_group")
+        return materialize(members.selectExpr("node.id AS member", "int(steps / 2) AS hops", "origin"), "hops")
 
 
 def _moves(edges: DataFrame) -> DataFrame:

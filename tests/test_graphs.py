@@ -10,6 +10,7 @@ import pytest
 from keywharf.operators import graphs
 from keywharf.plans.music import collaborations
 from keywharf.plans.trips.network import flow_rank
+from keywharf.workspace import Scratch
 from tests.builders import artist_search, credit, frame, hit, table, trip
 from tests.support import rows_of
 
@@ -44,7 +45,7 @@ def test_groups_are_the_connected_artists(spark):
 
 def test_one_huge_album_is_contracted_in_a_single_pass(spark):
     memberships = spark.range(50_000).selectExpr("'crowd' AS group", "id AS member")
-    with mock.patch.object(graphs, "_elect_leaders", wraps=graphs._elect_leaders) as elections:
+    with mock.patch.object(graphs, "elect_leaders", wraps=graphs.elect_leaders) as elections:
         assert graphs.connected_members(memberships).select("component").distinct().count() == 1
     assert elections.call_count == 1
 
@@ -64,6 +65,21 @@ def test_hops_lead_to_the_lowest_of_the_nearest_starts(spark):
     assert rows_of(found) == sorted((member, *min(offers[member], default=(None, None))) for member in everyone)
 
 
+def test_a_long_chain_is_followed_without_rewriting_the_credits(spark):
+    chain = spark.range(200).selectExpr("id AS group", "explode(array(id, id + 1)) AS member")
+    crowds = spark.range(1000, 6000).selectExpr("if(id < 1100, 199, -1) AS group", "id AS member")
+    written, keep = [], Scratch.keep
+
+    def counted(*arguments, **figures):
+        written.append(keep(*arguments, **figures))
+        return written[-1]
+
+    with mock.patch.object(Scratch, "keep", counted):
+        found = graphs.hops_from(spark.range(1).toDF("member"), chain.union(crowds), shard_links=30)
+    assert rows_of(found) == [*[(n, n, 0) for n in range(201)], *[(n, 200, 0) for n in range(1000, 1100)]]
+    assert sum(step.row_count for step in written) < 2.2 * 5400
+
+
 def test_flow_rank_solves_its_equations(spark):
     draw, size = random.Random(7), 30
     routes = [(draw.randrange(20), 0 if draw.random() < 0.4 else draw.randrange(27)) for _ in range(300)]
