@@ -3,7 +3,8 @@
 Picture a walk that goes from an artist to one of their shared albums and on to one of its artists, twice over.
 A genre's score is the chance that the walk ends at an artist of that genre, given that it ends at one whose
 genres are known. The second leg sees past partners whose own genres are unknown or untypical of their circle.
-Weights pass through the albums, so artists are never paired with each other.
+Weights pass through the albums, so artists are never paired with each other. The artists whose only shared album
+is the same one all walk alike and count as one *walker*, so a crowded album's genres are not copied to each of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,44 +21,43 @@ _SCORE_DECIMALS = 9
 
 
 def _shared_credits(albums: DataFrame) -> DataFrame:
-    """The credits of albums with several artists, with the number of choices that the walk has at each end."""
+    """The credits of albums with several artists, with their ``walker`` and the walk's choices at each end."""
     line_ups = group_count(albums, ["id"], "artists_of_album").where(F.col("artists_of_album") > 1)
     shared = lookup_join(albums.select("id", "artist_id"), line_ups, ["id"])
-    return lookup_join(shared, group_count(shared, ["artist_id"], "albums_of_artist"), ["artist_id"])
+    counted = lookup_join(shared, group_count(shared, ["artist_id"], "albums_of_artist"), ["artist_id"])
+    has_one_album = F.col("albums_of_artist") == 1
+    name = F.when(has_one_album, F.col("id")).otherwise(F.col("artist_id"))
+    return counted.withColumn("walker", F.struct(has_one_album.alias("is_album"), name.alias("name")))
 
 
-def _credits_around(credits: DataFrame, artists: DataFrame) -> DataFrame:
-    """All credits of the albums on which any of the artists appears."""
-    return keep_listed(credits, keep_listed(credits, artists, ["artist_id"]), ["id"])
+def _album_mixes(seats: DataFrame, weights: DataFrame, holder: str) -> DataFrame:
+    """For each album and genre, the mean ``weight`` of its artists. A seat stands for ``heads`` of them."""
+    share = F.col("weight") * F.col("heads") / F.col("artists_of_album")
+    return lookup_join(seats, weights, [holder]).groupBy("id", "genres").agg(F.sum(share).alias("weight"))
 
 
-def _one_leg(weights: DataFrame, credits: DataFrame, receivers: DataFrame) -> DataFrame:
-    """For each receiver and genre, the mean ``weight`` of the artists on the receiver's albums."""
-    mixes = (
-        lookup_join(credits, weights, ["artist_id"])
-        .groupBy("id", "genres")
-        .agg(F.sum(F.col("weight") / F.col("artists_of_album")).alias("weight"))
-    )
-    return (
-        lookup_join(keep_listed(credits, receivers, ["artist_id"]), mixes, ["id"])
-        .groupBy("artist_id", "genres")
-        .agg(F.sum(F.col("weight") / F.col("albums_of_artist")).alias("weight"))
-    )
+def _walker_mixes(seats: DataFrame, album_mixes: DataFrame) -> DataFrame:
+    """For each walker and genre, the mean ``weight`` of its albums."""
+    share = F.col("weight") / F.col("albums_of_artist")
+    return lookup_join(seats, album_mixes, ["id"]).groupBy("walker", "genres").agg(F.sum(share).alias("weight"))
 
 
-def _walk_scores(wanted: DataFrame, styles: DataFrame, albums: DataFrame) -> DataFrame:
-    """``artist_id``, ``genres`` and ``score`` for the wanted artists whose walk can reach a known one."""
+def _walk_scores(walkers: DataFrame, styles: DataFrame, credits: DataFrame, scratch: Scratch) -> DataFrame:
+    """``walker``, ``genres`` and ``score`` for those of the walkers who can reach a known artist."""
     # The weight of the null genre, which every known artist has, is the chance of reaching any of them.
     known = styles.unionByName(styles.select("artist_id").distinct(), allowMissingColumns=True)
-    with Scratch(wanted.sparkSession, "genre-walk") as scratch:
-        credits = scratch.keep(_shared_credits(albums)).rows
-        partners = scratch.keep(_credits_around(credits, wanted)).rows
-        circles = _one_leg(known.withColumn("weight", F.lit(1.0)), _credits_around(credits, partners), partners)
-        reached = materialize(_one_leg(circles, partners, wanted), "genre-weights")
-    any_genre = reached.where(F.col("genres").isNull()).select("artist_id", F.col("weight").alias("known"))
+    seats = group_count(credits, ["id", "walker", "artists_of_album", "albums_of_artist"], "heads")
+    own = keep_listed(seats, walkers, ["walker"])
+    partners = scratch.keep(keep_listed(seats, own, ["id"])).rows
+    of_partners = keep_listed(seats, partners, ["walker"])
+
+    last = keep_listed(credits, of_partners, ["id"]).withColumn("heads", F.lit(1))
+    circles = _walker_mixes(of_partners, _album_mixes(last, known.withColumn("weight", F.lit(1.0)), "artist_id"))
+    reached = scratch.keep(_walker_mixes(own, _album_mixes(partners, circles, "walker"))).rows
+    any_genre = reached.where(F.col("genres").isNull()).select("walker", F.col("weight").alias("known"))
     score = F.round(F.col("weight") / F.col("known"), _SCORE_DECIMALS).alias("score")
-    scored = lookup_join(reached.where(F.col("genres").isNotNull()), any_genre, ["artist_id"])
-    return scored.select("artist_id", "genres", score)
+    scored = lookup_join(reached.where(F.col("genres").isNotNull()), any_genre, ["walker"])
+    return scored.select("walker", "genres", score)
 
 
 def _contenders(styles: DataFrame, usage: DataFrame, n: int) -> DataFrame:
@@ -70,10 +70,10 @@ def _contenders(styles: DataFrame, usage: DataFrame, n: int) -> DataFrame:
     return counted.where(F.col("artists") > 1).select(styles.columns).union(unshared.select(styles.columns))
 
 
-def _most_common(styles: DataFrame, n: int) -> Column:
+def _most_common(styles: DataFrame, usage: DataFrame, n: int) -> Column:
     """A list of the ``n`` genres that most artists have, best first, with that share of artists as ``score``."""
     share = F.col("artists") / styles.agg(F.count_distinct("artist_id")).scalar()
-    best = group_count(styles, ["genres"], "artists").orderBy(F.desc("artists"), "genres").limit(n)
+    best = usage.orderBy(F.desc("artists"), "genres").limit(n)
     ranked = F.struct(-F.col("artists"), "genres", F.round(share, _SCORE_DECIMALS).alias("score"))
     return best.select(ranked.alias("genre")).agg(F.sort_array(F.collect_list("genre"))).scalar()
 
@@ -85,13 +85,17 @@ def suggest_genres(wanted: DataFrame, known: DataFrame, albums: DataFrame, n: in
     albums lead to no known one and who is offered the most common genres instead.
     """
     styles = known.select(F.col("id").alias("artist_id"), "genres")
-    usage = group_count(styles, ["genres"], "artists")
-    scores = lookup_join(_walk_scores(wanted, _contenders(styles, usage, n), albums), usage, ["genres"])
-    ranked = top_n_per_group(scores, ["artist_id"], [F.desc("score"), F.desc("artists"), "genres"], n, "genre_rank")
-    learned = ranked.join(wanted, "artist_id").drop("artists").withColumn("basis", F.lit("partners"))
+    usage = materialize(group_count(styles, ["genres"], "artists"), "genre-usage")
+    with Scratch(wanted.sparkSession, "genre-walk") as scratch:
+        credits = scratch.keep(_shared_credits(albums)).rows
+        walkers = keep_listed(credits, wanted, ["artist_id"]).select("artist_id", "walker").distinct()
+        scores = lookup_join(_walk_scores(walkers, _contenders(styles, usage, n), credits, scratch), usage, ["genres"])
+        best = top_n_per_group(scores, ["walker"], [F.desc("score"), F.desc("artists"), "genres"], n, "genre_rank")
+        ranked = materialize(lookup_join(walkers, best, ["walker"]).drop("walker", "artists"), "genre-ranks")
+    learned = ranked.join(wanted, "artist_id").withColumn("basis", F.lit("partners"))
     guessed = (
-        drop_listed(wanted, scores, ["artist_id"])
-        .withColumn("common", _most_common(styles, n))
+        drop_listed(wanted, ranked, ["artist_id"])
+        .withColumn("common", _most_common(styles, usage, n))
         .select(*wanted.columns, F.posexplode("common").alias("position", "guess"))
         .select(*wanted.columns, (F.col("position") + 1).alias("genre_rank"), "guess.genres", "guess.score")
         .withColumn("basis", F.lit("catalogue"))

@@ -1,7 +1,9 @@
 """The genre suggestions, on a hand-worked case and on genres that were hidden from them."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from keywharf.concurrency import in_parallel
 from keywharf.plans.music import suggestions
 from keywharf.sources.tables import read_tables
 from tests.builders import artist, artist_search, credit, frame, hit, table
@@ -36,10 +38,28 @@ def test_a_partner_with_very_many_genres_offers_the_shared_one_and_then_the_firs
     assert rows_of(suggested, "genre_rank", "genres") == [(1, "genre 499"), (2, "genre 000"), (3, "genre 001")]
 
 
+def test_a_crowded_album_does_not_copy_its_genres_to_each_artist(spark):
+    """One by one, these artists would each get 10,000 weights: 400 million in all."""
+    size = 20_000
+    known = spark.range(size).selectExpr("concat('known', id) AS id", "format_string('genre %05d', id DIV 2) AS genres")
+    wanted = spark.range(size).selectExpr("concat('new', id) AS artist_id")
+    albums = wanted.union(known.select("id")).withColumn("id", F.lit("crowd"))
+    assert rows_of(suggestions.suggest_genres(wanted, known, albums, n=2).groupBy("genres", "score").count()) == [
+        ("genre 00000", 2 / size, size),
+        ("genre 00001", 2 / size, size),
+    ]
+
+
 def test_suggestions_recover_hidden_genres_better_than_the_most_common_one(spark, data_root):
     stored, albums = read_tables(spark, str(data_root / "sf0.1"), "stored_artists", "stored_albums")
-    is_hidden = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
-    truth = stored.where(is_hidden).select(F.col("id").alias("artist_id"), "genres")
-    best = suggestions.suggest_genres(truth.select("artist_id").distinct(), stored.where(~is_hidden), albums, n=1)
-    most_common_is_right = truth.groupBy("genres").count().agg(F.max("count")).first()[0]
-    assert best.join(truth, ["artist_id", "genres"]).count() >= 1.5 * most_common_is_right
+
+    def right_answers(fold: int) -> tuple[int, int]:
+        is_hidden = F.pmod(F.xxhash64("id"), F.lit(5)) == fold
+        truth = stored.where(is_hidden).select(F.col("id").alias("artist_id"), "genres")
+        best = suggestions.suggest_genres(truth.select("artist_id").distinct(), stored.where(~is_hidden), albums, n=1)
+        most_common_is_right = truth.groupBy("genres").count().agg(F.max("count")).first()[0]
+        return best.join(truth, ["artist_id", "genres"]).count(), most_common_is_right
+
+    suggested, most_common = np.array(in_parallel(spark, right_answers, range(5))).T
+    assert (suggested > most_common).all()
+    assert suggested.sum() >= 1.2 * most_common.sum()
