@@ -61,20 +61,22 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--only", nargs="+", choices=LOADS, default=list(LOADS))
     load.add_argument("--runs-from", type=utc_time, metavar="TIME", help="skip the runs before this time")
     load.add_argument("--strict", action="store_true", help="fail instead of setting invalid rows aside")
-    load.add_argument("--to-database", action="store_true", help="also merge the changed rows into the database")
+    load.add_argument("--to-database", action="store_true", help="also bring the database's tables up to date")
 
     add("load-weather-runs", commands.load_weather_runs)
 
     loaded = add("publish-loaded", commands.publish_loaded)
     loaded.add_argument("job_id", type=plain_name)
     loaded.add_argument("--wait", type=float, default=WAIT_LIMIT_SECONDS, metavar="SECONDS")
-    loaded.add_argument("--changes-only", action="store_true", help="send only the rows that the load added or changed")
+    rows = loaded.add_mutually_exclusive_group()
+    rows.add_argument("--changes-only", action="store_true", help="send only the rows that the load added or changed")
+    rows.add_argument("--from-database", action="store_true", help="wait for the job's database copy and send that")
 
     publish = add("publish", commands.publish)
     publish.add_argument("table")
     publish.add_argument("--key", default="id", help="the column that becomes the message key")
     publish.add_argument("--from-database", action="store_true")
-    publish.add_argument("--split-column", help="an integer column by which to divide the database read")
+    publish.add_argument("--split-column", help="the column by which to divide the database read, if not the key")
 
     add("resend", commands.resend)
 
@@ -83,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="the folder in which Parquet files land")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
 
+    add("fold", commands.fold).add_argument("job", choices=commands.LIVE_TABLES)
     add("list", commands.list_queries)
 
     query = add("query", commands.query)

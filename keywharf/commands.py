@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from functools import partial
 from numbers import Real
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from keywharf.config import Config, ConfigError
 from keywharf.plans.messages.publish import publish_snapshot, resend_failed
@@ -25,16 +26,20 @@ from keywharf.sources import tables
 from keywharf.sources.database import DatabaseTable, scan_jdbc
 from keywharf.streaming import jobs as streams
 from keywharf.streaming.arrivals import Arrivals
+from keywharf.workspace import Written
 
 Parameters = Sequence[tuple[str, object]]
 
 STREAM_TABLES = {
-    "trips-report": streams.LIVE_REPORT,
+    "trips-report": REPORT,
     "delivery-counts": streams.DELIVERY_COUNTS,
     "weather-history": streams.LIVE_WEATHER,
     "artists-copy": streams.ARTISTS_COPY,
 }
 
+# The streams that only add changes beside their table.
+LIVE_TABLES = {"weather-history": streams.live_weather, "artists-copy": streams.live_artists}
+
 
 def _session(config: Config) -> SparkSession:
     return build_session(config.get("spark", {}))
@@ -56,6 +61,11 @@ def _show_delivery(delivery: Delivery) -> None:
     print(f"sent {delivery.sent}, delivered {delivery.delivered}, failed {delivery.failed}")
 
 
+def _show_written(written: Written, what: str, order_by: Sequence[str | Column]) -> None:
+    written.rows.orderBy(*order_by).show(truncate=False)
+    print(f"all {written.row_count} {what} are in {written.path}")
+
+
 def list_queries(_config: Config) -> None:
     """List the ready-made queries and their parameters."""
     for name, function in all_queries().items():
@@ -100,13 +110,13 @@ def report(config: Config, *, month: dt.date | None, require_station_id: bool) -
 
 
 def restate(config: Config, *, cutoff: dt.date) -> None:
-    """Fold the trips loaded after a day into the warehouse's report table, and show the rows that changed."""
+    """Fold the trips loaded after a day into the warehouse's report table, and list the rows that changed."""
     path, spark = _in_warehouse(config, REPORT), _session(config)
     table = KeyedTable(spark, path, REPORT)
     inputs = [tables.scan_table(spark, config.table_ref(name)) for name in ("bike_trips", "bike_stations")]
     if not table.version:
         write_first_report(table, *inputs, cutoff)
-    fold_in_late_trips(table, *inputs, cutoff).show()
+    _show_written(fold_in_late_trips(table, *inputs, cutoff), "changed rows", REPORT.keys)
 
 
 def fetch(config: Config, *, service: str) -> None:
@@ -130,26 +140,35 @@ def load(
     warehouse, spark = config.get("warehouse"), _session(config)
     inputs = {table: config.table(spark, table) for name in names for table in LOADS[name].inputs}
     inputs |= {f"stored_{name}": config.initial_rows(spark, f"stored_{name}") for name in names}
-    job = LoadJob(spark, inputs, warehouse, job_id, "fail" if strict else "reject", runs_from=runs_from)
+    groups, market = config.album_scope()
+    on_invalid, options = "fail" if strict else "reject", {"albums": {"groups": groups, "market": market}}
+    job = LoadJob(spark, inputs, warehouse, job_id, on_invalid, runs_from=runs_from, options=options)
     job.run(names)
     if to_database:
-        job.copy_changes_to(config.database(), config.get("database.schema"), names)
+        job.copy_to(config.database(), config.get("database.schema"), names)
     job.account(names).show()
 
 
 def load_weather_runs(config: Config) -> None:
-    """Load each weather run entirely or not at all, and show the log of the latest runs."""
+    """Load each weather run entirely or not at all, and log what became of each."""
     path, spark = _in_warehouse(config, WEATHER), _session(config)
     target = KeyedTable(spark, path, WEATHER, config.initial_rows(spark, "stored_weather"))
     run_log = load_whole_runs(*[config.table(spark, name) for name in LOADS["weather"].inputs], target)
-    run_log.orderBy("run_at", ascending=False).show(truncate=False)
+    _show_written(run_log, "runs", [F.desc("run_at")])
 
 
-def publish_loaded(config: Config, *, job_id: str, topic: str, wait: float, changes_only: bool) -> None:
+def publish_loaded(
+    config: Config, *, job_id: str, topic: str, wait: float, changes_only: bool, from_database: bool
+) -> None:
     """Wait for a load job's artists, then publish them as messages."""
     destination, warehouse, spark = config.destination(), config.get("warehouse"), _session(config)
     job = LoadJob(spark, {"stored_artists": config.initial_rows(spark, "stored_artists")}, warehouse, job_id)
-    _show_delivery(job.publish_artists(destination, topic, wait, changes_only))
+    if from_database:
+        database, schema = config.database(), config.get("database.schema")
+        delivery = job.publish_copied_artists(database, schema, destination, topic, wait)
+    else:
+        delivery = job.publish_artists(destination, topic, wait, changes_only)
+    _show_delivery(delivery)
 
 
 def publish(config: Config, *, table: str, topic: str, key: str, from_database: bool, split_column: str | None) -> None:
@@ -191,6 +210,12 @@ def stream(config: Config, *, job: str, folder: str, topic: str, every: str | No
     running.awaitTermination()
 
 
+def fold(config: Config, *, job: str) -> None:
+    """Merge the changes that a stream has added into its table, which makes the table quicker to read."""
+    live = LIVE_TABLES[job](_session(config), _of_stream(config, job, "table"))
+    print(f"folded {0 if live.table.version is None else live.fold()} batches")
+
+
 def superseded(config: Config) -> None:
     """List the warehouse folders that no table uses any more, for a retention job. Nothing is deleted."""
     specs = {_in_warehouse(config, spec): spec for spec in (*STORED_TABLES.values(), REPORT)}
@@ -199,3 +224,6 @@ def superseded(config: Config) -> None:
     for table in (KeyedTable(spark, path, spec) for path, spec in specs.items()):
         for folder in table.superseded_folders() if table.version else ():
             print(folder)
+    for live in (open_table(spark, _of_stream(config, job, "table")) for job, open_table in LIVE_TABLES.items()):
+        for folder in live.folded_folders() if live.table.version else ():
+            print(folder)

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from keywharf.functions.dates import epoch_micros, floor_divide, micros
-from keywharf.operators.ordered import MIN_SLICE_ROWS, key_total, sliced_window, total_before
+from keywharf.operators.joins import lookup_join
+from keywharf.operators.ordered import MIN_SLICE_ROWS, find_cuts, key_total, sliced_window, total_before
 from keywharf.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A block of time is this many window radii long, so a quarter of the rows are also copied to a neighbour.
-_RADII_PER_BLOCK = 8
+# A block with its two margins is three radii long. On a common clock, blocks this far apart cannot see each other.
+_RADII_APART = 5
 
 
 def count_and_median(
@@ -37,7 +38,7 @@ def count_and_median(
     valued = F.when(F.col(column).isNull(), 0).otherwise(F.col("_rows"))
     sums = {"_below": total_before(valued), "_values": key_total(valued), "row_count": key_total(F.col("_rows"))}
     return (
-        sliced_window(tallies, keys, [column], sums, min_slice_rows, sample_from=rows)
+        sliced_window(tallies, keys, [column], sums, cuts=find_cuts(rows, keys, [column], min_slice_rows))
         .where(F.col("_values").between(2 * F.col("_below"), 2 * (F.col("_below") + valued)))
         .groupBy(*keys, "row_count")
         .agg(F.avg(column).alias("median"))
@@ -86,7 +87,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Ite
 
 def _summarise_neighbours(table: pa.Table, group: np.ndarray, value: str, radius: int) -> pa.Table:
     """Add the neighbour count and the two middle neighbour values to whole, sorted blocks."""
-    clock = group * radius * (_RADII_PER_BLOCK + 4) + table["_offset"].to_numpy()
+    clock = group * radius * _RADII_APART + table["_offset"].to_numpy()
     values = table[value].to_numpy()
     start = np.searchsorted(clock, clock - radius, side="left")
     end = np.searchsorted(clock, clock + radius, side="right")
@@ -105,8 +106,20 @@ def _summarise_neighbours(table: pa.Table, group: np.ndarray, value: str, radius
     return kept
 
 
+def _lively_blocks(rows: DataFrame, keys: Sequence[str], value: str, quiet_span: int) -> DataFrame:
+    """Each ``_block`` whose values, margins included, span over ``quiet_span``, with each ``_home`` of its rows."""
+    extremes = rows.groupBy(*keys, "_home").agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    spans = extremes.withColumn("_block", _around("_home")).groupBy(*keys, "_block")
+    lively = spans.agg((F.max("high") - F.min("low")).alias("span")).where(F.col("span") > quiet_span)
+    return lively.select(*keys, "_block", _around("_block").alias("_home"))
+
+
+def _around(block: str) -> Column:
+    return F.explode(F.sequence(F.col(block) - 1, F.col(block) + 1))
+
+
 def with_neighbour_middles(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, radius: dt.timedelta
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, radius: dt.timedelta, quiet_span: int = -1
 ) -> DataFrame:
     """Describe the other rows of each row's key that lie within ``radius`` of it, either way.
 
@@ -115,28 +128,28 @@ def with_neighbour_middles(
     rows without a neighbour are left out.
 
     A sliding frame would rebuild its median for every row, which is quadratic for a key that reports often.
-    Instead Spark cuts each key into blocks of time, copies the margins to the adjacent blocks and sorts them,
-    and each task answers all windows of a batch together, holding one batch and one block at a time. With a
-    radius of a day and a reading every second, a block has 864,000 rows.
+    Instead Spark cuts each key into blocks of one radius, gives each its two neighbours as margins and sorts them,
+    and each task answers all windows of a batch together, holding one batch and one block at a time.
+
+    A search for outliers can set ``quiet_span``. No row of a block whose values span no more than that, margins
+    included, is further than that from its median, so such blocks are left out before they reach Python.
     """
     reach = micros(radius)
     if reach <= 0:
         raise ValueError(f"the radius must be positive, not {radius}")
-    width = reach * _RADII_PER_BLOCK
     block_keys = [*keys, "_block"]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, block_keys):
             yield from _summarise_neighbours(table, _group_numbers(table, block_keys), value, reach).to_batches()
 
-    moment = F.col("_moment")
-    blocks = F.sequence(floor_divide(moment - reach, width), floor_divide(moment + reach, width))
-    offset = moment - F.col("_block") * width
+    moment = epoch_micros(F.col(time))
+    placed = rows.withColumn("_home", floor_divide(moment, reach))
+    offset = moment - F.col("_block") * reach
     added = [StructField(name, LongType()) for name in ("neighbours", "lower_middle", "upper_middle")]
     return (
-        rows.withColumn("_moment", epoch_micros(F.col(time)))
-        .withColumn("_block", F.explode(blocks))
-        .select(*rows.columns, "_block", offset.alias("_offset"), offset.between(0, width - 1).alias("_is_own"))
+        lookup_join(placed, _lively_blocks(placed, keys, value, quiet_span), [*keys, "_home"])
+        .select(*rows.columns, "_block", offset.alias("_offset"), (F.col("_home") == F.col("_block")).alias("_is_own"))
         .repartition(*block_keys)
         .sortWithinPartitions(*block_keys, "_offset")
         .mapInArrow(summarise, StructType([*rows.schema, *added]))

@@ -114,7 +114,7 @@ def _most_cuts(rows: DataFrame) -> int:
     return min(2 * _SLICES_PER_PARTITION * partitions, MAX_CUTS)
 
 
-def _with_slice(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _with_slice(rows: DataFrame, cuts: DataFrame, how: str) -> DataFrame:
     """Add ``_slice``, the number of the key's cuts at or before each row.
 
     The binary search is unrolled into one column per step. As a lambda it would leave generated code, and every
@@ -125,7 +125,7 @@ def _with_slice(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], how: str)
         stride = 2**bit
         steps.append(f"{passed} + IF(get(_cuts, {passed} + {stride - 1}) <= _order, {stride}, 0) AS _step_{bit}")
         passed = f"_step_{bit}"
-    searched = rows.join(F.broadcast(cuts), list(keys), how).selectExpr("*", *steps)
+    searched = rows.join(F.broadcast(cuts), cuts.drop("_cuts").columns, how).selectExpr("*", *steps)
     return searched.select(*rows.columns, F.col(passed).alias("_slice"))
 
 
@@ -135,19 +135,20 @@ def sliced_window(
     order_by: Sequence[str | Column],
     columns: Mapping[str, WindowColumn],
     min_slice_rows: int = MIN_SLICE_ROWS,
-    sample_from: DataFrame | None = None,
+    cuts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns``, computed over each key's rows in ascending ``order_by`` with nulls first.
 
     Rows with a null key are left out, and the order must not tie within a key. The rows are counted and sampled
-    before they are shuffled. If they are costly to compute, give the rows that they are made from as
-    ``sample_from``; that affects only how even the slices are.
+    before they are shuffled, unless ``cuts`` are given: :func:`find_cuts` of cheaper rows, or by only some of the
+    keys so that several windows can share them. That affects only how even the slices are.
     """
-    cuts = find_cuts(rows if sample_from is None else sample_from, keys, order_by, min_slice_rows)
+    if cuts is None:
+        cuts = find_cuts(rows, keys, order_by, min_slice_rows)
     ordered = drop_null_keys(rows, keys).withColumn("_order", F.struct(*order_by))
 
     summaries = (
-        _with_slice(ordered, cuts, keys, "inner")
+        _with_slice(ordered, cuts, "inner")
         .groupBy(*keys, "_slice")
         .agg(*[column.summarise(column.value).alias(name) for name, column in columns.items()])
     )
@@ -158,7 +159,7 @@ def sliced_window(
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
     combined = [column.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, column in columns.items()]
     return (
-        _with_slice(ordered, cuts, keys, "left")
+        _with_slice(ordered, cuts, "left")
         .withColumns({name: column.over(column.value, within_slice) for name, column in columns.items()})
         .join(F.broadcast(carried), [*keys, "_slice"], "left")
         .select(*rows.columns, *combined)

@@ -9,7 +9,14 @@ from keywharf.operators.dedupe import count_distinct_rows
 from keywharf.operators.filters import drop_null_keys
 from keywharf.operators.graphs import page_rank
 from keywharf.operators.medians import count_and_median
-from keywharf.operators.ordered import WindowColumn, greatest_before, previous_row, sliced_window, total_before
+from keywharf.operators.ordered import (
+    WindowColumn,
+    find_cuts,
+    greatest_before,
+    previous_row,
+    sliced_window,
+    total_before,
+)
 from keywharf.plans.trips.cleaning import ROUTE, count_trips
 from keywharf.plans.trips.stations import station_points, with_station
 
@@ -34,13 +41,9 @@ def route_matrix(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def _rides_in_order(trips: DataFrame, **columns: WindowColumn) -> DataFrame:
     """Each bike's distinct rides with their ``ride_number`` and the given window columns."""
     rides = drop_null_keys(trips, ["bikeid", "starttime"]).select("bikeid", "starttime", "stoptime", *ROUTE)
-    in_order = sliced_window(
-        rides.distinct(),
-        ["bikeid"],
-        ["starttime", *nulls_last("stoptime", *ROUTE)],
-        {"earlier_rides": total_before(F.lit(1)), **columns},
-        sample_from=rides,
-    )
+    order = ["starttime", *nulls_last("stoptime", *ROUTE)]
+    wanted = {"earlier_rides": total_before(F.lit(1)), **columns}
+    in_order = sliced_window(rides.distinct(), ["bikeid"], order, wanted, cuts=find_cuts(rides, ["bikeid"], order))
     return in_order.withColumn("ride_number", F.col("earlier_rides") + 1)
 
 

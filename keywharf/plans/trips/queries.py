@@ -71,7 +71,7 @@ def late_trip_restatement(
     of_month = filter_month(trips, "starttime", month)
     table = KeyedTable(spark, new_folder(spark, "report"), report.REPORT)
     restatement.write_first_report(table, of_month, stations, cutoff)
-    return restatement.fold_in_late_trips(table, of_month, stations, cutoff)
+    return restatement.fold_in_late_trips(table, of_month, stations, cutoff).rows
 
 
 def scan_query(spark: SparkSession, source: Source, month: dt.date = REPORT_MONTH) -> DataFrame:

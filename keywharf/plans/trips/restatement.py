@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from keywharf.operators.filters import drop_null_keys, filter_days
 from keywharf.plans.trips.cleaning import trip_date
 from keywharf.plans.trips.report import REPORT, REPORTED_BY, daily_trips
+from keywharf.sinks.datasets import stage_increment
 from keywharf.sinks.keyed_table import KeyedTable
-from keywharf.workspace import materialize
+from keywharf.workspace import Written
 
 
 def _is_late(cutoff: dt.date) -> Column:
@@ -21,8 +22,10 @@ def write_first_report(report: KeyedTable, trips: DataFrame, stations: DataFrame
     report.merge(daily_trips(trips.where(~_is_late(cutoff)), stations))
 
 
-def fold_in_late_trips(report: KeyedTable, trips: DataFrame, stations: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Bring the report up to date with the trips loaded after ``cutoff`` and return the rows that changed.
+def fold_in_late_trips(report: KeyedTable, trips: DataFrame, stations: DataFrame, cutoff: dt.date) -> Written:
+    """Bring the report up to date with the trips loaded after ``cutoff`` and list the rows that changed.
+
+    The list is kept beside the report, under the number of the version that it leads to.
 
     Days with a late trip are counted afresh rather than added to, so folding the same trips in twice changes
     nothing. The other days are neither read nor rewritten.
@@ -31,12 +34,13 @@ def fold_in_late_trips(report: KeyedTable, trips: DataFrame, stations: DataFrame
     # One value per calendar day, however many trips there are.
     days = [row.trip_date for row in late.select(trip_date()).distinct().collect()]
     published = filter_days(report.read(), "trip_date", days).withColumnRenamed("trip_count", "old_count")
-    changes = materialize(
+    changes = stage_increment(
         daily_trips(filter_days(trips, "starttime", days), stations)
         .join(published, list(REPORT.keys), "left")
         .select(*REPORT.keys, F.zeroifnull("old_count").alias("old_count"), "trip_count")
         .where(F.col("old_count") != F.col("trip_count")),
-        "restatement",
+        f"{report.path}/restatements",
+        f"version={report.version + 1}",
     )
-    report.merge(changes)
+    report.merge(changes.rows)
     return changes

@@ -1,6 +1,7 @@
 """Summaries and checks of the stored weather history. A place is a country code, longitude and latitude."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from keywharf.functions.arrays import split_labels
 from keywharf.functions.dates import floor_divide, interval, to_day
 from keywharf.operators.dedupe import latest_by_key
 from keywharf.operators.medians import with_neighbour_middles
-from keywharf.operators.ordered import greatest_before, previous_row, sliced_window
+from keywharf.operators.ordered import find_cuts, greatest_before, previous_row, sliced_window
 from keywharf.schemas import PLACE
+from keywharf.workspace import materialize
 
 
 def _hundredths(degrees: Column) -> Column:
@@ -60,17 +62,17 @@ def gaps(weather: DataFrame, longer_than: dt.timedelta = dt.timedelta(hours=6))
 def condition_spells(weather: DataFrame, max_pause: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
     """Each place's unbroken spells of each label. An observation without it, or a longer pause, ends one."""
     described = weather.select(*PLACE, "dt", "weather_desc")
-    each_label = F.explode(split_labels(F.col("weather_desc")))
+    cuts = materialize(find_cuts(described, PLACE, ["dt"]), "place-cuts")
     had_label = F.array_contains(split_labels(F.col("before.weather_desc")), F.col("label"))
     continues = (F.col("dt") - F.col("before.dt") <= interval(max_pause)) & had_label
     labelled = (
-        sliced_window(described, PLACE, ["dt"], {"before": previous_row("dt", "weather_desc")})
-        .withColumn("label", each_label)
+        sliced_window(described, PLACE, ["dt"], {"before": previous_row("dt", "weather_desc")}, cuts=cuts)
+        .withColumn("label", F.explode(split_labels(F.col("weather_desc"))))
         .select(*PLACE, "label", "dt", F.when(continues, None).otherwise(F.col("dt")).alias("begins"))
     )
     began = {"began": greatest_before(F.col("begins"))}
     return (
-        sliced_window(labelled, [*PLACE, "label"], ["dt"], began, sample_from=described.withColumn("label", each_label))
+        sliced_window(labelled, [*PLACE, "label"], ["dt"], began, cuts=cuts)
         .groupBy(*PLACE, "label", F.coalesce("begins", "began").alias("spell_start"))
         .agg(F.max("dt").alias("spell_end"), F.count("*").alias("observations"))
     )
@@ -85,7 +87,7 @@ def temperature_spikes(
     )
     median = ((F.col("lower_middle") + F.col("upper_middle")).cast("decimal(7,0)") / 200).cast("decimal(6,3)")
     return (
-        with_neighbour_middles(readings, PLACE, "dt", "hundredths", radius)
+        with_neighbour_middles(readings, PLACE, "dt", "hundredths", radius, quiet_span=math.floor(degrees * 100))
         .select(*PLACE, "dt", "temp", median.alias("median_temp"), "neighbours")
         .where((F.col("neighbours") >= min_neighbours) & (F.abs(F.col("temp") - F.col("median_temp")) > degrees))
     )

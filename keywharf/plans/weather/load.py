@@ -20,6 +20,7 @@ from keywharf.plans.weather.observations import weather_increment
 from keywharf.schemas import WEATHER
 from keywharf.sinks.datasets import stage_increment
 from keywharf.sinks.keyed_table import KeyedTable
+from keywharf.workspace import Written
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def _run_log(runs: DataFrame, valid: DataFrame, invalid: DataFrame, inserts: Dat
     )
 
 
-def load_whole_runs(cities: DataFrame, geocodes: DataFrame, responses: DataFrame, target: KeyedTable) -> DataFrame:
+def load_whole_runs(cities: DataFrame, geocodes: DataFrame, responses: DataFrame, target: KeyedTable) -> Written:
     """Load only the runs that have no invalid row, and return the written log of every run.
 
     The log's ``refused_for`` lists a refused run's reasons; the rows themselves lie among the target's rejects.
@@ -83,4 +84,4 @@ def load_whole_runs(cities: DataFrame, geocodes: DataFrame, responses: DataFrame
     )
     merge_runs(applicable, target)
     log.info("refused %d of %d weather runs; see %s", written.figures["refused"], written.row_count, written.path)
-    return written.rows
+    return written

@@ -30,7 +30,7 @@ def load_weather(spark: SparkSession, source: Source) -> DataFrame:
 
 def load_weather_all_or_nothing(spark: SparkSession, source: Source) -> DataFrame:
     """Load only the weather runs that are valid throughout, and return what each run did."""
-    run_log = load.load_whole_runs(*read_tables(spark, source, *LOAD_INPUTS), _target(spark, source))
+    run_log = load.load_whole_runs(*read_tables(spark, source, *LOAD_INPUTS), _target(spark, source)).rows
     return run_log.drop("refused_for")
 
 

@@ -1,23 +1,23 @@
 """Comparing results, and looking at plans."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keywharf.schemas import SOURCE_TABLES
 
 
-def run_sql(sql: str, data_dir: Path) -> pa.Table:
+def run_sql(sql: str, data_dir: Path, tables: Iterable[str] = SOURCE_TABLES) -> pa.Table:
     """The result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
+        for name in tables:
             path = data_dir / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
@@ -55,22 +55,6 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def fail_on_call(owner: object, name: str, *failing: int) -> Iterator[list[int]]:
     """Make the numbered calls of a function fail as if the job had stopped there. Yields the calls made."""

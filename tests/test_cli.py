@@ -1,5 +1,7 @@
 """The commands, from a configuration file to their written output."""
 
+import datetime as dt
+import re
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,8 @@ import pytest
 from keywharf import cli, commands
 from keywharf.config import Config, ConfigError
 from keywharf.sinks.topics import KafkaDestination
+from tests.awkward_tables import write_tables
+from tests.builders import trip
 from tests.support import rows_of
 
 
@@ -45,9 +49,10 @@ def test_a_backfill_skips_the_month_already_reported(run):
 def test_a_load_reaches_the_database_and_the_topic(spark, run, tmp_path):
     assert "rows_added" in run("load", "today", "--only", "artists", "--to-database")
     assert run("publish-loaded", "today") == "sent 29, delivered 29, failed 0\n"
-    assert run("publish", "artists", "--from-database", "--topic", "changed") == "sent 3, delivered 3, failed 0\n"
+    assert run("publish", "artists", "--from-database", "--topic", "copy") == "sent 29, delivered 29, failed 0\n"
+    assert run("publish-loaded", "today", "--from-database") == "sent 29, delivered 29, failed 0\n"
     topics = spark.read.parquet(f"{tmp_path}/topic").groupBy("topic").count()
-    assert rows_of(topics) == [("changed", 3), ("music_data", 29)]
+    assert rows_of(topics) == [("copy", 29), ("music_data", 58)]
     assert run("publish-loaded", "today", "--changes-only") == "sent 3, delivered 3, failed 0\n"
 
 
@@ -76,6 +81,23 @@ def test_late_trips_are_restated_once(run):
     assert "Dock C" not in run("restate", "2016-08-31")
 
 
+def test_every_restated_row_is_kept(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(commands, "build_session", lambda _settings: spark)
+    late = [trip("2016-08-01", start_station_name=f"Dock {n}", load_date=dt.date(2016, 9, 9)) for n in range(45)]
+    config = Config({"data_dir": str(write_tables(tmp_path, {"bike_trips": late})), "warehouse": f"{tmp_path}/out"})
+    for _ in range(2):
+        commands.restate(config, cutoff=dt.date(2016, 8, 31))
+    (size, path), (size_again, _) = re.findall(r"all (\d+) changed rows are in (.*)", capsys.readouterr().out)
+    assert (size, size_again, spark.read.parquet(path).count()) == ("45", "0", 45)
+
+
+def test_a_stream_is_folded_on_request(run, awkward_dir):
+    assert run("fold", "artists-copy") == "folded 0 batches\n"
+    run("stream", "artists-copy", f"{awkward_dir}/sent_messages*")
+    assert run("fold", "artists-copy") == "folded 1 batches\n"
+    assert run("superseded").endswith("changes/0000000001\n")
+
+
 def test_refused_weather_runs_are_explained(run):
     assert "[long_country, null_key, overflow, repeated_key]" in run("load-weather-runs")
 
@@ -96,6 +118,7 @@ def test_a_stream_resumes_from_its_checkpoint(spark, run, awkward_dir, tmp_path)
         (["publish", "stored_weather"], "has no column id"),
         (["load", "today", "--strict"], "do not fit artists"),
         (["publish-loaded", "never", "--wait", "0"], "did not finish"),
+        (["publish-loaded", "never", "--wait", "0", "--from-database"], "artists.copied did not finish"),
     ],
 )
 def test_problems_end_with_a_message(run, capsys, arguments, complaint):
@@ -113,5 +136,6 @@ def test_the_example_configuration_is_complete(monkeypatch):
     for variable in ("MUSIC_CLIENT_ID", "MUSIC_CLIENT_SECRET", "WEATHER_API_KEY", "DATABASE_PASSWORD"):
         monkeypatch.setenv(variable, "made-up")
     assert "made-up" not in repr((config.music_service(), config.weather_service(), config.database()))
+    assert (config.music_service().album_groups, config.music_service().market) == (["album"], "US")
     assert config.destination() == KafkaDestination("broker.example:9092")
     assert config.table_ref("stored_albums") == "hdfs:///data/raw/stored_albums.parquet"

@@ -18,8 +18,9 @@ from keywharf.functions.geo import EARTH_RADIUS_KM, point
 from keywharf.operators import medians, ordered, proximity
 from keywharf.plans.music.catalogue import releases_by_year
 from keywharf.plans.music.collaborations import collaborating_pairs
+from keywharf.session import changed_settings
 from tests.builders import artist, at, credit, frame, table
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 
 def skewed_key(draw: random.Random) -> int:
@@ -52,7 +53,7 @@ def test_looking_back_across_slices_equals_one_window(spark, slice_rows):
 
 def test_more_candidate_cuts_than_allowed_still_give_exact_positions(spark):
     rows = spark.range(2 * ordered.MAX_CUTS).withColumn("key", F.col("id") < 0)
-    with settings(spark, {"spark.sql.shuffle.partitions": 100_000}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 100_000}):
         numbered = ordered.sliced_window(rows, ["key"], ["id"], {"position": ordered.total_before(F.lit(1))}, 1)
     assert numbered.where("position = id").count() == 2 * ordered.MAX_CUTS
 
@@ -99,10 +100,23 @@ def test_moving_medians_leave_out_the_row_itself(spark, batch_rows):
     rows = frame(
         spark, "key int, time timestamp_ntz, value bigint", [(*where, value) for where, value in readings.items()]
     )
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         assert rows_of(medians.with_neighbour_middles(rows, ["key"], "time", "value", radius)) == sorted(expected)
 
 
+def test_only_the_blocks_around_a_spike_of_a_hot_place_are_examined(spark):
+    minutes = spark.range(90 * 1440).selectExpr(
+        "0 AS key",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ'2016-07-01') AS time",
+        "if(id = 50000, 300, id % 10) AS value",
+    )
+    examined = medians.with_neighbour_middles(minutes, ["key"], "time", "value", dt.timedelta(days=1), quiet_span=15)
+    assert rows_of(examined.groupBy(F.col("value") == 300, "neighbours").count()) == [
+        (False, 2 * 1440, 3 * 1440 - 1),
+        (True, 2 * 1440, 1),
+    ]
+
+
 def test_as_of_join_takes_the_latest_recent_reading(spark):
     draw, max_age = random.Random(4), dt.timedelta(minutes=25)
 

@@ -120,6 +120,12 @@ def test_a_stopped_load_leaves_the_target_intact(tables, searches, artists):
     assert rows_of(artists.read(), "id", "genres", "popularity") == LOADED_ARTISTS
 
 
+def test_many_tasks_write_one_file_per_week(spark, tmp_path):
+    hours = [observation(at("2016-07-04") + dt.timedelta(hours=hour)) for hour in range(14 * 7 * 24)]
+    KeyedTable(spark, str(tmp_path), WEATHER).merge(table(spark, "stored_weather", hours).repartition(32))
+    assert len(list(tmp_path.glob("data/*/period=*/*.parquet"))) == 14
+
+
 def test_applying_the_change_feed_empties_it(tables, artists):
     artists.merge(change_feed(tables["search_responses"], tables["stored_artists"]))
     assert change_feed(tables["search_responses"], artists.read()).isEmpty()
@@ -170,7 +176,7 @@ def test_numbers_round_as_written_and_absurd_ones_overflow(spark):
 
 
 def test_a_run_with_an_invalid_row_changes_nothing(weather_inputs, weather):
-    assert [row[1:] for row in rows_of(load_whole_runs(*weather_inputs, weather))] == [
+    assert [row[1:] for row in rows_of(load_whole_runs(*weather_inputs, weather).rows)] == [
         (1, 0, True, 1, 0, 3, None),
         (4, 3, False, 0, 0, 3, ["overflow", "repeated_key"]),
     ]

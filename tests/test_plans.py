@@ -14,8 +14,9 @@ from keywharf.plans.music.artists import artist_increment
 from keywharf.plans.weather.observations import weather_increment
 from keywharf.registry import all_queries
 from keywharf.schemas import ARTISTS
+from keywharf.session import changed_settings
 from keywharf.sources.tables import read_table, read_tables
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 TINY_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -33,7 +34,7 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def plan_of(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         yield lambda name: final_plan(all_queries()[name](spark, data_dir))
 
 
@@ -81,7 +82,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
         "if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS value"
     )
     joined = lookup_join(rows, rows.groupBy("key").agg(F.min("value").alias("lowest")), ["key"], how)
-    with settings(spark, TINY_SKEW_LIMITS):
+    with changed_settings(spark, TINY_SKEW_LIMITS):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.struct("*"))))
 
 
@@ -97,6 +98,10 @@ def test_a_window_without_a_hot_key_runs_as_a_plain_one(plan_of):
     assert "Join" not in plan_of("weather_gaps")
 
 
+def test_spells_scan_the_table_once_after_finding_their_cuts(plan_of):
+    assert plan_of("weather_condition_spells").count("stored_weather.parquet") == 1
+
+
 def test_finding_copies_shuffles_no_unused_column(plan_of):
     plan = re.sub(r"xxhash64\(.*?, 42\)", "fingerprint", plan_of("station_rolling_demand"))
     first_shuffle = re.findall(r"Exchange hashpartitioning.*", plan)[-1]
@@ -106,7 +111,7 @@ def test_finding_copies_shuffles_no_unused_column(plan_of):
 
 def test_bodies_are_parsed_before_they_meet_a_request_list_too_large_to_broadcast(spark, data_dir):
     increment = artist_increment(*read_tables(spark, data_dir, "search_responses", "search_requests"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         above_the_join, below_the_join = final_plan(increment).split("SortMergeJoin")
     assert "from_json" in below_the_join and "from_json" not in above_the_join
 

@@ -10,11 +10,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from keywharf.plans.trips import cleaning, report, restatement
+from keywharf.session import changed_settings
 from keywharf.sinks import datasets
 from keywharf.sinks.keyed_table import KeyedTable
 from tests.awkward_tables import AWKWARD_TEXTS, write_tables
 from tests.builders import frame, station, table, trip
-from tests.support import fail_on_call, rows_of, settings
+from tests.support import fail_on_call, rows_of
 
 JULY, AUGUST, SEPTEMBER = (dt.date(2016, month, 1) for month in (7, 8, 9))
 
@@ -75,7 +76,7 @@ def test_trips_without_a_station_id_can_be_left_out(spark, sources, tmp_path):
 
 
 def test_part_files_continue_each_others_order(spark, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         path = datasets.export_csv(spark.range(500).repartition(5), str(tmp_path), "numbers", order_by=["id"])
     assert len(parts(path)) > 1
     assert [int(line) for text in parts(path).values() for line in text.split()[1:]] == list(range(500))
@@ -102,6 +103,21 @@ def test_publishing_never_replaces_anything_but_a_dataset(spark, tmp_path):
     assert (tmp_path / "letters" / "note.txt").exists()
 
 
+def test_a_failed_publication_leaves_the_earlier_one(spark, tmp_path):
+    path = datasets.publish_replace(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="stopped for the test"):
+        failing = spark.range(9).selectExpr("if(id = 8, raise_error('stopped for the test'), id) AS id")
+        datasets.publish_replace(failing, str(tmp_path), "numbers")
+    with fail_on_call(datasets.files, "move", 2), pytest.raises(OSError, match="stopped"):
+        datasets.publish_replace(spark.range(9), str(tmp_path), "numbers")
+    assert datasets.is_published(spark, str(tmp_path), "numbers")
+    assert spark.read.parquet(path).count() == 3
+
+    datasets.publish_replace(spark.read.parquet(path).where("id > 0"), str(tmp_path), "numbers")
+    [earlier] = (tmp_path / datasets.REPLACED).iterdir()
+    assert (spark.read.parquet(path).count(), spark.read.parquet(str(earlier)).count()) == (2, 3)
+
+
 def test_a_backfill_resumes_where_it_stopped(spark, sources, tmp_path):
     folder = str(tmp_path)
     with fail_on_call(datasets.files, "write_marker", 2), pytest.raises(OSError, match="stopped"):
@@ -122,13 +138,13 @@ def test_late_trips_rewrite_only_their_days(spark, tmp_path):
     restatement.write_first_report(written, trips, stations, cutoff)
     before = written.folders()
 
-    changes = restatement.fold_in_late_trips(written, trips, stations, cutoff)
+    changes = restatement.fold_in_late_trips(written, trips, stations, cutoff).rows
     after = written.folders()
     assert rows_of(changes, "trip_date", "old_count", "trip_count") == [(AUGUST, 2, 3), (dt.date(2016, 8, 5), 0, 1)]
     assert {day for day in after if after[day] != before.get(day)} == {"2016-08-01", "2016-08-05"}
     assert rows_of(written.read()) == rows_of(report.daily_trips(trips, stations))
 
-    assert restatement.fold_in_late_trips(written, trips, stations, cutoff).isEmpty()
+    assert restatement.fold_in_late_trips(written, trips, stations, cutoff).rows.isEmpty()
     assert written.folders() == after
 
 
