@@ -104,7 +104,8 @@ def _attachments(pieces: Column, content_start: Column) -> Column:
     """The attachments among a turn's flattened parts, each with the ``start`` of its placeholder."""
 
     def passing(so_far: Column, part: Column) -> Column:
-        found = F.struct(so_far["start"].alias("start"), *[part[name].alias(name) for name in ("type", "uri", "tokens")])
+        described = [part[name].alias(name) for name in ("type", "uri", "tokens")]
+        found = F.struct(so_far["start"].alias("start"), *described)
         listed = F.when(part["type"].isNull(), so_far["found"]).otherwise(F.array_append(so_far["found"], found))
         return F.struct((so_far["start"] + F.octet_length(part["piece"])).alias("start"), listed.alias("found"))
 

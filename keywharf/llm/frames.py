@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keywharf.operators.joins import drop_listed, lookup_join
+from keywharf.session import changed_settings
 from keywharf.workspace import Scratch
 
 TEXT_ID = "struct<high: long, low: long>"
 
 _LAST_ID = 2**63 - 1
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
@@ -23,13 +24,8 @@ def written_steps(spark: SparkSession, label: str) -> Iterator[Scratch]:
     Within the block, Spark releases a step's shuffle files as soon as its result is written rather than at the
     next garbage collection, so executors need disk for the largest step and not for their sum.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        with Scratch(spark, label) as scratch:
-            yield scratch
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    with changed_settings(spark, _RELEASE_SHUFFLES), Scratch(spark, label) as scratch:
+        yield scratch
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -40,7 +40,7 @@ _SIGNIFICANCE = 4.0
 
 # Bytes that play the same part at the edge of a word. All others, such as lower-case letters, are one more class.
 _BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"\"'()[]-", b"#$%&*+/<=>@\\^_`{|}~")
-_CLASS_OF = np.array([sum(i * (byte in own) for i, own in enumerate(_BYTE_CLASSES, 1)) for byte in range(256)], np.uint8)
+_CLASS_OF = np.uint8([next((i for i, own in enumerate(_BYTE_CLASSES, 1) if byte in own), 0) for byte in range(256)])
 
 
 class ImportanceModel(NamedTuple):
@@ -59,7 +59,8 @@ def _ngram_buckets(texts: pa.Array) -> list[Ragged]:
     apart[places] = hashes.values
     edges = _CLASS_OF[words.data[words.starts]] << 3 | _CLASS_OF[words.data[words.ends - 1]]
     shapes[places] = 1 + (edges << 1 | begins_run(apart)[places])
-    ngrams = [(hashes.values, 0), (ngram_hashes(apart, 2)[places], _HALF), (ngram_hashes(mix(shapes), 3)[places], _HALF)]
+    pairs, triples = ngram_hashes(apart, 2)[places], ngram_hashes(mix(shapes), 3)[places]
+    ngrams = [(hashes.values, 0), (pairs, _HALF), (triples, _HALF)]
     return [Ragged(first + (hashed & _HALF - 1).view(np.int64), words.offsets) for hashed, first in ngrams]
 
 

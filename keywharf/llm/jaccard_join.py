@@ -47,10 +47,13 @@ def _measure_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
         pooled, lag = np.sort(sets.values).view(np.int64), _COMMON_TEXTS - 1
         common = np.unique(pooled[lag:][pooled[lag:] == pooled[:-lag]])
         listed = Ragged(common, np.append(0, np.full(len(chunk), len(common)))).to_arrow()
-        yield chunk.drop_columns("text").append_column("n_shingles", pa.array(sets.sizes)).append_column("common", listed)
+        sized = chunk.drop_columns("text").append_column("n_shingles", pa.array(sets.sizes))
+        yield sized.append_column("common", listed)
 
 
-def _post_keys(batches: Iterator[pa.RecordBatch], similarity: Similarity, common: Broadcast) -> Iterator[pa.RecordBatch]:
+def _post_keys(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, common: Broadcast
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
         rows, keys = meeting_keys(similarity.shingle_sets(chunk["text"]), similarity, common.value)
         yield pa.record_batch({"key": keys, "text_id": chunk["text_id"].take(rows), "lane": lanes(keys)})
@@ -95,11 +98,12 @@ class _Circles:
 
         members = scratch.keep(self._gather(rows, _common_shingles(measured))).rows
         in_circle = lookup_join(rows.drop("doc_id"), members.select("text_id").distinct(), ["text_id"], "left_semi")
-        self._texts = scratch.keep(in_circle.dropDuplicates(["text_id"]).withColumn("n_bytes", F.octet_length("text"))).rows
+        texts = in_circle.dropDuplicates(["text_id"]).withColumn("n_bytes", F.octet_length("text"))
+        self._texts = scratch.keep(texts).rows
         sized = lookup_join(members, self._texts.drop("text"), ["text_id"])
         blocks = sized.groupBy("circle").agg(self._blocks.alias("blocks"))
-        self.members, *_, figures = scratch.keep(lookup_join(sized, blocks, ["circle"]), cut=F.count_if(F.col("blocks") > 1))
-        self.any_is_cut = figures["cut"] > 0
+        written = scratch.keep(lookup_join(sized, blocks, ["circle"]), cut=F.count_if(F.col("blocks") > 1))
+        self.members, self.any_is_cut = written.rows, written.figures["cut"] > 0
 
     def _gather(self, rows: DataFrame, common: KeyFilter) -> DataFrame:
         """Each ``circle`` with the ``text_id`` of each member."""

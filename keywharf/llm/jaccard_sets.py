@@ -56,7 +56,8 @@ def _keys_in_band(
 ) -> tuple[np.ndarray, np.ndarray]:
     sizes, band_top = sets.sizes, 2**bands - 1
     n_parts = similarity.most_different(band_top, similarity.largest_partner(band_top)) * 3 // 2 + 16
-    needed = similarity.most_different(sizes, np.where(sizes > band_top, band_top, similarity.largest_partner(sizes))) + 1
+    largest_met = np.where(sizes > band_top, band_top, similarity.largest_partner(sizes))
+    needed = similarity.most_different(sizes, largest_met) + 1
 
     owners = sets.owners()
     parts = (sets.values >> 32).view(np.int64) * sets.spread(n_parts) >> 32

@@ -102,7 +102,7 @@ def _has_letter() -> Column:
 
 
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Chunks with the square root of each n-gram's share of each text. The vectors have length 1, whatever the text's."""
+    """Chunks with the square root of each n-gram's share of each text. These vectors all have length 1."""
     for chunk in chunks(batches, 2**18, row_bytes=2**11):
         texts = text_bytes(pc.utf8_lower(chunk["text"]), before=b"  ", after=b" ", table=_LETTERS)
         data = np.append(texts.values, np.uint8([SPACE, SPACE])).astype(np.uint32)
@@ -150,7 +150,7 @@ def _contests(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -
         contests.append(Contest(classes, machines))
         machines += len(classes) * (len(classes) - 1) // 2
     if machines > _MAX_MACHINES:
-        raise ValueError(f"{len(languages)} languages need over {_MAX_MACHINES} machines; group them into more families")
+        raise ValueError(f"{len(languages)} languages in these families need over {_MAX_MACHINES} machines")
     return contests
 
 
@@ -162,7 +162,8 @@ def train_language_identifier(
     Each side of a machine sees at most ``max_examples`` whole texts, chosen by hash; copies count once. With a single
     language everything is given that language, and with none everything is undetermined.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", F.xxhash64("text").alias("draw"))
+    usable = docs.where(F.col("lang").isNotNull() & _has_letter())
+    labelled = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     # Every language but one needs a machine, so more rows than this are refused below.
     sizes = dict(labelled.groupBy("lang").agg(F.count_distinct("draw")).limit(_MAX_MACHINES + 2).collect())
     contests = _contests(list(sizes), families)
@@ -175,6 +176,7 @@ def train_language_identifier(
     ]
     weights = np.zeros((sum(len(contest.pairs) for contest in contests), 2**_FEATURE_BITS), np.float32)
     if roles:
+
         def small_table(rows: list[tuple], *names: str) -> DataFrame:
             return F.broadcast(docs.sparkSession.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=names)))
 

@@ -47,7 +47,8 @@ class _Vocabulary:
     """The words that have ids of their own, with the add-one probability of every id."""
 
     def __init__(self, words: DataFrame, totals: dict):
-        frequent = words.where(F.col("count") >= totals["least_count"]).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        frequent = words.where(F.col("count") >= totals["least_count"]).toArrow()
+        frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         own_counts = frequent["count"].to_numpy()
         self._words = pd.Index(frequent["word"].to_numpy())
         self.denominator = totals["tokens"] + totals["distinct_tokens"] + 1
@@ -100,7 +101,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, sh
     for chunk in chunks(batches, _CHUNK_BYTES):
         tokens, _ = vocabulary.value.encode(chunk["text"])
         keys, counts = np.unique(trigram_keys(tokens), return_counts=True)
-        yield pa.RecordBatch.from_pylist([_counts_record(at, keys[own], counts[own]) for at, own in by_shard(keys, shards)])
+        records = [_counts_record(shard, keys[own], counts[own]) for shard, own in by_shard(keys, shards)]
+        yield pa.RecordBatch.from_pylist(records)
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -197,8 +199,11 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
     for record in _records(batches):
         keys = np.sort(trigram_keys(unpack(record["tokens"])))
         keys = keys[begins_run(keys)]
-        asked = {shard: pack(np.diff(keys[own], prepend=0)) for shard, own in by_shard(keys, shards)}
-        yield pa.record_batch({"chunk": [record["chunk"]] * len(asked), "shard": list(asked), "gaps": list(asked.values())})
+        questions = [
+            {"chunk": record["chunk"], "shard": shard, "gaps": pack(np.diff(keys[own], prepend=0))}
+            for shard, own in by_shard(keys, shards)
+        ]
+        yield pa.RecordBatch.from_pylist(questions)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

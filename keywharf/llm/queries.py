@@ -66,8 +66,8 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def quality_selection(spark: SparkSession, source: Source) -> DataFrame:
     """Weigh every document against the well-labelled ones, and say whether it is drawn."""
     drawn = resample_by_quality(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
-    reason = F.when(F.col("n_words") == 0, "no_words").when(F.col("unwanted"), "toxic").when(~F.col("kept"), "not_drawn")
-    return drawn.select("doc_id", "kept", "log_weight", "gumbel_key", "n_words", reason.alias("reason"))
+    reason = "CASE WHEN n_words = 0 THEN 'no_words' WHEN unwanted THEN 'toxic' WHEN NOT kept THEN 'not_drawn' END"
+    return drawn.selectExpr("doc_id", "kept", "log_weight", "gumbel_key", "n_words", f"{reason} AS reason")
 
 
 def document_tokens(
@@ -122,5 +122,6 @@ def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece's place with a checksum of its ids."""
-    pieces = packing.cut_pieces(read_table(spark, source, "documents"), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    docs = read_table(spark, source, "documents")
+    pieces = packing.cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

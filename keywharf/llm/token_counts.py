@@ -41,7 +41,7 @@ class PrefixCounter:
         model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = [index for index in range(len(model)) if not any(kind(index) for kind in special)]
-        self._scores = {model.id_to_piece(index).replace(_SPACE_MARK, " "): model.get_score(index) for index in ordinary}
+        self._scores = {model.id_to_piece(at).replace(_SPACE_MARK, " "): model.get_score(at) for at in ordinary}
         self._beginnings = {piece[:size] for piece in self._scores for size in range(1, len(piece) + 1)}
         self._moves: dict[str, tuple[str, list[tuple[str, int, int, dict[str, bool]]]]] = {}
         self._followers: dict[str, dict[str, bool]] = {}
@@ -54,8 +54,8 @@ class PrefixCounter:
 
     def _encode(self, text: str) -> list[str]:
         """Merge the best pair of neighbours, the leftmost of equals, until no pair is a token."""
-        symbols = list(text)
-        while merges := [(-self._scores[a + b], i) for i, (a, b) in enumerate(pairwise(symbols)) if a + b in self._scores]:
+        symbols, scores = list(text), self._scores
+        while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
             _, at = min(merges)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols

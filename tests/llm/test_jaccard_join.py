@@ -7,10 +7,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from keywharf.llm.components import connected_texts
 from keywharf.llm.hashed_keys import KeyFilter
 from keywharf.llm.jaccard_join import similar_groups, similar_pairs
 from keywharf.llm.jaccard_sets import Similarity, meeting_keys, tile_links
+from keywharf.workspace import Scratch
 from tests.llm.corpora import documents, edited, in_order, odd_documents, prose, words_of
 from tests.support import rows_of
 
@@ -49,7 +52,9 @@ def families(lengths: list[int], variants: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), STRICT, Similarity(1, Fraction(3, 5)), Similarity(2, Fraction(1))])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), STRICT, Similarity(1, Fraction(3, 5)), Similarity(2, Fraction(1))]
+)
 def test_linked_sets_always_share_a_key_and_a_tile_finds_exactly_the_links(similarity):
     texts = [*families([*range(1, 45), 64, 70, 131, 140, 300], variants=8), None, ""]
     sets, expected = similarity.shingle_sets(pa.array(texts)), all_links(texts, similarity)
@@ -95,3 +100,12 @@ def test_no_documents_give_no_groups(spark):
 def test_a_threshold_that_spans_three_bands_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_groups(documents(spark, []), Similarity(5, Fraction(1, 2)))
+
+
+def test_long_chains_of_links_are_contracted_before_one_task_finishes_them(spark):
+    nodes = [f"named_struct('high', xxhash64({end}), 'low', {end})" for end in ("id", "id + 1")]
+    links = spark.range(300).where("id % 100 <> 99").selectExpr(*nodes).toDF("a", "b")
+    with Scratch(spark, "test") as scratch:
+        groups = connected_texts(links, scratch, last_links=40).groupBy("component")
+        ends = groups.agg(F.min("text_id.low"), F.count("*")).drop("component")
+        assert rows_of(ends) == [(0, 100), (100, 100), (200, 100)]

@@ -22,7 +22,8 @@ def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
             if (window := data[start : start + length]) in seen:
                 removed[start : start + length] = [True] * length
             seen.add(window)
-        runs = [(gone, bytes(byte for _, byte in run)) for gone, run in groupby(zip(removed, data), lambda pair: pair[0])]
+        marked = groupby(range(len(data)), removed.__getitem__)
+        runs = [(gone, bytes(data[at] for at in run)) for gone, run in marked]
         kept = [run for gone, run in runs if not gone]
         readable = "".join(run.decode(errors="ignore") for run in kept)
         results[doc_id, text] = doc_id, len(data), sum(removed), len(runs) - len(kept), b"".join(kept), readable
@@ -56,7 +57,8 @@ def test_exactly_the_repeated_bytes_go(spark, length, sort_windows):
     texts += [passage[:60], passage[60:], f"é{passage}é", f"©{passage}è", f"{prose(202, 30)} " * 3, "é" * 60 + "😀" * 40]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), *odd_documents()]
-    assert removed_from(documents(spark, rows), length=length, sort_windows=sort_windows) == without_repeats(rows, length)
+    found = removed_from(documents(spark, rows), length=length, sort_windows=sort_windows)
+    assert found == without_repeats(rows, length)
 
 
 def test_two_texts_under_one_id_keep_a_shared_passage_once(spark):
