@@ -36,7 +36,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     remaining = suffix_dedup.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_bytes")
-    return remaining.select(F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row"))
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
