@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A filter is always 8 MiB, which makes it safe to collect and to broadcast.
@@ -30,6 +30,11 @@ def key_filter(rows: DataFrame) -> KeyFilter:
     return KeyFilter(words.view(np.uint64))
 
 
+def owner() -> Column:
+    """Half of ``text_id``, to stand for it beside each of a text's many keys. A collision only adds candidates."""
+    return F.col("text_id.high").alias("owner")
+
+
 def lanes(keys: np.ndarray) -> np.ndarray:
     """The ``lane`` of each key of one chunk: 0 if it is alone, -1 for the first of several, and else its own."""
     _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
@@ -39,11 +44,11 @@ def lanes(keys: np.ndarray) -> np.ndarray:
 
 
 def with_shared_key(rows: DataFrame) -> DataFrame:
-    """The rows whose ``key`` occurs twice in a chunk or under more than one ``text_id``, in one shuffle.
+    """The rows whose ``key`` occurs twice in a chunk or under more than one ``owner``, in one shuffle.
 
     A key that repeats within a chunk is already known to be shared, so only its first row there travels to meet
     the other chunks. The rest are spread by their :func:`lanes`, and no key is hot.
     """
     meeting = Window.partitionBy("key", F.greatest("lane", F.lit(0)))
-    has_company = F.min("text_id.high").over(meeting) != F.max("text_id.high").over(meeting)
+    has_company = F.min("owner").over(meeting) != F.max("owner").over(meeting)
     return rows.withColumn("shared", has_company | (F.col("lane") != 0)).where("shared").drop("shared", "lane")

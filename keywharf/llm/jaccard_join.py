@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from keywharf.llm.arrays import Ragged, chunks
 from keywharf.llm.components import connected_texts
 from keywharf.llm.frames import TEXT_ID, doc_order, identified, written_steps
-from keywharf.llm.hashed_keys import KeyFilter, key_filter, lanes, with_shared_key
+from keywharf.llm.hashed_keys import KeyFilter, key_filter, lanes, owner, with_shared_key
 from keywharf.llm.jaccard_sets import BAND_BITS, Similarity, meeting_keys, tile_links
 from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.shipping import broadcast_with_code
@@ -109,7 +109,7 @@ class _Circles:
         """Each ``circle`` with the ``text_id`` of each member."""
         post = partial(_post_keys, similarity=self._similarity, common=broadcast_with_code(rows.sparkSession, common))
         posted = rows.drop("doc_id").mapInArrow(post, f"key long, text_id {TEXT_ID}, lane int")
-        shared = self._scratch.keep(with_shared_key(posted)).rows
+        shared = self._scratch.keep(with_shared_key(posted.select("*", owner())).drop("owner")).rows
         ends = shared.groupBy("key").agg(F.min("text_id.high").alias("leader"), F.max("text_id.high").alias("last"))
         circle = F.xxhash64("leader", F.col("key").bitwiseAND(2**BAND_BITS - 1)).alias("circle")
         return lookup_join(shared, ends.where("leader <> last").select("key", circle), ["key"]).drop("key").distinct()

@@ -5,16 +5,16 @@ Equal windows have the same anchor, so the corpus's suffix array can be built in
 
 1. Neighbouring windows mostly have one anchor and travel together, as a *piece* of their text. Only the anchors'
    hashes are shuffled at first: a piece whose anchor occurs nowhere else cannot repeat anything.
-2. The other pieces are cut out, and equal ones are folded into their earliest occurrence before the shuffle.
-3. An anchor that still has too many windows, such as one in a line that a third of all documents have, is replaced by
-   longer anchors and at last by the windows themselves, so no task gets more than it can sort.
+2. The other pieces are cut out and sent to the task that sorts their anchor.
+3. An anchor with too many windows, such as one in a line that a third of all documents have, has its equal pieces
+   folded into the earliest and is then replaced by longer anchors, at last by the windows themselves.
 4. Deep-shallow sorting puts equal windows side by side. All but the earliest of them are repeats.
 
 Hashes only route the pieces. Whether two windows are equal is decided on their bytes.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from keywharf.llm.arrays import ODD_MULTIPLIER, Ragged, begins_run, chunks, octets, ranges, text_bytes, window_minima
 from keywharf.llm.frames import TEXT_ID, doc_order, let, merged_spans, text_id, written_steps
-from keywharf.llm.hashed_keys import lanes, with_shared_key
+from keywharf.llm.hashed_keys import lanes, owner, with_shared_key
 from keywharf.llm.suffix_sort import LETTER_BYTES, suffix_array
 from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.workspace import Scratch, materialize
@@ -104,8 +104,8 @@ def _with_pieces(rows: DataFrame, carried: list[str], length: int, anchor_bytes:
     return rows.mapInArrow(add_pieces, f"{rows.select(carried).schema.toDDL()}, pieces {_PIECES}")
 
 
-def _cut_and_fold(rows: DataFrame, length: int) -> DataFrame:
-    """The ``key`` and ``text`` of each distinct piece of the rows' texts, with its earliest ``origin``."""
+def _cut(rows: DataFrame, length: int) -> DataFrame:
+    """The ``key``, ``text``, ``windows`` and ``origin`` of each of the rows' ``pieces``."""
 
     def cut(data: Column, piece: Column) -> Column:
         text = F.substring(data, piece["start"] + 1, piece["windows"] + length - 1)
@@ -113,24 +113,26 @@ def _cut_and_fold(rows: DataFrame, length: int) -> DataFrame:
 
     pieces = let(F.col("text").cast("binary"), lambda data: F.transform("pieces", lambda piece: cut(data, piece)))
     origin = F.col("origin").withField("start", F.col("origin.start") + F.col("skipped"))
-    return rows.select("origin", F.inline(pieces)).groupBy("key", "text").agg(F.min(origin).alias("origin"))
+    listed = rows.select("origin", F.inline(pieces)).withColumn("windows", F.length("text") - length + 1)
+    return listed.where("windows > 0").select("key", "text", "windows", origin.alias("origin"))
 
 
-def _sortable_pieces(rows: DataFrame, length: int, sort_windows: int, scratch: Scratch) -> DataFrame:
-    """The distinct pieces of the rows, each in the ``bucket`` of its key, under keys that are not crowded."""
-    windows = F.sum(F.length("text") - length + 1)
-    pieces, *_, figures = scratch.keep(_cut_and_fold(rows, length), windows=F.zeroifnull(windows))
+def _folded(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("key", "text", "windows").agg(F.min("origin").alias("origin"))
+
+
+def _uncrowded(pieces: DataFrame, length: int, sort_windows: int, scratch: Scratch) -> DataFrame:
+    """Pieces that have the earliest occurrence of each of these pieces' windows, under keys that are not crowded."""
     settled = []
     for anchor_bytes in (length - length // 6, length):
-        crowded = scratch.keep(pieces.groupBy("key").agg(windows.alias("n")).where(F.col("n") > sort_windows).drop("n"))
+        sizes = pieces.groupBy("key").agg(F.sum("windows").alias("windows"))
+        crowded = scratch.keep(sizes.where(F.col("windows") > sort_windows).select("key"))
         if not crowded.row_count:
             break
         settled.append(lookup_join(pieces, crowded.rows, ["key"], "left_anti"))
-        rest = lookup_join(pieces, crowded.rows, ["key"], "left_semi").drop("key")
-        anchored = _with_pieces(rest, ["origin", "text"], length, anchor_bytes)
-        pieces = scratch.keep(_cut_and_fold(anchored, length)).rows
-    bucket = F.pmod(F.xxhash64("key"), F.lit(figures["windows"] // sort_windows + 1))
-    return reduce(DataFrame.unionByName, [*settled, pieces]).withColumn("bucket", bucket)
+        rest = _folded(lookup_join(pieces, crowded.rows, ["key"], "left_semi")).select("origin", "text")
+        pieces = scratch.keep(_folded(_cut(_with_pieces(rest, rest.columns, length, anchor_bytes), length))).rows
+    return reduce(DataFrame.unionByName, [*settled, pieces])
 
 
 def _first_occurrences(bucket: pa.Table, length: int) -> pa.Table:
@@ -138,6 +140,8 @@ def _first_occurrences(bucket: pa.Table, length: int) -> pa.Table:
     bucket = bucket.flatten()
     in_order = ["key", "origin.doc_order", "origin.text_id.high", "origin.text_id.low", "origin.start"]
     bucket = bucket.take(pc.sort_indices(bucket.flatten(), [(name, "ascending") for name in in_order]))
+    # Of equal pieces only the earliest can hold a first occurrence.
+    bucket = bucket.take(np.unique(bucket["text"].combine_chunks().dictionary_encode().indices, return_index=True)[1])
     pieces = text_bytes(bucket["text"].combine_chunks())
     windows = ranges(pieces.offsets[:-1], pieces.sizes - length + 1)
     by_key = Ragged(windows.values, windows.offsets[np.append(begins_run(bucket["key"].to_numpy()), True)])
@@ -155,7 +159,8 @@ def _first_occurrences(bucket: pa.Table, length: int) -> pa.Table:
 
 def _without(outer: DataFrame, inner: DataFrame) -> DataFrame:
     """Disjoint ranges of each text without disjoint ranges inside them: what remains ends where an odd number do."""
-    edges = outer.unionByName(inner).select("text_id", F.explode(F.array("start", "end")).alias("edge"))
+    by_text = outer.unionByName(inner).repartition("text_id")
+    edges = by_text.select("text_id", F.explode(F.array("start", "end")).alias("edge"))
     odd = edges.groupBy("text_id", "edge").count().where("count % 2 = 1")
     listed = odd.groupBy("text_id").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     start, end = F.filter("edges", lambda _, i: i % 2 == 0), F.filter("edges", lambda _, i: i % 2 == 1)
@@ -172,17 +177,21 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, sort_windows: in
         sizes = scratch.keep(rows.withColumn("n_bytes", F.octet_length("text")).drop("text").distinct()).rows
         earliest = sizes.groupBy("text_id").agg(F.min("doc_order").alias("earliest"))
 
-        anchored = _with_pieces(rows.drop("doc_order"), ["text_id"], length, max(length * 8 // 25, 8))
-        shared = scratch.keep(with_shared_key(anchored.select("text_id", F.inline("pieces")))).rows
-        wanted = shared.groupBy("text_id").agg(F.collect_set(F.struct("key", "start", "windows")).alias("pieces"))
+        anchored = _with_pieces(rows.select(owner(), "text"), ["owner"], length, max(length * 8 // 25, 8))
+        shared = with_shared_key(anchored.select("owner", F.inline("pieces")))
+        listed = F.sort_array(F.collect_set(F.struct("start", "windows", "key"))).alias("pieces")
+        wanted = scratch.keep(shared.groupBy("owner").agg(listed).join(earliest.select("*", owner()), "owner")).rows
+
         is_original = {"text_id": F.col("text_id"), "earliest": F.col("doc_order")}
         origin = F.struct("doc_order", "text_id", F.lit(0).cast("long").alias("start"))
-        originals = lookup_join(rows, wanted.join(earliest, "text_id"), is_original).withColumn("origin", origin)
-
-        buckets = _sortable_pieces(originals, length, sort_windows, scratch).groupBy("bucket")
-        sort = partial(_first_occurrences, length=length)
-        firsts = buckets.applyInArrow(lambda bucket: sort(bucket), f"text_id {TEXT_ID}, start long, end long")
-        examined = shared.selectExpr("text_id", "start", "start + windows AS end").distinct()
+        originals = lookup_join(rows, wanted, is_original).withColumn("origin", origin)
+        pieces, *_, figures = scratch.keep(_cut(originals, length), windows=F.zeroifnull(F.sum("windows")))
+
+        bucket = F.pmod(F.xxhash64("key"), F.lit(figures["windows"] // sort_windows + 1))
+        buckets = _uncrowded(pieces, length, sort_windows, scratch).withColumn("bucket", bucket).groupBy("bucket")
+        schema = f"text_id {TEXT_ID}, start long, end long"
+        firsts = buckets.applyInArrow(lambda dealt: _first_occurrences(dealt, length), schema)
+        examined = pieces.selectExpr("origin.text_id", "origin.start", "origin.start + windows AS end").distinct()
         repeats = merged_spans(_without(examined, firsts).withColumn("end", F.col("end") + length - 1))
 
         whole = F.expr("array(struct(0L AS start, bigint(n_bytes) AS end))")
