@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywharf.llm import (
+    chat_format,
     decontamination,
     importance,
     jaccard_join,
@@ -70,6 +71,12 @@ def quality_selection(spark: SparkSession, source: Source) -> DataFrame:
     return drawn.selectExpr("doc_id", "kept", "log_weight", "gumbel_key", "n_words", f"{reason} AS reason")
 
 
+def chat_transcripts(spark: SparkSession, source: Source) -> DataFrame:
+    """Format every conversation as training text, with the spans that the loss applies to."""
+    turns = read_table(spark, source, "conversations").withColumn("parts", chat_format.text_parts(F.col("text")))
+    return chat_format.format_conversations(turns)
+
+
 def document_tokens(
     spark: SparkSession, source: Source, limit: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:

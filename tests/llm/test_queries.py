@@ -9,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from keywharf.llm import __main__ as command_line
 from keywharf.llm import queries
 from keywharf.registry import stated_sql
 from tests.llm.test_language_model import CountedModel
@@ -35,6 +36,13 @@ def test_a_query_agrees_with_its_sql(spark, data_root, query):
     assert_same_table(query(spark, str(folder)), run_sql(stated_sql(query), folder, queries.TABLES))
 
 
+def test_the_command_line_writes_a_jobs_result(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["chat_transcripts", small, f"{tmp_path}/chats"])
+    conversations = queries.read_table(spark, small, "conversations").select("conv_id").distinct()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/chats"), "conv_id") == rows_of(conversations)
+
+
 def test_document_tokens(spark, small, texts):
     library = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.COUNTING_TOKENIZER))
     for (doc_id, text), row in zip(texts, rows_of(queries.document_tokens(spark, small)), strict=True):
