@@ -2,7 +2,8 @@
 
 1. Each text posts keys, of which any two linked texts share one (:func:`~keywharf.llm.jaccard_sets.meeting_keys`).
 2. The lowest text under a key leads it. All texts that one leader has in one size band form a *circle*, so a text
-   is in few circles however many keys it shares, and every link lies inside some circle.
+   is in few circles however many keys it shares, and every link lies inside some circle. A text has keys
+   to spare, and spends them on leaving the circles to which the fewest keys tie it.
 3. A circle is compared as one tile: bitmap signatures bound each overlap, and sorted arrays are intersected.
 
 Copies count as one text throughout, and only texts in a circle are ever sent to a tile. A circle that is too large
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keywharf.llm.arrays import Ragged, chunks
@@ -33,6 +34,9 @@ _BLOCK_TEXTS = 512
 
 _CHUNK_BYTES = 2 * 2**20
 
+# A text is shorter than 2 GiB, so there are no more size bands than this.
+_BANDS = 32
+
 # A shingle counts as common once for every chunk in which this many texts have it.
 _COMMON_TEXTS = 3
 
@@ -56,7 +60,7 @@ def _post_keys(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
         rows, keys = meeting_keys(similarity.shingle_sets(chunk["text"]), similarity, common.value)
-        yield pa.record_batch({"key": keys, "text_id": chunk["text_id"].take(rows), "lane": lanes(keys)})
+        yield pa.record_batch({"key": keys, "owner": chunk["owner"].take(rows), "lane": lanes(keys)})
 
 
 def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -97,22 +101,31 @@ class _Circles:
         self.documents = measured.drop("common")
 
         members = scratch.keep(self._gather(rows, _common_shingles(measured))).rows
-        in_circle = lookup_join(rows.drop("doc_id"), members.select("text_id").distinct(), ["text_id"], "left_semi")
+        owners = members.select("owner").distinct()
+        in_circle = lookup_join(rows.select("text_id", "text", owner()), owners, ["owner"], "left_semi")
         texts = in_circle.dropDuplicates(["text_id"]).withColumn("n_bytes", F.octet_length("text"))
         self._texts = scratch.keep(texts).rows
-        sized = lookup_join(members, self._texts.drop("text"), ["text_id"])
-        blocks = sized.groupBy("circle").agg(self._blocks.alias("blocks"))
-        written = scratch.keep(lookup_join(sized, blocks, ["circle"]), cut=F.count_if(F.col("blocks") > 1))
+        sized = lookup_join(members, self._texts.drop("text"), ["owner"]).drop("owner")
+        blocks = sized.groupBy("circle").agg(self._blocks.alias("blocks"), F.count("*").alias("texts"))
+        in_company = lookup_join(sized, blocks.where("texts > 1").drop("texts"), ["circle"])
+        written = scratch.keep(in_company, cut=F.count_if(F.col("blocks") > 1))
         self.members, self.any_is_cut = written.rows, written.figures["cut"] > 0
 
     def _gather(self, rows: DataFrame, common: KeyFilter) -> DataFrame:
-        """Each ``circle`` with the ``text_id`` of each member."""
+        """Each ``circle`` with the ``owner`` of each member."""
         post = partial(_post_keys, similarity=self._similarity, common=broadcast_with_code(rows.sparkSession, common))
-        posted = rows.drop("doc_id").mapInArrow(post, f"key long, text_id {TEXT_ID}, lane int")
-        shared = self._scratch.keep(with_shared_key(posted.select("*", owner())).drop("owner")).rows
-        ends = shared.groupBy("key").agg(F.min("text_id.high").alias("leader"), F.max("text_id.high").alias("last"))
-        circle = F.xxhash64("leader", F.col("key").bitwiseAND(2**BAND_BITS - 1)).alias("circle")
-        return lookup_join(shared, ends.where("leader <> last").select("key", circle), ["key"]).drop("key").distinct()
+        posted = rows.select(owner(), "text").mapInArrow(post, "key long, owner long, lane int")
+        shared = self._scratch.keep(with_shared_key(posted)).rows
+        ends = shared.groupBy("key").agg(F.min("owner").alias("leader"), F.max("owner").alias("last"))
+        led = lookup_join(shared, ends.where("leader <> last").drop("last"), ["key"])
+
+        band = F.col("key").bitwiseAND(2**BAND_BITS - 1).cast("int").alias("band")
+        ties = led.groupBy("owner", band, "leader").agg(F.collect_set("key").alias("keys"))
+        ties = ties.selectExpr("owner", "band", "leader", "size(keys) AS n_keys", "array_contains(keys, band) AS bare")
+        weakest_first = Window.partitionBy("owner", "band").orderBy("n_keys", F.desc("leader"))
+        spare = F.lit(self._similarity.spare_keys(np.arange(_BANDS)).tolist())[F.col("band")]
+        needed = ties.withColumn("needed", F.col("bare") | (F.sum("n_keys").over(weakest_first) > spare))
+        return needed.where("needed").select(F.xxhash64("leader", "band").alias("circle"), "owner")
 
     def _compare(self, tiled: DataFrame) -> Written:
         """The links inside each ``tile`` of each circle. A ``group`` column asks only for those between groups."""

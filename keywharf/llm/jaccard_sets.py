@@ -14,6 +14,9 @@ BAND_BITS = 6
 
 _RARITY_BITS = 4
 
+# About one key in this many is spare. More of them would shed more chance meetings, but all must be posted.
+_SPARE_SHARE = 10
+
 _BITMAP_BITS_PER_SHINGLE = 8
 
 
@@ -36,6 +39,11 @@ class Similarity(NamedTuple):
         """The size of the smallest set that one of this size can be linked to."""
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
+    def spare_keys(self, band: np.ndarray) -> np.ndarray:
+        """How many of its keys in a size band a set may give up without losing a link."""
+        band_floor = 2**band // 2
+        return self.most_different(band_floor, band_floor) // _SPARE_SHARE
+
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         """The ascending distinct shingle hashes of each text. Fewer words than a shingle make one shingle."""
         words, gap = split_words(texts).hashed(), self.shingle_words - 1
@@ -57,7 +65,7 @@ def _keys_in_band(
     sizes, band_top = sets.sizes, 2**bands - 1
     n_parts = similarity.most_different(band_top, similarity.largest_partner(band_top)) * 3 // 2 + 16
     largest_met = np.where(sizes > band_top, band_top, similarity.largest_partner(sizes))
-    needed = similarity.most_different(sizes, largest_met) + 1
+    needed = similarity.most_different(sizes, largest_met) + 2 * similarity.spare_keys(bands) + 1
 
     owners = sets.owners()
     parts = (sets.values >> 32).view(np.int64) * sets.spread(n_parts) >> 32
@@ -69,7 +77,7 @@ def _keys_in_band(
 
     ranked = Ragged(keys, np.searchsorted(firsts, sets.offsets)).as_sets()
     chosen = ranked.where(ranked.places() < ranked.spread(needed))
-    # Two linked sets can differ in all their parts only if both have too few. Such sets meet under the bare band.
+    # Two linked sets can have fewer parts in common only if both have too few. Such sets meet under the bare band.
     short = np.flatnonzero((sizes > 0) & (ranked.sizes < needed))
     return np.append(chosen.owners(), short), np.append(chosen.values.view(np.int64), bands[short])
 
@@ -79,8 +87,11 @@ def meeting_keys(sets: Ragged, similarity: Similarity, common: KeyFilter) -> tup
 
     A pair meets in the size band of its smaller set, which the low bits of a key name. All sets of a band are cut
     into parts at the same hash values. If at most ``d`` shingles differ, at most ``d`` parts do, so under any fixed
-    order of parts the first ``d + 1`` of both sets have one in common. The order puts first the parts with the most
+    order of parts the first ``d + n`` of both sets have ``n`` in common. The order puts first the parts with the most
     shingles that are not ``common``, which keeps boilerplate from bringing sets together.
+
+    ``n`` is large enough for each set to give up any :meth:`~Similarity.spare_keys` of its keys in a band, except a
+    key that is the bare number of the band.
     """
     own, lowest = _band(sets.sizes), _band(similarity.smallest_partner(sets.sizes))
     at_home = _keys_in_band(sets, own, similarity, common)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keywharf.llm.components import connected_texts
 from keywharf.llm.hashed_keys import KeyFilter
 from keywharf.llm.jaccard_join import similar_groups, similar_pairs
-from keywharf.llm.jaccard_sets import Similarity, meeting_keys, tile_links
+from keywharf.llm.jaccard_sets import BAND_BITS, Similarity, meeting_keys, tile_links
 from keywharf.workspace import Scratch
 from tests.llm.corpora import documents, edited, in_order, odd_documents, prose, words_of
 from tests.support import rows_of
@@ -55,13 +55,16 @@ def families(lengths: list[int], variants: int) -> list[str]:
 @pytest.mark.parametrize(
     "similarity", [Similarity(), STRICT, Similarity(1, Fraction(3, 5)), Similarity(2, Fraction(1))]
 )
-def test_linked_sets_always_share_a_key_and_a_tile_finds_exactly_the_links(similarity):
+def test_linked_sets_always_share_enough_keys_and_a_tile_finds_exactly_the_links(similarity):
     texts = [*families([*range(1, 45), 64, 70, 131, 140, 300], variants=8), None, ""]
     sets, expected = similarity.shingle_sets(pa.array(texts)), all_links(texts, similarity)
     half_of_all = KeyFilter(np.random.default_rng(0).integers(0, 2**64, 2**20, np.uint64))
     rows, keys = meeting_keys(sets, similarity, half_of_all)
     keys_of = [set(keys[rows == row].tolist()) for row in range(len(texts))]
-    assert all(keys_of[a] & keys_of[b] for a, b, *_ in expected)
+    for a, b, *_ in expected:
+        band = int(sets.sizes[[a, b]].min()).bit_length()
+        shared = {key for key in keys_of[a] & keys_of[b] if key % 2**BAND_BITS == band}
+        assert band in shared or len(shared) > 2 * similarity.spare_keys(band)
     assert {(min(a, b), max(a, b), *sizes) for a, b, *sizes in tile_links(sets, similarity, None)} == expected
 
 
