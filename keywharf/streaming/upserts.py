@@ -11,6 +11,8 @@ from keywharf.operators.merge import upsert_newer
 from keywharf.sinks.datasets import stage_increment
 from keywharf.sinks.keyed_table import KeyedTable
 
+_COMPLETE = "_COMPLETE"
+
 
 class LiveTable:
     """A keyed table with numbered folders of changes beside it.
@@ -32,7 +34,9 @@ class LiveTable:
             stage_increment(staged.rows.where(~is_sound), f"{self.table.path}/rejects", f"batch={batch_id}")
         if staged.row_count > staged.figures["rejected"]:
             winners = latest_by_key(staged.rows.where(is_sound).select(*spec.columns), spec.keys, self._sequence)
-            winners.to(spec.schema).write.parquet(self._folder(max([self._folded(), *self._numbers()]) + 1))
+            folder = self._folder(max([*self._numbers(), self._folded()]) + 1)
+            winners.to(spec.schema).write.parquet(folder)
+            files.write_marker(self.table.spark, f"{folder}/{_COMPLETE}", {"batch": batch_id})
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -64,7 +68,7 @@ class LiveTable:
     def _pending(self) -> list[int]:
         folded = self._folded()
         later = [number for number in self._numbers() if number > folded]
-        return [number for number in later if files.exists(self.table.spark, f"{self._folder(number)}/_SUCCESS")]
+        return [number for number in later if files.exists(self.table.spark, f"{self._folder(number)}/{_COMPLETE}")]
 
     def _changes(self, numbers: list[int]) -> DataFrame:
         return self.table.spark.read.schema(self.table.spec.schema).parquet(*map(self._folder, numbers))
