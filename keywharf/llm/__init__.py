@@ -1,7 +1,8 @@
 """Operators that turn raw documents into training data for language models.
 
 They read only the columns that they name, so other columns of the input never clash with their own. A null text
-counts as empty unless an operator says otherwise. Nothing else in the library imports this package.
+counts as empty unless an operator says otherwise. Most read their input more than once, so give them a written
+table rather than a costly or random query. Nothing else in the library imports this package.
 """
 
 from keywharf.shipping import ship_with_tasks
