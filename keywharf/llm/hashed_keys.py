@@ -1,11 +1,16 @@
 """Narrowing a flood of hashed keys to the few that matter, before anything large is joined to them."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keywharf.operators.joins import lookup_join
+from keywharf.shipping import broadcast_with_code
+
 # A filter is always 8 MiB, which makes it safe to collect and to broadcast.
 _FILTER_WORDS = 2**20
 
@@ -35,6 +40,22 @@ def owner() -> Column:
     return F.col("text_id.high").alias("owner")
 
 
+def of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """The rows whose ``owner`` is among ``owners``.
+
+    A filter of the owners keeps other rows out of the join's shuffle: nearly all of them up to some millions of
+    owners, and fewer as it fills up.
+    """
+    wanted = broadcast_with_code(rows.sparkSession, key_filter(owners.selectExpr("owner AS key")))
+
+    def admitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(wanted.value.admits(batch["owner"].to_numpy().view(np.uint64)))
+
+    candidates = rows.mapInArrow(admitted, rows.schema)
+    return lookup_join(candidates, owners.select("owner").distinct(), ["owner"], "left_semi")
+
+
 def lanes(keys: np.ndarray) -> np.ndarray:
     """The ``lane`` of each key of one chunk: 0 if it is alone, -1 for the first of several, and else its own."""
     _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)

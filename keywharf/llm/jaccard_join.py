@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keywharf.llm.arrays import Ragged, chunks
 from keywharf.llm.components import connected_texts
 from keywharf.llm.frames import TEXT_ID, doc_order, identified, written_steps
-from keywharf.llm.hashed_keys import KeyFilter, key_filter, lanes, owner, with_shared_key
+from keywharf.llm.hashed_keys import KeyFilter, key_filter, lanes, of_owners, owner, with_shared_key
 from keywharf.llm.jaccard_sets import BAND_BITS, Similarity, meeting_keys, tile_links
 from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.shipping import broadcast_with_code
@@ -101,8 +101,7 @@ class _Circles:
         self.documents = measured.drop("common")
 
         members = scratch.keep(self._gather(rows, _common_shingles(measured))).rows
-        owners = members.select("owner").distinct()
-        in_circle = lookup_join(rows.select("text_id", "text", owner()), owners, ["owner"], "left_semi")
+        in_circle = of_owners(rows.select("text_id", "text", owner()), members)
         texts = in_circle.dropDuplicates(["text_id"]).withColumn("n_bytes", F.octet_length("text"))
         self._texts = scratch.keep(texts).rows
         sized = lookup_join(members, self._texts.drop("text"), ["owner"]).drop("owner")
