@@ -133,7 +133,7 @@ def format_conversations(
 
     A null role and null or no parts count as empty. Turns without a number come last, in a null segment if there
     are segments. Ties are ordered by role and content, and a repeated row is a repeated turn. The rows without a
-    ``conv_id`` form one conversation. No rows give no rows.
+    ``conv_id`` form one conversation. No rows give no rows, no text is shortened, and other columns are ignored.
     """
     segment = F.floor(F.col("turn") / turns_per_segment) if turns_per_segment else F.lit(0).cast("long")
     pieces = F.transform(F.coalesce("parts", F.array()), visitor.visit)
@@ -196,7 +196,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what can be read back.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break; ``loss_sha256`` covers the
-    text under the loss mask. Comparing them with the source proves that formatting lost nothing.
+    text under the loss mask. Comparing them with the source proves that formatting lost nothing. SHA-256 cannot be
+    computed in parts, so unlike the formatting itself this needs each conversation to fit into one row.
     """
     turns = conversations.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts"))
     formatted = F.col("formatted")

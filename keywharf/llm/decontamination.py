@@ -117,7 +117,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     Null and empty texts have no words and match nothing. Rows with null or repeated ids each get their own result.
     An item without an ``item_id`` marks words but is not listed, and items that share an id are listed once. An
-    empty benchmark gives no hits, and no documents give no rows.
+    empty benchmark gives no hits, and no documents give no rows. Texts of any length are searched whole, and other
+    columns are ignored.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")

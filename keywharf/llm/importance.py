@@ -125,7 +125,7 @@ def importance_weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
 
     A few abusive words hardly move the weight of a long text, so a text is also marked ``unwanted`` if it has more
     different telltale words than hash collisions explain. A null or wordless text has log weight 0. Rows are weighed
-    one by one, so null and repeated ids pass through, and no rows give no rows.
+    one by one, so null and repeated ids pass through, and no rows give no rows. Other columns are ignored.
     """
     weigh = partial(_weigh, model=broadcast_with_code(docs.sparkSession, model))
     schema = f"doc_id long, text_id {TEXT_ID}, n_words long, log_weight double, unwanted boolean"

@@ -166,6 +166,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block
     A text with fewer words than a shingle has them all as its one shingle. A null or wordless text has none and is
     linked to nothing, not even to its copies. Rows are linked by their text alone, so those with null or repeated
     ids take part like any other; a group without any id has a null ``component_id``. No rows give no rows.
+    Texts of any length are compared whole, a pair exactly on the threshold is linked, and other columns are ignored.
     """
     with written_steps(docs.sparkSession, "jaccard") as scratch:
         circles = _Circles(docs, similarity, block_bytes, scratch)

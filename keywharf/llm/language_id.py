@@ -204,7 +204,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     The score grows with the winner's narrowest margin; it is not a calibrated probability. A text that is null or has
     no letter is ``und`` with score 0, and an exact tie goes to the language that sorts first. Only the text is looked
-    at, so null and repeated ids pass through, and no rows give no rows.
+    at, so null and repeated ids pass through and other columns are ignored. No rows give no rows.
     """
     predict = partial(_predict_batches, identifier=broadcast_with_code(docs.sparkSession, identifier))
     rows = docs.select(F.col("doc_id").cast("long"), "text", _has_letter().alias("has_letter"))

@@ -111,7 +111,7 @@ def rule_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     - ``n_repeat_words``: words inside any occurrence of a three-word phrase that occurs more than once.
 
     A null or empty text measures 0 throughout. Rows are judged one by one, so null and repeated ids pass through,
-    and no rows give no rows. A text of ``n`` words costs ``n log n``.
+    and no rows give no rows. A text of ``n`` words costs ``n log n`` however long it is. Other columns are ignored.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not all(0 <= bit < 63 for bit in bits):

@@ -227,7 +227,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, sort_windows: in
 
     A null text is empty, and a text shorter than ``length`` is never changed. A null id comes after all others.
     Rows that repeat both id and text are one document and get the same result; different texts under one id are
-    ordered by their hashes. No rows give no rows.
+    ordered by their hashes. A very long text is sorted in pieces like any other, and no rows give no rows.
     """
     rows = docs.select(F.struct("*").alias("row"), doc_order().alias("doc_order"), text_id().alias("text_id"))
     marked = enrich_left_join(rows, repeated_spans(docs, length, sort_windows), ["doc_order", "text_id"])

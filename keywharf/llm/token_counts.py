@@ -31,7 +31,7 @@ _MAX_REMEMBERED = 2**19
 
 _SPACE_MARK = "▁"
 
-_PROBE = " The  ﬁrst étude,\tＡ <s> 12345 unbelievably\n\n\U0001f9ff▁      end "
+_PROBE = " The  ﬁrst e\u0301tude,\tＡ <s> 12345 unbelievably\n\n\U0001f9ff▁      end "
 
 
 class PrefixCounter:
@@ -150,6 +150,7 @@ def prefix_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
 
     A null or empty text has 0 tokens and the table ``[0]``. Rows are counted one by one, so null and repeated ids
     pass through, and no rows give no rows. The cost is linear in a text's length, with or without spaces in it.
+    Other columns are ignored.
     """
     counter = broadcast_with_code(docs.sparkSession, PrefixCounter(model_path))
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
