@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     # Loads and micro-batches plan the same steps again and again; these two let them reuse the generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the whole plan for its web page again at every adaptive step, even when the page is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
