@@ -1,75 +1,110 @@
 """Encoding batches of text with a ``tokenizers`` file."""
 
-import json
-from pathlib import Path
+import re
+from itertools import chain
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from keywharf.llm.arrays import CASED_WORDS, Ragged, as_strings, offsets_of, split_words
+from keywharf.llm.arrays import CASED_WORDS, Ragged, Words, as_strings, offsets_of, split_words
 
-_MAX_REMEMBERED_BYTES = 24 * 2**20
+_MAX_REMEMBERED_BYTES = 32 * 2**20
 
 _WORDS_PER_CALL = 1024
 
-_PROBE = " It's  a\ttest,\n\nof 12 34\r\nspaces\v. !\f́end "
+_PROBE = " It's.  a\tTEST,\n\nof 12. 3,4 e.g.\r\nspaces\v. !\f\u0301end\u00a0 "
 
 
-def _ignores_white_space(tokenizer: Tokenizer, definition: dict) -> bool:
-    """Whether a text's ids are those of its words, whatever white space lies between them."""
-    if tokenizer.pre_tokenizer is None or any(len(added["content"].split()) != 1 for added in definition["added_tokens"]):
-        return False
+def _as_lists(rows: list[list[int]]) -> Ragged:
+    return Ragged(np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(np.fromiter(map(len, rows), np.int64)))
 
-    def parts(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    return parts(_PROBE) == [part for word in _PROBE.split() for part in parts(word)]
+def _with_stops_apart(words: Words) -> Ragged:
+    """For each text, where its words begin and where a word's final comma or full stop follows a letter a-z."""
+    last, before = words.data[words.ends - 1], words.data[words.ends - 2]
+    has_stop = ((last == ord(",")) | (last == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    both = Ragged(np.stack([words.starts, words.ends - 1], axis=1).ravel(), 2 * words.offsets)
+    return both.where(np.stack([np.ones_like(has_stop), has_stop], axis=1).ravel())
 
 
 class TextEncoder:
     """Gives the tokenizer's own ids, without added special tokens, truncation or padding.
 
     If the tokenizer drops white space, each distinct word is encoded once and remembered, within a fixed amount of
-    memory. That is several times faster than encoding whole texts, as is done for any other tokenizer.
+    memory. That is several times faster than encoding whole texts, as is done for any other tokenizer. If it also
+    ignores case and keeps letters apart from punctuation, ``The``, ``the`` and ``the,`` are one word.
     """
 
     def __init__(self, tokenizer_path: str):
-        definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _ignores_white_space(self._tokenizer, json.loads(definition))
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
+        self._added = [added.content.encode().lower() for added in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = all(added.split() == [added] for added in self._added) and self._reads_as(_PROBE.split())
+        self._simplifies = (
+            self._reads_as(re.sub(r"(?<=[a-z])(?=[,.]\s)", " ", _PROBE.lower()).split())
+            and self._parts(ascii_lowercase) == [ascii_lowercase]
+            and not any(added.isalpha() for added in self._added)
+        )
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
         if not self._by_word:
-            encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-            rows = [np.array(encoding.ids, np.int32) for encoding in encodings]
-            return Ragged(np.concatenate(rows), offsets_of(np.array([len(row) for row in rows])))
-        found = split_words(texts, CASED_WORDS)
-        words = as_strings(found.data, np.append(found.starts, len(found.data))).dictionary_encode()
+            whole = texts.fill_null("").to_pylist()
+            return _as_lists([self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole])
+        data, starts = self._split(texts)
+        words = as_strings(data, np.append(starts.values, len(data))).dictionary_encode()
         per_word = self._ids_of(pc.ascii_rtrim(words.dictionary, " ")).take(words.indices)
-        return Ragged(per_word.values.to_numpy(), per_word.offsets.to_numpy()[found.offsets].astype(np.int64))
+        return Ragged(per_word.values.to_numpy(), per_word.offsets.to_numpy()[starts.offsets].astype(np.int64))
+
+    def _parts(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [normal] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(normal)]
+
+    def _reads_as(self, words: list[str]) -> bool:
+        return self._parts(_PROBE) == [part for word in words for part in self._parts(word)]
+
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+        """The texts' bytes, and where in them each part begins that can be encoded on its own."""
+        if self._simplifies:
+            words = split_words(texts)
+            # Added tokens are matched before anything is lower-cased or split.
+            if not any(map(words.data.tobytes().count, self._added)):
+                return words.data, _with_stops_apart(words)
+        words = split_words(texts, CASED_WORDS)
+        return words.data, Ragged(words.starts, words.offsets)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         # Looking the many remembered words up among the few asked for keeps the hash table small.
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         slots = np.full(len(words), -1)
         slots[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
 
-        encoded = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        ids = pa.concat_arrays([self._ids, *encoded])
-        if self._words.nbytes + new.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._simplifies
+        plain, others = np.flatnonzero((slots < 0) & is_plain), np.flatnonzero((slots < 0) & ~is_plain)
+        new = np.append(plain, others)
+        slots[new] = len(self._words) + np.arange(len(new))
+
+        calls = [words.take(others[at : at + _WORDS_PER_CALL]) for at in range(0, len(others), _WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self._ids, self._encode_plain(words.take(plain)), *map(self._encode_words, calls)])
+        if self._words.nbytes + words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
         return ids.take(slots)
 
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Words of a-z alone reach the model unchanged, so they are given to it directly."""
+        tokenize, listed = self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False)
+        return _as_lists([[token.id for token in tokenize(word)] for word in listed]).to_arrow()
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         listed = words.to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
