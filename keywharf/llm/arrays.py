@@ -84,6 +84,11 @@ class Ragged(NamedTuple):
         """One list per row."""
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """The bytes of each row."""
+        edges = pa.py_buffer((self.offsets * self.values.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, [None, edges, pa.py_buffer(self.values)])
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive rows begins, and where the last one ends."""
@@ -104,11 +109,11 @@ def begins_run(values: np.ndarray) -> np.ndarray:
 
 
 def chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, row_bytes: int = 0
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, row_bytes: int = 0, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about ``chunk_bytes`` of ``text``, each row counting for ``row_bytes`` more."""
+    """The same rows in slices with about ``chunk_bytes`` in ``column``, each row counting for ``row_bytes`` more."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + row_bytes
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + row_bytes
         firsts = np.flatnonzero(begins_run(offsets_of(sizes)[:-1] // chunk_bytes))
         for start, end in pairwise([*firsts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)

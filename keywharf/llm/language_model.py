@@ -2,7 +2,7 @@
 
 The model grows with the corpus, so it is never broadcast. It is a folder of Elias-Fano tries of bounded size, and
 the trigrams of the documents travel to the tries that know them: a chunk of documents sends each shard one
-compressed list of questions, and puts the answers back in the order of its tokens.
+packed list of questions, and puts the answers back in the order of its tokens.
 
 The lowest order is the add-one model of all words. The most frequent words, a bounded number, have ids of their own
 in the tries. All others are predicted together as one rare word, whose probability they divide by their exact
@@ -13,8 +13,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,9 +24,20 @@ from pyspark.sql import functions as F
 
 from keywharf import files
 from keywharf.llm import trigram_shards
-from keywharf.llm.arrays import Ragged, begins_run, chunks, split_words
+from keywharf.llm.arrays import Ragged, begins_run, chunks, split_words, text_bytes
 from keywharf.llm.frames import written_steps
-from keywharf.llm.trigram_shards import BEGIN, END, FIRST_WORD, RARE, Smoothing, by_shard, pack, trigram_keys, unpack
+from keywharf.llm.trigram_shards import (
+    BEGIN,
+    END,
+    FIRST_WORD,
+    RARE,
+    Smoothing,
+    by_shard,
+    pack_trigrams,
+    trigram_keys,
+    unpack_trigrams,
+)
+from keywharf.llm.varints import pack, unpack
 from keywharf.operators.joins import enrich_left_join
 from keywharf.shipping import broadcast_with_code
 from keywharf.workspace import materialize
@@ -36,11 +46,13 @@ MAX_VOCABULARY = 2**20
 
 SHARD_TOKENS = 2**20
 
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
+
+_ROW_TRIGRAMS = 2**16
 
 _WORDS = "word long, count long"
 _CONTEXTS = "id long, taken double"
-_COUNTS = "shard long, gaps binary, counts binary"
+_COUNTS = "shard long, trigrams binary"
 
 
 class _Vocabulary:
@@ -70,10 +82,16 @@ class _Vocabulary:
         return tokens, words.where(found < 0)
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), 16):
-            yield from batch.slice(start, 16).to_pylist()
+def _shard_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each shard of rows that are sorted by it, with its rows in slices of bounded size."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = np.flatnonzero(begins_run(batch["shard"].to_numpy()))
+            parts = (batch[start:end] for start, end in pairwise([*firsts.tolist(), len(batch)]))
+            yield from chunks(parts, column="trigrams")
+
+    return groupby(slices(), lambda part: part["shard"][0].as_py())
 
 
 def _in_shard_order(rows: DataFrame) -> DataFrame:
@@ -93,16 +111,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _counts_record(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    return {"shard": shard, "gaps": pack(np.diff(keys, prepend=0)), "counts": pack(counts)}
-
-
 def _count_trigrams(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
         tokens, _ = vocabulary.value.encode(chunk["text"])
         keys, counts = np.unique(trigram_keys(tokens), return_counts=True)
-        records = [_counts_record(shard, keys[own], counts[own]) for shard, own in by_shard(keys, shards)]
-        yield pa.RecordBatch.from_pylist(records)
+        homes, dealt = by_shard(keys, shards)
+        yield pa.record_batch({"shard": homes, "trigrams": pack_trigrams(dealt, keys, counts)})
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -114,19 +128,24 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
         firsts = np.flatnonzero(begins_run(keys[order]))
         return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
-    for shard, records in groupby(_records(batches), itemgetter("shard")):
+    for shard, slices in _shard_slices(batches):
         parts, waiting = [], 0
-        for record in records:
-            parts.append((np.cumsum(unpack(record["gaps"])), unpack(record["counts"])))
-            waiting += len(parts[-1][0])
-            if waiting > max(len(parts[0][0]), SHARD_TOKENS) or len(parts) > 2**16:
+        for rows in slices:
+            trigrams, (counts,) = unpack_trigrams(rows["trigrams"], n_figures=1)
+            parts.append((trigrams.values, counts))
+            if (waiting := waiting + len(counts)) > max(len(parts[0][0]), SHARD_TOKENS):
                 parts, waiting = [added(parts)], 0
         yield shard, *added(parts)
 
 
 def _combine_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for summed in _summed(batches):
-        yield pa.RecordBatch.from_pylist([_counts_record(*summed)])
+    for shard, keys, counts in _summed(batches):
+        for part in np.array_split(np.arange(len(keys)), len(keys) // _ROW_TRIGRAMS + 1):
+            yield pa.record_batch({"shard": [shard], "trigrams": pack_trigrams(_one_row(part), keys, counts)})
+
+
+def _one_row(numbers: np.ndarray) -> Ragged:
+    return Ragged(numbers, np.array([0, len(numbers)]))
 
 
 def _write_tries(
@@ -177,9 +196,8 @@ def train_language_model(
 
         counts = texts.mapInArrow(partial(_count_trigrams, vocabulary=vocabulary, shards=shards), _COUNTS)
         # A shard with a very common context is summed in parts first. Every shard gets a trie, even an empty one.
-        nothing = F.lit(pack(np.empty(0)))
         combined = _in_shard_order(counts).mapInArrow(_combine_counts, _COUNTS)
-        complete = combined.union(spark.range(shards).select("id", nothing, nothing))
+        complete = combined.union(spark.range(shards).select("id", F.lit(b"")))
         write = partial(_write_tries, vocabulary=vocabulary, smoothing=smoothing, folder=_trie_folder(spark, folder))
         taken = complete.repartition("shard").sortWithinPartitions("shard").mapInArrow(write, _CONTEXTS)
         taken.groupBy("id").agg(F.sum("taken").alias("taken")).write.parquet(f"{folder}/contexts")
@@ -189,39 +207,37 @@ def train_language_model(
 def _encode_chunks(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
         tokens, rare = vocabulary.value.encode(chunk["text"])
-        as_one_row = partial(pa.ListArray.from_arrays, [0, len(chunk)])
-        yield pa.record_batch(
-            {"doc_ids": as_one_row(chunk["doc_id"]), "tokens": [pack(tokens)], "rare": as_one_row(rare.to_arrow())}
-        )
+        doc_ids, rare = (pa.ListArray.from_arrays([0, len(chunk)], own) for own in (chunk["doc_id"], rare.to_arrow()))
+        yield pa.record_batch({"doc_ids": doc_ids, "tokens": pack(_one_row(tokens)), "rare": rare})
 
 
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for record in _records(batches):
-        keys = np.sort(trigram_keys(unpack(record["tokens"])))
-        keys = keys[begins_run(keys)]
-        questions = [
-            {"chunk": record["chunk"], "shard": shard, "gaps": pack(np.diff(keys[own], prepend=0))}
-            for shard, own in by_shard(keys, shards)
-        ]
-        yield pa.RecordBatch.from_pylist(questions)
+    for batch in batches:
+        for row, chunk in enumerate(batch["chunk"].to_pylist()):
+            keys = np.sort(trigram_keys(unpack(batch["tokens"].slice(row, 1)).values))
+            keys = keys[begins_run(keys)]
+            homes, dealt = by_shard(keys, shards)
+            asker = np.full(len(homes), chunk)
+            yield pa.record_batch({"chunk": asker, "shard": homes, "trigrams": pack_trigrams(dealt, keys)})
 
 
 def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for number, records in groupby(_records([batch]), itemgetter("shard")):
-            shard = trigram_shards.Shard(folder, number)
-            codes = {record["chunk"]: shard.look_up(np.cumsum(unpack(record["gaps"]))).tobytes() for record in records}
-            yield pa.record_batch({"chunk": list(codes), "shard": [number] * len(codes), "codes": list(codes.values())})
+    for number, slices in _shard_slices(batches):
+        shard = trigram_shards.Shard(folder, number)
+        for rows in slices:
+            asked, _ = unpack_trigrams(rows["trigrams"])
+            codes = Ragged(shard.look_up(asked.values).ravel(), 3 * asked.offsets)
+            yield rows.drop_columns("trigrams").append_column("codes", codes.to_binary())
 
 
 def _score_chunk(chunk: pa.Table, answers: pa.Table, lowest_order: Broadcast, shards: int) -> pa.Table:
     """Each text's tokens, their add-one score without the rare words, and what their contexts add to it."""
     probabilities, backoffs = lowest_order.value
-    tokens = unpack(chunk["tokens"][0].as_py())
+    tokens = unpack(chunk["tokens"].combine_chunks()).values
     keys, key_at = np.unique(trigram_keys(tokens), return_inverse=True)
+    _, dealt = by_shard(keys, shards)
     codes = np.empty((3, len(keys)), np.uint8)
-    for (_, own), answer in zip(by_shard(keys, shards), answers.sort_by("shard")["codes"], strict=True):
-        codes[:, own] = np.frombuffer(answer.as_buffer(), np.uint8).reshape(3, -1)
+    codes[:, dealt.values] = text_bytes(answers.sort_by("shard")["codes"].combine_chunks()).values.reshape(-1, 3).T
 
     at = np.flatnonzero(tokens != BEGIN)
     predicted = Ragged(tokens[at], np.append(0, np.flatnonzero(tokens[at] == END) + 1))
@@ -259,7 +275,7 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     ``perplexity`` of the latter. All unseen words are one token to the model.
 
     A null or empty text is scored as its end token. Rows are scored one by one, so null and repeated ids pass through,
-    and no rows give no rows.
+    and no rows give no rows. Other columns are ignored.
     """
     spark = docs.sparkSession
     totals = files.read_marker(spark, f"{folder}/model.json")
@@ -277,7 +293,7 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         encoded = scratch.keep(chunked.withColumn("chunk", F.monotonically_increasing_id())).rows
 
         questions = encoded.select("chunk", "tokens").mapInArrow(
-            partial(_ask, shards=shards), "chunk long, shard long, gaps binary"
+            partial(_ask, shards=shards), "chunk long, shard long, trigrams binary"
         )
         answers = _in_shard_order(questions).mapInArrow(
             partial(_answer, folder=_trie_folder(spark, folder)), "chunk long, shard long, codes binary"

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywharf.llm.arrays import chunks, offsets_of, ranges
+from keywharf.llm.arrays import Ragged, chunks, offsets_of, ranges
 from keywharf.llm.token_ids import TextEncoder
 from keywharf.operators.ordered import sliced_window, total_before
 from keywharf.shipping import broadcast_with_code
@@ -111,14 +111,13 @@ def _cut_batches(
         pieces = ranges(np.zeros_like(sizes), -(-sizes // capacity))
         starts = pieces.values * capacity
         lengths = np.minimum(pieces.spread(sizes) - starts, capacity)
-        edges = (offsets_of(lengths) * _ID_TYPE.itemsize).astype(np.int32)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(pieces.owners()),
                 "piece": pieces.values.astype(np.int32),
                 "start": starts,
                 "length": lengths,
-                "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(edges), pa.py_buffer(ids)]),
+                "ids": Ragged(ids, offsets_of(lengths)).to_binary(),
             }
         )
 
@@ -130,7 +129,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     ``ids`` as little-endian unsigned 32-bit numbers. The table is written once, so no text is encoded twice.
 
     A null or empty text is one piece that holds only ``end_id``. Every row is a document of its own, whether or not
-    its id is null or repeated, and no rows give no rows.
+    its id is null or repeated, and no rows give no rows. A very long text just has many pieces; other columns are
+    ignored.
     """
     if capacity < 1:
         raise ValueError(f"a sequence holds at least one token, not {capacity}")
@@ -144,7 +144,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """Add to each piece its ``sequence_id`` and its ``offset`` there, which leaves no gaps from 0.
 
     Only ``length``, ``doc_id`` and ``piece`` are read; other columns are carried along. Pieces of equal length are
-    placed in the order of their ids, and a length that most pieces have is ranked by many tasks.
+    placed in the order of their ids, repeated ones side by side, and a length that most pieces have is ranked by many
+    tasks.
     """
     # More lengths than the capacity means that one of them is invalid, and it is then among those collected.
     counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())

@@ -5,16 +5,15 @@ With interpolated absolute discounting, a context gives each word that it has of
 """
 
 import uuid
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import zstandard
 
-from keywharf.llm.arrays import begins_run, mix
+from keywharf.llm.arrays import Ragged, begins_run, mix
 from keywharf.llm.elias_fano import TrieLevel, join_sections, split_sections
+from keywharf.llm.varints import pack, unpack
 
 WORD_BITS = 21
 
@@ -35,29 +34,34 @@ class Smoothing(NamedTuple):
     min_count: int = 2
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Integers, compressed for a shuffle. Bytes of equal weight are put together, as the high ones are mostly 0."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack`."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()
-
-
 def trigram_keys(tokens: np.ndarray) -> np.ndarray:
     """The three ids from each position on, as one number that sorts like them."""
     padded = np.append(tokens, [BEGIN, BEGIN])
     return (padded[:-2] << WORD_BITS | padded[1:-1]) << WORD_BITS | padded[2:]
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has some of the trigrams, in ascending order, with their ascending indexes."""
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, Ragged]:
+    """The ascending shards that have some of the trigrams, and for each a row of their ascending indexes."""
     homes = (mix((keys >> WORD_BITS).view(np.uint64)) >> 32).view(np.int64) * shards >> 32
     dealt = np.sort(homes << 32 | np.arange(len(keys)))
-    for part in np.split(dealt, np.flatnonzero(begins_run(dealt >> 32)))[1:]:
-        yield int(part[0] >> 32), part & 0xFFFFFFFF
+    firsts = np.flatnonzero(begins_run(dealt >> 32))
+    return dealt[firsts] >> 32, Ragged(dealt & 0xFFFFFFFF, np.append(firsts, len(keys)))
+
+
+def pack_trigrams(dealt: Ragged, keys: np.ndarray, *figures: np.ndarray) -> pa.Array:
+    """For each row of indexes, those trigrams and their figures as bytes. Frequent words have the shortest ids."""
+    keys = keys[dealt.values]
+    ids = [keys >> 2 * WORD_BITS, keys >> WORD_BITS & _WORD_MASK, keys & _WORD_MASK]
+    numbers = np.stack([*ids, *[figure[dealt.values] for figure in figures]], axis=1)
+    return pack(Ragged(numbers.ravel(), dealt.offsets * numbers.shape[1]))
+
+
+def unpack_trigrams(packed: pa.Array, n_figures: int = 0) -> tuple[Ragged, np.ndarray]:
+    """The rows of trigrams of :func:`pack_trigrams`, and each figure of all of them."""
+    numbers, offsets = unpack(packed)
+    columns = numbers.reshape(-1, 3 + n_figures).T
+    keys = (columns[0] << WORD_BITS | columns[1]) << WORD_BITS | columns[2]
+    return Ragged(keys, offsets // len(columns)), columns[3:].copy()
 
 
 def _quantise(probabilities: np.ndarray) -> bytes:
@@ -112,14 +116,14 @@ class Shard:
         self._pair_shares, self._pair_backoffs, self._shares = sections[3:]
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Three rows of codes: the share and the back-off of each trigram's first two words, and its own share."""
+        """Three codes for each trigram: the share and the back-off of its first two words, and its own share."""
+        keys, asked = np.unique(keys, return_inverse=True)
         words = self._words.children(np.zeros_like(keys), keys >> 2 * WORD_BITS)
         pairs = self._pairs.children(words, keys >> WORD_BITS & _WORD_MASK)
         trigrams = self._trigrams.children(pairs, keys & _WORD_MASK)
-        return np.stack(
-            [
-                np.where(pairs >= 0, self._pair_shares[pairs], _NEVER),
-                np.where(pairs >= 0, self._pair_backoffs[pairs], _CERTAIN),
-                np.where(trigrams >= 0, self._shares[trigrams], _NEVER),
-            ]
-        )
+        codes = [
+            np.where(pairs >= 0, self._pair_shares[pairs], _NEVER),
+            np.where(pairs >= 0, self._pair_backoffs[pairs], _CERTAIN),
+            np.where(trigrams >= 0, self._shares[trigrams], _NEVER),
+        ]
+        return np.stack(codes, axis=1)[asked]

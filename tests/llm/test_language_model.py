@@ -6,10 +6,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from keywharf.llm.arrays import Ragged, offsets_of
 from keywharf.llm.elias_fano import EliasFano, TrieLevel
 from keywharf.llm.language_model import score_documents, train_language_model
 from keywharf.llm.trigram_shards import PROBABILITIES, Smoothing
+from keywharf.llm.varints import pack, unpack
 from tests.llm.corpora import documents, edited, in_order, odd_documents, prose, words_of
 from tests.support import rows_of
 
@@ -28,6 +32,13 @@ def test_a_sequence_gives_back_its_numbers_and_their_successors(count, spread):
     assert 8 * (len(encoded) - 80) <= count * (3 + math.log2(max(numbers[-1] / count, 1)))
 
 
+@settings(max_examples=100)
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1)), min_size=1))
+def test_packed_rows_of_numbers_come_back(rows):
+    numbers = Ragged(np.array(sum(rows, []), np.int64), offsets_of(np.array([len(row) for row in rows])))
+    assert unpack(pack(numbers)).to_arrow().to_pylist() == rows
+
+
 def test_a_word_is_found_only_under_its_own_parent():
     parents, words = np.divmod(np.unique(np.random.default_rng(0).integers(0, 40 * 30, 90)), 30)
     level = TrieLevel(np.frombuffer(TrieLevel.encode(parents, words, 41), np.uint8))
