@@ -51,7 +51,7 @@ def odd_documents() -> list[Document]:
         (9005, " \t\n\v\f\r "),
         (9006, "One"),
         (9007, "one"),
-        (-9008, "ÀB c\u0085d \x00 😀😀 é ▁x <s> </s> <|endoftext|> 漢字かな\r\nİ ß #*$%&|<>"),
+        (-9008, "ÀB\u00a0c\u0085d \x00 😀😀 e\u0301 ▁x <s> </s> <|endoftext|> 漢字かな\r\nİ ß #*$%&|<>"),
         (9009, "a" * 5000),
         (9010, "ab " * 1500),
         (2**62, prose(9011, 30_000)),

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from keywharf.llm.arrays import Ragged, offsets_of
 from keywharf.llm.elias_fano import EliasFano, TrieLevel
 from keywharf.llm.language_model import score_documents, train_language_model
-from keywharf.llm.trigram_shards import PROBABILITIES, Smoothing
 from keywharf.llm.varints import pack, unpack
+from tests.llm.brute_force import CountedModel
 from tests.llm.corpora import documents, edited, in_order, odd_documents, prose, words_of
 from tests.support import rows_of
 
@@ -47,51 +47,6 @@ def test_a_word_is_found_only_under_its_own_parent():
     assert level.children(*np.array(asked).T).tolist() == [nodes.get(pair, -1) for pair in asked]
 
 
-class CountedModel:
-    """The same model from dictionaries."""
-
-    def __init__(self, texts: list[str | None], least_count: int = 2, quantised: bool = True):
-        self.counts = Counter(token for text in texts for token in [*words_of(text), "end"])
-        self.total, self.quantised = self.counts.total(), quantised
-        self.alone = {word: self.add_one(word) for word, n in self.counts.items() if n >= least_count or word == "end"}
-        self.alone["rare"] = 1 - sum(self.alone.values())
-        self.followers: dict[tuple, Counter] = {}
-        for text in texts:
-            for first, second, third in self.trigrams(text):
-                for context in ((second,), (first, second)):
-                    self.followers.setdefault(context, Counter())[third] += 1
-        discount, min_count = Smoothing()
-        self.shares = {
-            context: {word: (n - discount) / seen.total() for word, n in seen.items() if n >= min_count}
-            for context, seen in self.followers.items()
-        }
-        self.backoffs = {context: 1 - sum(shares.values()) for context, shares in self.shares.items()}
-
-    def add_one(self, token) -> float:
-        return (self.counts[token] + 1) / (self.total + len(self.counts) + 1)
-
-    def trigrams(self, text: str | None) -> list[tuple]:
-        tokens = ["begin", "begin", *[word if word in self.alone else "rare" for word in words_of(text)], "end"]
-        return list(zip(tokens, tokens[1:], tokens[2:], strict=False))
-
-    def stored(self, probability: float) -> float:
-        if not (probability and self.quantised):
-            return probability
-        return PROBABILITIES[round(254 * math.sqrt(-math.log10(probability) / 15))]
-
-    def probability(self, first, second, third) -> float:
-        pair_share = self.stored(self.shares.get((second,), {}).get(third, 0))
-        after_one = pair_share + self.backoffs.get((second,), 1) * self.alone[third]
-        share = self.stored(self.shares.get((first, second), {}).get(third, 0))
-        return share + self.stored(self.backoffs.get((first, second), 1)) * after_one
-
-    def scores(self, text: str | None) -> tuple:
-        tokens = [*words_of(text), "end"]
-        base = sum(math.log10(self.add_one(token)) for token in tokens)
-        gain = sum(math.log10(self.probability(*trigram) / self.alone[trigram[2]]) for trigram in self.trigrams(text))
-        return len(tokens), sum(token in self.counts for token in tokens), self.total, base, base + gain
-
-
 TRAINING = [*enumerate(edited(prose(seed % 25, 150), seed, 20) for seed in range(60)), *odd_documents()]
 UNSEEN = [(100, edited(prose(3, 150), 999, 5)), (101, prose(500, 200)), (102, "never seen"), (103, None)]
 COLUMNS = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]

@@ -12,28 +12,11 @@ from tokenizers import Tokenizer
 from keywharf.llm import packing
 from keywharf.llm.queries import PACKING_TOKENIZER, tokenizer_path
 from keywharf.llm.token_ids import TextEncoder
+from tests.llm.brute_force import fills_one_by_one, fills_without_gaps
 from tests.llm.corpora import documents, in_order, odd_documents, prose
 from tests.support import rows_of
 
 
-def fills_one_by_one(lengths: list[int], capacity: int) -> list[int]:
-    fills: list[int] = []
-    for length in sorted(lengths, reverse=True):
-        if fitting := [fill for fill in fills if fill + length <= capacity]:
-            fills[fills.index(max(fitting))] += length
-        else:
-            fills.append(length)
-    return sorted(fills)
-
-
-def fills_without_gaps(places: list[tuple[int, int, int]]) -> list[int]:
-    fills = Counter()
-    for sequence, offset, length in sorted(places):
-        assert offset == fills[sequence]
-        fills[sequence] += length
-    return sorted(fills.values())
-
-
 @settings(max_examples=300)
 @given(st.lists(st.integers(1, 16), max_size=80), st.integers(16, 33))
 def test_placing_runs_equals_placing_pieces_one_by_one(lengths, capacity):
@@ -56,7 +39,7 @@ def encoders(request) -> tuple[TextEncoder, Tokenizer]:
     return TextEncoder(tokenizer_path(request.param)), Tokenizer.from_file(tokenizer_path(request.param))
 
 
-FRAGMENTS = [*"aAsSΣé9'.,! \t\n\x1c\x85 ́", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aAsSΣé9'.,! \t\n\x1c\x85 \u0301", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(max_examples=300)

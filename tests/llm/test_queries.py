@@ -12,9 +12,7 @@ from tokenizers import Tokenizer
 from keywharf.llm import __main__ as command_line
 from keywharf.llm import queries
 from keywharf.registry import stated_sql
-from tests.llm.test_language_model import CountedModel
-from tests.llm.test_packing import fills_one_by_one, fills_without_gaps
-from tests.llm.test_suffix_dedup import without_repeats
+from tests.llm.brute_force import CountedModel, fills_one_by_one, fills_without_gaps, without_repeats
 from tests.support import assert_same_table, rows_of, run_sql
 
 

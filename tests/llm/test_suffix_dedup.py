@@ -1,7 +1,6 @@
 """Suffix sorting against ``sorted``, and the removal of repeats against a set of all windows."""
 
 import random
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -9,27 +8,11 @@ import pytest
 from keywharf.llm.arrays import Ragged
 from keywharf.llm.suffix_dedup import remove_repeats
 from keywharf.llm.suffix_sort import suffix_array
-from tests.llm.corpora import documents, edited, in_order, odd_documents, prose
+from tests.llm.brute_force import without_repeats
+from tests.llm.corpora import documents, edited, odd_documents, prose
 from tests.support import rows_of
 
 
-def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        data = (text or "").encode()
-        removed = [False] * len(data)
-        for start in range(len(data) - length + 1):
-            if (window := data[start : start + length]) in seen:
-                removed[start : start + length] = [True] * length
-            seen.add(window)
-        marked = groupby(range(len(data)), removed.__getitem__)
-        runs = [(gone, bytes(data[at] for at in run)) for gone, run in marked]
-        kept = [run for gone, run in runs if not gone]
-        readable = "".join(run.decode(errors="ignore") for run in kept)
-        results[doc_id, text] = doc_id, len(data), sum(removed), len(runs) - len(kept), b"".join(kept), readable
-    return in_order(results[row] for row in rows)
-
-
 def removed_from(docs, **options) -> list[tuple]:
     columns = ["doc_id", "n_bytes", "n_removed", "size(spans)", "kept_bytes", "kept_text"]
     return rows_of(remove_repeats(docs, **options).selectExpr(*columns))
