@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keywharf.operators.joins import lookup_join
 from keywharf.shipping import broadcast_with_code
 
 # A filter is always 8 MiB, which makes it safe to collect and to broadcast.
@@ -40,20 +39,21 @@ def owner() -> Column:
     return F.col("text_id.high").alias("owner")
 
 
-def of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """The rows whose ``owner`` is among ``owners``.
+def listed_texts(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``text`` of each listed ``text_id``, once.
 
-    A filter of the owners keeps other rows out of the join's shuffle: nearly all of them up to some millions of
-    owners, and fewer as it fills up.
+    Folding the copies and the join share one shuffle. A filter of the ids keeps other texts out of it: nearly all of
+    them up to some millions of ids, and fewer as it fills up.
     """
-    wanted = broadcast_with_code(rows.sparkSession, key_filter(owners.selectExpr("owner AS key")))
+    wanted = broadcast_with_code(rows.sparkSession, key_filter(listed.select(owner().alias("key"))))
 
     def admitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(wanted.value.admits(batch["owner"].to_numpy().view(np.uint64)))
 
-    candidates = rows.mapInArrow(admitted, rows.schema)
-    return lookup_join(candidates, owners.select("owner").distinct(), ["owner"], "left_semi")
+    texts = rows.select("text_id", "text", owner())
+    candidates = texts.mapInArrow(admitted, texts.schema).drop("owner").dropDuplicates(["text_id"])
+    return candidates.join(listed.select("text_id").distinct(), "text_id")
 
 
 def lanes(keys: np.ndarray) -> np.ndarray:

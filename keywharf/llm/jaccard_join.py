@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keywharf.llm.arrays import Ragged, chunks
 from keywharf.llm.components import connected_texts
 from keywharf.llm.frames import TEXT_ID, doc_order, identified, written_steps
-from keywharf.llm.hashed_keys import KeyFilter, key_filter, lanes, of_owners, owner, with_shared_key
+from keywharf.llm.hashed_keys import KeyFilter, key_filter, lanes, listed_texts, owner, with_shared_key
 from keywharf.llm.jaccard_sets import BAND_BITS, Similarity, meeting_keys, tile_links
 from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.shipping import broadcast_with_code
@@ -95,20 +95,19 @@ class _Circles:
             raise ValueError(f"shingles need a word, and the threshold must be above 1/2 and at most 1: {similarity}")
         self._similarity, self._scratch = similarity, scratch
         self._blocks = F.ceil(F.sum(F.greatest("n_bytes", F.lit(block_bytes // _BLOCK_TEXTS))) / block_bytes)
-        rows = identified(docs)
-        schema = f"doc_id long, text_id {TEXT_ID}, n_shingles long, common array<long>"
+        rows = identified(docs).withColumn("n_bytes", F.octet_length("text"))
+        schema = f"doc_id long, text_id {TEXT_ID}, n_bytes int, n_shingles long, common array<long>"
         measured = scratch.keep(rows.mapInArrow(partial(_measure_sets, similarity=similarity), schema)).rows
-        self.documents = measured.drop("common")
+        self.documents = measured.drop("n_bytes", "common")
 
-        members = scratch.keep(self._gather(rows, _common_shingles(measured))).rows
-        in_circle = of_owners(rows.select("text_id", "text", owner()), members)
-        texts = in_circle.dropDuplicates(["text_id"]).withColumn("n_bytes", F.octet_length("text"))
-        self._texts = scratch.keep(texts).rows
-        sized = lookup_join(members, self._texts.drop("text"), ["owner"]).drop("owner")
+        sizes = measured.select("text_id", "n_bytes").distinct().select("*", owner())
+        gathered = self._gather(rows, _common_shingles(measured))
+        sized = scratch.keep(lookup_join(gathered, sizes, ["owner"]).drop("owner")).rows
         blocks = sized.groupBy("circle").agg(self._blocks.alias("blocks"), F.count("*").alias("texts"))
         in_company = lookup_join(sized, blocks.where("texts > 1").drop("texts"), ["circle"])
         written = scratch.keep(in_company, cut=F.count_if(F.col("blocks") > 1))
         self.members, self.any_is_cut = written.rows, written.figures["cut"] > 0
+        self._texts = scratch.keep(listed_texts(rows, self.members)).rows
 
     def _gather(self, rows: DataFrame, common: KeyFilter) -> DataFrame:
         """Each ``circle`` with the ``owner`` of each member."""
@@ -129,7 +128,7 @@ class _Circles:
     def _compare(self, tiled: DataFrame) -> Written:
         """The links inside each ``tile`` of each circle. A ``group`` column asks only for those between groups."""
         similarity = self._similarity
-        tiles = lookup_join(tiled, self._texts.select("text_id", "text"), ["text_id"]).groupBy("circle", "tile")
+        tiles = lookup_join(tiled, self._texts, ["text_id"]).groupBy("circle", "tile")
         schema = f"a {TEXT_ID}, b {TEXT_ID}, n_shared long, n_union long"
         return self._scratch.keep(tiles.applyInArrow(lambda tile: _compare_tile(tile, similarity), schema))
 
