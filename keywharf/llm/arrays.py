@@ -19,7 +19,7 @@ SPACE = ord(" ")
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 _LONG_WORD_BYTES = 32
 
@@ -159,12 +159,12 @@ class Words(NamedTuple):
     def hashed(self) -> Ragged:
         """The hashes of each text's words."""
         lengths, loads = self.ends - self.starts, octets(self.data)
-        heads = loads[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        heads = loads[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]
         hashes = mix(heads ^ lengths.view(np.uint64) * ODD_MULTIPLIER)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ (loads[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]))
+            hashes[longer] = mix(hashes[longer] ^ (loads[self.starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)]))
             longer = longer[left > 8]
         for word in longer.tolist():
             hashes[word] = xxhash.xxh64_intdigest(self.data[self.starts[word] : self.ends[word]])
@@ -190,11 +190,11 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the position of the first one whose upper half is least."""
-    least = hashes & ~_LOW_BYTES[4]
+    least = hashes & ~LOW_BYTES[4]
     least |= np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return (least & _LOW_BYTES[4]).view(np.int64)
+    return (least & LOW_BYTES[4]).view(np.int64)

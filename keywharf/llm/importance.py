@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from keywharf.llm.arrays import CASED_WORDS, Ragged, begins_run, chunks, mix, ngram_hashes, split_words
 from keywharf.llm.frames import TEXT_ID, identified
+from keywharf.llm.telltales import Telltales, fit_telltales
 from keywharf.operators.ordered import sliced_window, total_before
 from keywharf.shipping import broadcast_with_code
 from keywharf.workspace import materialize
 
 MAX_EXAMPLES = 200_000
 
-_EXAMPLE_KINDS = ("wanted", "unwanted")
-
 # This bounds what is collected and broadcast.
 _BUCKETS = 2**20
 _HALF = _BUCKETS // 2
@@ -44,10 +43,10 @@ _CLASS_OF = np.uint8([next((i for i, own in enumerate(_BYTE_CLASSES, 1) if byte
 
 
 class ImportanceModel(NamedTuple):
-    """For each bucket, the log ratio of its target and raw probabilities, and whether it gives unwanted text away."""
+    """The log ratio of each bucket's target and raw probabilities, and the stems that give unwanted text away."""
 
     log_ratios: np.ndarray
-    is_telltale: np.ndarray
+    telltales: Telltales
 
 
 def _ngram_buckets(texts: pa.Array) -> list[Ragged]:
@@ -65,13 +64,12 @@ def _ngram_buckets(texts: pa.Array) -> list[Ragged]:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = {name: np.zeros(_BUCKETS, np.int64) for name in ("raw", *_EXAMPLE_KINDS)}
+    counts = {name: np.zeros(_BUCKETS, np.int64) for name in ("raw", "wanted")}
     for chunk in chunks(batches):
+        is_wanted = chunk["wanted"].fill_null(False).to_numpy(zero_copy_only=False)
         for buckets in _ngram_buckets(chunk["text"]):
             np.add.at(counts["raw"], buckets.values, 1)
-            for kind in _EXAMPLE_KINDS:
-                is_example = chunk[kind].fill_null(False).to_numpy(zero_copy_only=False)
-                np.add.at(counts[kind], buckets.values[buckets.spread(is_example)], 1)
+            np.add.at(counts["wanted"], buckets.values[buckets.spread(is_wanted)], 1)
     seen = np.flatnonzero(counts["raw"])
     yield pa.record_batch({"bucket": seen} | {name: counted[seen] for name, counted in counts.items()})
 
@@ -84,38 +82,34 @@ def _log_ratios(examples: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def fit_importance(docs: DataFrame, examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> ImportanceModel:
-    """Fit the raw model to all ``docs`` and the target model to some of them, in one pass that shuffles no text.
+    """Fit the raw model to all ``docs``, and the target model and the telltales to some of them.
 
-    ``examples`` marks a ``doc_id`` as ``wanted``, the target, or as ``unwanted``. At most ``max_examples`` of them
-    are used, chosen by hash. A word is a telltale if unwanted text has it far more, and the target less, than the
-    corpus does. Null marks and ids say nothing, and an id with both marks is unwanted. Without examples or documents,
-    every weight is 1.
+    ``examples`` says of a ``doc_id`` whether it is ``wanted``, the target, and whether it is ``unwanted``. At most
+    ``max_examples`` of them are used, chosen by hash, and no other text is shuffled. Null marks and ids say nothing,
+    and an id with both marks is unwanted. Without examples or documents, every weight is 1.
     """
-    marks = [F.coalesce(F.max(kind), F.lit(False)).alias(kind) for kind in _EXAMPLE_KINDS]
-    marked = examples.where("doc_id IS NOT NULL AND (wanted OR unwanted)").groupBy("doc_id").agg(*marks)
+    marked = examples.where("doc_id IS NOT NULL AND (wanted OR unwanted IS NOT NULL)").groupBy("doc_id")
+    marked = marked.agg(F.max("wanted").alias("wanted"), F.coalesce(F.max("unwanted"), F.lit(False)).alias("unwanted"))
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     chosen = marked.where(draw * marked.agg(F.count("*")).scalar() <= max_examples).orderBy(draw).limit(max_examples)
-    flagged = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
-    counted = flagged.selectExpr("text", "wanted AND NOT unwanted AS wanted", "unwanted").mapInArrow(
-        _count_buckets, "bucket long, raw long, wanted long, unwanted long"
+    flagged = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id", "left")
+    telltales = fit_telltales(flagged)
+    counted = flagged.selectExpr("text", "wanted AND NOT unwanted AS wanted").mapInArrow(
+        _count_buckets, "bucket long, raw long, wanted long"
     )
-    buckets, *sums = counted.groupBy("bucket").sum("raw", *_EXAMPLE_KINDS).toArrow().columns
-    raw, wanted, unwanted = (np.bincount(buckets.to_numpy(), counts.to_numpy(), _BUCKETS) for counts in sums)
-    log_ratios = _log_ratios(wanted, raw)
-    return ImportanceModel(log_ratios, ((_log_ratios(unwanted, raw) > 1) & (log_ratios < -0.5))[:_HALF])
+    buckets, *sums = counted.groupBy("bucket").sum("raw", "wanted").toArrow().columns
+    raw, wanted = (np.bincount(buckets.to_numpy(), counts.to_numpy(), _BUCKETS) for counts in sums)
+    return ImportanceModel(_log_ratios(wanted, raw), telltales)
 
 
 def _weigh(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    log_ratios, is_telltale = model.value
-    collision_rate = is_telltale.mean()
+    log_ratios, telltales = model.value
     for chunk in chunks(batches):
         words, *longer = _ngram_buckets(chunk["text"])
-        distinct = words.as_sets()
-        by_collision = distinct.sizes * collision_rate
         measured = {
             "n_words": words.sizes,
             "log_weight": words.sums(sum(log_ratios[buckets.values] for buckets in (words, *longer))),
-            "unwanted": distinct.where(is_telltale[distinct.values]).sizes > 1 + by_collision + 4 * by_collision**0.5,
+            "unwanted": telltales.give_away(chunk["text"]),
         }
         yield pa.record_batch({"doc_id": chunk["doc_id"], "text_id": chunk["text_id"]} | measured)
 
@@ -123,9 +117,9 @@ def _weigh(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.R
 def importance_weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     """Each row's ``doc_id``, ``text_id``, ``n_words`` and ``log_weight``, from its whole ``text``.
 
-    A few abusive words hardly move the weight of a long text, so a text is also marked ``unwanted`` if it has more
-    different telltale words than hash collisions explain. A null or wordless text has log weight 0. Rows are weighed
-    one by one, so null and repeated ids pass through, and no rows give no rows. Other columns are ignored.
+    A text is also marked ``unwanted`` if its telltales give it away. A null or wordless text has log weight 0 and is
+    not unwanted. Rows are weighed one by one, so null and repeated ids pass through, and no rows give no rows. Other
+    columns are ignored.
     """
     weigh = partial(_weigh, model=broadcast_with_code(docs.sparkSession, model))
     schema = f"doc_id long, text_id {TEXT_ID}, n_words long, log_weight double, unwanted boolean"

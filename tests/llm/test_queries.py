@@ -89,6 +89,6 @@ def test_documents_whose_labels_were_hidden_are_selected_by_quality(spark, data_
     docs, labels = (queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     drawn = queries.resample_by_quality(docs, labels.where("doc_id % 4 > 0")).toPandas()
     kept = drawn.merge(labels.where("doc_id % 4 = 0").toPandas()).groupby(["quality", "toxic"]).kept.mean()
-    assert kept[1, 0] >= 0.97
+    assert kept[1, 0] >= 0.98
     assert kept[0, 0] <= 0.03
-    assert kept[1, 1] <= 0.4
+    assert kept[1, 1] <= 0.15
