@@ -40,11 +40,10 @@ def owner() -> Column:
     return F.col("text_id.high").alias("owner")
 
 
-def of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """The rows whose ``owner`` is among ``owners``.
+def likely_of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """The rows whose ``owner`` is among ``owners``, and some others, without a shuffle of ``rows``.
 
-    A filter of the owners keeps other rows out of the join's shuffle: nearly all of them up to some millions of
-    owners, and fewer as it fills up.
+    A filter of the owners keeps out nearly all other rows up to some millions of owners, and fewer as it fills up.
     """
     wanted = broadcast_with_code(rows.sparkSession, key_filter(owners.selectExpr("owner AS key")))
 
@@ -52,8 +51,12 @@ def of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(wanted.value.admits(batch["owner"].to_numpy().view(np.uint64)))
 
-    candidates = rows.mapInArrow(admitted, rows.schema)
-    return lookup_join(candidates, owners.select("owner").distinct(), ["owner"], "left_semi")
+    return rows.mapInArrow(admitted, rows.schema)
+
+
+def of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """The rows whose ``owner`` is among ``owners``. Only the likely ones enter the join's shuffle."""
+    return lookup_join(likely_of_owners(rows, owners), owners.select("owner").distinct(), ["owner"], "left_semi")
 
 
 def lanes(keys: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keywharf.llm.arrays import Ragged, chunks
 from keywharf.llm.components import connected_texts
 from keywharf.llm.frames import TEXT_ID, doc_order, identified, written_steps
-from keywharf.llm.hashed_keys import KeyFilter, key_filter, lanes, of_owners, owner, with_shared_key
+from keywharf.llm.hashed_keys import KeyFilter, key_filter, lanes, likely_of_owners, owner, with_shared_key
 from keywharf.llm.jaccard_sets import BAND_BITS, Similarity, meeting_keys, tile_links
 from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.shipping import broadcast_with_code
@@ -95,25 +95,23 @@ class _Circles:
             raise ValueError(f"shingles need a word, and the threshold must be above 1/2 and at most 1: {similarity}")
         self._similarity, self._scratch = similarity, scratch
         self._blocks = F.ceil(F.sum(F.greatest("n_bytes", F.lit(block_bytes // _BLOCK_TEXTS))) / block_bytes)
-        rows = identified(docs)
-        schema = f"doc_id long, text_id {TEXT_ID}, n_shingles long, common array<long>"
-        measured = scratch.keep(rows.mapInArrow(partial(_measure_sets, similarity=similarity), schema)).rows
-        self.documents = measured.drop("common")
-
-        members = scratch.keep(self._gather(rows, _common_shingles(measured))).rows
-        in_circle = of_owners(rows.select("text_id", "text", owner()), members)
-        texts = in_circle.dropDuplicates(["text_id"]).withColumn("n_bytes", F.octet_length("text"))
-        self._texts = scratch.keep(texts).rows
-        sized = lookup_join(members, self._texts.drop("text"), ["owner"]).drop("owner")
+        self._rows = identified(docs).withColumn("n_bytes", F.octet_length("text"))
+        schema = f"doc_id long, text_id {TEXT_ID}, n_bytes int, n_shingles long, common array<long>"
+        measured = scratch.keep(self._rows.mapInArrow(partial(_measure_sets, similarity=similarity), schema)).rows
+        self.documents = measured.drop("n_bytes", "common")
+
+        sizes = measured.select("text_id", "n_bytes").distinct().select("*", owner())
+        sized = scratch.keep(lookup_join(self._gather(_common_shingles(measured)), sizes, ["owner"]).drop("owner")).rows
         blocks = sized.groupBy("circle").agg(self._blocks.alias("blocks"), F.count("*").alias("texts"))
         in_company = lookup_join(sized, blocks.where("texts > 1").drop("texts"), ["circle"])
         written = scratch.keep(in_company, cut=F.count_if(F.col("blocks") > 1))
         self.members, self.any_is_cut = written.rows, written.figures["cut"] > 0
 
-    def _gather(self, rows: DataFrame, common: KeyFilter) -> DataFrame:
+    def _gather(self, common: KeyFilter) -> DataFrame:
         """Each ``circle`` with the ``owner`` of each member."""
+        rows = self._rows.select(owner(), "text")
         post = partial(_post_keys, similarity=self._similarity, common=broadcast_with_code(rows.sparkSession, common))
-        posted = rows.select(owner(), "text").mapInArrow(post, "key long, owner long, lane int")
+        posted = rows.mapInArrow(post, "key long, owner long, lane int")
         shared = self._scratch.keep(with_shared_key(posted)).rows
         ends = shared.groupBy("key").agg(F.min("owner").alias("leader"), F.max("owner").alias("last"))
         led = lookup_join(shared, ends.where("leader <> last").drop("last"), ["key"])
@@ -126,21 +124,28 @@ class _Circles:
         needed = ties.withColumn("needed", F.col("bare") | (F.sum("n_keys").over(weakest_first) > spare))
         return needed.where("needed").select(F.xxhash64("leader", "band").alias("circle"), "owner")
 
+    def _texts_of(self, members: DataFrame) -> DataFrame:
+        """One copy of each member's ``text``, and of a few others, partitioned by ``text_id``."""
+        likely = likely_of_owners(self._rows.select("text_id", "text", owner()), members.select(owner()))
+        return likely.drop("owner").dropDuplicates(["text_id"])
+
     def _compare(self, tiled: DataFrame) -> Written:
         """The links inside each ``tile`` of each circle. A ``group`` column asks only for those between groups."""
-        similarity = self._similarity
-        tiles = lookup_join(tiled, self._texts.select("text_id", "text"), ["text_id"]).groupBy("circle", "tile")
+        similarity, tiles = self._similarity, tiled.groupBy("circle", "tile")
         schema = f"a {TEXT_ID}, b {TEXT_ID}, n_shared long, n_union long"
         return self._scratch.keep(tiles.applyInArrow(lambda tile: _compare_tile(tile, similarity), schema))
 
     def links_within_blocks(self) -> Written:
         """Enough links to connect what is connected inside a block. Two deals let the blocks of a circle overlap."""
         tile = F.explode(F.array_distinct(F.array(_block("blocks", 0), _block("blocks", 1)))).alias("tile")
-        return self._compare(self.members.select("circle", tile, "text_id", F.col("text_id.high").alias("group")))
+        # A text is in few circles, so no key is hot and the join can use the shuffle that folded the copies.
+        members = self.members.join(self._texts_of(self.members), "text_id")
+        return self._compare(members.select("circle", tile, "text_id", "text", F.col("text_id.high").alias("group")))
 
     def links_across_blocks(self, members: DataFrame, is_open: Column) -> Written:
         """The links between the open members of each circle and all of its members."""
         open_blocks = members.where(is_open).groupBy("circle").agg(self._blocks.alias("open_blocks"))
+        unsettled = self._scratch.keep(lookup_join(members, open_blocks, ["circle"])).rows
 
         def numbers(of: str) -> Column:
             return F.sequence(F.lit(0), F.col(of) - 1)
@@ -148,7 +153,8 @@ class _Circles:
         column = F.transform(numbers("open_blocks"), lambda row: row * F.col("blocks") + _block("blocks"))
         row = F.transform(numbers("blocks"), lambda column: _block("open_blocks") * F.col("blocks") + column)
         tiles = F.when(is_open, F.array_union(column, row)).otherwise(column)
-        return self._compare(lookup_join(members, open_blocks, ["circle"]).withColumn("tile", F.explode(tiles)))
+        tiled = unsettled.withColumn("tile", F.explode(tiles))
+        return self._compare(lookup_join(tiled, self._texts_of(unsettled), ["text_id"]))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
