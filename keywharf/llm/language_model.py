@@ -292,18 +292,20 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         chunked = rows.mapInArrow(encode, "doc_ids array<long>, tokens binary, rare array<array<long>>")
         encoded = scratch.keep(chunked.withColumn("chunk", F.monotonically_increasing_id())).rows
 
+        # The rare words' scores and the answers are written, so that their shuffles never lie on disk together.
+        rare_words = words.where(F.col("count") < totals["least_count"])
+        rare = scratch.keep(_rare_word_scores(encoded, rare_words, vocabulary.denominator)).rows
         questions = encoded.select("chunk", "tokens").mapInArrow(
             partial(_ask, shards=shards), "chunk long, shard long, trigrams binary"
         )
         answers = _in_shard_order(questions).mapInArrow(
             partial(_answer, folder=_trie_folder(spark, folder)), "chunk long, shard long, codes binary"
         )
-        together = encoded.drop("rare").groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        together = encoded.drop("rare").groupBy("chunk").cogroup(scratch.keep(answers).rows.groupBy("chunk"))
         scored = together.applyInArrow(
             lambda chunk, replies: _score_chunk(chunk, replies, lowest_order, shards),
             "chunk long, row int, doc_id long, n_tokens long, frequent_score double, context_gain double",
         )
-        rare = _rare_word_scores(encoded, words.where(F.col("count") < totals["least_count"]), vocabulary.denominator)
         base_score = F.col("frequent_score") + F.zeroifnull("rare_score")
         score = base_score + F.col("context_gain")
         scores = scored.join(rare, ["chunk", "row"], "left").select(
