@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keywharf.operators.joins import lookup_join
 from keywharf.shipping import broadcast_with_code
 
 # A filter is always 8 MiB, which makes it safe to collect and to broadcast.
@@ -54,11 +53,6 @@ def likely_of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
     return rows.mapInArrow(admitted, rows.schema)
 
 
-def of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """The rows whose ``owner`` is among ``owners``. Only the likely ones enter the join's shuffle."""
-    return lookup_join(likely_of_owners(rows, owners), owners.select("owner").distinct(), ["owner"], "left_semi")
-
-
 def lanes(keys: np.ndarray) -> np.ndarray:
     """The ``lane`` of each key of one chunk: 0 if it is alone, -1 for the first of several, and else its own."""
     _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
