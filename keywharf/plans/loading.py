@@ -87,9 +87,9 @@ def stage_and_check(increment: DataFrame, target: KeyedTable) -> CheckedIncremen
     return CheckedIncrement(accepted.select("run_at", *spec.columns), rejects.rows, staged.figures["periods"], report)
 
 
-def merge_runs(accepted: DataFrame, target: KeyedTable, periods: list[str] | None = None) -> None:
+def merge_runs(accepted: DataFrame, target: KeyedTable, periods: list[str]) -> None:
     """Give the target each key's row from its latest run, which is what applying the runs in order would."""
-    target.merge(latest_by_key(accepted, target.spec.keys, "run_at"), periods=periods)
+    target.upsert_changes(latest_by_key(accepted, target.spec.keys, "run_at"), periods)
 
 
 def load_increment(increment: DataFrame, target: KeyedTable, on_invalid: OnInvalid = "reject") -> LoadReport:

@@ -82,6 +82,6 @@ def load_whole_runs(cities: DataFrame, geocodes: DataFrame, responses: DataFrame
         f"load={target.version + 1}",
         refused=F.count_if(~F.col("applied")),
     )
-    merge_runs(applicable, target)
+    merge_runs(applicable, target, checked.periods)
     log.info("refused %d of %d weather runs; see %s", written.figures["refused"], written.row_count, written.path)
     return written

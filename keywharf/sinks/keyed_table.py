@@ -102,6 +102,20 @@ class KeyedTable:
             folders |= self._write(self._typed(combine(rows, increment, self.spec.keys)))
         self._commit(version + 1, folders, notes or {})
 
+    def upsert_changes(self, increment: DataFrame, periods: Sequence[str]) -> None:
+        """Upsert an increment that lies within ``periods``, rewriting only those in which it adds or changes a row.
+
+        Finding them reads the periods once more, which costs far less than writing another copy of them.
+        """
+        self.create_if_absent()
+        if folders := self.folders():
+            keys = list(self.spec.keys)
+            stored = self._scan(folders, periods).join(increment.select(*keys), keys, "left_semi")
+            changed = self._typed(increment).subtract(self._typed(stored))
+            periods = changed.agg(self.periods_where(F.lit(True))).first()[0]
+            increment = increment.where(self._period().isin(periods))
+        self.merge(increment, periods=periods)
+
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use, for a retention job to remove between merges."""
         data = f"{self.path}/data"

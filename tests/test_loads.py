@@ -97,6 +97,7 @@ def test_artists_are_upserted_and_loading_again_changes_nothing(spark, searches,
         report = load_artists(*searches, artists)
         assert rows_of(artists.read(), "id", "genres", "popularity") == LOADED_ARTISTS
     assert report[:3] == (2, 1, 3)
+    assert (artists.version, artists.superseded_folders()) == (2, [])
     assert spark.read.parquet(f"{artists.path}/staging").count() == 6
     assert rows_of(spark.read.parquet(report.rejects_path), "response_id", "reason") == [
         (2, "null_key"),
@@ -193,6 +194,18 @@ def test_a_merge_rewrites_only_its_periods_and_keeps_old_versions(spark, weather
     assert (weather.read(version=1).count(), weather.read().count()) == (2, 3)
 
 
+def test_a_week_whose_rows_are_served_again_is_not_rewritten(spark, weather):
+    again, revised = observation("2016-07-01") | {"humidity": None}, observation("2016-08-01") | {"temp": None}
+    weeks = ["2016-06-27", "2016-08-01", "2016-09-05"]
+    weather.upsert_changes(table(spark, "stored_weather", [again]), weeks)
+    first = weather.folders()
+    weather.upsert_changes(table(spark, "stored_weather", [again, revised, observation("2016-09-05")]), weeks)
+
+    assert weather.superseded_folders() == [first["2016-08-01"]]
+    expected = [(at("2016-07-01"), 10), (at("2016-08-01"), None), (at("2016-09-05"), 10)]
+    assert rows_of(weather.read(), "dt", "temp") == expected
+
+
 def test_the_first_merge_copies_untouched_periods_without_joining_them(spark, weather):
     joined = []
 
