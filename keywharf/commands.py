@@ -20,6 +20,7 @@ from keywharf.plans.workflows.progress import with_retries
 from keywharf.registry import all_queries, parameters_of
 from keywharf.schemas import STORED_TABLES, WEATHER, TableSpec
 from keywharf.session import build_session
+from keywharf.sinks.datasets import replaced_datasets
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.sinks.topics import Delivery, ReceiptDestination
 from keywharf.sources import tables
@@ -222,7 +223,7 @@ def superseded(config: Config) -> None:
     specs |= {_of_stream(config, job, "table"): spec for job, spec in STREAM_TABLES.items()}
     spark = _session(config)
     for table in (KeyedTable(spark, path, spec) for path, spec in specs.items()):
-        for folder in table.superseded_folders() if table.version else ():
+        for folder in [*table.superseded_folders(), *replaced_datasets(spark, table.path)] if table.version else ():
             print(folder)
     for live in (open_table(spark, _of_stream(config, job, "table")) for job, open_table in LIVE_TABLES.items()):
         for folder in live.folded_folders() if live.table.version else ():

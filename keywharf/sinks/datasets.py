@@ -1,7 +1,8 @@
 """Named datasets in a folder, such as reports and staging tables, where a new one replaces its namesake."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,26 +25,18 @@ REPLACED = "_replaced"
 _WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "_PUBLISHED", "_draft-")
 
 
-def _replaceable_path(spark: SparkSession, folder: str, name: str) -> str:
-    """``folder/name``, once it is certain that an overwrite there can replace only an earlier dataset."""
-    path = f"{folder.rstrip('/')}/{files.plain_name(name)}"
-    if foreign := [found for found in files.list_names(spark, path) if not found.startswith(_WRITTEN_BY_SPARK)]:
-        raise FileExistsError(f"{path} is not an earlier dataset and will not be replaced: it holds {foreign[0]}")
-    return path
-
-
-def publish_replace(rows: DataFrame, folder: str, name: str, file_format: str = "parquet", **options: str) -> str:
-    """Write a dataset, replacing an earlier one of that name and leaving its siblings. Returns its path.
+@contextmanager
+def _replacing(spark: SparkSession, folder: str, name: str) -> Iterator[tuple[str, str]]:
+    """A draft to write and the path ``folder/name``, which the draft takes over if the block succeeds.
 
-    The new dataset is written beside the old one and takes its name only once it is complete, so a failed write
-    changes nothing. The old one is kept under ``_replaced``, from where it can be restored or expired.
+    Only an earlier dataset is ever replaced. It is kept under ``_replaced``, from where it can be restored or expired.
     """
-    spark, edition = rows.sparkSession, f"{name}-{uuid.uuid4().hex}"
-    path, replaced = _replaceable_path(spark, folder, name), f"{folder}/{REPLACED}/{edition}"
+    path, replaced = f"{folder.rstrip('/')}/{files.plain_name(name)}", f"{folder}/{REPLACED}/{name}-{uuid.uuid4().hex}"
+    if foreign := [found for found in files.list_names(spark, path) if not found.startswith(_WRITTEN_BY_SPARK)]:
+        raise FileExistsError(f"{path} is not an earlier dataset and will not be replaced: it holds {foreign[0]}")
     with Scratch(spark, "draft", parent=folder) as scratch:
         draft = scratch.new_path()
-        rows.write.save(draft, format=file_format, **options)
-        files.write_marker(spark, f"{draft}/_PUBLISHED", {"format": file_format})
+        yield draft, path
         if had_earlier := files.exists(spark, path):
             files.move(spark, path, replaced)
         try:
@@ -52,6 +45,17 @@ def publish_replace(rows: DataFrame, folder: str, name: str, file_format: str =
             if had_earlier:
                 files.move(spark, replaced, path)
             raise
+
+
+def publish_replace(rows: DataFrame, folder: str, name: str, file_format: str = "parquet", **options: str) -> str:
+    """Write a dataset, replacing an earlier one of that name and leaving its siblings. Returns its path.
+
+    The new dataset is written beside the old one and takes its name only once it is complete, so a failed write
+    changes nothing.
+    """
+    with _replacing(rows.sparkSession, folder, name) as (draft, path):
+        rows.write.save(draft, format=file_format, **options)
+        files.write_marker(rows.sparkSession, f"{draft}/_PUBLISHED", {"format": file_format})
     return path
 
 
@@ -61,9 +65,19 @@ def is_published(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def stage_increment(increment: DataFrame, folder: str, name: str, **figures: Column) -> Written:
-    """Replace a staging table, so that the checks and the merge that follow see the very same rows."""
-    path = _replaceable_path(increment.sparkSession, folder, name)
-    return write_and_read(increment, path, mode="overwrite", **figures)
+    """Replace a staging table, so that the checks and the merge that follow see the very same rows.
+
+    As with :func:`publish_replace`, a failed write changes nothing.
+    """
+    spark = increment.sparkSession
+    with _replacing(spark, folder, name) as (draft, path):
+        written = write_and_read(increment, draft, **figures)
+    return written._replace(rows=spark.read.schema(increment.schema).parquet(path), path=path)
+
+
+def replaced_datasets(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a folder's datasets that newer ones have replaced, for a retention job to remove."""
+    return [f"{folder}/{REPLACED}/{name}" for name in files.list_names(spark, f"{folder}/{REPLACED}")]
 
 
 def sort_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

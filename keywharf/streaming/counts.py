@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keywharf.session import changed_settings
-from keywharf.sinks.datasets import stage_increment
 from keywharf.sinks.keyed_table import KeyedTable
 from keywharf.streaming.arrivals import Arrivals
+from keywharf.workspace import Scratch
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,9 +25,10 @@ def keep_counts(counts: DataFrame, arrivals: Arrivals, target: KeyedTable) -> St
     """Start upserting the counts that each batch changes. They are totals, so a replayed batch changes nothing."""
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        staged = stage_increment(changed, target.path, "staging", periods=target.periods_where(F.lit(True)))
-        if periods := staged.figures["periods"]:
-            target.merge(staged.rows, periods=periods)
+        with Scratch(target.spark, "batch", parent=target.path) as scratch:
+            staged = scratch.keep(changed, periods=target.periods_where(F.lit(True)))
+            if periods := staged.figures["periods"]:
+                target.merge(staged.rows, periods=periods)
 
     target.create_if_absent()
     with changed_settings(counts.sparkSession, _STATE_ON_DISK):

@@ -10,6 +10,7 @@ from keywharf.operators.dedupe import latest_by_key
 from keywharf.operators.merge import upsert_newer
 from keywharf.sinks.datasets import stage_increment
 from keywharf.sinks.keyed_table import KeyedTable
+from keywharf.workspace import Scratch
 
 _COMPLETE = "_COMPLETE"
 
@@ -29,14 +30,15 @@ class LiveTable:
     def add_batch(self, increment: DataFrame, batch_id: int) -> None:
         """Add each key's newest row without a ``reason``, and set those with one aside under ``rejects/batch=<id>``."""
         spec, is_sound = self.table.spec, F.col("reason").isNull()
-        staged = stage_increment(increment, self.table.path, "staging", rejected=F.count("reason"))
-        if staged.figures["rejected"]:
-            stage_increment(staged.rows.where(~is_sound), f"{self.table.path}/rejects", f"batch={batch_id}")
-        if staged.row_count > staged.figures["rejected"]:
-            winners = latest_by_key(staged.rows.where(is_sound).select(*spec.columns), spec.keys, self._sequence)
-            folder = self._folder(max([*self._numbers(), self._folded()]) + 1)
-            winners.to(spec.schema).write.parquet(folder)
-            files.write_marker(self.table.spark, f"{folder}/{_COMPLETE}", {"batch": batch_id})
+        with Scratch(self.table.spark, "batch", parent=self.table.path) as scratch:
+            staged = scratch.keep(increment, rejected=F.count("reason"))
+            if staged.figures["rejected"]:
+                stage_increment(staged.rows.where(~is_sound), f"{self.table.path}/rejects", f"batch={batch_id}")
+            if staged.row_count > staged.figures["rejected"]:
+                winners = latest_by_key(staged.rows.where(is_sound).select(*spec.columns), spec.keys, self._sequence)
+                folder = self._folder(max([*self._numbers(), self._folded()]) + 1)
+                winners.to(spec.schema).write.parquet(folder)
+                files.write_marker(self.table.spark, f"{folder}/{_COMPLETE}", {"batch": batch_id})
 
     def read(self) -> DataFrame:
         """The current rows."""

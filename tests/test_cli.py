@@ -64,7 +64,8 @@ def test_queries_see_a_loaded_table_and_earlier_runs_can_be_skipped(spark, run,
 
     assert run("superseded") == ""
     run("load", "tomorrow", "--only", "artists")
-    assert [Path(folder).parent for folder in run("superseded").split()] == [tmp_path / "warehouse/artists/data"]
+    unused = [Path(folder).parent for folder in run("superseded").split()]
+    assert unused == [tmp_path / "warehouse/artists" / name for name in ("data", "_replaced")]
 
 
 def test_parameters_reach_queries_and_extracts(spark, run, tmp_path):

@@ -118,6 +118,19 @@ def test_a_failed_publication_leaves_the_earlier_one(spark, tmp_path):
     assert (spark.read.parquet(path).count(), spark.read.parquet(str(earlier)).count()) == (2, 3)
 
 
+def test_staging_again_deletes_nothing_and_a_failed_attempt_changes_nothing(spark, tmp_path):
+    first = datasets.stage_increment(spark.range(3), str(tmp_path), "load=1")
+    with pytest.raises(Exception, match="stopped for the test"):
+        failing = spark.range(9).selectExpr("if(id = 8, raise_error('stopped for the test'), id) AS id")
+        datasets.stage_increment(failing, str(tmp_path), "load=1")
+    assert first.rows.count() == 3
+
+    second = datasets.stage_increment(first.rows.where("id > 0"), str(tmp_path), "load=1")
+    assert (second.path, second.row_count, rows_of(second.rows)) == (first.path, 2, [(1,), (2,)])
+    assert rows_of(spark.read.parquet(str(tmp_path)), "load", "id") == [(1, 1), (1, 2)]
+    assert spark.read.parquet(*datasets.replaced_datasets(spark, str(tmp_path))).count() == 3
+
+
 def test_a_backfill_resumes_where_it_stopped(spark, sources, tmp_path):
     folder = str(tmp_path)
     with fail_on_call(datasets.files, "write_marker", 2), pytest.raises(OSError, match="stopped"):
