@@ -4,12 +4,12 @@ The model grows with the corpus, so it is never broadcast. It is a folder of Eli
 the trigrams of the documents travel to the tries that know them: a chunk of documents sends each shard one
 packed list of questions, and puts the answers back in the order of its tokens.
 
-The lowest order is the add-one model of all words. The most frequent words, a bounded number, have ids of their own
-in the tries. All others are predicted together as one rare word, whose probability they divide by their exact
-counts, so every word keeps its own probability and the probabilities add up to 1.
+The lowest order is the add-one model of all words. A word's id is its rank by count. The ids of the most frequent
+words are broadcast and all others are found by a join, so the model does not depend on how many are broadcast. Words
+seen less often than ``Smoothing.min_count`` are predicted together as one rare word, whose probability they divide by
+their exact counts, so every word keeps its own probability and the probabilities add up to 1.
 """
 
-import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from keywharf import files
 from keywharf.llm import trigram_shards
-from keywharf.llm.arrays import Ragged, begins_run, chunks, split_words, text_bytes
+from keywharf.llm.arrays import Ragged, begins_run, chunks, offsets_of, split_words, text_bytes
 from keywharf.llm.frames import written_steps
 from keywharf.llm.trigram_shards import (
     BEGIN,
@@ -33,15 +33,17 @@ from keywharf.llm.trigram_shards import (
     RARE,
     Smoothing,
     by_shard,
+    distinct_trigrams,
     pack_trigrams,
-    trigram_keys,
+    trigrams_of,
     unpack_trigrams,
 )
 from keywharf.llm.varints import pack, unpack
-from keywharf.operators.joins import enrich_left_join
+from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.shipping import broadcast_with_code
-from keywharf.workspace import materialize
+from keywharf.workspace import Scratch, materialize
 
+# How many words are broadcast. It decides only which words need the join.
 MAX_VOCABULARY = 2**20
 
 SHARD_TOKENS = 2**20
@@ -50,36 +52,62 @@ _CHUNK_BYTES = 2 * 2**20
 
 _ROW_TRIGRAMS = 2**16
 
-_WORDS = "word long, count long"
+# Spark's increasing ids hold the partition above this many bits for the row within it.
+_ROW_BITS = 33
+
+_WORDS = "word long, count long, id long"
 _CONTEXTS = "id long, taken double"
 _COUNTS = "shard long, trigrams binary"
+_ENCODED = "chunk long, doc_ids array<long>, tokens binary, joined_ids array<long>, joined_taken array<double>"
+
+
+class _Unigrams:
+    """The count of every id. Ids descend by count, so the first id of each different count tells them all."""
+
+    def __init__(self, words: DataFrame, texts: int, min_count: int):
+        # N tokens have fewer than sqrt(2 N) different counts.
+        spectrum = words.groupBy(F.col("count").alias("times")).count().toArrow().sort_by([("times", "descending")])
+        times, n_words = spectrum["times"].to_numpy(), spectrum["count"].to_numpy()
+        self.tokens = int(times @ n_words) + texts
+        self.denominator = self.tokens + int(n_words.sum()) + (texts > 0) + 1
+
+        n_rare = n_words * (times < min_count)
+        self.rare_probability = (int((times + 1) @ n_rare) + 1) / self.denominator
+        self._first_rare = FIRST_WORD + int((n_words - n_rare).sum())
+        self._first_ids = np.append([BEGIN, END, RARE], FIRST_WORD + offsets_of(n_words)[:-1])
+        self._counts = np.append([texts, texts, times @ n_rare], times)
+
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """How often each id was seen."""
+        return self._counts[np.searchsorted(self._first_ids, ids, "right") - 1]
+
+    def as_stored(self, ids: np.ndarray) -> np.ndarray:
+        """The ids under which the tries know these words."""
+        return np.where(ids < self._first_rare, ids, RARE)
 
 
 class _Vocabulary:
-    """The words that have ids of their own, with the add-one probability of every id."""
+    """The most frequent words, whose ids are known without a join."""
 
-    def __init__(self, words: DataFrame, totals: dict):
-        frequent = words.where(F.col("count") >= totals["least_count"]).toArrow()
-        frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-        own_counts = frequent["count"].to_numpy()
+    def __init__(self, words: DataFrame, max_vocabulary: int):
+        frequent = words.where(F.col("id") - FIRST_WORD < max_vocabulary).select("id", "word").toArrow().sort_by("id")
         self._words = pd.Index(frequent["word"].to_numpy())
-        self.denominator = totals["tokens"] + totals["distinct_tokens"] + 1
+        self.n_ids = FIRST_WORD + len(frequent)
 
-        rare_count = totals["tokens"] - totals["texts"] - own_counts.sum()
-        self.counts = np.append([totals["texts"], totals["texts"], rare_count], own_counts)
-        weights = self.counts + 1
-        weights[RARE] = max(self.denominator - weights[END] - weights[FIRST_WORD:].sum(), 1)
-        self.probabilities = weights / self.denominator
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each between two begin marks and an end, and the distinct other words.
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, Ragged]:
-        """The ids of all texts in a row, each between two begin marks and an end, and each text's rare words."""
+        In place of its id, each other word has its index among those plus ``n_ids``.
+        """
         hashes, offsets = split_words(texts).hashed()
         words = Ragged(hashes.view(np.int64), offsets)
         found = self._words.get_indexer(words.values)
+        others, places = np.unique(words.values[found < 0], return_inverse=True)
+        found[found < 0] = len(self._words) + places
         tokens = np.full(len(found) + 3 * len(texts), BEGIN)
-        tokens[np.arange(len(found)) + 3 * words.owners() + 2] = np.where(found < 0, RARE, found + FIRST_WORD)
+        tokens[np.arange(len(found)) + 3 * words.owners() + 2] = found + FIRST_WORD
         tokens[offsets[1:] + 3 * np.arange(len(texts)) + 2] = END
-        return tokens, words.where(found < 0)
+        return tokens, others
 
 
 def _shard_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
@@ -111,12 +139,72 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+def _write_words(texts: DataFrame, path: str) -> DataFrame:
+    """Write every word with its count and its id, and return a scan of them."""
+    spark = texts.sparkSession
+    counted = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    with Scratch(spark, "words") as scratch:
+        ranked = counted.orderBy(F.desc("count"), "word").withColumn("place", F.monotonically_increasing_id())
+        ranked = scratch.keep(ranked).rows.withColumn("part", F.shiftright("place", _ROW_BITS))
+        parts = ranked.groupBy("part").count().toArrow().sort_by("part")
+        firsts = pa.table({"part": parts["part"], "first": FIRST_WORD + offsets_of(parts["count"].to_numpy())[:-1]})
+        word_id = (F.col("first") + F.col("place") % 2**_ROW_BITS).alias("id")
+        numbered = ranked.join(F.broadcast(spark.createDataFrame(firsts)), "part")
+        numbered.select("word", "count", word_id).write.parquet(path)
+    return spark.read.schema(_WORDS).parquet(path)
+
+
+def _encode_chunks(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        tokens, _ = vocabulary.value.encode(chunk["text"])
-        keys, counts = np.unique(trigram_keys(tokens), return_counts=True)
+        tokens, others = map(_one_row, vocabulary.value.encode(chunk["text"]))
+        doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
+        yield pa.record_batch({"doc_ids": doc_ids, "tokens": pack(tokens), "others": others.to_arrow()})
+
+
+def _fill_in_ids(chunk: pa.Table, joined: pa.Table, n_ids: int) -> pa.Table:
+    """The chunk with the ids that the join found for its other words. A word that was never seen is the rare word."""
+    tokens, joined = unpack(chunk["tokens"].combine_chunks()).values, joined.sort_by("id")
+    at = np.flatnonzero(tokens >= n_ids)
+    ids = np.full(len(at), RARE)
+    ids[joined["place"].to_numpy()] = joined["id"].to_numpy()
+    tokens[at] = ids[tokens[at] - n_ids]
+    return pa.table(
+        {
+            "chunk": chunk["chunk"],
+            "doc_ids": chunk["doc_ids"],
+            "tokens": pack(_one_row(tokens)),
+            "joined_ids": _one_row(joined["id"].to_numpy()).to_arrow(),
+            "joined_taken": _one_row(joined["taken"].to_numpy()).to_arrow(),
+        }
+    )
+
+
+def _encoded(docs: DataFrame, words: DataFrame, vocabulary: _Vocabulary, scratch: Scratch) -> DataFrame:
+    """The texts as chunks of ids, each with its ascending ids from beyond the vocabulary and their ``taken``."""
+    spark, n_ids = docs.sparkSession, vocabulary.n_ids
+    encode = partial(_encode_chunks, vocabulary=broadcast_with_code(spark, vocabulary))
+    with Scratch(spark, "chunks") as drafts:
+        chunked = docs.mapInArrow(encode, "doc_ids array<long>, tokens binary, others array<long>")
+        chunked = drafts.keep(chunked.withColumn("chunk", F.monotonically_increasing_id())).rows
+        others = chunked.select("chunk", F.posexplode("others").alias("place", "word"))
+        joined = lookup_join(others, words.where(F.col("id") >= n_ids), ["word"])
+        joined = drafts.keep(joined.select("chunk", "place", "id", "taken")).rows
+        together = chunked.drop("others").groupBy("chunk").cogroup(joined.groupBy("chunk"))
+        filled = together.applyInArrow(lambda chunk, found: _fill_in_ids(chunk, found, n_ids), _ENCODED)
+        return scratch.keep(filled).rows
+
+
+def _chunk_trigrams(batches: Iterator[pa.RecordBatch], unigrams: Broadcast) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for row, chunk in enumerate(batch["chunk"].to_pylist()):
+            yield chunk, trigrams_of(unigrams.value.as_stored(unpack(batch["tokens"].slice(row, 1)).values))
+
+
+def _count_trigrams(batches: Iterator[pa.RecordBatch], unigrams: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    for _, trigrams in _chunk_trigrams(batches, unigrams):
+        keys, key_at = distinct_trigrams(trigrams)
         homes, dealt = by_shard(keys, shards)
-        yield pa.record_batch({"shard": homes, "trigrams": pack_trigrams(dealt, keys, counts)})
+        yield pa.record_batch({"shard": homes, "trigrams": pack_trigrams(dealt, keys, np.bincount(key_at))})
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -124,9 +212,9 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
 
     def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(begins_run(keys[order]))
-        return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+        parts.clear()
+        keys, key_at = distinct_trigrams(keys)
+        return keys, np.bincount(key_at, counts).astype(np.int64)
 
     for shard, slices in _shard_slices(batches):
         parts, waiting = [], 0
@@ -149,27 +237,14 @@ def _one_row(numbers: np.ndarray) -> Ragged:
 
 
 def _write_tries(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, smoothing: Smoothing, folder: str
+    batches: Iterator[pa.RecordBatch], unigrams: Broadcast, smoothing: Smoothing, folder: str
 ) -> Iterator[pa.RecordBatch]:
     for shard, keys, counts in _summed(batches):
-        trie, ids, taken = trigram_shards.build_shard(keys, counts, vocabulary.value.counts, smoothing)
+        trie, ids, taken = trigram_shards.build_shard(keys, counts, unigrams.value.counts, smoothing)
         trigram_shards.write_shard(folder, shard, trie)
         yield pa.record_batch({"id": ids, "taken": taken})
 
 
-def _totals(words: DataFrame, texts: int, max_vocabulary: int) -> dict:
-    """The corpus's sizes, and the least count at which no more than ``max_vocabulary`` words are frequent."""
-    # N tokens have fewer than sqrt(2 N) different counts.
-    spectrum = words.groupBy(F.col("count").alias("times")).count().toArrow().sort_by([("times", "descending")])
-    times, n_words = spectrum["times"].to_numpy(), spectrum["count"].to_numpy()
-    return {
-        "texts": texts,
-        "tokens": int(times @ n_words) + texts,
-        "distinct_tokens": int(n_words.sum()) + (texts > 0),
-        "least_count": int(times[np.cumsum(n_words) > max_vocabulary].max(initial=1)) + 1,
-    }
-
-
 def train_language_model(
     docs: DataFrame,
     folder: str,
@@ -182,43 +257,36 @@ def train_language_model(
     The tokens of a text are its words between ASCII white space, with A-Z lower-cased, and one end. A null or empty
     text is just its end, a repeated row counts again, and no rows give a model that knows nothing. Executors reach the
     tries through Arrow, so the folder must be mounted or in a store that Arrow can open, such as HDFS or S3.
+
+    ``max_vocabulary`` bounds the words that are broadcast. Neither it nor ``shard_tokens`` changes a score.
     """
-    if not (0 < smoothing.discount < 1 and 0 <= max_vocabulary <= 2**trigram_shards.WORD_BITS - FIRST_WORD):
+    if not (0 < smoothing.discount < 1 and max_vocabulary >= 0):
         raise ValueError(f"unusable settings: {smoothing} with a vocabulary of {max_vocabulary}")
     spark, texts = docs.sparkSession, docs.select("text")
-    with written_steps(spark, "trigrams"):
-        counted = texts.mapInArrow(_count_words, _WORDS).groupBy("word").agg(F.sum("count").alias("count"))
-        counted.write.parquet(f"{folder}/words")
-        words = spark.read.schema(_WORDS).parquet(f"{folder}/words")
-        totals = _totals(words, texts.count(), max_vocabulary)
-        shards = totals["tokens"] // shard_tokens + 1
-        vocabulary = broadcast_with_code(spark, _Vocabulary(words, totals))
-
-        counts = texts.mapInArrow(partial(_count_trigrams, vocabulary=vocabulary, shards=shards), _COUNTS)
+    with written_steps(spark, "trigrams") as scratch:
+        words, n_texts = _write_words(texts, f"{folder}/words"), texts.count()
+        lowest_order = _Unigrams(words, n_texts, smoothing.min_count)
+        unigrams, shards = broadcast_with_code(spark, lowest_order), lowest_order.tokens // shard_tokens + 1
+        rows, vocabulary = texts.withColumn("doc_id", F.lit(None).cast("long")), _Vocabulary(words, max_vocabulary)
+        encoded = _encoded(rows, words.withColumn("taken", F.lit(0.0)), vocabulary, scratch).select("chunk", "tokens")
+
+        counts = encoded.mapInArrow(partial(_count_trigrams, unigrams=unigrams, shards=shards), _COUNTS)
         # A shard with a very common context is summed in parts first. Every shard gets a trie, even an empty one.
         combined = _in_shard_order(counts).mapInArrow(_combine_counts, _COUNTS)
         complete = combined.union(spark.range(shards).select("id", F.lit(b"")))
-        write = partial(_write_tries, vocabulary=vocabulary, smoothing=smoothing, folder=_trie_folder(spark, folder))
+        write = partial(_write_tries, unigrams=unigrams, smoothing=smoothing, folder=_trie_folder(spark, folder))
         taken = complete.repartition("shard").sortWithinPartitions("shard").mapInArrow(write, _CONTEXTS)
         taken.groupBy("id").agg(F.sum("taken").alias("taken")).write.parquet(f"{folder}/contexts")
-    files.write_marker(spark, f"{folder}/model.json", totals | {"shards": shards})
+    model = {"texts": n_texts, "min_count": smoothing.min_count, "max_vocabulary": max_vocabulary, "shards": shards}
+    files.write_marker(spark, f"{folder}/model.json", model)
 
 
-def _encode_chunks(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        tokens, rare = vocabulary.value.encode(chunk["text"])
-        doc_ids, rare = (pa.ListArray.from_arrays([0, len(chunk)], own) for own in (chunk["doc_id"], rare.to_arrow()))
-        yield pa.record_batch({"doc_ids": doc_ids, "tokens": pack(_one_row(tokens)), "rare": rare})
-
-
-def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, chunk in enumerate(batch["chunk"].to_pylist()):
-            keys = np.sort(trigram_keys(unpack(batch["tokens"].slice(row, 1)).values))
-            keys = keys[begins_run(keys)]
-            homes, dealt = by_shard(keys, shards)
-            asker = np.full(len(homes), chunk)
-            yield pa.record_batch({"chunk": asker, "shard": homes, "trigrams": pack_trigrams(dealt, keys)})
+def _ask(batches: Iterator[pa.RecordBatch], unigrams: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    for chunk, trigrams in _chunk_trigrams(batches, unigrams):
+        keys, _ = distinct_trigrams(trigrams)
+        homes, dealt = by_shard(keys, shards)
+        asker = np.full(len(homes), chunk)
+        yield pa.record_batch({"chunk": asker, "shard": homes, "trigrams": pack_trigrams(dealt, keys)})
 
 
 def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -230,43 +298,46 @@ def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
             yield rows.drop_columns("trigrams").append_column("codes", codes.to_binary())
 
 
-def _score_chunk(chunk: pa.Table, answers: pa.Table, lowest_order: Broadcast, shards: int) -> pa.Table:
-    """Each text's tokens, their add-one score without the rare words, and what their contexts add to it."""
-    probabilities, backoffs = lowest_order.value
+def _taken(ids: np.ndarray, chunk: pa.Table, frequent_taken: np.ndarray) -> np.ndarray:
+    """The discounted count of the bigrams that begin with each of a chunk's ids."""
+    joined_ids, joined_taken = (chunk[name][0].values.to_numpy() for name in ("joined_ids", "joined_taken"))
+    taken, at = frequent_taken.take(ids, mode="clip"), np.flatnonzero(ids >= len(frequent_taken))
+    taken[at] = joined_taken[np.searchsorted(joined_ids, ids[at])]
+    return taken
+
+
+def _score_chunk(
+    chunk: pa.Table, answers: pa.Table, unigrams: _Unigrams, frequent_taken: np.ndarray, shards: int
+) -> pa.Table:
+    """Each text's tokens, how many were never seen, their add-one score, and what their contexts add to it."""
     tokens = unpack(chunk["tokens"].combine_chunks()).values
-    keys, key_at = np.unique(trigram_keys(tokens), return_inverse=True)
+    stored = unigrams.as_stored(tokens)
+    keys, key_at = distinct_trigrams(trigrams_of(stored))
     _, dealt = by_shard(keys, shards)
     codes = np.empty((3, len(keys)), np.uint8)
     codes[:, dealt.values] = text_bytes(answers.sort_by("shard")["codes"].combine_chunks()).values.reshape(-1, 3).T
 
+    counts = unigrams.counts(tokens) * (tokens != RARE)
+    context_counts = np.where(stored == RARE, max(unigrams.counts(RARE), 1), np.maximum(counts, 1))
+    backoffs = 1 - _taken(stored, chunk, frequent_taken) / context_counts
+
     at = np.flatnonzero(tokens != BEGIN)
     predicted = Ragged(tokens[at], np.append(0, np.flatnonzero(tokens[at] == END) + 1))
-    alone, decoded = probabilities[predicted.values], trigram_shards.PROBABILITIES
-    after_one = decoded[codes[0][key_at[at - 1]]] + backoffs[tokens[at - 1]] * alone
+    add_one, decoded = (counts[at] + 1) / unigrams.denominator, trigram_shards.PROBABILITIES
+    alone = np.where(stored[at] == RARE, unigrams.rare_probability, add_one)
+    after_one = decoded[codes[0][key_at[at - 1]]] + backoffs[at - 1] * alone
     after_two = decoded[codes[2][key_at[at - 2]]] + decoded[codes[1][key_at[at - 2]]] * after_one
     return pa.table(
         {
-            "chunk": np.full(len(predicted.sizes), chunk["chunk"][0].as_py()),
-            "row": np.arange(len(predicted.sizes), dtype=np.int32),
             "doc_id": chunk["doc_ids"][0].values,
             "n_tokens": predicted.sizes,
-            "frequent_score": predicted.sums(np.log10(alone) * (predicted.values != RARE)),
+            "n_unknown": predicted.where(predicted.values == RARE).sizes,
+            "base_score": predicted.sums(np.log10(add_one)),
             "context_gain": predicted.sums(np.log10(after_two / alone)),
         }
     )
 
 
-def _rare_word_scores(encoded: DataFrame, words: DataFrame, denominator: int) -> DataFrame:
-    """The add-one score of each text's rare words, and how many of them the model has never seen."""
-    rare = encoded.select("chunk", F.posexplode("rare").alias("row", "words")).withColumn("word", F.explode("words"))
-    score = F.log10(F.zeroifnull("count") + 1) - math.log10(denominator)
-    return (
-        enrich_left_join(rare.drop("words"), words, ["word"])
-        .groupBy("chunk", "row")
-        .agg(F.sum(score).alias("rare_score"), F.count_if(F.col("count").isNull()).alias("n_unknown"))
-    )
-
-
 def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     """Score each row's whole ``text`` with the model that :func:`train_language_model` wrote to ``folder``.
 
@@ -278,42 +349,37 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     and no rows give no rows. Other columns are ignored.
     """
     spark = docs.sparkSession
-    totals = files.read_marker(spark, f"{folder}/model.json")
-    words, shards = spark.read.schema(_WORDS).parquet(f"{folder}/words"), totals["shards"]
-    vocabulary = _Vocabulary(words, totals)
-    contexts = spark.read.schema(_CONTEXTS).parquet(f"{folder}/contexts").toArrow()
-    ids, backoffs = contexts["id"].to_numpy(), np.ones(len(vocabulary.counts))
-    backoffs[ids] -= contexts["taken"].to_numpy() / vocabulary.counts[ids]
-    lowest_order = spark.sparkContext.broadcast((vocabulary.probabilities, backoffs))
+    model = files.read_marker(spark, f"{folder}/model.json")
+    words, shards = spark.read.schema(_WORDS).parquet(f"{folder}/words"), model["shards"]
+    lowest_order = _Unigrams(words, model["texts"], model["min_count"])
+    vocabulary = _Vocabulary(words, model["max_vocabulary"])
+    contexts = spark.read.schema(_CONTEXTS).parquet(f"{folder}/contexts")
+    frequent, taken = contexts.where(F.col("id") < vocabulary.n_ids).toArrow(), np.zeros(vocabulary.n_ids)
+    taken[frequent["id"].to_numpy()] = frequent["taken"].to_numpy()
+    unigrams, frequent_taken = broadcast_with_code(spark, lowest_order), spark.sparkContext.broadcast(taken)
 
     with written_steps(spark, "scoring") as scratch:
-        encode = partial(_encode_chunks, vocabulary=broadcast_with_code(spark, vocabulary))
         rows = docs.select(F.col("doc_id").cast("long"), "text")
-        chunked = rows.mapInArrow(encode, "doc_ids array<long>, tokens binary, rare array<array<long>>")
-        encoded = scratch.keep(chunked.withColumn("chunk", F.monotonically_increasing_id())).rows
-
-        # The rare words' scores and the answers are written, so that their shuffles never lie on disk together.
-        rare_words = words.where(F.col("count") < totals["least_count"])
-        rare = scratch.keep(_rare_word_scores(encoded, rare_words, vocabulary.denominator)).rows
+        encoded = _encoded(rows, enrich_left_join(words, contexts, ["id"]).fillna(0.0, "taken"), vocabulary, scratch)
         questions = encoded.select("chunk", "tokens").mapInArrow(
-            partial(_ask, shards=shards), "chunk long, shard long, trigrams binary"
+            partial(_ask, unigrams=unigrams, shards=shards), "chunk long, shard long, trigrams binary"
         )
         answers = _in_shard_order(questions).mapInArrow(
             partial(_answer, folder=_trie_folder(spark, folder)), "chunk long, shard long, codes binary"
         )
-        together = encoded.drop("rare").groupBy("chunk").cogroup(scratch.keep(answers).rows.groupBy("chunk"))
+        # The answers are written, so that their shuffle and that of the questions never lie on disk together.
+        together = encoded.groupBy("chunk").cogroup(scratch.keep(answers).rows.groupBy("chunk"))
         scored = together.applyInArrow(
-            lambda chunk, replies: _score_chunk(chunk, replies, lowest_order, shards),
-            "chunk long, row int, doc_id long, n_tokens long, frequent_score double, context_gain double",
+            lambda chunk, replies: _score_chunk(chunk, replies, unigrams.value, frequent_taken.value, shards),
+            "doc_id long, n_tokens long, n_unknown long, base_score double, context_gain double",
         )
-        base_score = F.col("frequent_score") + F.zeroifnull("rare_score")
-        score = base_score + F.col("context_gain")
-        scores = scored.join(rare, ["chunk", "row"], "left").select(
+        score = F.col("base_score") + F.col("context_gain")
+        scores = scored.select(
             "doc_id",
             "n_tokens",
-            ((F.col("n_tokens") - F.zeroifnull("n_unknown")) * min(totals["texts"], 1)).alias("n_known"),
-            F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
-            base_score.alias("base_score"),
+            ((F.col("n_tokens") - F.col("n_unknown")) * min(model["texts"], 1)).alias("n_known"),
+            F.lit(lowest_order.tokens).cast("long").alias("train_tokens"),
+            "base_score",
             score.alias("score"),
             F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
         )

@@ -5,63 +5,84 @@ With interpolated absolute discounting, a context gives each word that it has of
 """
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
-from keywharf.llm.arrays import Ragged, begins_run, mix
+from keywharf.llm.arrays import ODD_MULTIPLIER, Ragged, begins_run, mix
 from keywharf.llm.elias_fano import TrieLevel, join_sections, split_sections
 from keywharf.llm.varints import pack, unpack
 
-WORD_BITS = 21
-
 # The ids that come before those of the vocabulary's words.
 BEGIN, END, RARE, FIRST_WORD = range(4)
 
-_WORD_MASK = 2**WORD_BITS - 1
-
 # One byte stands for a probability. The steps are finest near 1 and reach down to 1e-15; the last code is 0.
 PROBABILITIES = np.append(10 ** (-15 * (np.arange(255) / 254) ** 2), 0.0)
 _CERTAIN, _NEVER = 0, 255
 
 
 class Smoothing(NamedTuple):
-    """What is taken from each count, and the count from which a bigram or trigram is stored."""
+    """What is taken from each count, and the count from which a word, bigram or trigram is stored in the tries."""
 
     discount: float = 0.75
     min_count: int = 2
 
 
-def trigram_keys(tokens: np.ndarray) -> np.ndarray:
-    """The three ids from each position on, as one number that sorts like them."""
+def trigrams_of(tokens: np.ndarray) -> np.ndarray:
+    """A row of the three ids from each position on."""
     padded = np.append(tokens, [BEGIN, BEGIN])
-    return (padded[:-2] << WORD_BITS | padded[1:-1]) << WORD_BITS | padded[2:]
+    return np.stack([padded[:-2], padded[1:-1], padded[2:]], axis=1)
+
+
+def _bits(numbers: np.ndarray) -> int:
+    return int(numbers.max(initial=0)).bit_length()
+
+
+def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Numbers that compare like these pairs. Where the two are too wide for one number, their ranks stand in."""
+    if _bits(left) + _bits(right) > 63:
+        _, left = np.unique(left, return_inverse=True)
+    if _bits(left) + _bits(right) > 63:
+        _, right = np.unique(right, return_inverse=True)
+    return left << _bits(right) | right
+
+
+def distinct_trigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct trigrams, and the index among them of each given one."""
+    keys = _sort_keys(_sort_keys(trigrams[:, 0], trigrams[:, 1]), trigrams[:, 2])
+    order, indexes = np.argsort(keys), np.empty_like(keys)
+    is_new = begins_run(keys[order])
+    indexes[order] = np.cumsum(is_new) - 1
+    return trigrams.take(order[is_new], axis=0), indexes
+
+
+def shard_of(trigrams: np.ndarray, shards: int) -> np.ndarray:
+    """The shard to which each trigram's first two words hash."""
+    ids = trigrams.view(np.uint64)
+    return (mix(ids[:, 0] * ODD_MULTIPLIER + ids[:, 1]) >> 32).view(np.int64) * shards >> 32
 
 
-def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, Ragged]:
+def by_shard(trigrams: np.ndarray, shards: int) -> tuple[np.ndarray, Ragged]:
     """The ascending shards that have some of the trigrams, and for each a row of their ascending indexes."""
-    homes = (mix((keys >> WORD_BITS).view(np.uint64)) >> 32).view(np.int64) * shards >> 32
-    dealt = np.sort(homes << 32 | np.arange(len(keys)))
+    dealt = np.sort(shard_of(trigrams, shards) << 32 | np.arange(len(trigrams)))
     firsts = np.flatnonzero(begins_run(dealt >> 32))
-    return dealt[firsts] >> 32, Ragged(dealt & 0xFFFFFFFF, np.append(firsts, len(keys)))
+    return dealt[firsts] >> 32, Ragged(dealt & 0xFFFFFFFF, np.append(firsts, len(trigrams)))
 
 
-def pack_trigrams(dealt: Ragged, keys: np.ndarray, *figures: np.ndarray) -> pa.Array:
+def pack_trigrams(dealt: Ragged, trigrams: np.ndarray, *figures: np.ndarray) -> pa.Array:
     """For each row of indexes, those trigrams and their figures as bytes. Frequent words have the shortest ids."""
-    keys = keys[dealt.values]
-    ids = [keys >> 2 * WORD_BITS, keys >> WORD_BITS & _WORD_MASK, keys & _WORD_MASK]
-    numbers = np.stack([*ids, *[figure[dealt.values] for figure in figures]], axis=1)
+    numbers = np.column_stack([trigrams, *figures]).take(dealt.values, axis=0)
     return pack(Ragged(numbers.ravel(), dealt.offsets * numbers.shape[1]))
 
 
 def unpack_trigrams(packed: pa.Array, n_figures: int = 0) -> tuple[Ragged, np.ndarray]:
     """The rows of trigrams of :func:`pack_trigrams`, and each figure of all of them."""
     numbers, offsets = unpack(packed)
-    columns = numbers.reshape(-1, 3 + n_figures).T
-    keys = (columns[0] << WORD_BITS | columns[1]) << WORD_BITS | columns[2]
-    return Ragged(keys, offsets // len(columns)), columns[3:].copy()
+    numbers = numbers.reshape(-1, 3 + n_figures)
+    return Ragged(numbers[:, :3], offsets // numbers.shape[1]), numbers[:, 3:].T
 
 
 def _quantise(probabilities: np.ndarray) -> bytes:
@@ -70,25 +91,25 @@ def _quantise(probabilities: np.ndarray) -> bytes:
 
 
 def build_shard(
-    keys: np.ndarray, counts: np.ndarray, word_counts: np.ndarray, smoothing: Smoothing
+    trigrams: np.ndarray, counts: np.ndarray, word_counts: Callable[[np.ndarray], np.ndarray], smoothing: Smoothing
 ) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The trie of ascending distinct trigrams, its first words, and the discounted count of each one's bigrams."""
-    begins_pair = begins_run(keys >> WORD_BITS)
+    begins_pair = begins_run(trigrams[:, 0]) | begins_run(trigrams[:, 1])
     pair_counts = np.add.reduceat(counts, np.flatnonzero(begins_pair))
     pair_is_kept, is_kept = pair_counts >= smoothing.min_count, counts >= smoothing.min_count
-    pairs, pair_counts = keys[begins_pair][pair_is_kept] >> WORD_BITS, pair_counts[pair_is_kept]
+    pairs, pair_counts = trigrams.take(np.flatnonzero(begins_pair)[pair_is_kept], axis=0), pair_counts[pair_is_kept]
     pair_of = (np.cumsum(pair_is_kept) - 1)[np.cumsum(begins_pair)[is_kept] - 1]
     shares = (counts[is_kept] - smoothing.discount) / pair_counts[pair_of]
 
-    words, word_of = np.unique(pairs >> WORD_BITS, return_inverse=True)
+    words, word_of = np.unique(pairs[:, 0], return_inverse=True)
     # A pair that ends in the begin mark is only padding between texts and takes nothing from its first word.
     discounted = pair_counts - smoothing.discount
-    taken = np.bincount(word_of, discounted * (pairs & _WORD_MASK != BEGIN), len(words)).astype(np.float64)
+    taken = np.bincount(word_of, discounted * (pairs[:, 1] != BEGIN), len(words)).astype(np.float64)
     sections = [
         TrieLevel.encode(np.zeros_like(words), words, 1),
-        TrieLevel.encode(word_of, pairs & _WORD_MASK, len(words)),
-        TrieLevel.encode(pair_of, keys[is_kept] & _WORD_MASK, len(pairs)),
-        _quantise(discounted / word_counts[words][word_of]),
+        TrieLevel.encode(word_of, pairs[:, 1], len(words)),
+        TrieLevel.encode(pair_of, trigrams[:, 2][is_kept], len(pairs)),
+        _quantise(discounted / word_counts(words)[word_of]),
         _quantise(1 - np.bincount(pair_of, shares, len(pairs))),
         _quantise(shares),
     ]
@@ -115,15 +136,15 @@ class Shard:
         self._words, self._pairs, self._trigrams = map(TrieLevel, sections[:3])
         self._pair_shares, self._pair_backoffs, self._shares = sections[3:]
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
+    def look_up(self, trigrams: np.ndarray) -> np.ndarray:
         """Three codes for each trigram: the share and the back-off of its first two words, and its own share."""
-        keys, asked = np.unique(keys, return_inverse=True)
-        words = self._words.children(np.zeros_like(keys), keys >> 2 * WORD_BITS)
-        pairs = self._pairs.children(words, keys >> WORD_BITS & _WORD_MASK)
-        trigrams = self._trigrams.children(pairs, keys & _WORD_MASK)
+        ids, asked = distinct_trigrams(trigrams)
+        words = self._words.children(np.zeros(len(ids), np.int64), ids[:, 0])
+        pairs = self._pairs.children(words, ids[:, 1])
+        triples = self._trigrams.children(pairs, ids[:, 2])
         codes = [
             np.where(pairs >= 0, self._pair_shares[pairs], _NEVER),
             np.where(pairs >= 0, self._pair_backoffs[pairs], _CERTAIN),
-            np.where(trigrams >= 0, self._shares[trigrams], _NEVER),
+            np.where(triples >= 0, self._shares[triples], _NEVER),
         ]
-        return np.stack(codes, axis=1)[asked]
+        return np.stack(codes, axis=1).take(asked, axis=0)

@@ -1,7 +1,6 @@
 """Elias-Fano sequences against plain arrays, and the trigram model against dictionaries of counts."""
 
 import math
-from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from keywharf.llm import trigram_shards
 from keywharf.llm.arrays import Ragged, offsets_of
 from keywharf.llm.elias_fano import EliasFano, TrieLevel
 from keywharf.llm.language_model import score_documents, train_language_model
@@ -56,14 +56,38 @@ COLUMNS = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score
 def test_scores_are_those_of_the_counted_model(spark, tmp_path, max_vocabulary, shard_tokens):
     folder, texts = f"{tmp_path}/a model", [text for _, text in TRAINING]
     train_language_model(documents(spark, TRAINING), folder, max_vocabulary=max_vocabulary, shard_tokens=shard_tokens)
-    descending = sorted(Counter(word for text in texts for word in words_of(text)).values(), reverse=True)
-    model = CountedModel(texts, least_count=max(descending[max_vocabulary:], default=1) + 1)
+    model = CountedModel(texts)
     expected = in_order((doc_id, *model.scores(text)) for doc_id, text in TRAINING + UNSEEN)
     found = rows_of(score_documents(documents(spark, TRAINING + UNSEEN), folder), *COLUMNS)
     assert found == [(*row[:4], *[pytest.approx(score, rel=1e-9) for score in row[4:]]) for row in expected]
     assert len(list(Path(folder, "tries").iterdir())) == model.total // shard_tokens + 1
 
 
+def test_a_repeated_phrase_of_words_that_are_not_broadcast_beats_an_unseen_one(spark, tmp_path):
+    texts, asked = ["the red fox", "the blue owl"] * 3, [(1, "the red fox"), (2, "the red owl")]
+    train_language_model(documents(spark, list(enumerate(texts))), str(tmp_path), max_vocabulary=1)
+    seen, unseen = rows_of(score_documents(documents(spark, asked), str(tmp_path)), *COLUMNS)
+    assert seen[-1] > unseen[-1] + 1
+    assert [seen, unseen] == [pytest.approx((doc_id, *CountedModel(texts).scores(text))) for doc_id, text in asked]
+
+
+@pytest.mark.parametrize("bits", [8, 22, 33, 56])
+def test_trigrams_of_wide_ids_stay_apart(tmp_path, bits):
+    draw = np.random.default_rng(bits)
+    ids = np.append(np.arange(3, 9), np.arange(3, 9) + 2 ** (bits - 1))
+    seen, asked = (trigram_shards.trigrams_of(draw.choice(ids, 1000)) for _ in range(2))
+    distinct, at = trigram_shards.distinct_trigrams(seen)
+    assert distinct.tolist() == np.unique(seen, axis=0).tolist()
+    assert distinct[at].tolist() == seen.tolist()
+
+    smoothing = trigram_shards.Smoothing(min_count=1)
+    trie, *_ = trigram_shards.build_shard(distinct, np.bincount(at), lambda ids: np.full(len(ids), 1000), smoothing)
+    trigram_shards.write_shard(tmp_path.as_uri(), 0, trie)
+    shares = trigram_shards.PROBABILITIES[trigram_shards.Shard(tmp_path.as_uri(), 0).look_up(asked)[:, 2]]
+    known = set(map(tuple, seen.tolist()))
+    assert (shares > 0).tolist() == [tuple(trigram) in known for trigram in asked.tolist()]
+
+
 def test_the_probabilities_after_a_context_add_up_to_one_and_quantising_changes_little():
     texts = [text for _, text in TRAINING]
     exact, quantised = CountedModel(texts, quantised=False), CountedModel(texts)
