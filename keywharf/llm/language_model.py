@@ -5,14 +5,14 @@ the trigrams of the documents travel to the tries that know them: a chunk of doc
 packed list of questions, and puts the answers back in the order of its tokens.
 
 The lowest order is the add-one model of all words. A word's id is its rank by count. The ids of the most frequent
-words are broadcast and all others are found by a join, so the model does not depend on how many are broadcast. Words
-seen less often than ``Smoothing.min_count`` are predicted together as one rare word, whose probability they divide by
-their exact counts, so every word keeps its own probability and the probabilities add up to 1.
+words are broadcast and all others are found by a join, so the model does not depend on how many are broadcast. By
+default every word, bigram and trigram is stored. With a higher ``Smoothing.min_count``, the words seen less often are
+predicted together as one rare word, whose probability they divide by their exact counts.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -35,6 +35,7 @@ from keywharf.llm.trigram_shards import (
     by_shard,
     distinct_trigrams,
     pack_trigrams,
+    shard_of,
     trigrams_of,
     unpack_trigrams,
 )
@@ -194,14 +195,27 @@ def _encoded(docs: DataFrame, words: DataFrame, vocabulary: _Vocabulary, scratch
         return scratch.keep(filled).rows
 
 
-def _chunk_trigrams(batches: Iterator[pa.RecordBatch], unigrams: Broadcast) -> Iterator[tuple[int, np.ndarray]]:
+def _halves(shards: int) -> list[range]:
+    """The shards in two turns, so that only half of the shuffled trigrams lie on disk beside the tries."""
+    return [half for half in (range(shards // 2), range(shards // 2, shards)) if half]
+
+
+def _chunk_trigrams(
+    batches: Iterator[pa.RecordBatch], unigrams: Broadcast, shards: int, half: range
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each chunk that has trigrams for this half of the shards, with those trigrams."""
     for batch in batches:
         for row, chunk in enumerate(batch["chunk"].to_pylist()):
-            yield chunk, trigrams_of(unigrams.value.as_stored(unpack(batch["tokens"].slice(row, 1)).values))
+            trigrams = trigrams_of(unigrams.value.as_stored(unpack(batch["tokens"].slice(row, 1)).values))
+            homes = shard_of(trigrams, shards)
+            if len(own := np.flatnonzero((homes >= half.start) & (homes < half.stop))):
+                yield chunk, trigrams.take(own, axis=0)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], unigrams: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    for _, trigrams in _chunk_trigrams(batches, unigrams):
+def _count_trigrams(
+    batches: Iterator[pa.RecordBatch], unigrams: Broadcast, shards: int, half: range
+) -> Iterator[pa.RecordBatch]:
+    for _, trigrams in _chunk_trigrams(batches, unigrams, shards, half):
         keys, key_at = distinct_trigrams(trigrams)
         homes, dealt = by_shard(keys, shards)
         yield pa.record_batch({"shard": homes, "trigrams": pack_trigrams(dealt, keys, np.bincount(key_at))})
@@ -270,19 +284,24 @@ def train_language_model(
         rows, vocabulary = texts.withColumn("doc_id", F.lit(None).cast("long")), _Vocabulary(words, max_vocabulary)
         encoded = _encoded(rows, words.withColumn("taken", F.lit(0.0)), vocabulary, scratch).select("chunk", "tokens")
 
-        counts = encoded.mapInArrow(partial(_count_trigrams, unigrams=unigrams, shards=shards), _COUNTS)
-        # A shard with a very common context is summed in parts first. Every shard gets a trie, even an empty one.
-        combined = _in_shard_order(counts).mapInArrow(_combine_counts, _COUNTS)
-        complete = combined.union(spark.range(shards).select("id", F.lit(b"")))
         write = partial(_write_tries, unigrams=unigrams, smoothing=smoothing, folder=_trie_folder(spark, folder))
-        taken = complete.repartition("shard").sortWithinPartitions("shard").mapInArrow(write, _CONTEXTS)
+
+        def build(half: range) -> DataFrame:
+            counts = encoded.mapInArrow(partial(_count_trigrams, unigrams=unigrams, shards=shards, half=half), _COUNTS)
+            # A shard with a very common context is summed in parts first. Every shard gets a trie, even an empty one.
+            combined = _in_shard_order(counts).mapInArrow(_combine_counts, _COUNTS)
+            complete = combined.union(spark.range(half.start, half.stop).select("id", F.lit(b"")))
+            contexts = complete.repartition("shard").sortWithinPartitions("shard").mapInArrow(write, _CONTEXTS)
+            return scratch.keep(contexts.groupBy("id").agg(F.sum("taken").alias("taken"))).rows
+
+        taken = reduce(DataFrame.union, map(build, _halves(shards)))
         taken.groupBy("id").agg(F.sum("taken").alias("taken")).write.parquet(f"{folder}/contexts")
     model = {"texts": n_texts, "min_count": smoothing.min_count, "max_vocabulary": max_vocabulary, "shards": shards}
     files.write_marker(spark, f"{folder}/model.json", model)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], unigrams: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    for chunk, trigrams in _chunk_trigrams(batches, unigrams):
+def _ask(batches: Iterator[pa.RecordBatch], unigrams: Broadcast, shards: int, half: range) -> Iterator[pa.RecordBatch]:
+    for chunk, trigrams in _chunk_trigrams(batches, unigrams, shards, half):
         keys, _ = distinct_trigrams(trigrams)
         homes, dealt = by_shard(keys, shards)
         asker = np.full(len(homes), chunk)
@@ -361,14 +380,17 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     with written_steps(spark, "scoring") as scratch:
         rows = docs.select(F.col("doc_id").cast("long"), "text")
         encoded = _encoded(rows, enrich_left_join(words, contexts, ["id"]).fillna(0.0, "taken"), vocabulary, scratch)
-        questions = encoded.select("chunk", "tokens").mapInArrow(
-            partial(_ask, unigrams=unigrams, shards=shards), "chunk long, shard long, trigrams binary"
-        )
-        answers = _in_shard_order(questions).mapInArrow(
-            partial(_answer, folder=_trie_folder(spark, folder)), "chunk long, shard long, codes binary"
-        )
-        # The answers are written, so that their shuffle and that of the questions never lie on disk together.
-        together = encoded.groupBy("chunk").cogroup(scratch.keep(answers).rows.groupBy("chunk"))
+        answer = partial(_answer, folder=_trie_folder(spark, folder))
+
+        def answers_from(half: range) -> DataFrame:
+            ask = partial(_ask, unigrams=unigrams, shards=shards, half=half)
+            questions = encoded.select("chunk", "tokens").mapInArrow(ask, "chunk long, shard long, trigrams binary")
+            # The answers are written, so that their shuffle and that of the questions never lie on disk together.
+            answers = _in_shard_order(questions).mapInArrow(answer, "chunk long, shard long, codes binary")
+            return scratch.keep(answers).rows
+
+        answers = reduce(DataFrame.union, map(answers_from, _halves(shards)))
+        together = encoded.groupBy("chunk").cogroup(answers.groupBy("chunk"))
         scored = together.applyInArrow(
             lambda chunk, replies: _score_chunk(chunk, replies, unigrams.value, frequent_taken.value, shards),
             "doc_id long, n_tokens long, n_unknown long, base_score double, context_gain double",

@@ -28,7 +28,7 @@ class Smoothing(NamedTuple):
     """What is taken from each count, and the count from which a word, bigram or trigram is stored in the tries."""
 
     discount: float = 0.75
-    min_count: int = 2
+    min_count: int = 1
 
 
 def trigrams_of(tokens: np.ndarray) -> np.ndarray:

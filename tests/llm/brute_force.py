@@ -49,17 +49,17 @@ def fills_without_gaps(places: list[tuple[int, int, int]]) -> list[int]:
 class CountedModel:
     """The trigram model, from dictionaries of counts."""
 
-    def __init__(self, texts: list[str | None], least_count: int = 2, quantised: bool = True):
+    def __init__(self, texts: list[str | None], smoothing: Smoothing = Smoothing(), quantised: bool = True):
+        discount, min_count = smoothing
         self.counts = Counter(token for text in texts for token in [*words_of(text), "end"])
         self.total, self.quantised = self.counts.total(), quantised
-        self.alone = {word: self.add_one(word) for word, n in self.counts.items() if n >= least_count or word == "end"}
+        self.alone = {word: self.add_one(word) for word, n in self.counts.items() if n >= min_count or word == "end"}
         self.alone["rare"] = 1 - sum(self.alone.values())
         self.followers: dict[tuple, Counter] = {}
         for text in texts:
             for first, second, third in self.trigrams(text):
                 for context in ((second,), (first, second)):
                     self.followers.setdefault(context, Counter())[third] += 1
-        discount, min_count = Smoothing()
         self.shares = {
             context: {word: (n - discount) / seen.total() for word, n in seen.items() if n >= min_count}
             for context, seen in self.followers.items()

@@ -53,10 +53,12 @@ COLUMNS = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score
 
 
 @pytest.mark.parametrize(("max_vocabulary", "shard_tokens"), [(2**20, 2**20), (200, 3000)])
-def test_scores_are_those_of_the_counted_model(spark, tmp_path, max_vocabulary, shard_tokens):
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_scores_are_those_of_the_counted_model(spark, tmp_path, max_vocabulary, shard_tokens, min_count):
     folder, texts = f"{tmp_path}/a model", [text for _, text in TRAINING]
-    train_language_model(documents(spark, TRAINING), folder, max_vocabulary=max_vocabulary, shard_tokens=shard_tokens)
-    model = CountedModel(texts)
+    smoothing = trigram_shards.Smoothing(min_count=min_count)
+    train_language_model(documents(spark, TRAINING), folder, smoothing, max_vocabulary, shard_tokens)
+    model = CountedModel(texts, smoothing)
     expected = in_order((doc_id, *model.scores(text)) for doc_id, text in TRAINING + UNSEEN)
     found = rows_of(score_documents(documents(spark, TRAINING + UNSEEN), folder), *COLUMNS)
     assert found == [(*row[:4], *[pytest.approx(score, rel=1e-9) for score in row[4:]]) for row in expected]
@@ -71,6 +73,13 @@ def test_a_repeated_phrase_of_words_that_are_not_broadcast_beats_an_unseen_one(s
     assert [seen, unseen] == [pytest.approx((doc_id, *CountedModel(texts).scores(text))) for doc_id, text in asked]
 
 
+def test_a_phrase_seen_once_beats_an_unseen_one(spark, tmp_path):
+    train_language_model(documents(spark, [(1, "the red fox"), (2, "the blue owl")]), str(tmp_path))
+    scores = score_documents(documents(spark, [(1, "the red fox"), (2, "the red owl")]), str(tmp_path))
+    seen, unseen = rows_of(scores, *COLUMNS)
+    assert seen[-1] > unseen[-1] + 0.5
+
+
 @pytest.mark.parametrize("bits", [8, 22, 33, 56])
 def test_trigrams_of_wide_ids_stay_apart(tmp_path, bits):
     draw = np.random.default_rng(bits)
