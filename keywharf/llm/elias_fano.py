@@ -71,23 +71,39 @@ class EliasFano:
             skipped += np.uint8(width) * is_higher
         return 64 * slots + skipped + _SET_BITS[(words >> skipped).astype(np.uint8), left]
 
+    def _select_from(self, starts: np.ndarray, ranks: np.ndarray, bit: int) -> np.ndarray:
+        """:meth:`_select` for bits known to be the first of their value from ``starts`` on. Most are close by."""
+        words = self._upper[starts >> 6] if bit else ~self._upper[starts >> 6]
+        words >>= (starts & 63).astype(np.uint8)
+        positions, far = starts + np.bitwise_count(~words & words - 1), np.flatnonzero(words == 0)
+        positions[far] = self._select(ranks[far], bit)
+        return positions
+
     def at(self, indexes: np.ndarray) -> np.ndarray:
         """The numbers at these indexes."""
         return (self._select(indexes, 1) - indexes) << self._low_bits | self._low(indexes)
 
+    def with_next(self, indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers at these indexes, and the number after each."""
+        positions, following = self._select(indexes, 1), indexes + 1
+        high, next_high = positions - indexes, self._select_from(positions + 1, following, 1) - following
+        return high << self._low_bits | self._low(indexes), next_high << self._low_bits | self._low(following)
+
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first number that is not below each target, and whether it equals the target."""
         high = np.minimum(targets >> self._low_bits, self._zeros_before[-1] - 1)
         low = targets & (1 << self._low_bits) - 1
         first = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) + 1 - high, 0)
-        end = self._select(high, 0) - high
-        last, searching = end.copy(), np.flatnonzero(first < end)
+        end = self._select_from(first + high, high, 0) - high
+        searching = np.flatnonzero(first < end)
+        left = (end - first)[searching]
         while len(searching):
-            middle = (first[searching] + last[searching]) >> 1
-            is_below = self._low(middle) < low[searching]
-            first[searching[is_below]] = middle[is_below] + 1
-            last[searching[~is_below]] = middle[~is_below]
-            searching = searching[first[searching] < last[searching]]
+            start, half = first[searching], left >> 1
+            is_below = self._low(start + half) < low[searching]
+            first[searching] = start + (half + 1) * is_below
+            left = (left - is_below) >> 1
+            unfinished = np.flatnonzero(left > 0)
+            searching, left = searching[unfinished], left[unfinished]
         return first, (first < end) & (self._low(first) == low)
 
 
@@ -114,8 +130,8 @@ class TrieLevel:
         asked = np.flatnonzero(is_new & (parents >= 0))
         new_parent = begins_run(parents[asked])
         contexts, context = parents[asked][new_parent], np.cumsum(new_parent) - 1
-        base, end = self._words.at(self._pointers.at(contexts)), self._pointers.at(contexts + 1)
-        following, is_exact = self._words.successor(base[context] + words[asked] + 1)
+        start, end = self._pointers.with_next(contexts)
+        following, is_exact = self._words.successor(self._words.at(start)[context] + words[asked] + 1)
         nodes = np.full(len(parents), -1)
         nodes[asked] = np.where(is_exact & (following <= end[context]), following - 1, -1)
         return nodes[is_new][np.cumsum(is_new) - 1]

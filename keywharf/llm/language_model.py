@@ -5,9 +5,10 @@ the trigrams of the documents travel to the tries that know them: a chunk of doc
 packed list of questions, and puts the answers back in the order of its tokens.
 
 The lowest order is the add-one model of all words. A word's id is its rank by count. The ids of the most frequent
-words are broadcast and all others are found by a join, so the model does not depend on how many are broadcast. By
-default every word, bigram and trigram is stored. With a higher ``Smoothing.min_count``, the words seen less often are
-predicted together as one rare word, whose probability they divide by their exact counts.
+words are broadcast. For all others a chunk sends one list to each bucket of the word table, so the model does not
+depend on how many are broadcast. By default every word, bigram and trigram is stored. With a higher
+``Smoothing.min_count``, the words seen less often are predicted together as one rare word, whose probability they
+divide by their exact counts.
 """
 
 import re
@@ -18,6 +19,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +42,10 @@ from keywharf.llm.trigram_shards import (
     unpack_trigrams,
 )
 from keywharf.llm.varints import pack, unpack
-from keywharf.operators.joins import enrich_left_join, lookup_join
 from keywharf.shipping import broadcast_with_code
 from keywharf.workspace import Scratch, materialize
 
-# How many words are broadcast. It decides only which words need the join.
+# How many words are broadcast. It decides only which words are looked up in the word table.
 MAX_VOCABULARY = 2**20
 
 SHARD_TOKENS = 2**20
@@ -53,10 +54,17 @@ _CHUNK_BYTES = 2 * 2**20
 
 _ROW_TRIGRAMS = 2**16
 
+# About how many words, asked for and known, meet in one bucket of the word table.
+_BUCKET_WORDS = 2**19
+
+# The counts of so many ids are listed, which spares most tokens a search.
+_LISTED_COUNTS = 2**16
+
 # Spark's increasing ids hold the partition above this many bits for the row within it.
 _ROW_BITS = 33
 
-_WORDS = "word long, count long, id long"
+_UNIGRAMS = "id long, word long, count long, taken double"
+_FOUND = "chunk long, bucket long, ids array<long>, taken array<double>"
 _CONTEXTS = "id long, taken double"
 _COUNTS = "shard long, trigrams binary"
 _ENCODED = "chunk long, doc_ids array<long>, tokens binary, joined_ids array<long>, joined_taken array<double>"
@@ -77,10 +85,16 @@ class _Unigrams:
         self._first_rare = FIRST_WORD + int((n_words - n_rare).sum())
         self._first_ids = np.append([BEGIN, END, RARE], FIRST_WORD + offsets_of(n_words)[:-1])
         self._counts = np.append([texts, texts, times @ n_rare], times)
+        self.first_counts = self._searched_counts(np.arange(_LISTED_COUNTS))
+
+    def _searched_counts(self, ids: np.ndarray) -> np.ndarray:
+        return self._counts[np.searchsorted(self._first_ids, ids, "right") - 1]
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
         """How often each id was seen."""
-        return self._counts[np.searchsorted(self._first_ids, ids, "right") - 1]
+        counts, later = self.first_counts.take(ids, mode="clip"), np.flatnonzero(ids >= len(self.first_counts))
+        counts[later] = self._searched_counts(ids[later])
+        return counts
 
     def as_stored(self, ids: np.ndarray) -> np.ndarray:
         """The ids under which the tries know these words."""
@@ -88,12 +102,12 @@ class _Unigrams:
 
 
 class _Vocabulary:
-    """The most frequent words, whose ids are known without a join."""
+    """The most frequent words, whose ids are known without a shuffle, and how many other words there are."""
 
     def __init__(self, words: DataFrame, max_vocabulary: int):
         frequent = words.where(F.col("id") - FIRST_WORD < max_vocabulary).select("id", "word").toArrow().sort_by("id")
         self._words = pd.Index(frequent["word"].to_numpy())
-        self.n_ids = FIRST_WORD + len(frequent)
+        self.n_ids, self.n_others = FIRST_WORD + len(frequent), words.count() - len(frequent)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each between two begin marks and an end, and the distinct other words.
@@ -140,19 +154,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _write_words(texts: DataFrame, path: str) -> DataFrame:
+def _write_words(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Write every word with its count and its id, and return a scan of them."""
     spark = texts.sparkSession
     counted = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    with Scratch(spark, "words") as scratch:
+    with Scratch(spark, "words") as drafts:
         ranked = counted.orderBy(F.desc("count"), "word").withColumn("place", F.monotonically_increasing_id())
-        ranked = scratch.keep(ranked).rows.withColumn("part", F.shiftright("place", _ROW_BITS))
+        ranked = drafts.keep(ranked).rows.withColumn("part", F.shiftright("place", _ROW_BITS))
         parts = ranked.groupBy("part").count().toArrow().sort_by("part")
         firsts = pa.table({"part": parts["part"], "first": FIRST_WORD + offsets_of(parts["count"].to_numpy())[:-1]})
         word_id = (F.col("first") + F.col("place") % 2**_ROW_BITS).alias("id")
         numbered = ranked.join(F.broadcast(spark.createDataFrame(firsts)), "part")
-        numbered.select("word", "count", word_id).write.parquet(path)
-    return spark.read.schema(_WORDS).parquet(path)
+        return scratch.keep(numbered.select("word", "count", word_id)).rows
 
 
 def _encode_chunks(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -162,20 +175,53 @@ def _encode_chunks(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) ->
         yield pa.record_batch({"doc_ids": doc_ids, "tokens": pack(tokens), "others": others.to_arrow()})
 
 
-def _fill_in_ids(chunk: pa.Table, joined: pa.Table, n_ids: int) -> pa.Table:
-    """The chunk with the ids that the join found for its other words. A word that was never seen is the rare word."""
-    tokens, joined = unpack(chunk["tokens"].combine_chunks()).values, joined.sort_by("id")
+def _ask_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk, others in zip(batch["chunk"].to_pylist(), batch["others"], strict=True):
+            words = others.values.to_numpy()
+            homes = ((words >> 32) + 2**31) * buckets >> 32
+            firsts = np.flatnonzero(begins_run(homes))
+            asked = Ragged(words, np.append(firsts, len(words))).to_arrow()
+            yield pa.record_batch({"chunk": np.full(len(firsts), chunk), "bucket": homes[firsts], "words": asked})
+
+
+def _answer_words(asked: pa.Table, known: pa.Table) -> pa.Table:
+    words = asked["words"].combine_chunks()
+    at, offsets = pc.index_in(words.flatten(), known["word"]), offsets_of(words.value_lengths().to_numpy())
+
+    def lists(column: str, if_unseen: float) -> pa.Array:
+        return Ragged(known[column].take(at).fill_null(if_unseen).to_numpy(), offsets).to_arrow()
+
+    return asked.drop_columns("words").append_column("ids", lists("id", RARE)).append_column("taken", lists("taken", 0))
+
+
+def _look_up_words(chunked: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
+    """For each chunk and bucket, the ``ids`` and ``taken`` of its other words. A word never seen is the rare word.
+
+    A bucket is a range of hashes, so a chunk's answers in the order of the buckets line up with its ascending words.
+    """
+    asked = chunked.select("chunk", "others")
+    asked = asked.mapInArrow(partial(_ask_words, buckets=buckets), "chunk long, bucket long, words array<long>")
+    bucket = F.shiftright((F.shiftright("word", 32) + 2**31) * buckets, 32).alias("bucket")
+    known = words.select(bucket, "word", "id", "taken")
+    return asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_answer_words, _FOUND)
+
+
+def _fill_in_ids(chunk: pa.Table, found: pa.Table, n_ids: int) -> pa.Table:
+    """The chunk with the ids that were found for its other words."""
+    tokens, found = unpack(chunk["tokens"].combine_chunks()).values, found.sort_by("bucket")
+    ids, taken = (found[name].combine_chunks().flatten().to_numpy() for name in ("ids", "taken"))
     at = np.flatnonzero(tokens >= n_ids)
-    ids = np.full(len(at), RARE)
-    ids[joined["place"].to_numpy()] = joined["id"].to_numpy()
     tokens[at] = ids[tokens[at] - n_ids]
+    seen = np.flatnonzero(ids != RARE)
+    seen = seen[np.argsort(ids[seen])]
     return pa.table(
         {
             "chunk": chunk["chunk"],
             "doc_ids": chunk["doc_ids"],
             "tokens": pack(_one_row(tokens)),
-            "joined_ids": _one_row(joined["id"].to_numpy()).to_arrow(),
-            "joined_taken": _one_row(joined["taken"].to_numpy()).to_arrow(),
+            "joined_ids": _one_row(ids[seen]).to_arrow(),
+            "joined_taken": _one_row(taken[seen]).to_arrow(),
         }
     )
 
@@ -186,11 +232,11 @@ def _encoded(docs: DataFrame, words: DataFrame, vocabulary: _Vocabulary, scratch
     encode = partial(_encode_chunks, vocabulary=broadcast_with_code(spark, vocabulary))
     with Scratch(spark, "chunks") as drafts:
         chunked = docs.mapInArrow(encode, "doc_ids array<long>, tokens binary, others array<long>")
-        chunked = drafts.keep(chunked.withColumn("chunk", F.monotonically_increasing_id())).rows
-        others = chunked.select("chunk", F.posexplode("others").alias("place", "word"))
-        joined = lookup_join(others, words.where(F.col("id") >= n_ids), ["word"])
-        joined = drafts.keep(joined.select("chunk", "place", "id", "taken")).rows
-        together = chunked.drop("others").groupBy("chunk").cogroup(joined.groupBy("chunk"))
+        chunked = chunked.withColumn("chunk", F.monotonically_increasing_id())
+        written = drafts.keep(chunked, asked=F.sum(F.size("others")))
+        buckets = ((written.figures["asked"] or 0) + vocabulary.n_others) // _BUCKET_WORDS + 1
+        answers = drafts.keep(_look_up_words(written.rows, words.where(F.col("id") >= n_ids), buckets)).rows
+        together = written.rows.drop("others").groupBy("chunk").cogroup(answers.groupBy("chunk"))
         filled = together.applyInArrow(lambda chunk, found: _fill_in_ids(chunk, found, n_ids), _ENCODED)
         return scratch.keep(filled).rows
 
@@ -277,8 +323,10 @@ def train_language_model(
     if not (0 < smoothing.discount < 1 and max_vocabulary >= 0):
         raise ValueError(f"unusable settings: {smoothing} with a vocabulary of {max_vocabulary}")
     spark, texts = docs.sparkSession, docs.select("text")
+    if files.exists(spark, f"{folder}/tries"):
+        raise FileExistsError(f"{folder} already holds a model")
     with written_steps(spark, "trigrams") as scratch:
-        words, n_texts = _write_words(texts, f"{folder}/words"), texts.count()
+        words, n_texts = _write_words(texts, scratch), texts.count()
         lowest_order = _Unigrams(words, n_texts, smoothing.min_count)
         unigrams, shards = broadcast_with_code(spark, lowest_order), lowest_order.tokens // shard_tokens + 1
         rows, vocabulary = texts.withColumn("doc_id", F.lit(None).cast("long")), _Vocabulary(words, max_vocabulary)
@@ -294,8 +342,9 @@ def train_language_model(
             contexts = complete.repartition("shard").sortWithinPartitions("shard").mapInArrow(write, _CONTEXTS)
             return scratch.keep(contexts.groupBy("id").agg(F.sum("taken").alias("taken"))).rows
 
-        taken = reduce(DataFrame.union, map(build, _halves(shards)))
-        taken.groupBy("id").agg(F.sum("taken").alias("taken")).write.parquet(f"{folder}/contexts")
+        taken = reduce(DataFrame.union, map(build, _halves(shards))).groupBy("id").agg(F.sum("taken").alias("taken"))
+        # The marks and the rare word begin bigrams too, so they get rows without a word.
+        words.join(taken, "id", "full").fillna(0.0, "taken").write.parquet(f"{folder}/unigrams")
     model = {"texts": n_texts, "min_count": smoothing.min_count, "max_vocabulary": max_vocabulary, "shards": shards}
     files.write_marker(spark, f"{folder}/model.json", model)
 
@@ -337,7 +386,7 @@ def _score_chunk(
     codes[:, dealt.values] = text_bytes(answers.sort_by("shard")["codes"].combine_chunks()).values.reshape(-1, 3).T
 
     counts = unigrams.counts(tokens) * (tokens != RARE)
-    context_counts = np.where(stored == RARE, max(unigrams.counts(RARE), 1), np.maximum(counts, 1))
+    context_counts = np.where(stored == RARE, max(unigrams.first_counts[RARE], 1), np.maximum(counts, 1))
     backoffs = 1 - _taken(stored, chunk, frequent_taken) / context_counts
 
     at = np.flatnonzero(tokens != BEGIN)
@@ -369,17 +418,17 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     """
     spark = docs.sparkSession
     model = files.read_marker(spark, f"{folder}/model.json")
-    words, shards = spark.read.schema(_WORDS).parquet(f"{folder}/words"), model["shards"]
+    stored, shards = spark.read.schema(_UNIGRAMS).parquet(f"{folder}/unigrams"), model["shards"]
+    words, contexts = stored.where(F.col("id") >= FIRST_WORD), stored.select("id", "taken")
     lowest_order = _Unigrams(words, model["texts"], model["min_count"])
     vocabulary = _Vocabulary(words, model["max_vocabulary"])
-    contexts = spark.read.schema(_CONTEXTS).parquet(f"{folder}/contexts")
     frequent, taken = contexts.where(F.col("id") < vocabulary.n_ids).toArrow(), np.zeros(vocabulary.n_ids)
     taken[frequent["id"].to_numpy()] = frequent["taken"].to_numpy()
     unigrams, frequent_taken = broadcast_with_code(spark, lowest_order), spark.sparkContext.broadcast(taken)
 
     with written_steps(spark, "scoring") as scratch:
         rows = docs.select(F.col("doc_id").cast("long"), "text")
-        encoded = _encoded(rows, enrich_left_join(words, contexts, ["id"]).fillna(0.0, "taken"), vocabulary, scratch)
+        encoded = _encoded(rows, words, vocabulary, scratch)
         answer = partial(_answer, folder=_trie_folder(spark, folder))
 
         def answers_from(half: range) -> DataFrame:

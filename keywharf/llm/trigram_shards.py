@@ -23,6 +23,9 @@ BEGIN, END, RARE, FIRST_WORD = range(4)
 PROBABILITIES = np.append(10 ** (-15 * (np.arange(255) / 254) ** 2), 0.0)
 _CERTAIN, _NEVER = 0, 255
 
+# So many trigrams are searched at a time, which keeps the arrays of a search in the processor's cache.
+_BLOCK_TRIGRAMS = 2**15
+
 
 class Smoothing(NamedTuple):
     """What is taken from each count, and the count from which a word, bigram or trigram is stored in the tries."""
@@ -37,26 +40,31 @@ def trigrams_of(tokens: np.ndarray) -> np.ndarray:
     return np.stack([padded[:-2], padded[1:-1], padded[2:]], axis=1)
 
 
-def _bits(numbers: np.ndarray) -> int:
-    return int(numbers.max(initial=0)).bit_length()
-
+def _ascending(trigrams: np.ndarray) -> np.ndarray:
+    """The order that sorts the trigrams: a radix sort of their joined bits, lowest digit first.
 
-def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Numbers that compare like these pairs. Where the two are too wide for one number, their ranks stand in."""
-    if _bits(left) + _bits(right) > 63:
-        _, left = np.unique(left, return_inverse=True)
-    if _bits(left) + _bits(right) > 63:
-        _, right = np.unique(right, return_inverse=True)
-    return left << _bits(right) | right
+    A digit shares a number with its place, because sorting numbers is several times faster than sorting indexes.
+    """
+    id_bits, place_bits = int(trigrams.max(initial=0)).bit_length(), len(trigrams).bit_length()
+    order = places = np.arange(len(trigrams))
+    for lowest in range(0, 3 * id_bits, 64 - place_bits):
+        digits = np.zeros(len(trigrams), np.int64)
+        for ids, shift in zip(trigrams.T, (2 * id_bits - lowest, id_bits - lowest, -lowest), strict=True):
+            if -id_bits < shift < 64 - place_bits:
+                digits |= ids << shift if shift >= 0 else ids >> -shift
+        keys = digits.take(order) << place_bits | places
+        keys.view(np.uint64).sort()
+        order = order.take(keys & (1 << place_bits) - 1)
+    return order
 
 
 def distinct_trigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ascending distinct trigrams, and the index among them of each given one."""
-    keys = _sort_keys(_sort_keys(trigrams[:, 0], trigrams[:, 1]), trigrams[:, 2])
-    order, indexes = np.argsort(keys), np.empty_like(keys)
-    is_new = begins_run(keys[order])
+    order = _ascending(trigrams)
+    ordered, indexes = trigrams.take(order, axis=0), np.empty_like(order)
+    is_new = begins_run(ordered[:, 0]) | begins_run(ordered[:, 1]) | begins_run(ordered[:, 2])
     indexes[order] = np.cumsum(is_new) - 1
-    return trigrams.take(order[is_new], axis=0), indexes
+    return ordered.compress(is_new, axis=0), indexes
 
 
 def shard_of(trigrams: np.ndarray, shards: int) -> np.ndarray:
@@ -74,7 +82,9 @@ def by_shard(trigrams: np.ndarray, shards: int) -> tuple[np.ndarray, Ragged]:
 
 def pack_trigrams(dealt: Ragged, trigrams: np.ndarray, *figures: np.ndarray) -> pa.Array:
     """For each row of indexes, those trigrams and their figures as bytes. Frequent words have the shortest ids."""
-    numbers = np.column_stack([trigrams, *figures]).take(dealt.values, axis=0)
+    numbers = trigrams.take(dealt.values, axis=0)
+    if figures:
+        numbers = np.column_stack([*numbers.T, *[figure.take(dealt.values) for figure in figures]])
     return pack(Ragged(numbers.ravel(), dealt.offsets * numbers.shape[1]))
 
 
@@ -139,6 +149,10 @@ class Shard:
     def look_up(self, trigrams: np.ndarray) -> np.ndarray:
         """Three codes for each trigram: the share and the back-off of its first two words, and its own share."""
         ids, asked = distinct_trigrams(trigrams)
+        blocks = np.array_split(ids, len(ids) // _BLOCK_TRIGRAMS + 1)
+        return np.concatenate([self._codes(block) for block in blocks]).take(asked, axis=0)
+
+    def _codes(self, ids: np.ndarray) -> np.ndarray:
         words = self._words.children(np.zeros(len(ids), np.int64), ids[:, 0])
         pairs = self._pairs.children(words, ids[:, 1])
         triples = self._trigrams.children(pairs, ids[:, 2])
@@ -147,4 +161,4 @@ class Shard:
             np.where(pairs >= 0, self._pair_backoffs[pairs], _CERTAIN),
             np.where(triples >= 0, self._shares[triples], _NEVER),
         ]
-        return np.stack(codes, axis=1).take(asked, axis=0)
+        return np.stack(codes, axis=1)

@@ -5,6 +5,8 @@ import pyarrow as pa
 
 from keywharf.llm.arrays import Ragged, text_bytes
 
+_MOST_DIGITS = 9
+
 
 def pack(rows: Ragged) -> pa.Array:
     """One byte string per row. The lowest digit comes first, and the high bit of a byte says that another follows."""
@@ -17,18 +19,21 @@ def pack(rows: Ragged) -> pa.Array:
         has_more = numbers > 127
         digits[:, place] = numbers.astype(np.uint8) | has_more * np.uint8(128)
         numbers >>= 7
-    data = digits[is_used]
-    return Ragged(data, np.append(0, np.flatnonzero(data < 128) + 1)[rows.offsets]).to_binary()
+    return Ragged(digits.ravel(), rows.offsets * digits.shape[1]).where(is_used.ravel()).to_binary()
 
 
 def unpack(packed: pa.Array) -> Ragged:
     """The inverse of :func:`pack`."""
     data, offsets = text_bytes(packed)
     lasts = np.flatnonzero(data < 128)
-    numbers, back = data[lasts].astype(np.int64), 1
-    longer = np.flatnonzero(data[lasts - back] > 127)
-    while len(longer):
-        at = lasts[longer] - back
-        numbers[longer] = numbers[longer] << 7 | data[at] & 127
-        longer, back = longer[data[at - 1] > 127], back + 1
-    return Ragged(numbers, np.searchsorted(lasts, offsets))
+    padded = np.concatenate([np.zeros(_MOST_DIGITS, np.uint8), data])
+    numbers, is_longer = data.take(lasts), True
+    for back in range(1, _MOST_DIGITS):
+        digits = padded[_MOST_DIGITS - back :].take(lasts)
+        is_longer &= digits > 127
+        if not is_longer.any():
+            break
+        numbers = numbers.astype(np.min_scalar_type(2 ** (7 * back + 7) - 1), copy=False)
+        numbers *= is_longer * np.uint8(127) + 1
+        numbers |= (digits & 127) * is_longer
+    return Ragged(numbers.astype(np.int64), np.searchsorted(lasts, offsets))

@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keywharf.llm import trigram_shards
+from keywharf.llm import language_model, trigram_shards
 from keywharf.llm.arrays import Ragged, offsets_of
 from keywharf.llm.elias_fano import EliasFano, TrieLevel
 from keywharf.llm.language_model import score_documents, train_language_model
 from keywharf.llm.varints import pack, unpack
+from keywharf.workspace import Scratch
 from tests.llm.brute_force import CountedModel
 from tests.llm.corpora import documents, edited, in_order, odd_documents, prose, words_of
 from tests.support import rows_of
@@ -32,6 +33,12 @@ def test_a_sequence_gives_back_its_numbers_and_their_successors(count, spread):
     assert 8 * (len(encoded) - 80) <= count * (3 + math.log2(max(numbers[-1] / count, 1)))
 
 
+def test_the_next_number_is_found_across_runs_and_gaps():
+    numbers = np.cumsum([0] * 200 + [2**30] + [1, 0, 7] * 100 + [2**31, 0])
+    found, following = EliasFano(np.frombuffer(EliasFano.encode(numbers), np.uint8)).with_next(np.arange(502))
+    assert (found.tolist(), following.tolist()) == (numbers[:-1].tolist(), numbers[1:].tolist())
+
+
 @settings(max_examples=100)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1)), min_size=1))
 def test_packed_rows_of_numbers_come_back(rows):
@@ -73,6 +80,33 @@ def test_a_repeated_phrase_of_words_that_are_not_broadcast_beats_an_unseen_one(s
     assert [seen, unseen] == [pytest.approx((doc_id, *CountedModel(texts).scores(text))) for doc_id, text in asked]
 
 
+def test_words_that_are_not_broadcast_do_not_cost_a_row_each(spark, tmp_path, monkeypatch):
+    texts = [" ".join(f"word{number}" for number in range(start, start + 2000)) for start in (0, 1000, 2000)]
+    docs = documents(spark, list(enumerate(texts)))
+    train_language_model(docs, str(tmp_path), max_vocabulary=10)
+    keep, row_counts = Scratch.keep, []
+
+    def counting_keep(scratch, rows, **figures):
+        written = keep(scratch, rows, **figures)
+        row_counts.append(written.row_count)
+        return written
+
+    monkeypatch.setattr(Scratch, "keep", counting_keep)
+    found, model = rows_of(score_documents(docs, str(tmp_path)), *COLUMNS), CountedModel(texts)
+    assert found == [pytest.approx((doc_id, *model.scores(text)), rel=1e-9) for doc_id, text in enumerate(texts)]
+    assert max(row_counts) <= len(texts)
+
+
+@pytest.mark.parametrize("training", [TRAINING, [(1, "never")]], ids=["many words", "one word"])
+def test_scores_do_not_depend_on_how_words_are_looked_up(spark, tmp_path, monkeypatch, training):
+    monkeypatch.setattr(language_model, "_BUCKET_WORDS", 16)
+    monkeypatch.setattr(language_model, "_LISTED_COUNTS", 16)
+    train_language_model(documents(spark, training), str(tmp_path), max_vocabulary=0)
+    model = CountedModel([text for _, text in training])
+    found = rows_of(score_documents(documents(spark, UNSEEN), str(tmp_path)), *COLUMNS)
+    assert found == [pytest.approx((doc_id, *model.scores(text)), rel=1e-9) for doc_id, text in UNSEEN]
+
+
 def test_a_phrase_seen_once_beats_an_unseen_one(spark, tmp_path):
     train_language_model(documents(spark, [(1, "the red fox"), (2, "the blue owl")]), str(tmp_path))
     scores = score_documents(documents(spark, [(1, "the red fox"), (2, "the red owl")]), str(tmp_path))
@@ -105,6 +139,14 @@ def test_the_probabilities_after_a_context_add_up_to_one_and_quantising_changes_
         assert sum(quantised.probability(first, second, word) for word in exact.alone) == pytest.approx(1, abs=0.03)
 
 
+def test_a_model_is_not_written_over(spark, tmp_path):
+    train_language_model(documents(spark, [(1, "the red fox")]), str(tmp_path))
+    trie = (tmp_path / "tries" / "0.trie").read_bytes()
+    with pytest.raises(FileExistsError):
+        train_language_model(documents(spark, [(1, "a blue owl flew by")]), str(tmp_path))
+    assert (tmp_path / "tries" / "0.trie").read_bytes() == trie
+
+
 def test_a_model_of_nothing_knows_no_token(spark, tmp_path):
     train_language_model(documents(spark, []), str(tmp_path))
     assert rows_of(score_documents(documents(spark, [(1, "a b")]), str(tmp_path)), *COLUMNS) == [(1, 3, 0, 0, 0.0, 0.0)]
